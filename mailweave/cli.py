@@ -1,24 +1,39 @@
-"""The command line: ``python -m mailweave run | serve``."""
+"""The command line: ``python -m mailweave run | serve | compact``."""
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from pathlib import Path
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 
+from mailweave.jobs.run_inputs import with_folder_definitions, with_routed_content
 from mailweave.jobs.serving import RunFailed, RunRequest, serve_pending, serve_run
 from mailweave.session import build_session
 from mailweave.sinks.publication import Publication
-from mailweave.sources.tables import Tables
+from mailweave.sources.databases import ContentStores, Database
+from mailweave.sources.tables import CONTENT_TABLES, Tables
+
+# Their values are checked by the job rather than the parser, so that a bad one gets audited.
+RUN_PARAMETERS = {
+    "locale_name": "language and country, with an optional site tag: en_nz, fr_ca_xkd",
+    "job_type": "prod or test",
+    "env_type": "prod or test: the environment whose content is used",
+    "cpgn_type": "loyalty or marketing",
+    "run_date": "the launch date of a test job, as yyyy-MM-dd",
+    "test_type": "MANUAL, AUTOTEST or BACKUP, for a test job",
+    "email_address": "who receives a MANUAL or AUTOTEST send",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Carry out a command line and return the exit code."""
-    options = parse_arguments(argv)
+    """Carry out a command line in a session of its own, and return the exit code."""
+    options = _parser().parse_args(argv)
     try:
         print(options.command(build_session(), options))
     except RunFailed as failure:
@@ -27,28 +42,85 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def run_command(spark: SparkSession, options: argparse.Namespace) -> Row:
-    """Build and publish the lookups of one run."""
-    request = RunRequest(**{field.name: getattr(options, field.name) for field in fields(RunRequest)})
-    return serve_run(Tables(spark, options.data_dir), Publication(spark, options.output_dir), request)
+def execute(spark: SparkSession, argv: Sequence[str]) -> str:
+    """Carry out a command line in the session `spark`, and return its report."""
+    options = _parser().parse_args(argv)
+    return options.command(spark, options)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> str:
+    request = RunRequest(**{one.name: getattr(options, one.name) for one in fields(RunRequest)})
+    tables = Tables(spark, options.data_dir, options.content_tables)
+    if options.definitions_root:
+        tables = with_folder_definitions(tables, request.as_frame(spark), options.definitions_root)
+    if settings := options.databases.get(request.env_type):
+        stores = ContentStores.from_settings(settings)
+        tables = with_routed_content(tables, request.as_frame(spark), stores, request.env_type)
+    audit_database = Database(**options.databases["audit"]) if "audit" in options.databases else None
+    run = serve_run(tables, Publication(spark, options.output_dir), request, audit_database)
+    return f"run {run.run_id} stored {run.entry_count} entries for {run.folder}"
+
+
+def _serve(spark: SparkSession, options: argparse.Namespace) -> str:
+    publication = Publication(spark, options.output_dir)
+    tables = Tables(spark, options.data_dir, options.content_tables)
+    serve_pending(tables, publication, options.waves)
+    outcomes = publication.runs().groupBy("outcome").count().orderBy("outcome")
+    return "\n".join(f"{outcome}: {runs}" for outcome, runs in outcomes.collect())
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> str:
+    Publication(spark, options.source_dir).compact_into(Publication(spark, options.output_dir))
+    return f"{options.output_dir} now holds all that is current in {options.source_dir}"
 
 
-def serve_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Serve all run requests that are not finished yet."""
-    serve_pending(Tables(spark, options.data_dir), Publication(spark, options.output_dir), options.waves)
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
-    """The options of a command line; ``command`` is the function that carries it out."""
-    parser = argparse.ArgumentParser(prog="mailweave")
-    commands = parser.add_subparsers(required=True)
-    run = commands.add_parser("run")
-    run.set_defaults(command=run_command)
-    run.add_argument("--data_dir", required=True)
-    run.add_argument("--output_dir", required=True)
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _parser() -> argparse.ArgumentParser:
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--data_dir", required=True, help="the folder of the input tables")
+    inputs.add_argument("--content_tables", nargs="+", default=CONTENT_TABLES, metavar="NAME")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output_dir", required=True, help="where lookups and audit rows go")
+
+    parser = argparse.ArgumentParser(prog="mailweave", description="Content lookups for e-mails.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    run = commands.add_parser("run", parents=[inputs, output], help="serve one run")
+    run.set_defaults(command=_run)
     run.add_argument("--run_id", type=int, required=True)
-    run.add_argument("--submitted_at", type=datetime.fromisoformat)
-    run.add_argument("--campaign_id", type=int)
-    for name in "locale_name job_type env_type cpgn_type run_date test_type email_address".split():
-        run.add_argument(f"--{name}")
-    return parser.parse_args(argv)
+    run.add_argument(
+        "--submitted_at",
+        type=_utc_time,
+        default=datetime.now(UTC).isoformat(),
+        help="an ISO time, in UTC unless it has an offset; now by default",
+    )
+    for name, meaning in RUN_PARAMETERS.items():
+        run.add_argument(f"--{name}", help=meaning)
+    run.add_argument("--campaign_id", type=int, help="the campaign of a MANUAL send")
+    run.add_argument(
+        "--definitions_root", help="read flag and definitions from the run's folder under this one"
+    )
+    run.add_argument(
+        "--databases",
+        type=_json_file,
+        default={},
+        metavar="FILE",
+        help="JSON with the content stores of each environment, and the audit database",
+    )
+
+    serve = commands.add_parser("serve", parents=[inputs, output], help="serve all open requests")
+    serve.set_defaults(command=_serve)
+    serve.add_argument("--waves", type=int, default=1, help="how many times to commit on the way")
+
+    compact = commands.add_parser("compact", parents=[output], help="copy the current output only")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("--source_dir", required=True, help="the output to copy from")
+    return parser

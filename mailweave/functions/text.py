@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -20,6 +21,18 @@ def split_names(names: Column | str) -> Column:
     return F.split(names, NAME_SEPARATOR)
 
 
+def lists_only(names: Column | str, allowed: Iterable[str]) -> Column:
+    """Whether a string from `join_names` holds only `allowed` names, ignoring case."""
+    name = "|".join(re.escape(name.lower()) for name in allowed)
+    ended = F.concat(F.lower(names), F.lit(NAME_SEPARATOR))
+    return ended.rlike(rf"\A(?:(?:{name}){NAME_SEPARATOR})++\z")
+
+
+def sorted_set(names: Column) -> Column:
+    """The distinct strings of an array, in the order of their code points."""
+    return F.sort_array(F.array_distinct(names))
+
+
 def as_text(name: str) -> Column:
     """The column `name` as it appears in an e-mail: 12, 1.50, true or 2024-01-02 03:04:05."""
     return F.col("`" + name.replace("`", "``") + "`").cast("string")
@@ -48,11 +61,16 @@ def lookup_key(*names: str) -> Column:
     return F.concat(*map(lookup_text, names))
 
 
-def lookup_key_from(key_names: Column | str, available: Iterable[str]) -> Column:
-    """`lookup_key` for key columns that differ from row to row.
+def lookup_key_from(key_names: str, available: Iterable[str], separator: str = "") -> Column:
+    """`lookup_key` for key columns that differ from row to row, with `separator` between them.
 
     `key_names` is an array of lower-case names. A name that isn't among the row's `available`
     columns makes the key null.
     """
     texts = {name.lower(): lookup_text(name) for name in available}
-    return F.aggregate(key_names, F.lit(""), lambda key, name: F.concat(key, choose(name, texts)))
+
+    def extended(key: Column, name: Column) -> Column:
+        return F.concat(key, F.lit(separator), choose(name, texts))
+
+    key = F.aggregate(key_names, F.lit(""), extended)
+    return F.substr(key, F.lit(len(separator) + 1)) if separator else key

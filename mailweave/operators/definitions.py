@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.functions import templates
-from mailweave.functions.text import join_names
+from mailweave.functions.text import join_names, sorted_set
 from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
@@ -94,16 +94,17 @@ def parse_definitions(definitions: DataFrame) -> DataFrame:
     No text makes the parsing fail. Works on streams too.
     """
     entries, markers = F.col("entries"), F.col("markers")
-    tokenized = _with_columns_once(
-        definitions,
-        entries=templates.source_entries(F.col("var_source")),
-        markers=templates.content_markers(F.col("var_structure")),
-    )
-    named = _with_columns_once(
-        tokenized,
-        table_name=templates.prefix_of(entries[0]),
-        key_cols=join_names(templates.named_columns(entries)),
-        content_cols=join_names(F.sort_array(F.array_distinct(templates.named_columns(markers)))),
+    named = definitions.withColumns(
+        {
+            "entries": templates.source_entries(F.col("var_source")),
+            "markers": templates.content_markers(F.col("var_structure")),
+        }
+    ).withColumns(
+        {
+            "table_name": templates.prefix_of(entries[0]),
+            "key_cols": join_names(templates.named_columns(entries)),
+            "content_cols": join_names(sorted_set(templates.named_columns(markers))),
+        }
     )
     status = (
         F.when(F.col("var_source").isNull(), "skip:no_source")
@@ -116,9 +117,12 @@ def parse_definitions(definitions: DataFrame) -> DataFrame:
         .when(F.col("content_cols") == "", "skip:no_content_cols")
         .otherwise("valid")
     )
-    spec = ["table_name", "key_cols", "content_cols"]
-    return named.withColumn("status", status).withColumns(
-        {name: F.when(is_valid(), F.col(name)) for name in spec}
+    spec = (F.when(is_valid(), F.col(name)).alias(name) for name in SPEC if name not in VARIABLE)
+    # The optimizer would copy the whole parsing into every filter on a projected result. It
+    # doesn't look through a generator, so this way each text is parsed once.
+    results = F.inline(F.array(F.struct("status", *spec)))
+    return named.withColumn("status", status).select(
+        *definitions.columns, "entries", "markers", results
     )
 
 
@@ -152,13 +156,3 @@ def is_rejected() -> Column:
 def has_scope() -> Column:
     """Whether the row names a whole point of sale."""
     return F.col("tpid").isNotNull() & F.col("eapid").isNotNull()
-
-
-def _with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """``withColumns`` for costly expressions.
-
-    The optimizer copies a projected expression into every filter that uses it. It doesn't look
-    through a generator, so here each expression is evaluated once per row.
-    """
-    row = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return frame.select("*", F.inline(F.array(row)))

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailweave.functions.text import choose, split_names
+from mailweave.functions.text import choose, lists_only, split_names
 from mailweave.operators.definitions import SPEC, VARIABLE, has_scope, is_rejected, selected_sources
 
 # This table lives in each environment's own database and needs no route.
@@ -36,12 +36,13 @@ def unknown_columns(names: str, content: Content) -> Column:
     return F.filter(split_names(names), lambda name: ~F.array_contains(available, F.lower(name)))
 
 
-def lacks_columns(content: Content) -> Column:
-    """Whether the spec's table is known, and lacks one of the spec's columns."""
-    unknown = F.concat(
-        unknown_columns("key_cols", content), unknown_columns("content_cols", content)
-    )
-    return F.size(unknown) > 0
+def has_all_columns(content: Content) -> Column:
+    """Whether the spec's table has all of the spec's columns; null for an unknown table."""
+    checks = {
+        table: lists_only("key_cols", frame.columns) & lists_only("content_cols", frame.columns)
+        for table, frame in content.items()
+    }
+    return choose(F.col("table_name"), checks, "boolean")
 
 
 def is_known_table(content: Content) -> Column:
@@ -59,15 +60,19 @@ def missing_columns(specs: DataFrame, content: Content) -> DataFrame:
         )
 
     findings = F.concat(missing("key", "key_cols"), missing("content", "content_cols"))
-    known = specs.where(is_known_table(content))
-    return known.select(*VARIABLE, "table_name", F.inline(findings)).distinct()
+    broken = specs.where(~has_all_columns(content))
+    return broken.select(*VARIABLE, "table_name", F.inline(findings)).distinct()
+
 
+def with_stores(tables: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add the ``store`` that holds each row's ``table_name`` in its ``env_type``, if any.
 
-def deciding_routes(routes: DataFrame) -> DataFrame:
-    """Per environment and table: the newest route, its store, and how many routes there are."""
+    Of a table's ``route_count`` routes the newest decides, and gives ``route_id``.
+    """
+    own_table = F.col("table_name") == ENVIRONMENT_TABLE
     linked = F.max_by(F.col("server_name") == LINKED_SERVER, "route_id")
-    return (
-        routes.where(F.col("table_name") != ENVIRONMENT_TABLE)
+    deciding = (
+        routes.where(~own_table)
         .groupBy("env_type", "table_name")
         .agg(
             F.when(linked, "linked").otherwise("default").alias("store"),
@@ -75,6 +80,11 @@ def deciding_routes(routes: DataFrame) -> DataFrame:
             F.count("*").alias("route_count"),
         )
     )
+    return (
+        tables.join(deciding, ["env_type", "table_name"], "left")
+        .withColumn("store", F.when(own_table, "environment").otherwise(F.col("store")))
+        .fillna({"route_count": 0})
+    )
 
 
 def check_tables(
@@ -95,22 +105,16 @@ def check_tables(
         .agg(
             *evidence,
             F.count("table_name").alias("spec_count"),
-            F.count_if(lacks_columns(content)).alias("broken_specs"),
+            F.count_if(~has_all_columns(content)).alias("broken_specs"),
         )
     )
-    table = F.col("table_name")
     reason = (
-        F.when(table.isNull(), None)
+        F.when(F.col("table_name").isNull(), None)
         .when(F.col("store").isNull(), "unrouted")
         .when(~is_known_table(content), "unreadable")
     )
-    return (
-        named_tables.join(requests.select("run_id", "env_type"), "run_id")
-        .join(deciding_routes(routes), ["env_type", "table_name"], "left")
-        .withColumn("store", F.coalesce(F.when(table == ENVIRONMENT_TABLE, "environment"), "store"))
-        .withColumn("reason", reason)
-        .fillna({"route_count": 0})
-    )
+    requested = named_tables.join(requests.select("run_id", "env_type"), "run_id")
+    return with_stores(requested, routes).withColumn("reason", reason)
 
 
 def decide_outcomes(checked: DataFrame, flags: DataFrame, tables: DataFrame) -> DataFrame:

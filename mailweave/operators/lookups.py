@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from mailweave.functions import templates
 from mailweave.functions.text import choose, lookup_key_from, lookup_text, split_names
 from mailweave.operators.definitions import SCOPE, VARIABLE, Definitions, specs_of
-from mailweave.operators.gates import Content, is_known_table, lacks_columns
+from mailweave.operators.gates import Content, has_all_columns
 from mailweave.operators.sequences import latest_per_key
 from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
@@ -59,7 +59,8 @@ class Lookups:
     """The lookups that `definitions` ask for, over the content tables `content`.
 
     `runs` restricts them to some runs. It has one row per ``run_id``; its other columns are
-    passed on to `served` and to the entries.
+    passed on to `served` and to the entries. The pieces of a key run together, as template
+    fillers expect, unless a `key_separator` keeps them apart.
 
     Attributes:
         served: One row per run, ``content_id`` and ``col_name``, with the lookup that serves it
@@ -67,10 +68,18 @@ class Lookups:
         demand: The `TableDemand` of each content table.
     """
 
-    def __init__(self, definitions: Definitions, content: Content, runs: DataFrame | None = None):
+    def __init__(
+        self,
+        definitions: Definitions,
+        content: Content,
+        runs: DataFrame | None = None,
+        key_separator: str = "",
+    ):
         served = materialize(_served_columns(definitions, content, runs))
-        self.content = content
-        self.demand = {name: TableDemand() for name in content} | _measure_demand(served)
+        # Without any content table, an unused one gives the empty results their schema.
+        self.content = content or {"": served.select(F.col("run_id").alias("row_id"), *SCOPE)}
+        self.key_separator = key_separator
+        self.demand = {name: TableDemand() for name in self.content} | _measure_demand(served)
         slot = F.array_position(self._value_names(), F.lower("col_name")).cast("int") - 1
         self.served = served.withColumn("slot", slot)
 
@@ -166,12 +175,9 @@ class Lookups:
             F.when(F.array_contains("slots", slot), measure(lookup_text(name)))
             for slot, name in enumerate(demand.value_names)
         ]
+        key = lookup_key_from("key_names", demand.key_names, self.key_separator)
         return asked.select(
-            *LOOKUP,
-            lookup_key_from("key_names", demand.key_names).alias("lookup_key"),
-            "row_id",
-            F.array(*values).alias("values"),
-            *keep,
+            *LOOKUP, key.alias("lookup_key"), "row_id", F.array(*values).alias("values"), *keep
         )
 
 
@@ -191,7 +197,7 @@ def _served_columns(
     """The columns of all specs that can be served. Specs of one variable pool their columns."""
     columns = (
         specs_of(definitions.parsed)
-        .where(is_known_table(content) & ~lacks_columns(content))
+        .where(has_all_columns(content))
         .withColumn("col_name", F.explode(split_names("content_cols")))
         .select(*VARIABLE, "table_name", "key_cols", "col_name")
         .distinct()

@@ -148,7 +148,8 @@ class Audience:
     def _asks_of(self, recipients: DataFrame, needs: DataFrame) -> DataFrame:
         needs = needs.withColumn("key_names", split_names("key_cols"))
         asked = self.hot_campaigns.join(recipients, needs, CAMPAIGN, spread_by=["recipient_id"])
-        return asked.withColumn("lookup_key", lookup_key_from("key_names", self._key_columns()))
+        key = lookup_key_from("key_names", self._key_columns(), self.lookups.key_separator)
+        return asked.withColumn("lookup_key", key)
 
     def _demand(self, *details: str) -> DataFrame:
         """The number of ``recipients`` per run, lookup, key and `details` of the need."""

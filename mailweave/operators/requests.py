@@ -37,7 +37,7 @@ def with_process(
     return located.join(processes, "config_locale", "left").fillna({"candidate_count": 0})
 
 
-def with_launch_dates(requests: DataFrame, rollover: bool = True) -> DataFrame:
+def with_launch_dates(requests: DataFrame) -> DataFrame:
     """Add each request's launch date and the local times that it is chosen from."""
     submitted = F.col("submitted_at")
     return requests.withColumns(
@@ -45,7 +45,7 @@ def with_launch_dates(requests: DataFrame, rollover: bool = True) -> DataFrame:
             "pacific_time": clock.pacific_time(submitted),
             "pacific_date": clock.pacific_time(submitted).cast("date"),
             "india_date": clock.india_date(submitted),
-            "launch_date": parameters.launch_date(rollover),
+            "launch_date": parameters.launch_date(),
         }
     )
 

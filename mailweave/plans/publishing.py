@@ -16,10 +16,11 @@ from mailweave.jobs.serving import pending_waves, serve_pending, stage_requests
 from mailweave.operators import dictionaries
 from mailweave.operators.definitions import SCOPE
 from mailweave.operators.gates import successful
+from mailweave.operators.literal_records import record_pieces
 from mailweave.operators.requests import REQUEST_ORDER, first_attempts
 from mailweave.operators.sequences import latest_per_key
 from mailweave.sinks.publication import Publication
-from mailweave.sinks.text_export import TextExport
+from mailweave.sinks.text_export import JsonExport, LiteralExport
 from mailweave.sources.tables import Tables
 from mailweave.workspace import materialize, new_folder
 
@@ -40,13 +41,15 @@ def job_audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None =
 def single_run_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve the heaviest production run through the command line, and return its folder."""
     output_dir = output_dir or new_folder(spark, "publication")
+    publication = Publication(spark, output_dir)
     request = _heaviest_production_request(Tables(spark, data_dir))
     if request is None:
-        return Publication(spark, output_dir).entries().where(F.lit(False))
+        return publication.entries().where(F.lit(False))
     parameters = {"data_dir": data_dir, "output_dir": output_dir, **request.asDict()}
     arguments = [f"--{name}={value}" for name, value in parameters.items() if value is not None]
-    run = cli.run_command(spark, cli.parse_arguments(["run", *arguments]))
-    return Publication(spark, output_dir).folder_entries(run.folder)
+    cli.execute(spark, ["run", *arguments])
+    run = publication.runs().where(F.col("run_id") == request.run_id).first()
+    return publication.folder_entries(run.folder)
 
 
 def replace_run_folders(
@@ -96,9 +99,19 @@ def dictionary_text_export(
 ) -> DataFrame:
     """Write each folder's dictionary as JSON text, and count what can be read back from it."""
     holders, lookups = published_lookups(Tables(spark, data_dir))
-    export = TextExport(spark, output_dir or new_folder(spark, "dictionary_text"))
-    export.write_json(holders, dictionaries.dictionary_parts(lookups))
-    return dictionaries.summarize(export.read_json())
+    export = JsonExport(spark, output_dir or new_folder(spark, "dictionary_text"))
+    export.write(holders, dictionaries.dictionary_parts(lookups))
+    return dictionaries.summarize(export.read())
+
+
+def legacy_literal_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each folder's dictionary as one Python literal, and return the text of the files."""
+    holders, lookups = published_lookups(Tables(spark, data_dir))
+    export = LiteralExport(spark, output_dir or new_folder(spark, "dictionary_literals"))
+    export.write(holders, record_pieces(lookups, holders))
+    return export.read()
 
 
 def _published(spark: SparkSession, data_dir: str, output_dir: str | None) -> Publication:

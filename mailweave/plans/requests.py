@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailweave.functions.parameters import launch_date
 from mailweave.jobs.preparation import (
     active_definitions,
     checked_requests,
@@ -38,6 +39,17 @@ def launch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select("run_id", "pacific_time", "pacific_date", "india_date", "launch_date")
 
 
+def launch_date_rollovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that launch a day later than they would by the Pacific date alone."""
+    requests = Tables(spark, data_dir)["run_requests"]
+    dates = requests.select(
+        "run_id",
+        launch_date().alias("launch_date"),
+        launch_date(rollover=False).alias("date_without_rollover"),
+    )
+    return dates.where(F.col("launch_date") != F.col("date_without_rollover"))
+
+
 def run_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder of every valid request, and its place among the reruns of that folder."""
     return number_attempts(checked_requests(Tables(spark, data_dir)))

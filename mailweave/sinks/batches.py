@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailweave.workspace import create_marker, list_folder
+from mailweave.sources.tables import empty_table
+from mailweave.workspace import create_marker, holds_data, list_folder
 
 
 @dataclass(frozen=True)
@@ -46,16 +46,21 @@ class BatchStore:
         table: str,
         schema: StructType | str,
         batches: Sequence[Batch] | None = None,
-        file_format: str = "parquet",
+        format: str = "parquet",
+        **options: bool | str,
     ) -> DataFrame:
         """The rows of `table` in `batches`, by default all visible ones, with their ``batch``."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        batches = self.committed() if batches is None else batches
         with_batch = StructType(list(schema)).add("batch", "string")
-        if not batches:
-            return self.spark.range(0).select(F.lit(None).cast(with_batch).alias("row")).select("row.*")
-        reader = self.spark.read.schema(with_batch).option("basePath", f"{self.path}/{table}")
-        rows = reader.load([batch.folder(table) for batch in batches], file_format)
+        folders = [batch.folder(table) for batch in (self.committed() if batches is None else batches)]
+        if format == "text":
+            # Without any file, the text source would take the partition columns for data.
+            folders = [folder for folder in folders if holds_data(self.spark, folder)]
+        if not folders:
+            return empty_table(self.spark, with_batch)
+        rows = self.spark.read.load(
+            folders, format, with_batch, basePath=f"{self.path}/{table}", **options
+        )
         return rows.select(*with_batch.names)
 
 

@@ -16,6 +16,8 @@ for its run, and replacing adds a batch in which a later run holds it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +29,7 @@ from mailweave.operators.requests import REQUEST_ORDER
 from mailweave.operators.sequences import latest_per_key
 from mailweave.sinks.batches import Batch, BatchStore
 from mailweave.sources.schemas import AUDIT_COLUMNS
+from mailweave.workspace import materialize
 
 ENTRIES_SCHEMA = (
     "folder string, run_id bigint, content_id string, col_name string, lookup_key string, "
@@ -40,6 +43,9 @@ RUNS_SCHEMA = (
 )
 AUDIT_SCHEMA = f"run_id bigint, seq int, log_table string, {AUDIT_COLUMNS}"
 
+# What tells apart the entries of one serving of one run.
+WRITER = ["batch", "run_id"]
+
 
 class Publication:
     """The published lookups in `path`."""
@@ -47,9 +53,9 @@ class Publication:
     def __init__(self, spark: SparkSession, path: str):
         self.store = BatchStore(spark, path)
 
-    def runs(self) -> DataFrame:
+    def runs(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """Every finished request with its outcome, once for each time that it was served."""
-        return self.store.read("runs", RUNS_SCHEMA)
+        return self.store.read("runs", RUNS_SCHEMA, batches)
 
     def holders(self) -> DataFrame:
         """The row of `runs` that holds each folder: its latest successful run, as last served."""
@@ -60,10 +66,10 @@ class Publication:
         batches = self.store.committed()
         entries = self.store.read("entries", ENTRIES_SCHEMA, batches)
         if len(batches) > 1:
-            runs = self.store.read("runs", RUNS_SCHEMA, batches)
-            writer = ["batch", "run_id"]
-            replaced = runs.where(F.col("entry_count") > 0).join(_holders(runs), writer, "left_anti")
-            entries = entries.join(replaced, ["folder", *writer], "left_anti")
+            runs = self.runs(batches)
+            replaced = runs.where(F.col("entry_count") > 0).join(_holders(runs), WRITER, "left_anti")
+            # Once Spark knows how few these are, it has no reason to shuffle the entries.
+            entries = entries.join(materialize(replaced.select(*WRITER)), WRITER, "left_anti")
         return entries.select("folder", *ENTRY)
 
     def folder_entries(self, folder: str) -> DataFrame:
@@ -78,17 +84,16 @@ class Publication:
 
     def folder_sizes(self) -> DataFrame:
         """Each folder's ``run_id``, and its ``entry_count`` as counted in the stored files."""
-        writer = ["batch", "run_id"]
-        stored = self.store.read("entries", ENTRIES_SCHEMA).groupBy(*writer).count()
+        stored = self.store.read("entries", ENTRIES_SCHEMA).groupBy(*WRITER).count()
         return (
             self.holders()
-            .join(stored, writer, "left")
+            .join(stored, WRITER, "left")
             .select("folder", "run_id", F.zeroifnull("count").alias("entry_count"))
         )
 
-    def audit(self) -> DataFrame:
+    def audit(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of all audit tables; filtering on ``log_table`` reads only that table."""
-        return self.store.read("audit", AUDIT_SCHEMA).drop("batch")
+        return self.store.read("audit", AUDIT_SCHEMA, batches).drop("batch")
 
     def notices(self) -> DataFrame:
         """The alerts for a mailer to pick up."""
@@ -105,19 +110,23 @@ class Publication:
     def stage(self, outcomes: DataFrame, entries: DataFrame) -> Batch:
         """Write a batch for these runs. Nobody sees it before it is committed."""
         batch = self.store.begin("runs")
-        clustered = entries.select("folder", *ENTRY).sortWithinPartitions("run_id")
-        locations = (
-            batch.write("entries", clustered)
-            .groupBy("run_id", "_metadata.file_name")
-            .count()
-            .groupBy("run_id")
-            .agg(F.sum("count").alias("entry_count"), F.collect_list("file_name").alias("files"))
-        )
-        finished = outcomes.join(locations, "run_id", "left").fillna({"entry_count": 0})
-        runs = batch.write("runs", finished.select(*StructType.fromDDL(RUNS_SCHEMA).names))
+        runs = _write_runs(batch, outcomes, entries)
         batch.write("audit", audit_rows(runs), partition_by=["log_table"])
         return batch
 
+    def compact_into(self, target: Publication) -> None:
+        """Copy all but the replaced entries into the empty `target`, as a single batch.
+
+        Once readers and writers have moved there, this publication can be retired.
+        """
+        if target.store.committed():
+            raise ValueError(f"{target.store.path} isn't empty")
+        batch = target.store.begin("runs")
+        last_served = latest_per_key(self.runs(), ["run_id", "folder", "outcome"], ["batch"])
+        _write_runs(batch, last_served.drop("entry_count", "files"), self.entries())
+        batch.write("audit", self.audit(), partition_by=["log_table"])
+        batch.commit()
+
 
 def folder_holders(outcomes: DataFrame) -> DataFrame:
     """The ``run_id`` that holds each ``folder`` once all of `outcomes` are published."""
@@ -125,5 +134,18 @@ def folder_holders(outcomes: DataFrame) -> DataFrame:
     return latest_per_key(claims, ["folder"], REQUEST_ORDER).select("run_id", "folder")
 
 
+def _write_runs(batch: Batch, outcomes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Write the entries, and then the runs with the number and the files of their entries."""
+    stored = batch.write("entries", entries.select("folder", *ENTRY).sortWithinPartitions("run_id"))
+    locations = (
+        stored.groupBy("run_id", "_metadata.file_name")
+        .count()
+        .groupBy("run_id", F.lit("ok").alias("outcome"))
+        .agg(F.sum("count").alias("entry_count"), F.collect_list("file_name").alias("files"))
+    )
+    finished = outcomes.join(locations, ["run_id", "outcome"], "left").fillna({"entry_count": 0})
+    return batch.write("runs", finished.select(*StructType.fromDDL(RUNS_SCHEMA).names))
+
+
 def _holders(runs: DataFrame) -> DataFrame:
     return latest_per_key(successful(runs), ["folder"], [*REQUEST_ORDER, "batch"])

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from mailweave.operators.gates import ENVIRONMENT_TABLE, deciding_routes
+from mailweave.operators.gates import with_stores
 
 ROWS_PER_CONNECTION = 100_000
 FETCH_SIZE = 10_000
@@ -34,7 +35,9 @@ class Database:
     max_connections: int = 8
 
     def qualified(self, table: str) -> str:
-        """The full name of `table`."""
+        """The full name of `table`, which ends up in SQL text and so must be a plain name."""
+        if not re.fullmatch(r"\w+", table):
+            raise ValueError(f"{table!r} isn't a plain table name")
         return f"{self.namespace}.{table}" if self.namespace else table
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
@@ -50,10 +53,11 @@ class Database:
 
         Filters and column selections on the result are pushed into the database.
         """
-        reader = self._reader(spark).option("dbtable", self.qualified(name))
+        full_name = self.qualified(name)
+        reader = self._reader(spark).option("dbtable", full_name)
         if split_by:
             extent = f"MIN({split_by}) AS low, MAX({split_by}) AS high, COUNT(*) AS total"
-            low, high, total = self.query(spark, f"SELECT {extent} FROM {self.qualified(name)}").first()
+            low, high, total = self.query(spark, f"SELECT {extent} FROM {full_name}").first()
             if total:
                 reader = reader.options(
                     partitionColumn=split_by,
@@ -66,7 +70,7 @@ class Database:
     def append(self, rows: DataFrame, name: str) -> None:
         """Add `rows` to a table, creating it if need be."""
         options = {"url": self.url, "numPartitions": self.max_connections, **self.options}
-        rows.write.format("jdbc").options(dbtable=self.qualified(name), **options).save(mode="append")
+        rows.write.save(format="jdbc", mode="append", dbtable=self.qualified(name), **options)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         defaults = {"url": self.url, "fetchsize": FETCH_SIZE, "preferTimestampNTZ": True}
@@ -95,14 +99,12 @@ class ContentStores:
         sql = ROUTES_QUERY.format(table=self.environment.qualified("table_routes"))
         return self.environment.query(spark, sql)
 
-    def locate(self, spark: SparkSession, env_type: str, names: Iterable[str]) -> dict[str, str]:
-        """The store of each of the tables `names`; those without a route are left out."""
-        names = list(names)
-        routes = deciding_routes(self.routes(spark)).where(
-            (F.col("env_type") == env_type) & F.col("table_name").isin(names)
-        )
-        stores = {ENVIRONMENT_TABLE: "environment", **dict(routes.select("table_name", "store").collect())}
-        return {name: stores[name] for name in names if name in stores}
+    def locate(self, env_type: str, named: DataFrame) -> dict[str, str]:
+        """The store of each ``table_name`` in `named`; tables without a route are left out."""
+        routes = self.routes(named.sparkSession)
+        tables = named.select("table_name", F.lit(env_type).alias("env_type")).distinct()
+        routed = with_stores(tables, routes).where(F.col("store").isNotNull())
+        return dict(sorted(routed.select("table_name", "store").collect()))
 
     def open(self, spark: SparkSession, store: str, name: str) -> DataFrame:
         """The content table `name` in the store that `locate` gave for it."""

@@ -65,6 +65,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder that Spark has written holds more than its success marker."""
+    file_system, path = _locate(spark, folder)
+    return any(status.getPath().getName() != "_SUCCESS" for status in file_system.listStatus(path))
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if there is one already."""
     file_system, path = _locate(spark, location)
