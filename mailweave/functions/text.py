@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def split_names(names: Column | str) -> Column:
     return F.split(names, NAME_SEPARATOR)
 
 
+def name_list(names: Iterable[str]) -> Column:
+    """Column names as a constant array. They are passed as one string, which plans faster."""
+    return split_names(F.lit(NAME_SEPARATOR.join(names)))
+
+
 def lists_only(names: Column | str, allowed: Iterable[str]) -> Column:
     """Whether a string from `join_names` holds only `allowed` names, ignoring case."""
     name = "|".join(re.escape(name.lower()) for name in allowed)
@@ -68,9 +73,12 @@ def lookup_key_from(key_names: str, available: Iterable[str], separator: str = "
     columns makes the key null.
     """
     texts = {name.lower(): lookup_text(name) for name in available}
+    return join_pieces(key_names, lambda name: choose(name, texts), separator)
 
-    def extended(key: Column, name: Column) -> Column:
-        return F.concat(key, F.lit(separator), choose(name, texts))
 
-    key = F.aggregate(key_names, F.lit(""), extended)
-    return F.substr(key, F.lit(len(separator) + 1)) if separator else key
+def join_pieces(items: str, piece: Callable[[Column], Column], separator: str = "") -> Column:
+    """The `piece` of each element of the array `items`, joined; null if any piece is null."""
+    joined = F.aggregate(
+        items, F.lit(""), lambda text, item: F.concat(text, F.lit(separator), piece(item))
+    )
+    return F.substr(joined, F.lit(len(separator) + 1)) if separator else joined

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from mailweave.functions.text import name_list
 from mailweave.operators.gates import Content
 
 
@@ -13,7 +14,7 @@ def column_catalog(content: Content) -> DataFrame:
     """One row per content table and column: ``table_name`` and ``col_name``."""
     spark = next(iter(content.values())).sparkSession
     tables = (
-        F.struct(F.lit(table).alias("table_name"), F.lit(frame.columns).alias("names"))
+        F.struct(F.lit(table).alias("table_name"), name_list(frame.columns).alias("names"))
         for table, frame in content.items()
     )
     return spark.tvf.inline(F.array(*tables)).select(

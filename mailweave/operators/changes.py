@@ -12,7 +12,6 @@ from mailweave.operators.comparisons import count_differences, value_changed
 from mailweave.operators.definitions import SCOPE
 from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, SHARED_KEY, Lookups, slot_value
 from mailweave.operators.sequences import latest_per_key
-from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
 
@@ -113,10 +112,11 @@ def outdated_folders(lookups: Lookups, winners: DataFrame) -> DataFrame:
     `lookups` must be restricted to runs that carry their ``folder``.
     """
     differences = count_differences(winners, LOOKUP, lookups.slots)
+    affected = lookups.busy_scopes.join(
+        lookups.served, differences, LOOKUP, spread_by=["run_id", "module_id"]
+    )
     return (
-        HotKeys.find(lookups.served, SCOPE)
-        .join(lookups.served, differences, LOOKUP, spread_by=["run_id", "module_id"])
-        .groupBy("folder", "run_id")
+        affected.groupBy("folder", "run_id")
         .agg(
             F.sum("added").alias("added"),
             F.sum("removed").alias("removed"),

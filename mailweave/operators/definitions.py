@@ -13,23 +13,32 @@ from pyspark.sql import functions as F
 
 from mailweave.functions import templates
 from mailweave.functions.text import join_names, sorted_set
-from mailweave.operators.skew import HotKeys
+from mailweave.operators.skew import HotKeys, spread_if_small
 from mailweave.workspace import materialize
 
 BACKUP_FLAG = "1"
 
 SCOPE = ["tpid", "eapid"]
 VARIABLE = ["run_id", "module_id", "var_position"]
+DELIVERED = ["campaign_id", "module_id", "var_position", "var_source", "var_structure", *SCOPE]
 DEFINITION = [*VARIABLE, "var_source", "var_structure"]
 SPEC = [*VARIABLE, "table_name", "key_cols", "content_cols"]
 
 
 @dataclass(frozen=True)
 class Definitions:
-    """The definitions that runs work from: `active` as delivered, and `parsed`."""
+    """The definitions that runs work from.
+
+    Attributes:
+        active: The rows as delivered, with their ``def_source``.
+        parsed: The same rows after `parse_definitions`.
+        located: The same rows in whichever form gives their point of sale most cheaply.
+        hot_runs: The runs with so many definitions that their joins are salted.
+    """
 
     active: DataFrame
     parsed: DataFrame
+    located: DataFrame
     hot_runs: HotKeys
 
     @classmethod
@@ -41,13 +50,23 @@ class Definitions:
         delivered = both_sources(live, backup)
         hot_runs = HotKeys.find(delivered, ["run_id"])
         selected = selected_sources(flags)
-        spread_by = ["campaign_id", "module_id", "var_position"]
-        active = hot_runs.join(delivered, selected, selected.columns, spread_by=spread_by)
-        return cls(active, parse_definitions(active), hot_runs)
+        # With the run as the only join key, later steps per run need no shuffle of their own.
+        from_backup = F.col("def_source") == "backup"
+        is_selected = F.when(F.col("uses_backup"), from_backup).otherwise(~from_backup)
+
+        def select_from(rows: DataFrame) -> DataFrame:
+            spread_by = ["campaign_id", "module_id", "var_position"]
+            flagged = hot_runs.join(rows, selected, ["run_id"], spread_by=spread_by)
+            return flagged.where(is_selected).select("run_id", "def_source", *DELIVERED)
+
+        active = select_from(delivered)
+        parsed = parse_definitions(select_from(spread_if_small(delivered, ["run_id"])))
+        return cls(active, parsed, active, hot_runs)
 
     def parsed_once(self) -> Definitions:
         """Keep the parsed form, without the texts, for work that reads it several times."""
-        return replace(self, parsed=materialize(self.parsed.select(*SPEC, *SCOPE, "status")))
+        stored = materialize(self.parsed.select(*SPEC, *SCOPE, "status"))
+        return replace(self, parsed=stored, located=stored)
 
     def specs(self) -> DataFrame:
         """The distinct specs."""
@@ -55,7 +74,7 @@ class Definitions:
 
     def scopes(self) -> DataFrame:
         """Each run's smallest point of sale, and in ``pair_count`` how many it names."""
-        pairs = self.active.select("run_id", *SCOPE).where(has_scope())
+        pairs = self.located.select("run_id", *SCOPE).where(has_scope())
         return (
             pairs.groupBy("run_id")
             .agg(
@@ -73,10 +92,9 @@ class Definitions:
 
 
 def selected_sources(flags: DataFrame) -> DataFrame:
-    """Per flagged run, ``def_source``: 'backup' if any of its flags is exactly '1', else 'live'."""
-    uses_backup = F.bool_or(F.col("flag") == BACKUP_FLAG)
-    source = F.when(uses_backup, "backup").otherwise("live")
-    return flags.groupBy("run_id").agg(source.alias("def_source"))
+    """Per flagged run, ``uses_backup``: whether any of its flags is exactly '1'."""
+    uses_backup = F.bool_or(F.col("flag").eqNullSafe(BACKUP_FLAG))
+    return flags.groupBy("run_id").agg(uses_backup.alias("uses_backup"))
 
 
 def both_sources(live: DataFrame, backup: DataFrame) -> DataFrame:

@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailweave.operators.definitions import SCOPE
 from mailweave.operators.lookups import LOOKUP, Lookups
-from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
 DICTIONARY_TYPE = "map<string, map<string, map<string, string>>>"
@@ -27,9 +25,7 @@ def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFram
     """
     parts = materialize(_lookup_parts(lookups, part_bytes))
     sizes = parts.groupBy(*LOOKUP).agg(F.sum("part_keys").alias("key_count"))
-    specs = HotKeys.find(lookups.served, SCOPE).join(
-        lookups.served_specs(), sizes, LOOKUP, spread_by=["run_id", "module_id"]
-    )
+    specs = lookups.busy_scopes.join(lookups.specs, sizes, LOOKUP, spread_by=["run_id", "module_id"])
 
     def innermost(column: Column) -> Column:
         return F.map_from_arrays("keys", F.get("values_by_slot", column["slot"]))

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailweave.functions.text import choose, lists_only, split_names
+from mailweave.functions.text import choose, lists_only, name_list, split_names
 from mailweave.operators.definitions import SPEC, VARIABLE, has_scope, is_rejected, selected_sources
 
 # This table lives in each environment's own database and needs no route.
@@ -24,9 +24,7 @@ Content = Mapping[str, DataFrame]
 
 def available_columns(content: Content) -> Column:
     """The lower-cased columns of the row's ``table_name``; null for an unknown table."""
-    columns = {
-        table: F.lit([name.lower() for name in frame.columns]) for table, frame in content.items()
-    }
+    columns = {table: name_list(map(str.lower, rows.columns)) for table, rows in content.items()}
     return choose(F.col("table_name"), columns, "array<string>")
 
 
@@ -135,7 +133,7 @@ def decide_outcomes(checked: DataFrame, flags: DataFrame, tables: DataFrame) ->
     )
     outcome = (
         F.when(F.col("status") != "valid", "bad_parameters")
-        .when(F.col("def_source").isNull(), "no_flag")
+        .when(F.col("uses_backup").isNull(), "no_flag")
         .when(~F.coalesce("scoped", F.lit(False)), "no_scope")
         .when(F.col("rejected"), "malformed")
         .when(F.col("lacks_table"), "missing_table")

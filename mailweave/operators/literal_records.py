@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from mailweave.functions.literals import string_literal, value_literal
 from mailweave.functions.text import choose
-from mailweave.operators.definitions import SCOPE
 from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, Lookups, slot_value
 from mailweave.operators.sequences import latest_per_key, running_total
-from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
 PIECE_BYTES = 64 << 20
@@ -34,7 +32,7 @@ def record_pieces(lookups: Lookups, runs: DataFrame, piece_bytes: int = PIECE_BY
     """
     stretches = materialize(_stretches(lookups, max(1, piece_bytes // STRETCHES_PER_PIECE)))
     placed = _layout(lookups, stretches.drop("items"), piece_bytes)
-    fragments = HotKeys.find(lookups.served, SCOPE).join(
+    fragments = lookups.busy_scopes.join(
         placed, stretches.select(*_STRETCH, "items"), _STRETCH, "left", spread_by=["run_id"]
     )
     fragment = F.struct("running_total", F.concat_ws("", "opening", "items", "closing").alias("text"))
@@ -42,7 +40,7 @@ def record_pieces(lookups: Lookups, runs: DataFrame, piece_bytes: int = PIECE_BY
         F.array_join(F.sort_array(F.collect_list(fragment))["text"], ITEM_SEPARATOR).alias("text"),
         F.bool_or(F.col("running_total") == F.col("group_total")).alias("is_last"),
     )
-    without_specs = runs.join(lookups.served.select("run_id").distinct(), "run_id", "left_anti")
+    without_specs = runs.join(lookups.specs.select("run_id").distinct(), "run_id", "left_anti")
     empty = without_specs.select("run_id", F.lit(0), F.lit(""), F.lit(True))
     braced = F.concat_ws(
         "", F.when(F.col("piece_no") == 0, "{"), "text", F.when(F.col("is_last"), "}")
@@ -107,18 +105,16 @@ def _value_literal(lookups: Lookups) -> Column:
 
 def _layout(lookups: Lookups, stretch_sizes: DataFrame, piece_bytes: int) -> DataFrame:
     """Each run's stretches with their ``piece_no``, and the ``opening`` and ``closing`` text."""
-    columns = lookups.served_specs().select(
+    columns = lookups.specs.select(
         "run_id",
         "content_id",
         *LOOKUP,
         (F.size("columns") - 1).alias("last_col_no"),
         F.posexplode("columns").alias("col_no", "column"),
     )
-    placed = (
-        HotKeys.find(lookups.served, SCOPE)
-        .join(columns.select("*", "column.*"), stretch_sizes, _COLUMN, "left", spread_by=["run_id"])
-        .fillna({"stretch_no": 0, "bytes": 0, "ends_column": True})
-    )
+    placed = lookups.busy_scopes.join(
+        columns.select("*", "column.*"), stretch_sizes, _COLUMN, "left", spread_by=["run_id"]
+    ).fillna({"stretch_no": 0, "bytes": 0, "ends_column": True})
     starts, ends = F.col("stretch_no") == 0, F.col("ends_column")
 
     def opens(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailweave.operators.comparisons import count_differences
 from mailweave.operators.gates import successful
-from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, Lookups, slot_value
+from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, Lookups, as_entries, slot_value
 from mailweave.operators.sequences import latest_per_key, with_previous
 from mailweave.operators.skew import HotKeys
 
@@ -19,7 +19,7 @@ def entries_as_of(lookups: Lookups) -> DataFrame:
 
     `lookups` must be restricted to runs that carry their ``submitted_at``.
     """
-    return _winners_at(lookups, lookups.served).withColumn("col_value", slot_value())
+    return as_entries(_winners_at(lookups, lookups.specs))
 
 
 def launch_series(outcomes: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def compare_launches(lookups: Lookups, series: DataFrame) -> DataFrame:
             "run_id", "is_new"
         ),
     )
-    served = HotKeys.find(lookups.served, ["run_id"]).join(
+    served = HotKeys.find(lookups.specs, ["run_id"]).join(
         lookups.served, sides, ["run_id"], spread_by=["content_id"]
     )
     comparison = ["launch_id", "table_name", "key_cols"]
@@ -101,7 +101,7 @@ def _reigns(lookups: Lookups) -> DataFrame:
     submission is picked by aggregation. So the window that follows holds at most one row per
     submission, however often a key was edited.
     """
-    submissions = lookups.served.select(*LOOKUP, F.col("submitted_at").alias("seen_at")).distinct()
+    submissions = lookups.specs.select(*LOOKUP, F.col("submitted_at").alias("seen_at")).distinct()
     periods = with_previous(submissions, LOOKUP, ["seen_at"], "seen_at", F.to_date("seen_at"))
     candidates = lookups.candidates(
         periods.join(lookups.wanted(), LOOKUP), keep=["updated_at", "previous", "seen_at"]

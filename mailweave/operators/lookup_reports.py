@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.functions.text import is_blank
-from mailweave.operators.definitions import SCOPE
 from mailweave.operators.lookups import LOOKUP, Lookups, slot_value
-from mailweave.operators.skew import HotKeys
 
 
 def measure_dictionaries(lookups: Lookups, runs: DataFrame) -> DataFrame:
@@ -18,11 +16,11 @@ def measure_dictionaries(lookups: Lookups, runs: DataFrame) -> DataFrame:
     columns = cells.groupBy(*LOOKUP, "slot").agg(
         F.count("*").alias("entries"), F.sum(entry_bytes).alias("bytes")
     )
-    specs = (
-        HotKeys.find(lookups.served, SCOPE)
-        .join(lookups.served, columns, [*LOOKUP, "slot"], "left", spread_by=["run_id", "module_id"])
-        .groupBy("run_id", "content_id")
-        .agg(F.sum("entries").alias("entries"), F.sum("bytes").alias("bytes"))
+    measured = lookups.busy_scopes.join(
+        lookups.served, columns, [*LOOKUP, "slot"], "left", spread_by=["run_id", "module_id"]
+    )
+    specs = measured.groupBy("run_id", "content_id").agg(
+        F.sum("entries").alias("entries"), F.sum("bytes").alias("bytes")
     )
     by_size = F.when(F.col("entries") > 0, F.struct(-F.col("bytes"), "content_id"))
     dictionaries = specs.groupBy("run_id").agg(

@@ -13,19 +13,26 @@ Every content table is scanned once, for the columns in use only.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.functions import templates
-from mailweave.functions.text import choose, lookup_key_from, lookup_text, split_names
+from mailweave.functions.text import (
+    choose,
+    join_pieces,
+    lookup_text,
+    name_list,
+    sorted_set,
+    split_names,
+)
 from mailweave.operators.definitions import SCOPE, VARIABLE, Definitions, specs_of
 from mailweave.operators.gates import Content, has_all_columns
 from mailweave.operators.sequences import latest_per_key
-from mailweave.operators.skew import HotKeys
+from mailweave.operators.skew import HotKeys, spread_if_small
 from mailweave.workspace import materialize
 
 OWN_CONTENT_BRAND = "HOUSE"
@@ -59,12 +66,13 @@ class Lookups:
     """The lookups that `definitions` ask for, over the content tables `content`.
 
     `runs` restricts them to some runs. It has one row per ``run_id``; its other columns are
-    passed on to `served` and to the entries. The pieces of a key run together, as template
+    passed on to `specs` and to the entries. The pieces of a key run together, as template
     fillers expect, unless a `key_separator` keeps them apart.
 
     Attributes:
-        served: One row per run, ``content_id`` and ``col_name``, with the lookup that serves it
-            and the ``slot`` of its value.
+        specs: One row per run and ``content_id``, with the lookup that serves it. ``columns``
+            lists each ``col_name`` with the ``slot`` of its value.
+        served: `specs` with one row per column.
         demand: The `TableDemand` of each content table.
     """
 
@@ -75,20 +83,37 @@ class Lookups:
         runs: DataFrame | None = None,
         key_separator: str = "",
     ):
-        served = materialize(_served_columns(definitions, content, runs))
+        specs = materialize(_served_specs(definitions, content, runs))
         # Without any content table, an unused one gives the empty results their schema.
-        self.content = content or {"": served.select(F.col("run_id").alias("row_id"), *SCOPE)}
+        self.content = content or {"": specs.select(F.col("run_id").alias("row_id"), *SCOPE)}
         self.key_separator = key_separator
-        self.demand = {name: TableDemand() for name in self.content} | _measure_demand(served)
-        slot = F.array_position(self._value_names(), F.lower("col_name")).cast("int") - 1
-        self.served = served.withColumn("slot", slot)
+        self.demand = {name: TableDemand() for name in self.content} | _measure_demand(specs)
+        self._key_names = _per_table({name: need.key_names for name, need in self.demand.items()})
+        self._value_names = _per_table(
+            {name: need.value_names for name, need in self.demand.items()}
+        )
+
+        def with_slot(name: Column) -> Column:
+            slot = _place_in(self._value_names, F.lower(name))
+            return F.struct(name.alias("col_name"), slot.alias("slot"))
+
+        self.specs = specs.withColumn("columns", F.transform("columns", with_slot))
+        self.served = each_column(self.specs)
 
     @cached_property
     def hot_scopes(self) -> HotKeys:
         """The points of sale that hold so much content that their joins are salted."""
-        scopes = (self._needed_rows(name).select(*SCOPE) for name in self.content)
+        scopes = (
+            rows.where(self.demand[table].may_need_row()).select(*SCOPE)
+            for table, rows in self.content.items()
+        )
         return HotKeys.find(reduce(DataFrame.unionByName, scopes), SCOPE)
 
+    @cached_property
+    def busy_scopes(self) -> HotKeys:
+        """The points of sale with so many specs that joins with their totals are salted."""
+        return HotKeys.find(self.specs, SCOPE)
+
     @property
     def slots(self) -> range:
         """The slots that values of any table may occupy."""
@@ -98,12 +123,6 @@ class Lookups:
         """The distinct lookups, each with the ``slots`` that some run needs of it."""
         return self.served.groupBy(*LOOKUP).agg(F.collect_set("slot").alias("slots"))
 
-    def served_specs(self) -> DataFrame:
-        """`served` with one row per run and content id; ``columns`` lists names and slots."""
-        spec = [name for name in self.served.columns if name not in ("col_name", "slot")]
-        columns = F.sort_array(F.collect_list(F.struct("col_name", "slot")))
-        return self.served.groupBy(*spec).agg(columns.alias("columns"))
-
     def candidates(
         self,
         wanted: DataFrame | None = None,
@@ -115,15 +134,29 @@ class Lookups:
 
         `wanted` and `content` replace the object's own, and `keep` names columns of either to
         pass on. Work that needs only a property of each value, such as its length, passes it as
-        `measure`, which keeps the texts out of later shuffles.
+        `measure`, which keeps the texts out of the shuffles.
         """
         wanted = self.wanted() if wanted is None else wanted
-        wanted = wanted.withColumn("key_names", split_names("key_cols"))
+        from_content = [name for name in keep if name not in wanted.columns]
         tables = (
-            self._table_candidates(name, rows, wanted, keep, measure)
-            for name, rows in (content or self.content).items()
+            self._as_texts(table, rows, from_content, measure)
+            for table, rows in (content or self.content).items()
+        )
+        rows = spread_if_small(reduce(DataFrame.unionByName, tables), SCOPE)
+        key_places = F.transform(split_names("key_cols"), partial(_place_in, self._key_names))
+        asked = self.hot_scopes.join(
+            rows,
+            wanted.withColumn("key_places", key_places),
+            [*SCOPE, "table_name"],
+            spread_by=["row_id"],
+        )
+        key = join_pieces("key_places", partial(F.get, "key_texts"), self.key_separator)
+        values = (
+            F.when(F.array_contains("slots", slot), F.get("texts", slot)) for slot in self.slots
+        )
+        return asked.select(
+            *LOOKUP, key.alias("lookup_key"), "row_id", F.array(*values).alias("values"), *keep
         )
-        return reduce(DataFrame.unionByName, tables)
 
     def winners(self, keep: Sequence[str] = (), measure: Measure = lambda text: text) -> DataFrame:
         """The winning candidate per lookup and key. Null counts as one key."""
@@ -138,10 +171,9 @@ class Lookups:
         """Join rows of lookups with all `takers` of the same lookup."""
         return self.hot_scopes.join(rows, takers, LOOKUP, spread_by=[spread_by])
 
-    def entries(self, winners: DataFrame | None = None) -> DataFrame:
+    def entries(self) -> DataFrame:
         """One *entry* per run, content id, column and key, with ``col_value`` and ``row_id``."""
-        winners = self.winners() if winners is None else winners
-        return self.hand_out(winners, self.served).withColumn("col_value", slot_value())
+        return as_entries(self.hand_out(self.winners(), self.specs))
 
     def shared(self) -> DataFrame:
         """Each needed value once per lookup, however many runs and modules ask for it."""
@@ -151,33 +183,21 @@ class Lookups:
     def per_column(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for each of its ``slots``, adding ``slot`` and ``col_name``."""
         return rows.withColumn("slot", F.explode("slots")).withColumn(
-            "col_name", F.get(self._value_names(), "slot")
+            "col_name", F.get(self._value_names, "slot")
         )
 
-    def _value_names(self) -> Column:
-        names = {table: F.lit(list(need.value_names)) for table, need in self.demand.items()}
-        return choose(F.col("table_name"), names, "array<string>")
-
-    def _needed_rows(self, table: str) -> DataFrame:
-        return self.content[table].where(self.demand[table].may_need_row())
-
-    def _table_candidates(
-        self, table: str, rows: DataFrame, wanted: DataFrame, keep: Sequence[str], measure: Measure
+    def _as_texts(
+        self, table: str, rows: DataFrame, keep: Sequence[str], measure: Measure
     ) -> DataFrame:
+        """The needed rows of `table` in a shape that all content tables share."""
         demand = self.demand[table]
-        asked = self.hot_scopes.join(
-            rows.where(demand.may_need_row()),
-            wanted.where(F.col("table_name") == table),
-            SCOPE,
-            spread_by=["row_id"],
-        )
-        values = [
-            F.when(F.array_contains("slots", slot), measure(lookup_text(name)))
-            for slot, name in enumerate(demand.value_names)
-        ]
-        key = lookup_key_from("key_names", demand.key_names, self.key_separator)
-        return asked.select(
-            *LOOKUP, key.alias("lookup_key"), "row_id", F.array(*values).alias("values"), *keep
+        return rows.where(demand.may_need_row()).select(
+            F.lit(table).alias("table_name"),
+            *SCOPE,
+            "row_id",
+            F.array(*map(lookup_text, demand.key_names)).alias("key_texts"),
+            F.array(*(measure(lookup_text(name)) for name in demand.value_names)).alias("texts"),
+            *keep,
         )
 
 
@@ -186,33 +206,42 @@ def slot_value(values: str = "values") -> Column:
     return F.get(values, "slot")
 
 
+def each_column(specs: DataFrame) -> DataFrame:
+    """Repeat each row for each of its ``columns``, with ``col_name`` and ``slot``."""
+    return specs.select("*", F.inline("columns")).drop("columns")
+
+
+def as_entries(matches: DataFrame) -> DataFrame:
+    """Turn rows with a spec's ``columns`` and a winner's ``values`` into one per ``col_value``."""
+    return each_column(matches).withColumn("col_value", slot_value())
+
+
 def own_brand_only(content: Content, brand: str = OWN_CONTENT_BRAND) -> dict[str, DataFrame]:
     """The content tables without the rows of other brands."""
     return {name: rows.where(F.col("brand") == brand) for name, rows in content.items()}
 
 
-def _served_columns(
-    definitions: Definitions, content: Content, runs: DataFrame | None
-) -> DataFrame:
-    """The columns of all specs that can be served. Specs of one variable pool their columns."""
-    columns = (
+def _served_specs(definitions: Definitions, content: Content, runs: DataFrame | None) -> DataFrame:
+    """All specs that can be served. Those that differ only in their ``columns`` pool them."""
+    columns = sorted_set(F.flatten(F.collect_set(split_names("content_cols"))))
+    pooled = (
         specs_of(definitions.parsed)
         .where(has_all_columns(content))
-        .withColumn("col_name", F.explode(split_names("content_cols")))
-        .select(*VARIABLE, "table_name", "key_cols", "col_name")
-        .distinct()
+        .groupBy(*VARIABLE, "table_name", "key_cols")
+        .agg(columns.alias("columns"))
     )
     scoped_runs = definitions.scopes().select("run_id", *SCOPE)
     if runs is not None:
         scoped_runs = scoped_runs.join(runs, "run_id")
-    return definitions.join_runs(columns, scoped_runs).withColumns(
+    return definitions.join_runs(pooled, scoped_runs).withColumns(
         {"content_id": templates.content_id(), "key_cols": F.lower("key_cols")}
     )
 
 
-def _measure_demand(served: DataFrame) -> dict[str, TableDemand]:
+def _measure_demand(specs: DataFrame) -> dict[str, TableDemand]:
     per_table = (
-        served.withColumn("key_name", F.explode(split_names("key_cols")))
+        specs.withColumn("key_name", F.explode(split_names("key_cols")))
+        .withColumn("col_name", F.explode("columns"))
         .groupBy("table_name")
         .agg(
             F.sort_array(F.collect_set("key_name")),
@@ -222,3 +251,13 @@ def _measure_demand(served: DataFrame) -> dict[str, TableDemand]:
         )
     )
     return {table: TableDemand(*fields) for table, *fields in per_table.collect()}
+
+
+def _per_table(names: Mapping[str, Sequence[str]]) -> Column:
+    """The list in `names` that belongs to the row's ``table_name``."""
+    lists = {table: name_list(listed) for table, listed in names.items()}
+    return choose(F.col("table_name"), lists, "array<string>")
+
+
+def _place_in(names: Column, name: Column) -> Column:
+    return F.array_position(names, name).cast("int") - 1

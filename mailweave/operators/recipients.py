@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailweave.functions.text import is_blank, lookup_key_from, split_names
 from mailweave.operators.definitions import SCOPE, Definitions
-from mailweave.operators.lookups import ENTRY, LOOKUP, LOOKUP_ROW, Lookups, slot_value
+from mailweave.operators.lookups import ENTRY, LOOKUP, LOOKUP_ROW, Lookups, as_entries
 from mailweave.operators.sequences import first_rows
 from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
@@ -36,7 +36,7 @@ class Audience:
         self.lookups = lookups
         self.hot_campaigns = HotKeys.find(travelers, CAMPAIGN)
         modules = definitions.active.select(*CAMPAIGN, "module_id").distinct()
-        needs = modules.join(lookups.served_specs(), ["run_id", "module_id"])
+        needs = modules.join(lookups.specs, ["run_id", "module_id"])
         self.needs = materialize(needs.select(*CAMPAIGN, "content_id", *LOOKUP, "columns"))
 
     def asks(self, needs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,15 +57,14 @@ class Audience:
 
     def content(self) -> DataFrame:
         """One row per recipient and content column that they need, matched or not."""
-        found = self.look_up(self.needs, self.lookups.winners()).select("*", F.inline("columns"))
-        return found.select(
+        return as_entries(self.look_up(self.needs, self.lookups.winners())).select(
             "recipient_id",
             "run_id",
             "content_id",
             "col_name",
             "lookup_key",
             F.col("values").isNotNull().alias("matched"),
-            slot_value().alias("col_value"),
+            "col_value",
         )
 
     def hit_rates(self) -> DataFrame:
@@ -101,8 +100,7 @@ class Audience:
     def requested_entries(self) -> DataFrame:
         """The entries that some recipient asks for, with the number of such recipients."""
         found = self._demand("content_id", "columns").join(self.lookups.winners(), LOOKUP_ROW)
-        entries = found.select("*", F.inline("columns")).withColumn("col_value", slot_value())
-        return entries.select(*ENTRY, "recipients")
+        return as_entries(found).select(*ENTRY, "recipients")
 
     def send_decisions(self, published_runs: DataFrame) -> DataFrame:
         """For each recipient 'send', or why they are held back and by which content id."""

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailweave.workspace import is_small
+
 # Keys with fewer rows, or beyond this many, are joined like any other key.
 MIN_HOT_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
@@ -37,9 +39,13 @@ class HotKeys:
         """Count the rows per key of `frame`, reading only the key columns.
 
         A key is hot if it would fill more than half of an average shuffle partition. `frame` may
-        be a cheaper stand-in for the rows to be joined: it affects balance, never results.
+        be a cheaper stand-in for the rows to be joined: it affects balance, never results. A small
+        input can't overload a task, so it isn't counted at all.
         """
-        key_schema = frame.select(*keys).schema
+        frame = frame.select(*keys)
+        key_schema = frame.schema
+        if is_small(frame):
+            return cls(key_schema, {})
         hashes = frame.select(_key_hash(key_schema).alias("key_hash"))
         counts = hashes.rollup("key_hash").count().where(F.col("count") >= MIN_HOT_ROWS)
         largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS + 1))
@@ -101,6 +107,15 @@ def salted_join(
     return HotKeys.find(large, on).join(large, small, on, how, spread_by=spread_by)
 
 
+def spread_if_small(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition a small input by `keys`, ahead of heavy work that is grouped by them.
+
+    A small table is read by one task and its joins are broadcast, so the work would stay in that
+    task. A large one is left alone: it has many tasks, and its joins shuffle it anyway.
+    """
+    return frame.repartition(*keys) if is_small(frame) else frame
+
+
 def _key_hash(key_schema: StructType) -> Column:
     # Equal numbers of different widths hash differently, so all sides are cast to one type.
     return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in key_schema))

@@ -7,9 +7,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# An input within these limits is no more than one task can work through in seconds.
+SMALL_INPUT_BYTES = 16 << 20
+SMALL_INPUT_FILES = 64
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -57,6 +62,18 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether `frame` is computed from a few small files, judged without reading them."""
+    spark = frame.sparkSession
+    # The Python method would copy the names of all files, however many there are.
+    files = frame._jdf.inputFiles()
+    if not 0 < len(files) <= SMALL_INPUT_FILES:
+        return False
+    located = (_locate(spark, unquote(name)) for name in files)
+    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return sum(sizes) <= SMALL_INPUT_BYTES
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`; none if it doesn't exist."""
     file_system, path = _locate(spark, folder)
