@@ -1,8 +1,9 @@
-"""The command line: ``python -m mailweave run | serve | compact``."""
+"""The command line: ``python -m mailweave run | serve | compact | query | list``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from mailweave.jobs.run_inputs import with_folder_definitions, with_routed_content
 from mailweave.jobs.serving import RunFailed, RunRequest, serve_pending, serve_run
+from mailweave.queries import Query, all_queries
 from mailweave.session import build_session
 from mailweave.sinks.publication import Publication
 from mailweave.sources.databases import ContentStores, Database
@@ -34,6 +36,10 @@ RUN_PARAMETERS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out a command line in a session of its own, and return the exit code."""
     options = _parser().parse_args(argv)
+    if options.command is None:
+        for name, query in all_queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return 0
     try:
         print(options.command(build_session(), options))
     except RunFailed as failure:
@@ -56,7 +62,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> str:
     if settings := options.databases.get(request.env_type):
         stores = ContentStores.from_settings(settings)
         tables = with_routed_content(tables, request.as_frame(spark), stores, request.env_type)
-    audit_database = Database(**options.databases["audit"]) if "audit" in options.databases else None
+    audit_settings = options.databases.get("audit")
+    audit_database = Database(**audit_settings) if audit_settings else None
     run = serve_run(tables, Publication(spark, options.output_dir), request, audit_database)
     return f"run {run.run_id} stored {run.entry_count} entries for {run.folder}"
 
@@ -74,6 +81,20 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"{options.output_dir} now holds all that is current in {options.source_dir}"
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> str:
+    stores_output = "output_dir" in inspect.signature(options.query).parameters
+    storage = {"output_dir": options.output_dir} if stores_output else {}
+    result = options.query(spark, options.data_dir, **storage)
+    result.write.parquet(options.result_dir)
+    return f"wrote the result of {options.query.__name__} to {options.result_dir}"
+
+
+def _named_query(name: str) -> Query:
+    if query := all_queries().get(name):
+        return query
+    raise argparse.ArgumentTypeError(f"no query is called {name!r}; see 'mailweave list'")
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -84,8 +105,9 @@ def _json_file(path: str) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--data_dir", required=True, help="the folder of the input tables")
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data_dir", required=True, help="the folder of the input tables")
+    inputs = argparse.ArgumentParser(add_help=False, parents=[data])
     inputs.add_argument("--content_tables", nargs="+", default=CONTENT_TABLES, metavar="NAME")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output_dir", required=True, help="where lookups and audit rows go")
@@ -123,4 +145,12 @@ def _parser() -> argparse.ArgumentParser:
     compact = commands.add_parser("compact", parents=[output], help="copy the current output only")
     compact.set_defaults(command=_compact)
     compact.add_argument("--source_dir", required=True, help="the output to copy from")
+
+    query = commands.add_parser("query", parents=[data], help="run a report, export or stream")
+    query.set_defaults(command=_query)
+    query.add_argument("query", type=_named_query, metavar="NAME")
+    query.add_argument("--result_dir", required=True, help="a new folder for the Parquet result")
+    query.add_argument("--output_dir", help="where a query that stores something keeps it")
+
+    commands.add_parser("list", help="name and describe all queries").set_defaults(command=None)
     return parser

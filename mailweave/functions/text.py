@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NAME_SEPARATOR = "##"
+# Keeps the pieces of a key apart where no consumer expects them to run together.
+READABLE_SEPARATOR = "|"
 
 
 def join_names(names: Column | str) -> Column:
@@ -66,19 +68,19 @@ def lookup_key(*names: str) -> Column:
     return F.concat(*map(lookup_text, names))
 
 
-def lookup_key_from(key_names: str, available: Iterable[str], separator: str = "") -> Column:
-    """`lookup_key` for key columns that differ from row to row, with `separator` between them.
+def key_pieces(key_names: Column | str, available: Iterable[str]) -> Column:
+    """The texts of key columns that differ from row to row, as an array.
 
-    `key_names` is an array of lower-case names. A name that isn't among the row's `available`
-    columns makes the key null.
+    `key_names` is an array of lower-case names. One that isn't among the row's `available`
+    columns gives a null piece.
     """
     texts = {name.lower(): lookup_text(name) for name in available}
-    return join_pieces(key_names, lambda name: choose(name, texts), separator)
+    return F.transform(key_names, lambda name: choose(name, texts))
 
 
-def join_pieces(items: str, piece: Callable[[Column], Column], separator: str = "") -> Column:
-    """The `piece` of each element of the array `items`, joined; null if any piece is null."""
+def join_pieces(pieces: Column | str, separator: str = "") -> Column:
+    """The key that an array of texts makes, with `separator` between them; null if any is null."""
     joined = F.aggregate(
-        items, F.lit(""), lambda text, item: F.concat(text, F.lit(separator), piece(item))
+        pieces, F.lit(""), lambda key, piece: F.concat(key, F.lit(separator), piece)
     )
     return F.substr(joined, F.lit(len(separator) + 1)) if separator else joined

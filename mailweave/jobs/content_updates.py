@@ -31,7 +31,6 @@ def refresh_lookup(
     winners = feed.changed_winners(lookups, table, changes)
     affected = store_table(feed.shared_lookup_changes(lookups, winners), difference_path)
     kind = F.col("change_kind")
-    stored.merge(
-        affected.withColumns({"col_value": F.col("new_value"), "deleted": kind.eqNullSafe("removed")})
-    )
+    updates = {"col_value": F.col("new_value"), "deleted": kind.eqNullSafe("removed")}
+    stored.merge(affected.withColumns(updates))
     return affected.where(kind.isNotNull()).drop("row_id")

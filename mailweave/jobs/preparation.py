@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailweave.operators.definitions import Definitions
 from mailweave.operators.gates import check_tables, decide_outcomes
 from mailweave.operators.lookups import Lookups
-from mailweave.operators.requests import check_requests
+from mailweave.operators.requests import check_requests, valid_requests
 from mailweave.sinks.publication import folder_holders
 from mailweave.sources.tables import Tables
 from mailweave.workspace import materialize
 
+RUN_TABLES = ("run_flags", "var_defs", "var_defs_backup")
+
 
 def checked_requests(tables: Tables) -> DataFrame:
     """The requests with their process, status, launch date and folder."""
@@ -20,21 +23,33 @@ def checked_requests(tables: Tables) -> DataFrame:
 
 def active_definitions(tables: Tables) -> Definitions:
     """The definitions that each run's flag selects."""
-    return Definitions.select(tables["run_flags"], tables["var_defs"], tables["var_defs_backup"])
+    return Definitions.select(*(tables[name] for name in RUN_TABLES))
+
+
+def definitions_of(tables: Tables, checked: DataFrame) -> Definitions:
+    """The active definitions of the valid ones among the `checked` requests, and no others."""
+    valid = valid_requests(checked)
+    # Unlike the join, the range of ids reaches the scans.
+    in_range = F.col("run_id").between(*valid.agg(F.min("run_id"), F.max("run_id")).first())
+    flags, live, backup = (tables[name].where(in_range) for name in RUN_TABLES)
+    return Definitions.select(flags.join(valid, "run_id", "left_semi"), live, backup)
 
 
-def checked_tables(tables: Tables, definitions: Definitions) -> DataFrame:
-    """What the gates find out about each table that a run names."""
-    return check_tables(
-        definitions.parsed, tables["run_requests"], tables["table_routes"], tables.content
-    )
+def checked_tables(
+    tables: Tables, definitions: Definitions, requests: DataFrame | None = None
+) -> DataFrame:
+    """What the gates find out about each table that one of `requests`, by default any, names."""
+    requests = tables["run_requests"] if requests is None else requests
+    return check_tables(definitions.parsed, requests, tables["table_routes"], tables.content)
 
 
-def request_outcomes(tables: Tables, definitions: Definitions) -> DataFrame:
-    """The checked requests with their outcome."""
-    return decide_outcomes(
-        checked_requests(tables), tables["run_flags"], checked_tables(tables, definitions)
-    )
+def request_outcomes(
+    tables: Tables, definitions: Definitions, checked: DataFrame | None = None
+) -> DataFrame:
+    """The `checked` requests, by default all in `tables`, with their outcome."""
+    findings = checked_tables(tables, definitions, checked)
+    checked = checked_requests(tables) if checked is None else checked
+    return decide_outcomes(checked, definitions.flagged, findings)
 
 
 def all_lookups(tables: Tables) -> Lookups:

@@ -13,6 +13,9 @@ from mailweave.operators.catalog import column_catalog, text_columns
 from mailweave.operators.definitions import SCOPE, has_scope
 from mailweave.operators.gates import Content
 
+# A locale that lookups can match with a run's: a language and a country, in lower case.
+LOCALE_PATTERN = r"\A[a-z]{2,3}_[a-z]{2}\z"
+
 
 def profile_columns(content: Content) -> DataFrame:
     """Exact null, distinct and top counts of every column, from one scan of each table."""
@@ -53,6 +56,25 @@ def coverage(scopes: DataFrame, counted: Mapping[str, DataFrame]) -> DataFrame:
     return all_rows.groupBy(*SCOPE).agg(*counts).withColumn("coverage", verdict)
 
 
+def odd_locales(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The locales in `tables` that are missing or misspelt, with the spelling probably meant.
+
+    Keys ignore the case of a locale and nothing else, so ``fr-CA`` never finds ``fr_ca``.
+    """
+    locales = (
+        rows.select(F.lit(name).alias("table_name"), F.lower("locale").alias("locale"))
+        for name, rows in tables.items()
+    )
+    tidied = F.replace(F.trim("locale"), F.lit("-"), F.lit("_"))
+    return (
+        reduce(DataFrame.unionByName, locales)
+        .groupBy("table_name", "locale")
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("locale").isNull() | ~F.col("locale").rlike(LOCALE_PATTERN))
+        .withColumn("suggestion", F.when(tidied.rlike(LOCALE_PATTERN), tidied))
+    )
+
+
 def _cells(table: str, rows: DataFrame) -> DataFrame:
     texts = text_columns(rows)
     cells = (

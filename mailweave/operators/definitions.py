@@ -30,12 +30,14 @@ class Definitions:
     """The definitions that runs work from.
 
     Attributes:
-        active: The rows as delivered, with their ``def_source``.
+        flagged: One row per run that has a flag; see `selected_sources`.
+        active: The selected rows as delivered, with their ``def_source``.
         parsed: The same rows after `parse_definitions`.
         located: The same rows in whichever form gives their point of sale most cheaply.
         hot_runs: The runs with so many definitions that their joins are salted.
     """
 
+    flagged: DataFrame
     active: DataFrame
     parsed: DataFrame
     located: DataFrame
@@ -49,19 +51,19 @@ class Definitions:
         """
         delivered = both_sources(live, backup)
         hot_runs = HotKeys.find(delivered, ["run_id"])
-        selected = selected_sources(flags)
+        flagged = selected_sources(flags)
         # With the run as the only join key, later steps per run need no shuffle of their own.
         from_backup = F.col("def_source") == "backup"
         is_selected = F.when(F.col("uses_backup"), from_backup).otherwise(~from_backup)
 
         def select_from(rows: DataFrame) -> DataFrame:
             spread_by = ["campaign_id", "module_id", "var_position"]
-            flagged = hot_runs.join(rows, selected, ["run_id"], spread_by=spread_by)
-            return flagged.where(is_selected).select("run_id", "def_source", *DELIVERED)
+            joined = hot_runs.join(rows, flagged, ["run_id"], spread_by=spread_by)
+            return joined.where(is_selected).select("run_id", "def_source", *DELIVERED)
 
         active = select_from(delivered)
         parsed = parse_definitions(select_from(spread_if_small(delivered, ["run_id"])))
-        return cls(active, parsed, active, hot_runs)
+        return cls(flagged, active, parsed, active, hot_runs)
 
     def parsed_once(self) -> Definitions:
         """Keep the parsed form, without the texts, for work that reads it several times."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailweave.operators.lookups import LOOKUP, Lookups
+from mailweave.operators.skew import spread_if_small
 from mailweave.workspace import materialize
 
 DICTIONARY_TYPE = "map<string, map<string, map<string, string>>>"
@@ -17,7 +18,7 @@ PART_BYTES = 1 << 20
 
 
 def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFrame:
-    """One row per run, content id and part, with the three-level map ``dictionary``.
+    """One row per ``run_id``, content id and part, with the three-level map ``dictionary``.
 
     A part holds about `part_bytes` of text. ``key_count`` is the number of keys in all parts of
     the content id. Null keys are left out, since maps can't hold them, and a content id without
@@ -25,16 +26,18 @@ def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFram
     """
     parts = materialize(_lookup_parts(lookups, part_bytes))
     sizes = parts.groupBy(*LOOKUP).agg(F.sum("part_keys").alias("key_count"))
-    specs = lookups.busy_scopes.join(lookups.specs, sizes, LOOKUP, spread_by=["run_id", "module_id"])
+    specs = lookups.busy_scopes.join(
+        lookups.specs, sizes, LOOKUP, spread_by=["run_id", "module_id"]
+    )
 
     def innermost(column: Column) -> Column:
         return F.map_from_arrays("keys", F.get("values_by_slot", column["slot"]))
 
     by_column = F.map_from_arrays("columns.col_name", F.transform("columns", innermost))
     return (
-        lookups.hand_out(parts, specs, spread_by="part_id")
+        lookups.hand_out(spread_if_small(parts, LOOKUP), spread_if_small(specs, LOOKUP), "part_id")
         .where((F.col("part_keys") > 0) | (F.col("key_count") == 0))
-        .withColumn("dictionary", F.create_map("content_id", by_column))
+        .select("run_id", F.create_map("content_id", by_column).alias("dictionary"), "key_count")
     )
 
 

@@ -27,10 +27,11 @@ SHRINKAGE = 1.0
 
 def predict_build_seconds(log: DataFrame, trained_before: date) -> DataFrame:
     """Fit log durations of the builds before `trained_before`, and predict all later builds."""
+    step = F.struct("source_id", "log_table", "start_date", "end_date")
     builds = (
         log.where(F.col("status") == "complete")
         .groupBy("attempt_id")
-        .agg(F.min_by(F.struct("source_id", "log_table", "start_date", "end_date"), "log_id").alias("row"))
+        .agg(F.min_by(step, "log_id").alias("row"))
         .select("attempt_id", "row.*")
     )
     seconds = seconds_between(F.col("start_date"), F.col("end_date")).cast("double")

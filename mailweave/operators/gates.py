@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.functions.text import choose, lists_only, name_list, split_names
-from mailweave.operators.definitions import SPEC, VARIABLE, has_scope, is_rejected, selected_sources
+from mailweave.operators.definitions import SPEC, VARIABLE, has_scope, is_rejected
 
 # This table lives in each environment's own database and needs no route.
 ENVIRONMENT_TABLE = "config_loyalty"
@@ -115,11 +115,12 @@ def check_tables(
     return with_stores(requested, routes).withColumn("reason", reason)
 
 
-def decide_outcomes(checked: DataFrame, flags: DataFrame, tables: DataFrame) -> DataFrame:
+def decide_outcomes(checked: DataFrame, flagged: DataFrame, tables: DataFrame) -> DataFrame:
     """Add to each checked request its ``outcome``: 'ok', or the first check that stops it.
 
-    `tables` comes from `check_tables`. Also adds the numbers of specs and tables and, for runs
-    that fail for lack of content, the ``error_code`` and the ``table_names`` at fault.
+    `flagged` comes from `selected_sources` and `tables` from `check_tables`. Also adds the numbers
+    of specs and tables and, for runs that fail for lack of content, the ``error_code`` and the
+    ``table_names`` at fault.
     """
     findings = tables.groupBy("run_id").agg(
         F.bool_or("scoped").alias("scoped"),
@@ -142,7 +143,7 @@ def decide_outcomes(checked: DataFrame, flags: DataFrame, tables: DataFrame) ->
     )
     at_fault = {"missing_table": F.col("missing_tables"), "missing_column": F.col("broken_tables")}
     return (
-        checked.join(selected_sources(flags), "run_id", "left")
+        checked.join(flagged, "run_id", "left")
         .join(findings, "run_id", "left")
         .withColumn("outcome", outcome)
         .select(

@@ -35,7 +35,8 @@ def record_pieces(lookups: Lookups, runs: DataFrame, piece_bytes: int = PIECE_BY
     fragments = lookups.busy_scopes.join(
         placed, stretches.select(*_STRETCH, "items"), _STRETCH, "left", spread_by=["run_id"]
     )
-    fragment = F.struct("running_total", F.concat_ws("", "opening", "items", "closing").alias("text"))
+    text = F.concat_ws("", "opening", "items", "closing").alias("text")
+    fragment = F.struct("running_total", text)
     pieces = fragments.groupBy("run_id", "piece_no").agg(
         F.array_join(F.sort_array(F.collect_list(fragment))["text"], ITEM_SEPARATOR).alias("text"),
         F.bool_or(F.col("running_total") == F.col("group_total")).alias("is_last"),
@@ -62,9 +63,8 @@ def _stretches(lookups: Lookups, stretch_bytes: int) -> DataFrame:
         )
     )
     null_counts = (F.sum(F.col("nulls")[slot]) for slot in lookups.slots)
-    partly_null = winners.groupBy(*LOOKUP).agg(
-        F.array(*(nulls.between(1, F.sum("rows") - 1) for nulls in null_counts)).alias("partly_null")
-    )
+    some_null = (nulls.between(1, F.sum("rows") - 1) for nulls in null_counts)
+    partly_null = winners.groupBy(*LOOKUP).agg(F.array(*some_null).alias("partly_null"))
 
     size = F.octet_length(F.concat_ws("", "lookup_key", "values")) + 1
     ordered = running_total(lookups.hand_out(winners, partly_null), LOOKUP, ["arrival"], size)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.functions.text import is_blank
-from mailweave.operators.lookups import LOOKUP, Lookups, slot_value
+from mailweave.operators.definitions import SCOPE, has_scope
+from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, Lookups, slot_value
 
 
 def measure_dictionaries(lookups: Lookups, runs: DataFrame) -> DataFrame:
@@ -33,6 +36,28 @@ def measure_dictionaries(lookups: Lookups, runs: DataFrame) -> DataFrame:
     return runs.select("run_id").join(dictionaries, "run_id", "left").fillna(0)
 
 
+def row_usage(lookups: Lookups) -> DataFrame:
+    """Per content table and point of sale, its rows and how many of them win in some lookup."""
+    place = ["table_name", *SCOPE]
+    stored = (
+        rows.where(has_scope()).groupBy(F.lit(table).alias("table_name"), *SCOPE).count()
+        for table, rows in lookups.content.items()
+    )
+    shown = (
+        lookups.candidates()
+        .groupBy(*LOOKUP_ROW)
+        .agg(F.max("row_id").alias("row_id"))
+        .groupBy(*place)
+        .agg(F.count_distinct("row_id").alias("shown_rows"))
+    )
+    return (
+        reduce(DataFrame.unionByName, stored)
+        .withColumnRenamed("count", "row_count")
+        .join(shown, place, "left")
+        .fillna({"shown_rows": 0})
+    )
+
+
 def fill_rates(lookups: Lookups) -> DataFrame:
     """Per lookup and requested column, the share of keys whose value is neither null nor blank."""
     winners = lookups.winners(keep=["slots"], measure=is_blank)

@@ -132,12 +132,12 @@ class Lookups:
     ) -> DataFrame:
         """Each content row once per lookup that it belongs to, with its key and values.
 
-        `wanted` and `content` replace the object's own, and `keep` names columns of either to
-        pass on. Work that needs only a property of each value, such as its length, passes it as
-        `measure`, which keeps the texts out of the shuffles.
+        `wanted` and `content` replace the object's own. `keep` names columns of either to pass
+        on, or ``key_pieces``. Work that needs only a property of each value, such as its length,
+        passes it as `measure`, which keeps the texts out of the shuffles.
         """
         wanted = self.wanted() if wanted is None else wanted
-        from_content = [name for name in keep if name not in wanted.columns]
+        from_content = [name for name in keep if name not in (*wanted.columns, "key_pieces")]
         tables = (
             self._as_texts(table, rows, from_content, measure)
             for table, rows in (content or self.content).items()
@@ -149,8 +149,8 @@ class Lookups:
             wanted.withColumn("key_places", key_places),
             [*SCOPE, "table_name"],
             spread_by=["row_id"],
-        )
-        key = join_pieces("key_places", partial(F.get, "key_texts"), self.key_separator)
+        ).withColumn("key_pieces", F.transform("key_places", partial(F.get, "key_texts")))
+        key = join_pieces("key_pieces", self.key_separator)
         values = (
             F.when(F.array_contains("slots", slot), F.get("texts", slot)) for slot in self.slots
         )

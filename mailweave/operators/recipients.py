@@ -11,10 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailweave.functions.text import is_blank, lookup_key_from, split_names
+from mailweave.functions.text import (
+    READABLE_SEPARATOR,
+    is_blank,
+    join_pieces,
+    key_pieces,
+    split_names,
+)
 from mailweave.operators.definitions import SCOPE, Definitions
 from mailweave.operators.lookups import ENTRY, LOOKUP, LOOKUP_ROW, Lookups, as_entries
-from mailweave.operators.sequences import first_rows
+from mailweave.operators.sequences import first_rows, latest_per_key
 from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
@@ -102,6 +108,25 @@ class Audience:
         found = self._demand("content_id", "columns").join(self.lookups.winners(), LOOKUP_ROW)
         return as_entries(found).select(*ENTRY, "recipients")
 
+    def misdirected(self) -> DataFrame:
+        """The recipients whose key finds a row that was written for other values.
+
+        That happens when the pieces of two keys run together alike, such as 1, 23 and 12, 3.
+        """
+        rows = self.lookups.candidates(keep=["key_pieces"]).select(
+            *LOOKUP_ROW, "row_id", F.col("key_pieces").alias("row_pieces")
+        )
+        composite = self.needs.where(F.size(split_names("key_cols")) > 1)
+        found = self.look_up(composite, latest_per_key(rows, LOOKUP_ROW, ["row_id"]))
+        return found.where(F.col("key_pieces") != F.col("row_pieces")).select(
+            "recipient_id",
+            "run_id",
+            "content_id",
+            join_pieces("key_pieces", READABLE_SEPARATOR).alias("asked_for"),
+            join_pieces("row_pieces", READABLE_SEPARATOR).alias("shown"),
+            "row_id",
+        )
+
     def send_decisions(self, published_runs: DataFrame) -> DataFrame:
         """For each recipient 'send', or why they are held back and by which content id."""
         blank_flags = self.lookups.winners(measure=is_blank)
@@ -146,8 +171,10 @@ class Audience:
     def _asks_of(self, recipients: DataFrame, needs: DataFrame) -> DataFrame:
         needs = needs.withColumn("key_names", split_names("key_cols"))
         asked = self.hot_campaigns.join(recipients, needs, CAMPAIGN, spread_by=["recipient_id"])
-        key = lookup_key_from("key_names", self._key_columns(), self.lookups.key_separator)
-        return asked.withColumn("lookup_key", key)
+        pieces = key_pieces("key_names", self._key_columns())
+        return asked.withColumn("key_pieces", pieces).withColumn(
+            "lookup_key", join_pieces("key_pieces", self.lookups.key_separator)
+        )
 
     def _demand(self, *details: str) -> DataFrame:
         """The number of ``recipients`` per run, lookup, key and `details` of the need."""

@@ -28,14 +28,15 @@ def render(audience: Audience) -> DataFrame:
     without_content = audience.asks(forms.where(~needs_content), fields)
 
     texts = {name.lower(): as_text(name) for name in fields}
-    fillings = F.transform(
-        "blanks", lambda blank: F.coalesce(F.get("values", blank["slot"]), choose(blank["field"], texts))
-    )
-    pieces = F.zip_with("texts", "fillings", lambda text, filling: F.concat_ws("", text, filling))
+
+    def filling(blank: Column) -> Column:
+        return F.coalesce(F.get("values", blank["slot"]), choose(blank["field"], texts))
+
+    pieces = F.zip_with("texts", "fillings", lambda text, value: F.concat_ws("", text, value))
     unresolved = F.size("fillings") - F.size(F.array_compact("fillings"))
     return (
         with_content.unionByName(without_content, allowMissingColumns=True)
-        .withColumn("fillings", fillings)
+        .withColumn("fillings", F.transform("blanks", filling))
         .select(
             "recipient_id",
             "module_id",

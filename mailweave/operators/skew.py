@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailweave.workspace import is_small
+from mailweave.workspace import input_bytes
 
 # Keys with fewer rows, or beyond this many, are joined like any other key.
 MIN_HOT_ROWS = 1_000
@@ -26,6 +26,12 @@ MAX_HOT_KEYS = 1_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 4_096
 
+# An input within these limits is no more than one task can work through in seconds.
+SMALL_INPUT_BYTES = 16 << 20
+SMALL_INPUT_FILES = 64
+# The share of a small input that is worth a task of its own.
+SPREAD_BYTES = 128 << 10
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -44,7 +50,7 @@ class HotKeys:
         """
         frame = frame.select(*keys)
         key_schema = frame.schema
-        if is_small(frame):
+        if input_bytes(frame, SMALL_INPUT_FILES) <= SMALL_INPUT_BYTES:
             return cls(key_schema, {})
         hashes = frame.select(_key_hash(key_schema).alias("key_hash"))
         counts = hashes.rollup("key_hash").count().where(F.col("count") >= MIN_HOT_ROWS)
@@ -113,7 +119,11 @@ def spread_if_small(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     A small table is read by one task and its joins are broadcast, so the work would stay in that
     task. A large one is left alone: it has many tasks, and its joins shuffle it anyway.
     """
-    return frame.repartition(*keys) if is_small(frame) else frame
+    size = input_bytes(frame, SMALL_INPUT_FILES)
+    if size > SMALL_INPUT_BYTES:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(min(size // SPREAD_BYTES + 1, cores), *keys)
 
 
 def _key_hash(key_schema: StructType) -> Column:

@@ -75,6 +75,12 @@ def scope_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_reports.coverage(active_definitions(tables).scopes(), counted)
 
 
+def misspelt_locales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locales of content and recipients that make lookups miss, and how to spell them."""
+    tables = Tables(spark, data_dir)
+    return content_reports.odd_locales({**tables.content, "travelers": tables["travelers"]})
+
+
 def merge_hotel_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

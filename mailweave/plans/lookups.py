@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailweave.functions.text import READABLE_SEPARATOR
 from mailweave.jobs.preparation import active_definitions, all_lookups, request_outcomes
 from mailweave.operators import dictionaries, lookup_history, lookup_reports
 from mailweave.operators.lookups import ENTRY, Lookups, own_brand_only
@@ -17,6 +18,13 @@ def module_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_lookups(Tables(spark, data_dir)).entries().select(*ENTRY)
 
 
+def separated_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`module_lookup` with a bar between the pieces of a key, so that 1|23 isn't 12|3."""
+    tables = Tables(spark, data_dir)
+    lookups = Lookups(active_definitions(tables), tables.content, key_separator=READABLE_SEPARATOR)
+    return lookups.entries().select(*ENTRY)
+
+
 def shared_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one lookup table for all runs and modules, which holds each needed value once."""
     shared = all_lookups(Tables(spark, data_dir)).shared()
@@ -35,8 +43,7 @@ def nested_content_maps(
 ) -> DataFrame:
     """Store each run's lookups as three-level maps, and return them read back and flattened."""
     parts = dictionaries.dictionary_parts(all_lookups(Tables(spark, data_dir)))
-    path = output_dir or new_folder(spark, "content_maps")
-    return dictionaries.flatten(store_table(parts.select("run_id", "dictionary", "key_count"), path))
+    return dictionaries.flatten(store_table(parts, output_dir or new_folder(spark, "content_maps")))
 
 
 def lookup_as_of_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +71,11 @@ def dictionary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_reports.measure_dictionaries(lookups, definitions.scopes())
 
 
+def content_row_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many content rows of each point of sale any lookup shows, to judge what to archive."""
+    return lookup_reports.row_usage(all_lookups(Tables(spark, data_dir)))
+
+
 def lookup_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requested columns would leave holes in e-mails, their values being null or blank."""
     return lookup_reports.fill_rates(all_lookups(Tables(spark, data_dir)))

@@ -53,6 +53,11 @@ def top_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audience(spark, data_dir).most_missed_keys()
 
 
+def misdirected_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recipients who would see content meant for another key, since keys run together."""
+    return _audience(spark, data_dir).misdirected()
+
+
 def audience_pruned_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

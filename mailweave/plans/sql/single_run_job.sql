@@ -5,7 +5,8 @@ WITH heaviest AS (
     JOIN run_outcomes USING (run_id)
     JOIN run_scopes s USING (run_id)
     WHERE job_type = 'prod' AND outcome = 'ok'
-    ORDER BY (SELECT count(*) FROM hotel_content h WHERE h.tpid = s.tpid AND h.eapid = s.eapid) DESC,
+    ORDER BY (SELECT count(*) FROM hotel_content h WHERE h.tpid = s.tpid AND h.eapid = s.eapid)
+                 DESC,
              submitted_at DESC, run_id DESC
     LIMIT 1
 )

@@ -1,15 +1,4 @@
--- Uses: recipient_rows, active_var_defs, served_columns, module_lookup
-WITH asked AS (
-    SELECT recipient_id, run_id, content_id, col_name,
-           list_reduce(
-               [if(k = 'locale', lower(texts[k]), texts[k]) FOR k IN string_split(key_cols, '##')],
-               lambda a, b: a || b
-           ) AS lookup_key
-    FROM recipient_rows
-    JOIN (SELECT DISTINCT run_id, campaign_id, module_id FROM active_var_defs)
-        USING (run_id, campaign_id)
-    JOIN served_columns USING (run_id, module_id)
-)
-SELECT a.*, e.run_id IS NOT NULL AS matched, e.col_value
-FROM asked a
+-- Uses: recipient_keys, module_lookup
+SELECT a.* EXCLUDE (asked_pieces), e.run_id IS NOT NULL AS matched, e.col_value
+FROM recipient_keys a
 LEFT JOIN module_lookup e USING (run_id, content_id, col_name, lookup_key)

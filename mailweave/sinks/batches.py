@@ -52,7 +52,8 @@ class BatchStore:
         """The rows of `table` in `batches`, by default all visible ones, with their ``batch``."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         with_batch = StructType(list(schema)).add("batch", "string")
-        folders = [batch.folder(table) for batch in (self.committed() if batches is None else batches)]
+        batches = self.committed() if batches is None else batches
+        folders = [batch.folder(table) for batch in batches]
         if format == "text":
             # Without any file, the text source would take the partition columns for data.
             folders = [folder for folder in folders if holds_data(self.spark, folder)]

@@ -67,7 +67,8 @@ class Publication:
         entries = self.store.read("entries", ENTRIES_SCHEMA, batches)
         if len(batches) > 1:
             runs = self.runs(batches)
-            replaced = runs.where(F.col("entry_count") > 0).join(_holders(runs), WRITER, "left_anti")
+            writers = runs.where(F.col("entry_count") > 0)
+            replaced = writers.join(_holders(runs), WRITER, "left_anti")
             # Once Spark knows how few these are, it has no reason to shuffle the entries.
             entries = entries.join(materialize(replaced.select(*WRITER)), WRITER, "left_anti")
         return entries.select("folder", *ENTRY)

@@ -6,7 +6,6 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailweave.sources.schemas import FIXED_SCHEMAS
@@ -16,9 +15,7 @@ CONTENT_TABLES = ("hotel_content", "destination_content", "config_loyalty")
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).where(F.lit(False)).select(*columns)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class Tables:

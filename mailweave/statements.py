@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-_PACKAGES = ("mailweave.plans", "mailweave.streaming")
+from mailweave.queries import QUERY_PACKAGES
 
 
 def statement(name: str) -> str:
@@ -17,6 +18,11 @@ def statement(name: str) -> str:
     return compose(f"-- Uses: {name}\nSELECT * FROM {name}")
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement called `name`."""
+    return any(path.is_file() for path in _paths(name))
+
+
 def compose(sql: str) -> str:
     """`sql`, preceded by all the statements that it uses directly or indirectly."""
     steps = ",\n".join(f"{name} AS (\n{text})" for name, text in _used_by(sql).items())
@@ -33,8 +39,11 @@ def _used_by(sql: str) -> dict[str, str]:
 
 
 def _read(name: str) -> str:
-    for package in _PACKAGES:
-        path = files(package) / "sql" / f"{name}.sql"
+    for path in _paths(name):
         if path.is_file():
             return path.read_text(encoding="utf-8")
     raise KeyError(f"no SQL statement is called {name!r}")
+
+
+def _paths(name: str) -> list[Traversable]:
+    return [files(package) / "sql" / f"{name}.sql" for package in QUERY_PACKAGES]

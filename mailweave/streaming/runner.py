@@ -7,11 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from mailweave.session import STATE_STORE_SETTINGS
 from mailweave.workspace import materialize, scratch_space
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def process_batches(
     stream: DataFrame,
@@ -31,7 +29,8 @@ def process_batches(
         with scratch_space(spark):
             handle(materialize(batch, reader=spark), f"stream_{batch_id}")
 
-    _drain(stream, stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch), checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    _drain(stream, writer, checkpoint)
 
 
 def append_files(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -42,15 +41,16 @@ def append_files(stream: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def _drain(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
-    """State without a watermark outgrows the heap, so it goes to disk unless told otherwise."""
+    """Run the stream to its end, lending it the state settings that the session leaves open."""
     settings = stream.sparkSession.conf
-    chosen = settings.get(STATE_STORE_SETTING, None)
-    settings.set(STATE_STORE_SETTING, chosen or DISK_STATE_STORE)
+    lent = [name for name in STATE_STORE_SETTINGS if settings.get(name, None) is None]
+    for name in lent:
+        settings.set(name, STATE_STORE_SETTINGS[name])
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        if not chosen:
-            settings.unset(STATE_STORE_SETTING)
+        for name in lent:
+            settings.unset(name)
     try:
         query.awaitTermination()
     finally:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,10 +12,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-# An input within these limits is no more than one task can work through in seconds.
-SMALL_INPUT_BYTES = 16 << 20
-SMALL_INPUT_FILES = 64
-
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -62,16 +59,18 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether `frame` is computed from a few small files, judged without reading them."""
+def input_bytes(frame: DataFrame, max_files: int) -> float:
+    """The size of the files that `frame` is computed from, found without reading them.
+
+    It is infinite if there are more than `max_files`, or none, as for a table in a database.
+    """
     spark = frame.sparkSession
     # The Python method would copy the names of all files, however many there are.
     files = frame._jdf.inputFiles()
-    if not 0 < len(files) <= SMALL_INPUT_FILES:
-        return False
+    if not 0 < len(files) <= max_files:
+        return math.inf
     located = (_locate(spark, unquote(name)) for name in files)
-    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in located)
-    return sum(sizes) <= SMALL_INPUT_BYTES
+    return sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:

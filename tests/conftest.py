@@ -4,24 +4,24 @@ import os
 
 import pytest
 
-from mailweave.operators import skew
 from mailweave.session import build_session
 from tests.odd_rows import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import large_input_paths, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     # On tiny inputs the JVM's optimising compiler costs more than it gains.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         }
@@ -43,8 +43,7 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def like_a_cluster(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: shuffled and salted joins, many blocks."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def like_a_cluster(spark):
+    """Let the test's small inputs take the paths of large ones."""
+    with large_input_paths(spark):
         yield

@@ -1,13 +1,17 @@
 """Helpers to write input tables and to compare results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+
+from mailweave.operators import skew
 
 ID, INT, TEXT, TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us")
 MONEY = pa.decimal128(10, 2)
@@ -172,7 +176,25 @@ def assert_matches_sql(frame, data_dir, sql):
     columns, rows = run_sql(data_dir, sql)
     assert frame.columns == columns
     found, expected = bag(frame), Counter(rows)
-    assert (list(found - expected)[:5], list(expected - found)[:5]) == ([], [])
+    surplus, lacking = list(found - expected)[:5], list(expected - found)[:5]
+    assert not surplus and not lacking, f"surplus: {surplus}\nlacking: {lacking}"
+
+
+def plan_of(frame):
+    """The physical plan of a DataFrame as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def large_input_paths(spark):
+    """Make small inputs take the paths of large ones: no broadcasts, and salted joins."""
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with pytest.MonkeyPatch.context() as patch, no_broadcasts:
+        patch.setattr(skew, "MIN_HOT_ROWS", 2)
+        patch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+        yield
 
 
 @contextmanager
