@@ -82,7 +82,8 @@ def frequent_hotel_keys(travelers: DataFrame, share: float = HOT_KEY_SHARE) -> D
             F.expr(f"approx_top_k_accumulate(lookup_key, {tracked})").alias("sketch"),
         )
     )
-    merged = groups.agg(
+    # Unlike a global aggregate, a constant group has no row to estimate from if there are no keys.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
