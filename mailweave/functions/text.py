@@ -12,6 +12,9 @@ NAME_SEPARATOR = "##"
 # Keeps the pieces of a key apart where no consumer expects them to run together.
 READABLE_SEPARATOR = "|"
 
+# Spark interprets a lambda function row by row, so short arrays get an expression per element.
+MAX_SPELLED_OUT = 8
+
 
 def join_names(names: Column | str) -> Column:
     """An array of column names as one string, such as ``hotel_id##locale``."""
@@ -68,19 +71,15 @@ def lookup_key(*names: str) -> Column:
     return F.concat(*map(lookup_text, names))
 
 
-def key_pieces(key_names: Column | str, available: Iterable[str]) -> Column:
-    """The texts of key columns that differ from row to row, as an array.
-
-    `key_names` is an array of lower-case names. One that isn't among the row's `available`
-    columns gives a null piece.
-    """
-    texts = {name.lower(): lookup_text(name) for name in available}
-    return F.transform(key_names, lambda name: choose(name, texts))
+def pick(texts: Column | str, places: Column | str, most_places: int) -> Column:
+    """The elements of the array `texts` at `places`, an array of at most `most_places` indices."""
+    if most_places > MAX_SPELLED_OUT:
+        return F.transform(places, lambda place: F.get(texts, place))
+    picked = (F.get(texts, F.get(places, number)) for number in range(most_places))
+    return F.slice(F.array(*picked), 1, F.size(places))
 
 
 def join_pieces(pieces: Column | str, separator: str = "") -> Column:
     """The key that an array of texts makes, with `separator` between them; null if any is null."""
-    joined = F.aggregate(
-        pieces, F.lit(""), lambda key, piece: F.concat(key, F.lit(separator), piece)
-    )
-    return F.substr(joined, F.lit(len(separator) + 1)) if separator else joined
+    without_nulls = F.array_join(pieces, separator)
+    return F.when(without_nulls == F.array_join(pieces, separator, "null"), without_nulls)

@@ -12,6 +12,7 @@ from mailweave.functions.text import as_text
 from mailweave.operators.catalog import column_catalog, text_columns
 from mailweave.operators.definitions import SCOPE, has_scope
 from mailweave.operators.gates import Content
+from mailweave.operators.skew import use_all_cores
 
 # A locale that lookups can match with a run's: a language and a country, in lower case.
 LOCALE_PATTERN = r"\A[a-z]{2,3}_[a-z]{2}\z"
@@ -85,4 +86,5 @@ def _cells(table: str, rows: DataFrame) -> DataFrame:
         )
         for name in rows.columns
     )
-    return rows.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)))
+    spread = use_all_cores(rows, ["row_id"])
+    return spread.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)))

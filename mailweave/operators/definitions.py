@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailweave.functions import templates
 from mailweave.functions.text import join_names, sorted_set
-from mailweave.operators.skew import HotKeys, spread_if_small
+from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
 BACKUP_FLAG = "1"
@@ -56,13 +56,15 @@ class Definitions:
         from_backup = F.col("def_source") == "backup"
         is_selected = F.when(F.col("uses_backup"), from_backup).otherwise(~from_backup)
 
-        def select_from(rows: DataFrame) -> DataFrame:
-            spread_by = ["campaign_id", "module_id", "var_position"]
-            joined = hot_runs.join(rows, flagged, ["run_id"], spread_by=spread_by)
+        def selected(on_all_cores: bool) -> DataFrame:
+            place = ["campaign_id", "module_id", "var_position"]
+            joined = hot_runs.join(
+                delivered, flagged, ["run_id"], spread_by=place, on_all_cores=on_all_cores
+            )
             return joined.where(is_selected).select("run_id", "def_source", *DELIVERED)
 
-        active = select_from(delivered)
-        parsed = parse_definitions(select_from(spread_if_small(delivered, ["run_id"])))
+        active = selected(on_all_cores=False)
+        parsed = parse_definitions(selected(on_all_cores=True))
         return cls(flagged, active, parsed, active, hot_runs)
 
     def parsed_once(self) -> Definitions:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailweave.functions.text import lookup_key
 from mailweave.operators.definitions import SCOPE, has_scope
 from mailweave.operators.graphs import inherit_value
-from mailweave.operators.sequences import latest_per_key
+from mailweave.operators.sequences import winning_rows
 
 
 def inherit_images(destinations: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def inherit_images(destinations: DataFrame) -> DataFrame:
         F.col("parent_id").alias("parent"),
         F.col("hero_url").alias("value"),
     )
-    return inherit_value(latest_per_key(rows, ["node", *tree], ["row_id"]), tree).select(
+    return inherit_value(winning_rows(rows, ["node", *tree]), tree).select(
         *tree,
         F.col("node").alias("destination_id"),
         F.col("value").alias("hero_url"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailweave.operators.lookups import LOOKUP, Lookups
-from mailweave.operators.skew import spread_if_small
+from mailweave.operators.skew import use_all_cores
 from mailweave.workspace import materialize
 
 DICTIONARY_TYPE = "map<string, map<string, map<string, string>>>"
@@ -35,7 +35,7 @@ def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFram
 
     by_column = F.map_from_arrays("columns.col_name", F.transform("columns", innermost))
     return (
-        lookups.hand_out(spread_if_small(parts, LOOKUP), spread_if_small(specs, LOOKUP), "part_id")
+        lookups.hand_out(use_all_cores(parts, [*LOOKUP, "part_id"]), specs, "part_id")
         .where((F.col("part_keys") > 0) | (F.col("key_count") == 0))
         .select("run_id", F.create_map("content_id", by_column).alias("dictionary"), "key_count")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailweave.functions import parameters
 from mailweave.functions.text import lookup_key
 from mailweave.operators.definitions import SCOPE, has_scope
-from mailweave.operators.sequences import latest_per_key, streaks
+from mailweave.operators.sequences import latest_per_key, streaks, winning_rows
 from mailweave.operators.skew import HotKeys, salted_join
 from mailweave.workspace import materialize
 
@@ -29,7 +29,7 @@ def offer_rows(rows: DataFrame) -> DataFrame:
 
 def current_offers(hotels: DataFrame, *columns: str) -> DataFrame:
     """``row_id`` and `columns` of the winning row per point of sale, hotel and locale."""
-    return latest_per_key(offer_rows(hotels).select(*OFFER, "row_id", *columns), OFFER, ["row_id"])
+    return winning_rows(offer_rows(hotels).select(*OFFER, "row_id", *columns), OFFER)
 
 
 def compact(hotels: DataFrame) -> DataFrame:

@@ -26,13 +26,14 @@ from mailweave.functions.text import (
     join_pieces,
     lookup_text,
     name_list,
+    pick,
     sorted_set,
     split_names,
 )
 from mailweave.operators.definitions import SCOPE, VARIABLE, Definitions, specs_of
 from mailweave.operators.gates import Content, has_all_columns
-from mailweave.operators.sequences import latest_per_key
-from mailweave.operators.skew import HotKeys, spread_if_small
+from mailweave.operators.sequences import winning_rows
+from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
 OWN_CONTENT_BRAND = "HOUSE"
@@ -53,6 +54,7 @@ class TableDemand:
     """
 
     key_names: Sequence[str] = ("row_id",)
+    longest_key: int = 1
     value_names: Sequence[str] = ("row_id",)
     tpid_bounds: Sequence[int | None] = (None, None)
     eapid_bounds: Sequence[int | None] = (None, None)
@@ -74,6 +76,7 @@ class Lookups:
             lists each ``col_name`` with the ``slot`` of its value.
         served: `specs` with one row per column.
         demand: The `TableDemand` of each content table.
+        key_names: The columns that serve as keys in any table, in lower case.
     """
 
     def __init__(
@@ -88,7 +91,7 @@ class Lookups:
         self.content = content or {"": specs.select(F.col("run_id").alias("row_id"), *SCOPE)}
         self.key_separator = key_separator
         self.demand = {name: TableDemand() for name in self.content} | _measure_demand(specs)
-        self._key_names = _per_table({name: need.key_names for name, need in self.demand.items()})
+        self.key_names = sorted({name for need in self.demand.values() for name in need.key_names})
         self._value_names = _per_table(
             {name: need.value_names for name, need in self.demand.items()}
         )
@@ -142,25 +145,42 @@ class Lookups:
             self._as_texts(table, rows, from_content, measure)
             for table, rows in (content or self.content).items()
         )
-        rows = spread_if_small(reduce(DataFrame.unionByName, tables), SCOPE)
-        key_places = F.transform(split_names("key_cols"), partial(_place_in, self._key_names))
         asked = self.hot_scopes.join(
-            rows,
-            wanted.withColumn("key_places", key_places),
+            reduce(DataFrame.unionByName, tables),
+            self.with_key_places(wanted),
             [*SCOPE, "table_name"],
             spread_by=["row_id"],
-        ).withColumn("key_pieces", F.transform("key_places", partial(F.get, "key_texts")))
-        key = join_pieces("key_pieces", self.key_separator)
+            on_all_cores=True,
+        )
         values = (
             F.when(F.array_contains("slots", slot), F.get("texts", slot)) for slot in self.slots
         )
-        return asked.select(
-            *LOOKUP, key.alias("lookup_key"), "row_id", F.array(*values).alias("values"), *keep
+        return self.with_lookup_key(asked).select(
+            *LOOKUP_ROW, "row_id", F.array(*values).alias("values"), *keep
+        )
+
+    def key_texts(self, columns: Sequence[str]) -> Column:
+        """``key_texts``: the row's text for each of `key_names`, if that is among `columns`."""
+        present = {name.lower(): name for name in columns}
+        absent = F.lit(None).cast("string")
+        texts = (lookup_text(present[key]) if key in present else absent for key in self.key_names)
+        return F.array(*texts).alias("key_texts")
+
+    def with_key_places(self, lookups: DataFrame) -> DataFrame:
+        """Add ``key_places``: where in `key_texts` the row's ``key_cols`` lie."""
+        place = partial(_place_in, name_list(self.key_names))
+        return lookups.withColumn("key_places", F.transform(split_names("key_cols"), place))
+
+    def with_lookup_key(self, rows: DataFrame) -> DataFrame:
+        """Add the ``key_pieces`` and ``lookup_key`` that ``key_texts`` and ``key_places`` give."""
+        longest = max(demand.longest_key for demand in self.demand.values())
+        return rows.withColumn("key_pieces", pick("key_texts", "key_places", longest)).withColumn(
+            "lookup_key", join_pieces("key_pieces", self.key_separator)
         )
 
     def winners(self, keep: Sequence[str] = (), measure: Measure = lambda text: text) -> DataFrame:
         """The winning candidate per lookup and key. Null counts as one key."""
-        return latest_per_key(self.candidates(keep=keep, measure=measure), LOOKUP_ROW, ["row_id"])
+        return winning_rows(self.candidates(keep=keep, measure=measure), LOOKUP_ROW)
 
     def keys(self) -> DataFrame:
         """The non-null keys of each lookup. No content column is read."""
@@ -195,7 +215,7 @@ class Lookups:
             F.lit(table).alias("table_name"),
             *SCOPE,
             "row_id",
-            F.array(*map(lookup_text, demand.key_names)).alias("key_texts"),
+            self.key_texts(demand.key_names),
             F.array(*(measure(lookup_text(name)) for name in demand.value_names)).alias("texts"),
             *keep,
         )
@@ -240,11 +260,12 @@ def _served_specs(definitions: Definitions, content: Content, runs: DataFrame |
 
 def _measure_demand(specs: DataFrame) -> dict[str, TableDemand]:
     per_table = (
-        specs.withColumn("key_name", F.explode(split_names("key_cols")))
+        specs.select("*", F.posexplode(split_names("key_cols")).alias("key_no", "key_name"))
         .withColumn("col_name", F.explode("columns"))
         .groupBy("table_name")
         .agg(
             F.sort_array(F.collect_set("key_name")),
+            F.max("key_no") + 1,
             F.sort_array(F.collect_set(F.lower("col_name"))),
             F.array(F.min("tpid"), F.max("tpid")),
             F.array(F.min("eapid"), F.max("eapid")),

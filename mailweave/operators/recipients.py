@@ -11,16 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailweave.functions.text import (
-    READABLE_SEPARATOR,
-    is_blank,
-    join_pieces,
-    key_pieces,
-    split_names,
-)
+from mailweave.functions.text import READABLE_SEPARATOR, is_blank, join_pieces, split_names
 from mailweave.operators.definitions import SCOPE, Definitions
 from mailweave.operators.lookups import ENTRY, LOOKUP, LOOKUP_ROW, Lookups, as_entries
-from mailweave.operators.sequences import first_rows, latest_per_key
+from mailweave.operators.sequences import first_rows, winning_rows
 from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
@@ -50,13 +44,11 @@ class Audience:
 
         `keep` names further columns of the recipients to pass on.
         """
-        kept = dict.fromkeys(["recipient_id", *CAMPAIGN, *self._key_columns(), *keep])
-        return self._asks_of(self.travelers.select(*kept).distinct(), needs)
+        return self._asks_of(self.travelers, needs, keep)
 
     def look_up(self, needs: DataFrame, winners: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """`asks` with the ``values`` of the winner of each key; null where there is none."""
-        # Repeated rows hardly shift the counts, so hot keys are sought without removing them.
-        hot_keys = HotKeys.find(self._asks_of(self.travelers, needs), LOOKUP_ROW)
+        hot_keys = HotKeys.find(self.travelers, LOOKUP_ROW, lambda rows: self._asks_of(rows, needs))
         return hot_keys.join(
             self.asks(needs, keep), winners, LOOKUP_ROW, "left", spread_by=["recipient_id"]
         )
@@ -117,7 +109,7 @@ class Audience:
             *LOOKUP_ROW, "row_id", F.col("key_pieces").alias("row_pieces")
         )
         composite = self.needs.where(F.size(split_names("key_cols")) > 1)
-        found = self.look_up(composite, latest_per_key(rows, LOOKUP_ROW, ["row_id"]))
+        found = self.look_up(composite, winning_rows(rows, LOOKUP_ROW))
         return found.where(F.col("key_pieces") != F.col("row_pieces")).select(
             "recipient_id",
             "run_id",
@@ -164,17 +156,17 @@ class Audience:
             F.when(F.col("published"), F.col("hole.content_id")).alias("first_content_id"),
         )
 
-    def _key_columns(self) -> list[str]:
-        in_use = {name for need in self.lookups.demand.values() for name in need.key_names}
-        return [name for name in self.travelers.columns if name.lower() in in_use]
-
-    def _asks_of(self, recipients: DataFrame, needs: DataFrame) -> DataFrame:
-        needs = needs.withColumn("key_names", split_names("key_cols"))
-        asked = self.hot_campaigns.join(recipients, needs, CAMPAIGN, spread_by=["recipient_id"])
-        pieces = key_pieces("key_names", self._key_columns())
-        return asked.withColumn("key_pieces", pieces).withColumn(
-            "lookup_key", join_pieces("key_pieces", self.lookups.key_separator)
+    def _asks_of(self, rows: DataFrame, needs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        kept = dict.fromkeys(["recipient_id", *CAMPAIGN, *keep])
+        recipients = rows.select(*kept, self.lookups.key_texts(rows.columns)).distinct()
+        asked = self.hot_campaigns.join(
+            recipients,
+            self.lookups.with_key_places(needs),
+            CAMPAIGN,
+            spread_by=["recipient_id"],
+            on_all_cores=True,
         )
+        return self.lookups.with_lookup_key(asked)
 
     def _demand(self, *details: str) -> DataFrame:
         """The number of ``recipients`` per run, lookup, key and `details` of the need."""

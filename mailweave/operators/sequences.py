@@ -43,6 +43,11 @@ def first_rows(
     return frame.withColumn(rank, place).where(F.col(rank) <= count)
 
 
+def winning_rows(content: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row with the highest ``row_id`` for each key; see `first_rows`."""
+    return first_rows(content, keys, [F.desc("row_id")], 1, "_rank").drop("_rank")
+
+
 def with_range_blocks(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column `name`, which numbers evenly sized blocks of rows along `order`."""
     # Range boundaries differ between evaluations, so the block numbers are written down once.

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mailweave.workspace import input_bytes
 
 # Keys with fewer rows, or beyond this many, are joined like any other key.
 MIN_HOT_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
+# A hot key stands out in this share of the rows, so no more are counted.
+PROBE_SHARE = 0.02
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 4_096
@@ -29,47 +30,58 @@ MAX_SLICES = 4_096
 # An input within these limits is no more than one task can work through in seconds.
 SMALL_INPUT_BYTES = 16 << 20
 SMALL_INPUT_FILES = 64
-# The share of a small input that is worth a task of its own.
-SPREAD_BYTES = 128 << 10
+
+# A file can't be split finer than its row groups, though far less is worth a task of its own.
+ROW_GROUP_BYTES = 64 << 20
+TASK_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that would overload a shuffle partition, as hashes grouped by their slice count."""
+    """The values of the columns `keys` that would overload a shuffle partition.
+
+    They are known by their `key_hash`, and grouped by the number of slices that they need.
+    """
 
-    key_schema: StructType
-    hashes_by_slices: Mapping[int, Sequence[int]]
+    keys: Sequence[str]
+    key_hash: Column | None = None
+    hashes_by_slices: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows per key of `frame`, reading only the key columns.
-
-        A key is hot if it would fill more than half of an average shuffle partition. `frame` may
-        be a cheaper stand-in for the rows to be joined: it affects balance, never results. A small
-        input can't overload a task, so it isn't counted at all.
+    def find(
+        cls,
+        frame: DataFrame,
+        keys: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> HotKeys:
+        """Estimate which keys of ``derive(frame)`` would fill half an average partition or more.
+
+        The estimate affects how a join is balanced, never what it returns. A small input can't
+        overload a task, so it isn't looked at.
         """
-        frame = frame.select(*keys)
-        key_schema = frame.schema
         if input_bytes(frame, SMALL_INPUT_FILES) <= SMALL_INPUT_BYTES:
-            return cls(key_schema, {})
-        hashes = frame.select(_key_hash(key_schema).alias("key_hash"))
-        counts = hashes.rollup("key_hash").count().where(F.col("count") >= MIN_HOT_ROWS)
-        largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS + 1))
+            return cls(keys)
+        probe = derive(frame.sample(PROBE_SHARE, seed=0)).select(*keys)
+        # Equal numbers of different widths hash differently, so all sides are cast to one type.
+        key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in probe.schema))
+        counts = probe.select(key_hash.alias("hash")).rollup("hash").count()
+        frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * PROBE_SHARE)
+        largest = dict(frequent.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
 
         partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         partition_rows = largest.pop(None, 0) / partitions
         hashes_by_slices = defaultdict(list)
-        for key_hash, rows in largest.items():
+        for hashed, rows in largest.items():
             if rows > partition_rows / 2:
                 slices = min(SLICES_PER_PARTITION * rows / partition_rows, MAX_SLICES)
-                hashes_by_slices[2 ** math.ceil(math.log2(slices))].append(key_hash)
-        return cls(key_schema, dict(hashes_by_slices))
+                hashes_by_slices[2 ** math.ceil(math.log2(slices))].append(hashed)
+        return cls(keys, key_hash, dict(hashes_by_slices))
 
     def slice_count(self) -> Column:
         """Into how many slices the row's key is dealt: 1 unless it is hot."""
         count = F.lit(1)
         for slices, hashes in self.hashes_by_slices.items():
-            count = F.when(_key_hash(self.key_schema).isin(hashes), slices).otherwise(count)
+            count = F.when(self.key_hash.isin(hashes), slices).otherwise(count)
         return count
 
     def slice_no(self, spread_by: Sequence[str]) -> Column:
@@ -84,21 +96,25 @@ class HotKeys:
         how: str = "inner",
         *,
         spread_by: Sequence[str],
+        on_all_cores: bool = False,
     ) -> DataFrame:
         """``large.join(small, on, how)``, with the hot keys of `large` spread over many tasks.
 
         `on` includes the key columns. `spread_by` names columns of `large` that vary within a key.
+        `on_all_cores` is for a join that heavy work follows; see `use_all_cores`.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the repeated rows of the small side")
-        if not set(self.key_schema.names) <= set(on):
-            raise ValueError(f"the join columns must include {self.key_schema.names}")
-        if not self.hashes_by_slices:
-            return large.join(small, list(on), how)
-        dealt = large.withColumn("_slice", self.slice_no(spread_by))
-        all_slices = F.sequence(F.lit(0), self.slice_count() - 1)
-        repeated = small.withColumn("_slice", F.explode(all_slices))
-        return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
+        if not set(self.keys) <= set(on):
+            raise ValueError(f"the join columns must include {self.keys}")
+        if self.hashes_by_slices:
+            all_slices = F.sequence(F.lit(0), self.slice_count() - 1)
+            large = large.withColumn("_slice", self.slice_no(spread_by))
+            small = small.withColumn("_slice", F.explode(all_slices))
+            on = [*on, "_slice"]
+        if on_all_cores:
+            large = use_all_cores(large, on)
+        return large.join(small, list(on), how).drop("_slice")
 
 
 def salted_join(
@@ -113,19 +129,14 @@ def salted_join(
     return HotKeys.find(large, on).join(large, small, on, how, spread_by=spread_by)
 
 
-def spread_if_small(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition a small input by `keys`, ahead of heavy work that is grouped by them.
+def use_all_cores(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` an input that has fewer files and row groups than there are cores.
 
-    A small table is read by one task and its joins are broadcast, so the work would stay in that
-    task. A large one is left alone: it has many tasks, and its joins shuffle it anyway.
+    Where its joins are broadcast, all work would otherwise stay in the few tasks that read it.
+    A larger input is left alone.
     """
-    size = input_bytes(frame, SMALL_INPUT_FILES)
-    if size > SMALL_INPUT_BYTES:
-        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(min(size // SPREAD_BYTES + 1, cores), *keys)
-
-
-def _key_hash(key_schema: StructType) -> Column:
-    # Equal numbers of different widths hash differently, so all sides are cast to one type.
-    return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in key_schema))
+    size = input_bytes(frame, max_files=cores - 1)
+    if size > cores * ROW_GROUP_BYTES:
+        return frame
+    return frame.repartition(min(size // TASK_BYTES + 1, cores), *keys)

@@ -193,6 +193,8 @@ def large_input_paths(spark):
     no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with pytest.MonkeyPatch.context() as patch, no_broadcasts:
         patch.setattr(skew, "MIN_HOT_ROWS", 2)
+        patch.setattr(skew, "PROBE_SHARE", 1.0)
+        patch.setattr(skew, "ROW_GROUP_BYTES", 0)
         patch.setattr(skew, "SMALL_INPUT_BYTES", 0)
         yield
 

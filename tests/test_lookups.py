@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from mailweave.functions.text import MAX_SPELLED_OUT
 from mailweave.jobs.preparation import active_definitions
 from mailweave.operators import dictionaries
 from mailweave.operators.lookups import Lookups
@@ -65,6 +66,18 @@ def test_a_separator_keeps_apart_keys_that_would_run_together(spark, tmp_path):
     assert values(apart, "lookup_key") == {("1|23", "first"), ("12|3", "second")}
 
 
+def test_keys_of_many_pieces_are_built_beside_short_ones(spark, tmp_path):
+    many = "tbl|" + ";".join(["hotel_content.hotel_id", "h.stars"] * MAX_SPELLED_OUT)
+    definitions = [definition(1), definition(2, var_source=many)]
+    hotels = [hotel(1, 5, "rated", stars=4), hotel(2, 6, "unrated")]
+    assert values(lookups_of(spark, tmp_path, definitions, hotels), "run_id", "lookup_key") == {
+        (1, "5en_us", "rated"),
+        (1, "6en_us", "unrated"),
+        (2, "54" * MAX_SPELLED_OUT, "rated"),
+        (2, None, "unrated"),
+    }
+
+
 def test_content_is_scanned_once_for_the_needed_scope_and_columns(spark, tmp_path):
     definitions = [definition(1, tpid=4), definition(2, "%%h.price%%", tpid=4)]
     plan = plan_of(lookups_of(spark, tmp_path, definitions, [hotel(1, 5, "")]).entries())

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from mailweave.operators.skew import HotKeys, salted_join, spread_if_small
+from mailweave.operators.skew import HotKeys, salted_join, use_all_cores
 from mailweave.workspace import materialize
 from tests.support import bag, plan_of, session_settings
 
@@ -39,12 +39,16 @@ def test_evenly_spread_keys_are_left_alone(spark):
     assert HotKeys.find(even, ["key"]).hashes_by_slices == {}
 
 
-def test_a_small_stored_table_is_spread_out_but_not_counted(skewed):
-    stored = materialize(skewed)
+def test_hot_keys_are_not_sought_in_a_small_stored_table(skewed):
     assert HotKeys.find(skewed, ["key"]).hashes_by_slices
-    assert not HotKeys.find(stored, ["key"]).hashes_by_slices
-    assert "Exchange" in plan_of(spread_if_small(stored, ["key"]))
-    assert spread_if_small(skewed, ["key"]) is skewed
+    assert not HotKeys.find(materialize(skewed), ["key"]).hashes_by_slices
+
+
+def test_only_an_input_with_fewer_files_than_cores_is_spread_out(skewed):
+    one_file, file_per_core = materialize(skewed.coalesce(1)), materialize(skewed)
+    assert "Exchange" in plan_of(use_all_cores(one_file, ["key"]))
+    assert use_all_cores(file_per_core, ["key"]) is file_per_core
+    assert use_all_cores(skewed, ["key"]) is skewed
 
 
 def test_joins_that_salting_would_falsify_are_refused(skewed):
