@@ -8,15 +8,18 @@ from pyspark.sql import types as T
 
 # Python escapes control, format, unassigned and separator characters, except for the space.
 UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
+SHORT_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 
 def string_literal(text: Column) -> Column:
     """What ``repr`` gives for a string, or ``None`` for null."""
     quote = F.when(text.contains("'") & ~text.contains('"'), '"').otherwise("'")
-    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    escaped = F.replace(doubled, quote, F.concat(F.lit("\\"), quote))
+    escaped = text
+    for character, escape in SHORT_ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    escaped = F.replace(escaped, quote, F.concat(F.lit("\\"), quote))
     by_character = F.array_join(F.transform(F.split(escaped, ""), _printable), "")
-    body = F.when(text.rlike(UNPRINTABLE), by_character).otherwise(escaped)
+    body = F.when(escaped.rlike(UNPRINTABLE), by_character).otherwise(escaped)
     return F.coalesce(F.concat(quote, body, quote), F.lit("None"))
 
 
@@ -50,9 +53,6 @@ def _printable(character: Column) -> Column:
     code = F.ascii(character)
     return (
         F.when(~character.rlike(UNPRINTABLE), character)
-        .when(character == "\t", r"\t")
-        .when(character == "\n", r"\n")
-        .when(character == "\r", r"\r")
         .when(code <= 0xFF, F.format_string(r"\x%02x", code))
         .when(code <= 0xFFFF, F.format_string(r"\u%04x", code))
         .otherwise(F.format_string(r"\U%08x", code))

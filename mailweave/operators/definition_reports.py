@@ -11,7 +11,7 @@ from mailweave.operators.catalog import column_catalog
 from mailweave.operators.definitions import DEFINITION, VARIABLE, is_valid
 from mailweave.operators.gates import Content, available_columns, is_known_table
 from mailweave.operators.graphs import component_roots
-from mailweave.operators.sequences import running_total, streaks, with_range_blocks
+from mailweave.operators.sequences import running_total, streaks
 from mailweave.operators.skew import HotKeys, salted_join
 from mailweave.workspace import materialize
 
@@ -152,9 +152,8 @@ def module_versions(definitions: DataFrame, requests: DataFrame) -> DataFrame:
         spread_by=["module_id"],
     )
     order = ["submitted_at", "run_id"]
-    history = with_range_blocks(states, ["module_id", *order], "block")
-    versions = materialize(streaks(history, ["module_id"], order, "state", F.col("block")))
-    return running_total(versions, ["module_id"], order, F.lit(1), F.col("block")).select(
+    versions = materialize(streaks(materialize(states), ["module_id"], order, "state"))
+    return running_total(versions, ["module_id"], order, F.lit(1)).select(
         "module_id",
         F.col("running_total").alias("version_no"),
         F.col("run_id").alias("first_run_id"),

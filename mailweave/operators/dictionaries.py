@@ -34,8 +34,10 @@ def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFram
         return F.map_from_arrays("keys", F.get("values_by_slot", column["slot"]))
 
     by_column = F.map_from_arrays("columns.col_name", F.transform("columns", innermost))
+    # Either side may be the one that is broadcast.
+    parts, specs = use_all_cores(parts, [*LOOKUP, "part_id"]), use_all_cores(specs, ["content_id"])
     return (
-        lookups.hand_out(use_all_cores(parts, [*LOOKUP, "part_id"]), specs, "part_id")
+        lookups.hand_out(parts, specs, "part_id")
         .where((F.col("part_keys") > 0) | (F.col("key_count") == 0))
         .select("run_id", F.create_map("content_id", by_column).alias("dictionary"), "key_count")
     )

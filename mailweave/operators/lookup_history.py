@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailweave.operators.as_of import winners_at
 from mailweave.operators.comparisons import count_differences
 from mailweave.operators.gates import successful
-from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, Lookups, as_entries, slot_value
-from mailweave.operators.sequences import latest_per_key, with_previous
+from mailweave.operators.lookups import LOOKUP, Lookups, as_entries, slot_value
+from mailweave.operators.sequences import with_previous
 from mailweave.operators.skew import HotKeys
 
 SERIES = ["env_type", "locale_name", "cpgn_type"]
@@ -19,7 +20,7 @@ def entries_as_of(lookups: Lookups) -> DataFrame:
 
     `lookups` must be restricted to runs that carry their ``submitted_at``.
     """
-    return as_entries(_winners_at(lookups, lookups.specs))
+    return as_entries(winners_at(lookups, lookups.specs))
 
 
 def launch_series(outcomes: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def compare_launches(lookups: Lookups, series: DataFrame) -> DataFrame:
 
     states = served.select("launch_id", "is_new", *LOOKUP, "submitted_at").distinct()
     side_by_side = (
-        _winners_at(lookups, states)
+        winners_at(lookups, states)
         .groupBy("lookup_key", *comparison)
         .agg(
             F.any_value(F.when(~is_new, F.col("values")), True).alias("old"),
@@ -84,37 +85,3 @@ def compare_launches(lookups: Lookups, series: DataFrame) -> DataFrame:
         )
     )
     return pairs.join(totals, "run_id", "left").fillna(0)
-
-
-def _winners_at(lookups: Lookups, takers: DataFrame) -> DataFrame:
-    """Join `takers` with the winners of their lookup at their ``submitted_at``."""
-    moment = F.col("submitted_at")
-    unbeaten = F.col("beaten_at").isNull() | (moment < F.col("beaten_at"))
-    reigns = lookups.hand_out(_reigns(lookups), takers)
-    return reigns.where((F.col("seen_at") <= moment) & unbeaten)
-
-
-def _reigns(lookups: Lookups) -> DataFrame:
-    """Every row that wins for some run, from ``seen_at`` until ``beaten_at``.
-
-    A row is a candidate only for the first submission that can see it, and the best row per such
-    submission is picked by aggregation. So the window that follows holds at most one row per
-    submission, however often a key was edited.
-    """
-    submissions = lookups.specs.select(*LOOKUP, F.col("submitted_at").alias("seen_at")).distinct()
-    periods = with_previous(submissions, LOOKUP, ["seen_at"], "seen_at", F.to_date("seen_at"))
-    candidates = lookups.candidates(
-        periods.join(lookups.wanted(), LOOKUP), keep=["updated_at", "previous", "seen_at"]
-    )
-    edited = F.col("updated_at")
-    first_seen = candidates.where(
-        (edited <= F.col("seen_at")) & (F.col("previous").isNull() | (edited > F.col("previous")))
-    ).drop("updated_at", "previous")
-    best_new = latest_per_key(first_seen, [*LOOKUP_ROW, "seen_at"], ["row_id"])
-
-    history = Window.partitionBy(*LOOKUP_ROW).orderBy("seen_at")
-    return (
-        best_new.withColumn("leader", F.max("row_id").over(history))
-        .where(F.col("row_id") == F.col("leader"))
-        .withColumn("beaten_at", F.lead("seen_at").over(history))
-    )

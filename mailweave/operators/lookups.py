@@ -122,9 +122,9 @@ class Lookups:
         """The slots that values of any table may occupy."""
         return range(max(len(demand.value_names) for demand in self.demand.values()))
 
-    def wanted(self) -> DataFrame:
-        """The distinct lookups, each with the ``slots`` that some run needs of it."""
-        return self.served.groupBy(*LOOKUP).agg(F.collect_set("slot").alias("slots"))
+    def wanted(self, *aggregates: Column) -> DataFrame:
+        """The distinct lookups, with the ``slots`` that runs need and `aggregates` of `served`."""
+        return self.served.groupBy(*LOOKUP).agg(F.collect_set("slot").alias("slots"), *aggregates)
 
     def candidates(
         self,
@@ -141,23 +141,20 @@ class Lookups:
         """
         wanted = self.wanted() if wanted is None else wanted
         from_content = [name for name in keep if name not in (*wanted.columns, "key_pieces")]
-        tables = (
-            self._as_texts(table, rows, from_content, measure)
-            for table, rows in (content or self.content).items()
-        )
         asked = self.hot_scopes.join(
-            reduce(DataFrame.unionByName, tables),
+            self._as_texts(content or self.content, from_content, measure),
             self.with_key_places(wanted),
             [*SCOPE, "table_name"],
             spread_by=["row_id"],
             on_all_cores=True,
         )
-        values = (
-            F.when(F.array_contains("slots", slot), F.get("texts", slot)) for slot in self.slots
-        )
-        return self.with_lookup_key(asked).select(
-            *LOOKUP_ROW, "row_id", F.array(*values).alias("values"), *keep
-        )
+        return self.with_lookup_key(asked).select(*LOOKUP_ROW, "row_id", self._values(), *keep)
+
+    def with_values(self, candidates: DataFrame) -> DataFrame:
+        """Fetch the ``values`` of candidates that kept only their ``slots`` on a long way."""
+        texts = self._as_texts(self.content).select("row_id", "table_name", "texts")
+        found = candidates.join(texts, ["row_id", "table_name"])
+        return found.select(*candidates.columns, self._values())
 
     def key_texts(self, columns: Sequence[str]) -> Column:
         """``key_texts``: the row's text for each of `key_names`, if that is among `columns`."""
@@ -207,18 +204,29 @@ class Lookups:
         )
 
     def _as_texts(
-        self, table: str, rows: DataFrame, keep: Sequence[str], measure: Measure
+        self, content: Content, keep: Sequence[str] = (), measure: Measure = lambda text: text
     ) -> DataFrame:
-        """The needed rows of `table` in a shape that all content tables share."""
-        demand = self.demand[table]
-        return rows.where(demand.may_need_row()).select(
-            F.lit(table).alias("table_name"),
-            *SCOPE,
-            "row_id",
-            self.key_texts(demand.key_names),
-            F.array(*(measure(lookup_text(name)) for name in demand.value_names)).alias("texts"),
-            *keep,
-        )
+        """The needed rows of all tables in `content`, in a shape that they share."""
+
+        def shaped(table: str) -> DataFrame:
+            demand = self.demand[table]
+            needed = content[table].where(demand.may_need_row())
+            texts = (measure(lookup_text(name)) for name in demand.value_names)
+            return needed.select(
+                F.lit(table).alias("table_name"),
+                *SCOPE,
+                "row_id",
+                self.key_texts(demand.key_names),
+                F.array(*texts).alias("texts"),
+                *keep,
+            )
+
+        return reduce(DataFrame.unionByName, map(shaped, content))
+
+    def _values(self) -> Column:
+        """The row's ``texts``, without those that nobody needs of its lookup."""
+        kept = (F.when(F.array_contains("slots", no), F.get("texts", no)) for no in self.slots)
+        return F.array(*kept).alias("values")
 
 
 def slot_value(values: str = "values") -> Column:

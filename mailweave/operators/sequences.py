@@ -1,8 +1,8 @@
 """Ordered work within groups that may be too large for one task.
 
-A window over a group sorts the whole group in one task. Here a group is cut into *blocks* of
-neighbouring rows. Each block is worked on alone, and only a row or two per block meet in a
-second step.
+A window over a group sorts the whole group in one task. So if any group is hot, the groups are cut
+into *blocks* of neighbouring rows. Each block is worked on alone, and only a row or two per block
+meet in a second step.
 
 Where the order columns are distinct within a group, the caller passes a `block` expression that
 grows with them, such as the day of a timestamp. Otherwise blocks come from range partitioning,
@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
 
@@ -48,12 +49,6 @@ def winning_rows(content: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_rows(content, keys, [F.desc("row_id")], 1, "_rank").drop("_rank")
 
 
-def with_range_blocks(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add the column `name`, which numbers evenly sized blocks of rows along `order`."""
-    # Range boundaries differ between evaluations, so the block numbers are written down once.
-    return materialize(frame.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
-
-
 def running_total(
     frame: DataFrame,
     keys: Sequence[str],
@@ -65,8 +60,11 @@ def running_total(
 
     The new columns are ``running_total`` and ``group_total``. Keys must not be null.
     """
-    blocked = _with_blocks(frame, keys, order, block)
     group = Window.partitionBy(*keys)
+    if not _needs_blocks(frame, keys, block):
+        totals = {"running_total": _up_to_row(keys, order), "group_total": group}
+        return frame.withColumns({name: F.sum(amount).over(rows) for name, rows in totals.items()})
+    blocked = _with_blocks(frame, keys, order, block)
     subtotals = blocked.groupBy(*keys, "_block").agg(F.sum(amount).alias("_subtotal"))
     offsets = subtotals.select(
         *keys,
@@ -93,13 +91,14 @@ def with_previous(
 
     Neither the keys nor `column` may be null.
     """
+    group = Window.partitionBy(*keys)
+    if not _needs_blocks(frame, keys, block):
+        return frame.withColumn("previous", F.lag(column).over(group.orderBy(*order)))
     blocked = _with_blocks(frame, keys, order, block)
     block_ends = blocked.groupBy(*keys, "_block").agg(
         F.max_by(column, F.struct(*order)).alias("_carried")
     )
-    carried = block_ends.withColumn(
-        "_carried", F.lag("_carried").over(Window.partitionBy(*keys).orderBy("_block"))
-    )
+    carried = block_ends.withColumn("_carried", F.lag("_carried").over(group.orderBy("_block")))
     in_block = F.lag(column).over(Window.partitionBy(*keys, "_block").orderBy(*order))
     return (
         blocked.join(carried, [*keys, "_block"])
@@ -122,9 +121,11 @@ def streaks(
     that is known to be small, which spares it the second step.
     """
     fields = [name for name in frame.columns if name not in keys]
-    single_rows = _with_blocks(frame, keys, order, block).withColumns(
-        {"streak_length": F.lit(1), "following": F.when(F.lit(False), F.struct(*fields))}
-    )
+    on_its_own = {"streak_length": F.lit(1), "following": F.when(F.lit(False), F.struct(*fields))}
+    if not _needs_blocks(frame, keys, block):
+        whole = _unite_streaks(frame.withColumns(on_its_own), keys, order, value, fields)
+        return whole.drop("_streak_no")
+    single_rows = _with_blocks(frame, keys, order, block).withColumns(on_its_own)
     in_blocks = _unite_streaks(single_rows, [*keys, "_block"], order, value, fields)
     at_block_edge = F.col("_block").isNotNull() & (
         (F.col("_streak_no") == 1) | F.col("following").isNull()
@@ -161,12 +162,18 @@ def _unite_streaks(
     )
 
 
+def _needs_blocks(frame: DataFrame, keys: Sequence[str], block: Column | None) -> bool:
+    return block is not None or bool(HotKeys.find(frame, keys))
+
+
 def _with_blocks(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None
 ) -> DataFrame:
-    if block is None:
-        return with_range_blocks(frame, [*keys, *order], "_block")
-    return frame.withColumn("_block", block)
+    if block is not None:
+        return frame.withColumn("_block", block)
+    # Range boundaries differ between evaluations, so the block numbers are written down once.
+    ranges = frame.repartitionByRange(*keys, *order)
+    return materialize(ranges.withColumn("_block", F.spark_partition_id()))
 
 
 def _up_to_row(group: Sequence[str], order: Sequence[str]):

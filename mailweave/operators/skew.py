@@ -77,6 +77,10 @@ class HotKeys:
                 hashes_by_slices[2 ** math.ceil(math.log2(slices))].append(hashed)
         return cls(keys, key_hash, dict(hashes_by_slices))
 
+    def __bool__(self) -> bool:
+        """Whether any key is hot."""
+        return bool(self.hashes_by_slices)
+
     def slice_count(self) -> Column:
         """Into how many slices the row's key is dealt: 1 unless it is hot."""
         count = F.lit(1)
@@ -130,13 +134,15 @@ def salted_join(
 
 
 def use_all_cores(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys` an input that has fewer files and row groups than there are cores.
+    """Partition by `keys` an input that is small, or has fewer row groups than there are cores.
 
     Where its joins are broadcast, all work would otherwise stay in the few tasks that read it.
-    A larger input is left alone.
+    Any other input is left alone.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(frame, max_files=cores - 1)
+    size = input_bytes(frame, SMALL_INPUT_FILES)
+    if size > SMALL_INPUT_BYTES:
+        size = input_bytes(frame, max_files=cores - 1)
     if size > cores * ROW_GROUP_BYTES:
         return frame
     return frame.repartition(min(size // TASK_BYTES + 1, cores), *keys)

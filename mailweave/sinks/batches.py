@@ -15,9 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mailweave.session import default_settings
 from mailweave.sources.tables import empty_table
 from mailweave.workspace import create_marker, holds_data, list_folder
 
+# Left open, this setting has Spark start a task for every partition folder that it lists.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class BatchStore:
@@ -59,9 +63,11 @@ class BatchStore:
             folders = [folder for folder in folders if holds_data(self.spark, folder)]
         if not folders:
             return empty_table(self.spark, with_batch)
-        rows = self.spark.read.load(
-            folders, format, with_batch, basePath=f"{self.path}/{table}", **options
-        )
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {LISTING_TASKS: cores}):
+            rows = self.spark.read.load(
+                folders, format, with_batch, basePath=f"{self.path}/{table}", **options
+            )
         return rows.select(*with_batch.names)
 
 

@@ -80,8 +80,11 @@ def stream_edit_bursts(
         history.append_once(label, "edits", new_edits)
         before = stored.read()
         affected = materialize(bursts.affected_since(new_edits, before))
-        all_edits = history.read("edits", new_edits.schema)
-        edits = salted_join(all_edits, affected, SCOPE, spread_by=["change_id"])
+        # As a constant, the earliest such moment lets the scan skip the older history.
+        (earliest,) = affected.agg(F.min("since").cast("string")).first()
+        in_reach = F.col("updated_at") >= F.lit(earliest).cast("timestamp_ntz")
+        newer = history.read("edits", new_edits.schema).where(in_reach)
+        edits = salted_join(newer, affected, SCOPE, spread_by=["change_id"])
         recent = materialize(edits.where(F.col("updated_at") >= F.col("since")))
         outdated = before.join(affected, SCOPE).where(F.col("first_at") >= F.col("since"))
         regrouped = bursts.find_bursts(recent).join(outdated.select(*BURST_KEY), BURST_KEY, "full")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from mailweave.session import STATE_STORE_SETTINGS
+from mailweave.session import STATE_STORE_SETTINGS, default_settings
 from mailweave.workspace import materialize, scratch_space
 
 
@@ -41,16 +41,8 @@ def append_files(stream: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def _drain(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run the stream to its end, lending it the state settings that the session leaves open."""
-    settings = stream.sparkSession.conf
-    lent = [name for name in STATE_STORE_SETTINGS if settings.get(name, None) is None]
-    for name in lent:
-        settings.set(name, STATE_STORE_SETTINGS[name])
-    try:
+    with default_settings(stream.sparkSession, STATE_STORE_SETTINGS):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        for name in lent:
-            settings.unset(name)
     try:
         query.awaitTermination()
     finally:

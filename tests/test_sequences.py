@@ -25,9 +25,11 @@ def rows(spark):
         yield spark.createDataFrame(listed[::-1], "name string, place int, value int")
 
 
-@pytest.fixture(params=["ranges", "given"])
+@pytest.fixture(params=["whole groups", "ranges", "given"])
 def block(request, spark):
-    return None if request.param == "ranges" else F.floor(F.col("place") / 7)
+    if request.param == "ranges":
+        request.getfixturevalue("like_a_cluster")
+    return F.floor(F.col("place") / 7) if request.param == "given" else None
 
 
 def test_running_total(rows, block):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mailweave.operators import skew
 from mailweave.operators.skew import HotKeys, salted_join, use_all_cores
 from mailweave.workspace import materialize
 from tests.support import bag, plan_of, session_settings
@@ -36,16 +37,18 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed):
 
 def test_evenly_spread_keys_are_left_alone(spark):
     even = spark.range(64_000).select((F.col("id") % 64).alias("key"))
-    assert HotKeys.find(even, ["key"]).hashes_by_slices == {}
+    assert not HotKeys.find(even, ["key"])
 
 
 def test_hot_keys_are_not_sought_in_a_small_stored_table(skewed):
-    assert HotKeys.find(skewed, ["key"]).hashes_by_slices
-    assert not HotKeys.find(materialize(skewed), ["key"]).hashes_by_slices
+    assert HotKeys.find(skewed, ["key"])
+    assert not HotKeys.find(materialize(skewed), ["key"])
 
 
-def test_only_an_input_with_fewer_files_than_cores_is_spread_out(skewed):
+def test_only_an_input_that_is_small_or_in_few_files_is_spread_out(skewed, monkeypatch):
     one_file, file_per_core = materialize(skewed.coalesce(1)), materialize(skewed)
+    assert "Exchange" in plan_of(use_all_cores(file_per_core, ["key"]))
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     assert "Exchange" in plan_of(use_all_cores(one_file, ["key"]))
     assert use_all_cores(file_per_core, ["key"]) is file_per_core
     assert use_all_cores(skewed, ["key"]) is skewed
