@@ -1,4 +1,4 @@
-"""The command line: ``python -m mailweave run | serve | compact | query | list``."""
+"""The command line: ``python -m mailweave run | serve | locate | compact | query | list``."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from mailweave.jobs.serving import RunFailed, RunRequest, serve_pending, serve_r
 from mailweave.queries import Query, all_queries
 from mailweave.session import build_session
 from mailweave.sinks.publication import Publication
+from mailweave.sinks.text_export import TEXT_FORMATS, TextExport
 from mailweave.sources.databases import ContentStores, Database
 from mailweave.sources.tables import CONTENT_TABLES, Tables
 
@@ -33,6 +34,10 @@ RUN_PARAMETERS = {
 }
 
 
+class NotExported(Exception):
+    """A folder has no text in the format that was asked for."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out a command line in a session of its own, and return the exit code."""
     options = _parser().parse_args(argv)
@@ -42,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         print(options.command(build_session(), options))
-    except RunFailed as failure:
+    except (RunFailed, NotExported) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
@@ -64,21 +69,29 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> str:
         tables = with_routed_content(tables, request.as_frame(spark), stores, request.env_type)
     audit_settings = options.databases.get("audit")
     audit_database = Database(**audit_settings) if audit_settings else None
-    run = serve_run(tables, Publication(spark, options.output_dir), request, audit_database)
+    publication = Publication(spark, options.output_dir)
+    run = serve_run(tables, publication, request, audit_database, _exports(spark, options))
     return f"run {run.run_id} stored {run.entry_count} entries for {run.folder}"
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> str:
     publication = Publication(spark, options.output_dir)
     tables = Tables(spark, options.data_dir, options.content_tables)
-    serve_pending(tables, publication, options.waves)
+    serve_pending(tables, publication, options.waves, _exports(spark, options))
     outcomes = publication.runs().groupBy("outcome").count().orderBy("outcome")
     return "\n".join(f"{outcome}: {runs}" for outcome, runs in outcomes.collect())
 
 
+def _locate(spark: SparkSession, options: argparse.Namespace) -> str:
+    (export,) = _exports(spark, options)
+    if location := export.location(options.folder):
+        return location
+    raise NotExported(f"{export.store.path} holds no text for {options.folder}")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> str:
     Publication(spark, options.source_dir).compact_into(Publication(spark, options.output_dir))
-    return f"{options.output_dir} now holds all that is current in {options.source_dir}"
+    return f"{options.output_dir} now holds the current entries and logs of {options.source_dir}"
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -89,6 +102,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"wrote the result of {options.query.__name__} to {options.result_dir}"
 
 
+def _exports(spark: SparkSession, options: argparse.Namespace) -> list[TextExport]:
+    return [TEXT_FORMATS[name](spark, f"{options.output_dir}/{name}") for name in options.text]
+
+
 def _named_query(name: str) -> Query:
     if query := all_queries().get(name):
         return query
@@ -107,15 +124,18 @@ def _json_file(path: str) -> dict:
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data_dir", required=True, help="the folder of the input tables")
-    inputs = argparse.ArgumentParser(add_help=False, parents=[data])
-    inputs.add_argument("--content_tables", nargs="+", default=CONTENT_TABLES, metavar="NAME")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output_dir", required=True, help="where lookups and audit rows go")
+    serving = argparse.ArgumentParser(add_help=False, parents=[data, output])
+    serving.add_argument("--content_tables", nargs="+", default=CONTENT_TABLES, metavar="NAME")
+    serving.add_argument(
+        "--text", nargs="+", choices=TEXT_FORMATS, default=[], help="also export the lookups"
+    )
 
     parser = argparse.ArgumentParser(prog="mailweave", description="Content lookups for e-mails.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    run = commands.add_parser("run", parents=[inputs, output], help="serve one run")
+    run = commands.add_parser("run", parents=[serving], help="serve one run")
     run.set_defaults(command=_run)
     run.add_argument("--run_id", type=int, required=True)
     run.add_argument(
@@ -138,10 +158,15 @@ def _parser() -> argparse.ArgumentParser:
         help="JSON with the content stores of each environment, and the audit database",
     )
 
-    serve = commands.add_parser("serve", parents=[inputs, output], help="serve all open requests")
+    serve = commands.add_parser("serve", parents=[serving], help="serve all open requests")
     serve.set_defaults(command=_serve)
     serve.add_argument("--waves", type=int, default=1, help="how many times to commit on the way")
 
+    locate = commands.add_parser("locate", parents=[output], help="tell where a folder's text is")
+    locate.set_defaults(command=_locate)
+    locate.add_argument("folder")
+    locate.add_argument("--text", nargs=1, choices=TEXT_FORMATS, required=True)
+
     compact = commands.add_parser("compact", parents=[output], help="copy the current output only")
     compact.set_defaults(command=_compact)
     compact.add_argument("--source_dir", required=True, help="the output to copy from")

@@ -1,7 +1,7 @@
 """Joins that stay balanced when a few keys hold most of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
-judges by the size of the input. That misses joins against an aggregate and joins that multiply
+goes by the size of the input. That misses joins against an aggregate and joins that multiply
 rows, which is what most joins here are. They are salted instead: the rows of a hot key are dealt
 into slices, and their partners are repeated once per slice. Other keys are left alone.
 """

@@ -60,7 +60,7 @@ def composite_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every content column, to judge which can serve as keys or values."""
+    """A profile of every content column, to tell which can serve as keys or values."""
     return content_reports.profile_columns(Tables(spark, data_dir).content)
 
 

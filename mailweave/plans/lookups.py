@@ -72,7 +72,7 @@ def dictionary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_row_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many content rows of each point of sale any lookup shows, to judge what to archive."""
+    """How many content rows of each point of sale any lookup shows, to tell what to archive."""
     return lookup_reports.row_usage(all_lookups(Tables(spark, data_dir)))
 
 

@@ -16,7 +16,6 @@ from mailweave.jobs.serving import pending_waves, serve_pending, stage_requests
 from mailweave.operators import dictionaries
 from mailweave.operators.definitions import SCOPE
 from mailweave.operators.gates import successful
-from mailweave.operators.literal_records import record_pieces
 from mailweave.operators.requests import REQUEST_ORDER, first_attempts
 from mailweave.operators.sequences import latest_per_key
 from mailweave.sinks.publication import Publication
@@ -100,7 +99,7 @@ def dictionary_text_export(
     """Write each folder's dictionary as JSON text, and count what can be read back from it."""
     holders, lookups = published_lookups(Tables(spark, data_dir))
     export = JsonExport(spark, output_dir or new_folder(spark, "dictionary_text"))
-    export.write(holders, dictionaries.dictionary_parts(lookups))
+    export.write(holders, lookups)
     return dictionaries.summarize(export.read())
 
 
@@ -110,7 +109,7 @@ def legacy_literal_export(
     """Write each folder's dictionary as one Python literal, and return the text of the files."""
     holders, lookups = published_lookups(Tables(spark, data_dir))
     export = LiteralExport(spark, output_dir or new_folder(spark, "dictionary_literals"))
-    export.write(holders, record_pieces(lookups, holders))
+    export.write(holders, lookups)
     return export.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from mailweave.operators import bursts, changes
 from mailweave.operators.definitions import SCOPE, has_scope
 from mailweave.operators.hotels import hotel_key, offer_rows
-from mailweave.operators.sequences import latest_per_key
+from mailweave.operators.sequences import winning_rows
 from mailweave.operators.skew import salted_join
 from mailweave.sinks.batches import BatchStore
 from mailweave.sinks.stored_table import StoredTable
@@ -103,4 +103,4 @@ def stream_edit_bursts(
 
 def _winners(rows: DataFrame) -> DataFrame:
     keyed = offer_rows(rows).select(*SCOPE, hotel_key(), *HOTEL_VALUES)
-    return latest_per_key(keyed, HOTEL_KEY, ["row_id"])
+    return winning_rows(keyed, HOTEL_KEY)

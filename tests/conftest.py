@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
             "spark.driver.memory": "4g",
+            # A join that loses its condition fails, instead of pairing all rows.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -40,7 +40,8 @@ def settings(tables):
     stores = {store: new_database() for store in STORE_OF.values()}
     for name, store in STORE_OF.items():
         # Derby finds a column by its unquoted name only if that was created in upper case.
-        Database(**stores[store]).append(tables[name].toDF(*map(str.upper, tables[name].columns)), name)
+        rows = tables[name].toDF(*map(str.upper, tables[name].columns))
+        Database(**stores[store]).append(rows, name)
     return stores
 
 
@@ -60,7 +61,7 @@ def test_a_table_is_read_in_parallel_with_filters_pushed_down(spark, tables, sto
 
 
 @pytest.mark.parametrize("listed_ids", [500, 1])
-def test_the_import_copies_the_scoped_rows(spark, tables, stores, tmp_path, monkeypatch, listed_ids):
+def test_the_scoped_rows_are_imported(spark, tables, stores, tmp_path, monkeypatch, listed_ids):
     monkeypatch.setattr(content_import, "MAX_LISTED_IDS", listed_ids)
     scopes = spark.createDataFrame([(1, 7), (1, 7), (2, 0), (3, 3)], "tpid bigint, eapid bigint")
     report = content_import.import_content(stores, "prod", CONTENT_TABLES, scopes, str(tmp_path))

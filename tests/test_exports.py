@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from mailweave.functions.literals import string_literal
 from mailweave.jobs.preparation import published_lookups
-from mailweave.operators.literal_records import record_pieces
 from mailweave.plans.publishing import dictionary_text_export, legacy_literal_export
 from mailweave.sinks.text_export import JsonExport, LiteralExport
 from mailweave.sources.tables import Tables
@@ -41,7 +40,8 @@ def test_json_files_hold_every_entry_unchanged(spark, odd_dir, tmp_path):
 
 def test_a_later_export_replaces_only_its_own_folders(spark, tmp_path):
     hotels, output_dir = [hotel(1, 5, "Seaview")], str(tmp_path / "output")
-    both = mailing([request(1), request(2, cpgn_type="loyalty")], [*map(definition, (1, 2))], hotels)
+    requests = [request(1), request(2, cpgn_type="loyalty")]
+    both = mailing(requests, [definition(1), definition(2)], hotels)
     rerun = mailing([request(3)], [definition(3, "%%h.brand%%")], hotels)
     dictionary_text_export(spark, write_tables(tmp_path / "both", both), output_dir)
     dictionary_text_export(spark, write_tables(tmp_path / "rerun", rerun), output_dir)
@@ -71,7 +71,8 @@ def typed_mailing(tmp_path_factory):
         definition(3, "no markers"),
     ]
     requests = [request(run_id, locale_name=f"en_us_{run_id}") for run_id in (1, 2, 3)]
-    data_dir = write_tables(tmp_path_factory.mktemp("typed"), mailing(requests, definitions, hotels))
+    tables = mailing(requests, definitions, hotels)
+    data_dir = write_tables(tmp_path_factory.mktemp("typed"), tables)
 
     def keyed(rows, columns, key):
         return pd.DataFrame(rows, [key(row) for row in rows], columns).to_dict()
@@ -104,7 +105,7 @@ def test_the_pieces_of_a_long_record_give_it_whole(spark, typed_mailing, tmp_pat
     data_dir, records = typed_mailing
     holders, lookups = published_lookups(Tables(spark, data_dir))
     export = LiteralExport(spark, str(tmp_path))
-    export.write(holders, record_pieces(lookups, holders, piece_bytes=500))
+    export.write(holders, lookups, piece_bytes=500)
     pieces = defaultdict(list)
     for row in export.read().orderBy(F.asc_nulls_last("piece_no")).collect():
         pieces[row.run_id].append(row.text)

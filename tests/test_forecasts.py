@@ -47,7 +47,8 @@ def test_known_processes_are_told_apart_and_unseen_ones_lie_between(spark, tmp_p
     later = [(FUTURE, source_id, 50, False) for source_id in (1, 2, 3)]
     data_dir = audit_log(tmp_path, history + later)
     for model in (build_duration_model, run_failure_model):
-        quick, slow, unseen = (row[-1] for row in model(spark, data_dir).sort("source_id").collect())
+        by_process = model(spark, data_dir).sort("source_id").collect()
+        quick, slow, unseen = (row[-1] for row in by_process)
         assert 0 < quick < unseen < slow
 
 

@@ -1,6 +1,9 @@
 """Publishing runs: reruns, failures, restarts, compaction and the command line."""
 
+import ast
+import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -104,7 +107,7 @@ def run_arguments(tables, publication, **changes):
     return ["run", *(f"--{name}={value}" for name, value in (folders | parameters).items())]
 
 
-def test_the_command_line_audits_bad_parameters_and_exits_with_an_error(tables, publication, capsys):
+def test_the_command_line_audits_bad_parameters_and_fails(tables, publication, capsys):
     assert cli.main(run_arguments(tables, publication, job_type="test", test_type="BACKUP")) == 1
     assert "run 2 failed: bad_parameters" in capsys.readouterr().err
     assert publication.audit().orderBy("seq").select("log_table", "status").collect() == [
@@ -123,11 +126,23 @@ def test_a_run_can_take_its_definitions_from_its_own_folder(tables, publication,
     assert held(publication) == {(MARKETING, 2, "5")}
 
 
+def test_a_run_can_export_its_dictionary_for_consumers_to_locate(tables, publication, capsys):
+    assert cli.main([*run_arguments(tables, publication), "--text", "json", "literal"]) == 0
+    dictionary = {"7hotel_contenthotel_idlocale1": {"hotel_name": {"5en_us": "Seaview"}}}
+    locate = ["locate", "--output_dir", publication.store.path, "--text"]
+    for text_format, parse in {"json": json.loads, "literal": ast.literal_eval}.items():
+        (file,) = Path(cli.execute(tables.spark, [*locate, text_format, MARKETING])).glob("part-*")
+        assert parse(file.read_text(encoding="utf-8")) == dictionary
+    assert cli.main([*locate, "json", LOYALTY]) == 1
+    assert f"holds no text for {LOYALTY}" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_and_runs_queries(tables, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "\nrun_outcomes: A dry run" in capsys.readouterr().out
     result_dir = str(tmp_path / "result")
-    arguments = ["query", "failure_notices", "--data_dir", tables.folder, "--result_dir", result_dir]
+    arguments = ["query", "failure_notices", "--data_dir", tables.folder]
+    arguments += ["--result_dir", result_dir]
     assert cli.main([*arguments, "--output_dir", str(tmp_path / "notices")]) == 0
     assert tables.spark.read.parquet(result_dir).first().table_names == "hotel_content"
     assert (tmp_path / "notices").is_dir()
