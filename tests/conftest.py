@@ -8,22 +8,25 @@ from mailweave.session import build_session
 from tests.odd_rows import odd_tables
 from tests.support import large_input_paths, write_tables
 
+# On tiny inputs the JVM's optimising compiler costs more than it gains.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # On tiny inputs the JVM's optimising compiler costs more than it gains.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
-            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={folder}",
             "spark.driver.memory": "4g",
             # A join that loses its condition fails, instead of pairing all rows.
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         }
