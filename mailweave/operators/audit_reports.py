@@ -168,10 +168,10 @@ def daily_peaks(attempts: DataFrame) -> DataFrame:
         .groupBy("log_day", "moment")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
     )
-    minute = F.hour("moment") * 60 + F.minute("moment")
+    second = (F.hour("moment") * 60 + F.minute("moment")) * 60 + F.second("moment")
     active = F.col("running_total")
     return (
-        running_total(moments, ["log_day"], ["moment"], F.col("step"), block=minute)
+        running_total(moments, ["log_day"], ["moment"], F.col("step"), block=second)
         .groupBy("log_day")
         .agg(
             F.sum("starts").alias("attempts"),

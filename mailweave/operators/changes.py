@@ -26,7 +26,7 @@ def is_delete() -> Column:
 
 
 def unknown_changes(changes: DataFrame) -> DataFrame:
-    """The changes that belong in quarantine, each once. Works on streams too."""
+    """The changes that belong in quarantine, each once."""
     return changes.where(~has_known_op()).dropDuplicates(["change_id"])
 
 

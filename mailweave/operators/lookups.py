@@ -21,15 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.functions import templates
-from mailweave.functions.text import (
-    choose,
-    join_pieces,
-    lookup_text,
-    name_list,
-    pick,
-    sorted_set,
-    split_names,
-)
+from mailweave.functions.text import choose, join_pieces, lookup_text, name_list, pick, split_names
 from mailweave.operators.definitions import SCOPE, VARIABLE, Definitions, specs_of
 from mailweave.operators.gates import Content, has_all_columns
 from mailweave.operators.sequences import winning_rows
@@ -251,12 +243,12 @@ def own_brand_only(content: Content, brand: str = OWN_CONTENT_BRAND) -> dict[str
 
 def _served_specs(definitions: Definitions, content: Content, runs: DataFrame | None) -> DataFrame:
     """All specs that can be served. Those that differ only in their ``columns`` pool them."""
-    columns = sorted_set(F.flatten(F.collect_set(split_names("content_cols"))))
     pooled = (
         specs_of(definitions.parsed)
         .where(has_all_columns(content))
+        .withColumn("col_name", F.explode(split_names("content_cols")))
         .groupBy(*VARIABLE, "table_name", "key_cols")
-        .agg(columns.alias("columns"))
+        .agg(F.sort_array(F.collect_set("col_name")).alias("columns"))
     )
     scoped_runs = definitions.scopes().select("run_id", *SCOPE)
     if runs is not None:

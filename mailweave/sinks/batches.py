@@ -38,12 +38,20 @@ class BatchStore:
         """A new batch. Its name is unique, so several writers may work at the same time."""
         return Batch(self, f"{len(self.committed()) + 1:010d}-{label}-{uuid.uuid4().hex}")
 
-    def append_once(self, label: str, table: str, rows: DataFrame) -> None:
-        """Add `rows` as a batch, unless a batch with this label has been committed before."""
+    def append(
+        self, label: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add `rows` as a batch of their own."""
+        batch = self.begin(label)
+        batch.write(table, rows, partition_by)
+        batch.commit()
+
+    def append_once(
+        self, label: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> None:
+        """`append`, unless a batch with this label has been committed before."""
         if all(batch.label != label for batch in self.committed()):
-            batch = self.begin(label)
-            batch.write(table, rows)
-            batch.commit()
+            self.append(label, table, rows, partition_by)
 
     def read(
         self,

@@ -32,18 +32,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table. Readers see the old table until it is done."""
-        batch = self.store.begin("full")
-        batch.write("rows", rows.select(*self.schema.names), partition_by)
-        batch.commit()
+        self.store.append("full", "rows", rows.select(*self.schema.names), partition_by)
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, once_for: str | None = None) -> None:
         """Upsert the rows of `changes`, or delete their keys where ``deleted`` is true.
 
-        `changes` has at most one row per key. Merging the same changes again has no effect.
+        `changes` has at most one row per key. Merging the same changes again has no effect. Changes
+        that build on the stored values name their cause in `once_for`, and are skipped next time.
         """
-        batch = self.store.begin("merge")
-        batch.write("changes", changes.select(*self.schema.names, "deleted"))
-        batch.commit()
+        append = self.store.append_once if once_for else self.store.append
+        append(once_for or "merge", "changes", changes.select(*self.schema.names, "deleted"))
         if len(self._current_batches()[1]) >= MERGES_BEFORE_COMPACTION:
             self.replace(self.read())
 

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailweave.sinks.stored_table import StoredTable
 from mailweave.sources.tables import Tables
-from mailweave.streaming.runner import process_batches
+from mailweave.streaming.runner import first_arrivals, process_batches
 from mailweave.workspace import new_folder
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
 STALL_LIMIT = timedelta(minutes=30)
 
+PERIOD = ["source_id", "window_start"]
+PERIOD_SCHEMA = (
+    "source_id bigint, window_start timestamp_ntz, attempts bigint, failed_attempts bigint"
+)
+
 
 def stream_failure_windows(
     spark: SparkSession,
@@ -28,23 +34,29 @@ def stream_failure_windows(
     Streams can't count distinct values. Instead an attempt casts one vote per period when it is
     first seen and one when it first fails, and the votes are added up.
     """
-    key = ["source_id", "window_start"]
+    output_dir = output_dir or new_folder(spark, "failure_stream")
+    totals = StoredTable(spark, f"{output_dir}/periods", StructType.fromDDL(PERIOD_SCHEMA), PERIOD)
+
+    def add_up(new_votes: DataFrame, label: str) -> None:
+        counts = new_votes.groupBy(*PERIOD).agg(
+            F.count_if(~F.col("failure")).alias("attempts"),
+            F.count_if("failure").alias("failed_attempts"),
+        )
+        so_far = totals.read().join(counts, PERIOD, "left_semi")
+        sums = (F.sum(name).alias(name) for name in ("attempts", "failed_attempts"))
+        updated = counts.unionByName(so_far).groupBy(*PERIOD).agg(*sums)
+        totals.merge(updated.withColumn("deleted", F.lit(False)), once_for=label)
+
     period = F.window("end_date", WINDOW_LENGTH, WINDOW_SLIDE)["start"].alias("window_start")
-    votes = F.when(F.col("is_complete") == 0, F.lit([False, True])).otherwise(F.lit([False]))
-    counts = (
+    kinds = F.when(F.col("is_complete") == 0, F.lit([False, True])).otherwise(F.lit([False]))
+    votes = (
         Tables(spark, data_dir)
         .stream("audit_log", files_per_batch)
-        .withColumn("failure", F.explode(votes))
+        .withColumn("failure", F.explode(kinds))
         .select("source_id", period, "attempt_id", "failure")
-        .dropDuplicates()
-        .groupBy(*key)
-        .agg(
-            F.count_if(~F.col("failure")).alias("attempts"),
-            F.count_if("failure").alias("failed_attempts"),
-        )
     )
-    output_dir = output_dir or new_folder(spark, "failure_stream")
-    return _keep_alerts(counts, key, F.col("failed_attempts") > 0, output_dir)
+    process_batches(first_arrivals(votes), f"{output_dir}/checkpoint", add_up)
+    return totals.read().where(F.col("failed_attempts") > 0)
 
 
 def stream_stalled_attempts(
@@ -74,15 +86,10 @@ def stream_stalled_attempts(
     overdue = F.col("closed_at") > F.col("began_at") + F.lit(STALL_LIMIT)
     stalled = F.col("began_at").isNotNull() & (F.col("closed_at").isNull() | overdue)
     output_dir = output_dir or new_folder(spark, "stall_stream")
-    return _keep_alerts(attempts, ["attempt_id"], stalled, output_dir)
-
-
-def _keep_alerts(aggregate: DataFrame, key: list[str], alert: Column, output_dir: str) -> DataFrame:
-    """Keep a table of those rows of a streaming `aggregate` for which `alert` holds at present."""
-    alerts = StoredTable(aggregate.sparkSession, f"{output_dir}/alerts", aggregate.schema, key)
+    alerts = StoredTable(spark, f"{output_dir}/alerts", attempts.schema, ["attempt_id"])
 
     def update(rows: DataFrame, _label: str) -> None:
-        alerts.merge(rows.withColumn("deleted", ~alert))
+        alerts.merge(rows.withColumn("deleted", ~stalled))
 
-    process_batches(aggregate, f"{output_dir}/checkpoint", update, "update")
+    process_batches(attempts, f"{output_dir}/checkpoint", update)
     return alerts.read()

@@ -14,7 +14,7 @@ from mailweave.operators.skew import salted_join
 from mailweave.sinks.batches import BatchStore
 from mailweave.sinks.stored_table import StoredTable
 from mailweave.sources.tables import Tables
-from mailweave.streaming.runner import append_files, process_batches
+from mailweave.streaming.runner import append_distinct, first_arrivals, process_batches
 from mailweave.workspace import materialize, new_folder
 
 HOTEL_KEY = [*SCOPE, "lookup_key"]
@@ -54,9 +54,9 @@ def stream_hotel_lookup(
         rows.merge(deciding.withColumn("deleted", changes.is_delete()))
 
     feed = tables.stream("hotel_changes", files_per_batch)
-    append_files(changes.unknown_changes(feed), f"{output_dir}/quarantine")
+    append_distinct(feed.where(~changes.has_known_op()), f"{output_dir}/quarantine")
     deciding = changes.deciding_changes(feed.select("change_id", "op", *start.columns))
-    process_batches(deciding, f"{output_dir}/checkpoint", apply, "update")
+    process_batches(deciding, f"{output_dir}/checkpoint", apply)
     return lookup.read()
 
 
@@ -95,9 +95,8 @@ def stream_edit_bursts(
         .stream("hotel_changes", files_per_batch)
         .where(changes.has_known_op() & has_scope())
         .select("change_id", "op", "row_id", *SCOPE, "updated_at")
-        .dropDuplicates(["change_id"])
     )
-    process_batches(edits, f"{output_dir}/checkpoint", regroup)
+    process_batches(first_arrivals(edits), f"{output_dir}/checkpoint", regroup)
     return stored.read()
 
 

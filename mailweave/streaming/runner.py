@@ -5,19 +5,33 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from mailweave.session import STATE_STORE_SETTINGS, default_settings
+from mailweave.sinks.batches import BatchStore
 from mailweave.workspace import materialize, scratch_space
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """The distinct rows of the stream, each in the micro-batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate removes
+    them before the shuffle. A stream's clock stands still during a micro-batch, so a row is new
+    as long as all its copies have arrived at the same time.
+    """
+    return (
+        stream.withColumn("_arrival", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_arrival") == F.max("_arrival")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def process_batches(
-    stream: DataFrame,
-    checkpoint: str,
-    handle: Callable[[DataFrame, str], None],
-    output_mode: str = "append",
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]
 ) -> None:
-    """Call ``handle(rows, label)`` for each micro-batch.
+    """Call ``handle(rows, label)`` with the new or updated rows of each micro-batch.
 
     After a crash the last batch comes again under the same label, so `handle` must be safe to
     repeat. The rows are a written table in the caller's session: they can be read many times
@@ -29,21 +43,21 @@ def process_batches(
         with scratch_space(spark):
             handle(materialize(batch, reader=spark), f"stream_{batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-    _drain(stream, writer, checkpoint)
-
-
-def append_files(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append each row of the stream to a Parquet table exactly once, and return the table."""
-    writer = stream.writeStream.format("parquet").option("path", f"{path}/rows")
-    _drain(stream, writer.partitionBy(*partition_by), f"{path}/checkpoint")
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{path}/rows")
-
-
-def _drain(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
-    with default_settings(stream.sparkSession, STATE_STORE_SETTINGS):
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    with default_settings(spark, STATE_STORE_SETTINGS):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def append_distinct(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append each distinct row of the stream to a table exactly once, and return the table."""
+    store = BatchStore(stream.sparkSession, path)
+
+    def append(rows: DataFrame, label: str) -> None:
+        store.append_once(label, "rows", rows, partition_by)
+
+    process_batches(first_arrivals(stream), f"{path}/checkpoint", append)
+    return store.read("rows", stream.schema).drop("batch")

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from mailweave.jobs.preparation import active_definitions
 from mailweave.jobs.serving import serve_pending
 from mailweave.operators.definitions import (
-    DEFINITION,
     SCOPE,
     VARIABLE,
+    is_rejected,
     parse_definitions,
     specs_of,
     with_disposition,
@@ -23,7 +23,7 @@ from mailweave.operators.skew import salted_join
 from mailweave.sinks.batches import BatchStore
 from mailweave.sinks.publication import Publication
 from mailweave.sources.tables import Tables
-from mailweave.streaming.runner import append_files, process_batches
+from mailweave.streaming.runner import append_distinct, first_arrivals, process_batches
 from mailweave.workspace import materialize, new_folder, scratch_space
 
 OFFER_DETAILS = ["hotel_name", "image_url", "price"]
@@ -61,19 +61,22 @@ def stream_definition_intake(
 ) -> DataFrame:
     """Check live definitions as they are delivered, and count them per run and status.
 
-    ``definitions`` receives each definition once, the malformed ones in its partition
-    ``quarantine``. ``specs`` receives each spec once.
+    ``definitions`` receives the status of each definition once. Its partition ``quarantine`` holds
+    the malformed ones, with their texts. ``specs`` receives each spec once.
     """
     output_dir = output_dir or new_folder(spark, "definition_stream")
-    delivered = Tables(spark, data_dir).stream("var_defs", files_per_batch).select(*DEFINITION)
-    # The state remembers a digest of the texts, which may be very long.
-    digest = F.unhex(F.sha2(F.to_json(F.struct("var_source", "var_structure")), 256))
-    new = delivered.withColumn("digest", digest).dropDuplicates([*VARIABLE, "digest"])
-    checked = with_disposition(parse_definitions(new)).drop("digest", "entries", "markers")
-    stored = append_files(checked, f"{output_dir}/definitions", ["disposition"])
-
-    accepted = spark.readStream.schema(checked.schema).parquet(f"{output_dir}/definitions/rows")
-    append_files(specs_of(accepted).dropDuplicates(), f"{output_dir}/specs")
+    parsed = parse_definitions(Tables(spark, data_dir).stream("var_defs", files_per_batch))
+    # Texts may be very long, so the state knows those of sound definitions by a digest only.
+    texts = ("var_source", "var_structure")
+    checked = parsed.select(
+        *VARIABLE,
+        F.unhex(F.sha2(F.to_json(F.struct(*texts)), 256)).alias("digest"),
+        "status",
+        *(F.when(is_rejected(), F.col(name)).alias(name) for name in texts),
+    )
+    definitions = with_disposition(checked)
+    stored = append_distinct(definitions, f"{output_dir}/definitions", ["disposition"])
+    append_distinct(specs_of(parsed), f"{output_dir}/specs")
     return stored.groupBy("run_id", "status").agg(
         F.count("*").alias("definitions"), F.count_distinct("module_id").alias("module_count")
     )
@@ -104,6 +107,5 @@ def stream_traveler_enrichment(
             enriched = salted_join(asked, offers, OFFER, "left", spread_by=["recipient_id"])
             store.append_once(label, "recipients", enriched.select(*schema.names))
 
-        new_recipients = recipients.dropDuplicates(["recipient_id"])
-        process_batches(new_recipients, f"{output_dir}/checkpoint", enrich)
+        process_batches(first_arrivals(recipients), f"{output_dir}/checkpoint", enrich)
     return store.read("recipients", schema).drop("batch")

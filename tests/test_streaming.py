@@ -56,10 +56,9 @@ def test_a_stream_carries_on_after_a_crash_in_the_middle_of_a_batch(spark, tmp_p
         commit(batch)
         raise OSError("the machine is lost")
 
-    if name != "stream_definition_intake":
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Batch, "commit", commit_and_crash)
-            stream.run()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Batch, "commit", commit_and_crash)
+        stream.run()
     stream.run_and_compare()
 
 
@@ -68,11 +67,12 @@ def test_intake_stores_each_spec_and_each_reject_once(spark, tmp_path):
     stream.run()
     stream.deliver_the_rest()
     counts = stream.run()
-    specs = bag(spark.read.parquet(f"{stream.output_dir}/specs/rows"))
+    specs = bag(spark.read.parquet(f"{stream.output_dir}/specs/rows").drop("batch"))
     stored = spark.read.parquet(f"{stream.output_dir}/definitions/rows")
     rejected = sum(row.definitions for row in counts.collect() if row.status.startswith("reject"))
     assert set(specs.values()) == {1}
-    assert stored.where("disposition = 'quarantine'").count() == rejected > 0
+    quarantine = stored.where("disposition = 'quarantine' AND var_source IS NOT NULL")
+    assert quarantine.count() == rejected > 0
 
 
 def test_unknown_changes_are_quarantined_once_also_in_a_plain_session(spark, tmp_path):
