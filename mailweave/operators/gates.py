@@ -1,6 +1,6 @@
 """The checks that a run must pass before it publishes: routes, tables and columns.
 
-Only the schemas of the content tables matter here; their rows are never read.
+Only the schemas of content and recipients matter here; their rows are never read.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailweave.functions import templates
 from mailweave.functions.text import choose, lists_only, name_list, split_names
 from mailweave.operators.definitions import SPEC, VARIABLE, has_scope, is_rejected
 
@@ -50,18 +51,30 @@ def is_known_table(content: Content) -> Column:
 
 def missing_columns(specs: DataFrame, content: Content) -> DataFrame:
     """Every key or content column that a spec asks for and its table lacks."""
-
-    def missing(role: str, names: str) -> Column:
-        return F.transform(
-            unknown_columns(names, content),
-            lambda name: F.struct(F.lit(role).alias("col_role"), name.alias("col_name")),
-        )
-
-    findings = F.concat(missing("key", "key_cols"), missing("content", "content_cols"))
+    findings = F.concat(
+        _in_role("key", unknown_columns("key_cols", content)),
+        _in_role("content", unknown_columns("content_cols", content)),
+    )
     broken = specs.where(~has_all_columns(content))
     return broken.select(*VARIABLE, "table_name", F.inline(findings)).distinct()
 
 
+def unknown_recipient_columns(parsed: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Every column that a definition needs of the recipients, and that their table lacks.
+
+    Such a run passes its checks. But a missing 'key' lets no recipient find content, and a
+    missing 'field' leaves a hole in every text.
+    """
+    personal = F.filter(templates.markers(F.col("var_structure")), templates.is_recipient_marker)
+    fields = F.transform(personal, lambda marker: F.nvl(templates.column_of(marker), F.lit("")))
+    roles = F.array(_in_role("key", split_names("key_cols")), _in_role("field", fields))
+    return (
+        parsed.select(*VARIABLE, F.inline(F.flatten(F.array_compact(roles))))
+        .where(~F.lower("col_name").isin([name.lower() for name in recipients.columns]))
+        .distinct()
+    )
+
+
 def with_stores(tables: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the ``store`` that holds each row's ``table_name`` in its ``env_type``, if any.
 
@@ -169,6 +182,11 @@ def notices(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _in_role(role: str, names: Column) -> Column:
+    role_name = F.lit(role).alias("col_role")
+    return F.transform(names, lambda name: F.struct(role_name, name.alias("col_name")))
+
+
 def _table_list(times: Column) -> Column:
     """Aggregate a run's tables to a sorted list that names each of them `times` times."""
     blamed = F.collect_list(F.when(times > 0, F.array_repeat("table_name", times)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailweave.jobs.preparation import active_definitions, request_outcomes
-from mailweave.operators.gates import successful
+from mailweave.operators.gates import successful, unknown_recipient_columns
 from mailweave.operators.lookups import Lookups
 from mailweave.operators.recipients import Audience, draw_proofs
 from mailweave.operators.rendering import render
@@ -58,6 +58,12 @@ def misdirected_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audience(spark, data_dir).misdirected()
 
 
+def missing_recipient_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and fields that templates need of the recipients, but that they can't supply."""
+    tables = Tables(spark, data_dir)
+    return unknown_recipient_columns(active_definitions(tables).parsed, tables["travelers"])
+
+
 def audience_pruned_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
