@@ -17,8 +17,6 @@ from mailweave.workspace import materialize
 
 SUBMISSIONS_PER_ERA = 16
 
-LOOKUP_ERA = [*LOOKUP, "era"]
-
 
 def winners_at(lookups: Lookups, takers: DataFrame) -> DataFrame:
     """Join `takers` with the winners of their lookup at their ``submitted_at``.
@@ -31,11 +29,10 @@ def winners_at(lookups: Lookups, takers: DataFrame) -> DataFrame:
     spanned = lookups.busy_scopes.join(
         takers, spans.drop("slots"), LOOKUP, spread_by=takers.columns
     )
-    matches = lookups.hot_scopes.join(
+    matches = lookups.hand_out(
         reigns.withColumn("era", _each_era("seen_at", "beaten_at")),
         spanned.withColumn("era", _era("submitted_at")).drop("span"),
-        LOOKUP_ERA,
-        spread_by=["row_id"],
+        on=["era"],
     )
     moment = F.col("submitted_at")
     unbeaten = F.col("beaten_at").isNull() | (moment < F.col("beaten_at"))
@@ -65,7 +62,7 @@ def _reigns(lookups: Lookups, spans: DataFrame, periods: DataFrame) -> DataFrame
     nearby = lookups.hot_scopes.join(
         rows.withColumn("era", _era("updated_at")),
         periods.withColumn("era", _each_era("previous", "seen_at")).drop("slots", "span"),
-        LOOKUP_ERA,
+        [*LOOKUP, "era"],
         spread_by=["row_id"],
     )
     edited, previous = F.col("updated_at"), F.col("previous")

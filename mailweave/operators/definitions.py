@@ -88,6 +88,10 @@ class Definitions:
             .select("run_id", "scope.*", "pair_count")
         )
 
+    def hot_parts(self, keys: Sequence[str]) -> HotKeys:
+        """The parts of runs, such as campaigns, with very many definitions. `keys` has the run."""
+        return HotKeys.find(self.active, keys) if self.hot_runs else HotKeys(keys)
+
     def join_runs(self, variables: DataFrame, runs: DataFrame) -> DataFrame:
         """Join rows about variables with one row per run, however large a single run is."""
         return self.hot_runs.join(

@@ -67,7 +67,8 @@ def _stretches(lookups: Lookups, stretch_bytes: int) -> DataFrame:
     partly_null = winners.groupBy(*LOOKUP).agg(F.array(*some_null).alias("partly_null"))
 
     size = F.octet_length(F.concat_ws("", "lookup_key", "values")) + 1
-    ordered = running_total(lookups.hand_out(winners, partly_null), LOOKUP, ["arrival"], size)
+    typed = lookups.hot_scopes.join(winners, partly_null, LOOKUP, spread_by=["row_id"])
+    ordered = running_total(typed, LOOKUP, ["arrival"], size)
     cells = lookups.per_column(
         ordered.withColumns(
             {

@@ -106,7 +106,7 @@ class Lookups:
 
     @cached_property
     def busy_scopes(self) -> HotKeys:
-        """The points of sale with so many specs that joins with their totals are salted."""
+        """The points of sale with so many specs that their joins are salted."""
         return HotKeys.find(self.specs, SCOPE)
 
     @property
@@ -176,9 +176,13 @@ class Lookups:
         keys = self.candidates().select(*LOOKUP_ROW).distinct()
         return keys.where(F.col("lookup_key").isNotNull())
 
-    def hand_out(self, rows: DataFrame, takers: DataFrame, spread_by: str = "row_id") -> DataFrame:
-        """Join rows of lookups with all `takers` of the same lookup."""
-        return self.hot_scopes.join(rows, takers, LOOKUP, spread_by=[spread_by])
+    def hand_out(
+        self, rows: DataFrame, specs: DataFrame, spread_by: str = "row_id", on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join rows of lookups with all `specs` of the same lookup that also agree in `on`."""
+        return self.hot_scopes.join(
+            rows, specs, [*LOOKUP, *on], spread_by=[spread_by], hot_in_small=self.busy_scopes
+        )
 
     def entries(self) -> DataFrame:
         """One *entry* per run, content id, column and key, with ``col_value`` and ``row_id``."""

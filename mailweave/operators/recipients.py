@@ -19,6 +19,7 @@ from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
 
 CAMPAIGN = ["run_id", "campaign_id"]
+MODULE = ["run_id", "module_id"]
 MISSING_KEYS_PER_SITE = 20
 PROOFS_PER_STRATUM = 3
 
@@ -35,8 +36,12 @@ class Audience:
         self.definitions = definitions
         self.lookups = lookups
         self.hot_campaigns = HotKeys.find(travelers, CAMPAIGN)
-        modules = definitions.active.select(*CAMPAIGN, "module_id").distinct()
-        needs = modules.join(lookups.specs, ["run_id", "module_id"])
+        self.long_campaigns = definitions.hot_parts(CAMPAIGN)
+        uses = definitions.active.select(*CAMPAIGN, "module_id").distinct()
+        hot_modules = definitions.hot_parts(MODULE)
+        needs = hot_modules.join(
+            lookups.specs, uses, MODULE, spread_by=["content_id"], hot_in_small=hot_modules
+        )
         self.needs = materialize(needs.select(*CAMPAIGN, "content_id", *LOOKUP, "columns"))
 
     def asks(self, needs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -164,6 +169,7 @@ class Audience:
             self.lookups.with_key_places(needs),
             CAMPAIGN,
             spread_by=["recipient_id"],
+            hot_in_small=self.long_campaigns,
             on_all_cores=True,
         )
         return self.lookups.with_lookup_key(asked)

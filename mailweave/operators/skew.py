@@ -100,25 +100,36 @@ class HotKeys:
         how: str = "inner",
         *,
         spread_by: Sequence[str],
+        hot_in_small: HotKeys | None = None,
         on_all_cores: bool = False,
     ) -> DataFrame:
         """``large.join(small, on, how)``, with the hot keys of `large` spread over many tasks.
 
         `on` includes the key columns. `spread_by` names columns of `large` that vary within a key.
-        `on_all_cores` is for a join that heavy work follows; see `use_all_cores`.
+        Where a key may have many rows in `small` too, an inner join also deals those that are
+        `hot_in_small`. `on_all_cores` is for a join that heavy work follows; see `use_all_cores`.
         """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join would return the repeated rows of the small side")
+        if how != "inner" and (hot_in_small or not how.startswith("left")):
+            raise ValueError(f"a {how} join would return the repeated rows")
         if not set(self.keys) <= set(on):
             raise ValueError(f"the join columns must include {self.keys}")
-        if self.hashes_by_slices:
-            all_slices = F.sequence(F.lit(0), self.slice_count() - 1)
-            large = large.withColumn("_slice", self.slice_no(spread_by))
-            small = small.withColumn("_slice", F.explode(all_slices))
+        if self:
+            large, small = self._deal("_slice", large, spread_by, small)
             on = [*on, "_slice"]
+        if hot_in_small:
+            small, large = hot_in_small._deal("_other_slice", small, small.columns, large)
+            on = [*on, "_other_slice"]
         if on_all_cores:
             large = use_all_cores(large, on)
-        return large.join(small, list(on), how).drop("_slice")
+        return large.join(small, list(on), how).drop("_slice", "_other_slice")
+
+    def _deal(
+        self, name: str, rows: DataFrame, spread_by: Sequence[str], partners: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Give `rows` their slice in the column `name`, and repeat `partners` for every slice."""
+        dealt = rows.withColumn(name, self.slice_no(spread_by))
+        all_slices = F.sequence(F.lit(0), self.slice_count() - 1)
+        return dealt, partners.withColumn(name, F.explode(all_slices))
 
 
 def salted_join(

@@ -35,6 +35,17 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed):
         assert max(rows for _, rows in per_task.collect()) < 3000 / 3
 
 
+def test_keys_that_are_hot_on_either_side_or_both_are_joined_whole(spark, skewed):
+    hot_keys = HotKeys.find(skewed, ["key"])
+    rows = skewed.where("id < 500")
+    for crowded in (7, 8):
+        partners = spark.range(2000).selectExpr("id AS no", f"if(id < 400, id, {crowded}) AS key")
+        hot_in_small = HotKeys.find(partners, ["key"])
+        salted = hot_keys.join(rows, partners, ["key"], spread_by=["id"], hot_in_small=hot_in_small)
+        assert hot_keys and hot_in_small
+        assert bag(salted) == bag(rows.join(partners, "key"))
+
+
 def test_evenly_spread_keys_are_left_alone(spark):
     even = spark.range(64_000).select((F.col("id") % 64).alias("key"))
     assert not HotKeys.find(even, ["key"])
@@ -58,5 +69,7 @@ def test_joins_that_salting_would_falsify_are_refused(skewed):
     hot_keys = HotKeys.find(skewed, ["key"])
     with pytest.raises(ValueError, match="full join"):
         hot_keys.join(skewed, skewed, ["key"], "full", spread_by=["id"])
+    with pytest.raises(ValueError, match="left join"):
+        hot_keys.join(skewed, skewed, ["key"], "left", spread_by=["id"], hot_in_small=hot_keys)
     with pytest.raises(ValueError, match="must include"):
         hot_keys.join(skewed, skewed, ["id"], spread_by=["id"])
