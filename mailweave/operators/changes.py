@@ -112,11 +112,9 @@ def outdated_folders(lookups: Lookups, winners: DataFrame) -> DataFrame:
     `lookups` must be restricted to runs that carry their ``folder``.
     """
     differences = count_differences(winners, LOOKUP, lookups.slots)
-    affected = lookups.busy_scopes.join(
-        lookups.served, differences, LOOKUP, spread_by=["run_id", "module_id"]
-    )
     return (
-        affected.groupBy("folder", "run_id")
+        lookups.join_totals(lookups.served, differences, LOOKUP)
+        .groupBy("folder", "run_id")
         .agg(
             F.sum("added").alias("added"),
             F.sum("removed").alias("removed"),

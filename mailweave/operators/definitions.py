@@ -6,6 +6,7 @@ template variable needs. A run's *scope* is the point of sale to which its conte
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -57,7 +58,8 @@ class Definitions:
         is_selected = F.when(F.col("uses_backup"), from_backup).otherwise(~from_backup)
 
         def selected(on_all_cores: bool) -> DataFrame:
-            place = ["campaign_id", "module_id", "var_position"]
+            # Copies of a row differ only in where they lie, which a retried task finds the same.
+            place = ["campaign_id", "module_id", "var_position", F.spark_partition_id()]
             joined = hot_runs.join(
                 delivered, flagged, ["run_id"], spread_by=place, on_all_cores=on_all_cores
             )
@@ -88,9 +90,9 @@ class Definitions:
             .select("run_id", "scope.*", "pair_count")
         )
 
-    def hot_parts(self, keys: Sequence[str]) -> HotKeys:
-        """The parts of runs, such as campaigns, with very many definitions. `keys` has the run."""
-        return HotKeys.find(self.active, keys) if self.hot_runs else HotKeys(keys)
+    def hot_parts(self, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The hot keys of `rows` about parts of runs. Only a hot run can have a hot part."""
+        return HotKeys.find(rows, keys) if self.hot_runs else HotKeys(keys)
 
     def join_runs(self, variables: DataFrame, runs: DataFrame) -> DataFrame:
         """Join rows about variables with one row per run, however large a single run is."""

@@ -26,9 +26,7 @@ def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFram
     """
     parts = materialize(_lookup_parts(lookups, part_bytes))
     sizes = parts.groupBy(*LOOKUP).agg(F.sum("part_keys").alias("key_count"))
-    specs = lookups.busy_scopes.join(
-        lookups.specs, sizes, LOOKUP, spread_by=["run_id", "module_id"]
-    )
+    specs = lookups.join_totals(lookups.specs, sizes, LOOKUP)
 
     def innermost(column: Column) -> Column:
         return F.map_from_arrays("keys", F.get("values_by_slot", column["slot"]))

@@ -32,9 +32,7 @@ def record_pieces(lookups: Lookups, runs: DataFrame, piece_bytes: int = PIECE_BY
     """
     stretches = materialize(_stretches(lookups, max(1, piece_bytes // STRETCHES_PER_PIECE)))
     placed = _layout(lookups, stretches.drop("items"), piece_bytes)
-    fragments = lookups.busy_scopes.join(
-        placed, stretches.select(*_STRETCH, "items"), _STRETCH, "left", spread_by=["run_id"]
-    )
+    fragments = lookups.join_totals(placed, stretches.select(*_STRETCH, "items"), _STRETCH, "left")
     text = F.concat_ws("", "opening", "items", "closing").alias("text")
     fragment = F.struct("running_total", text)
     pieces = fragments.groupBy("run_id", "piece_no").agg(
@@ -112,10 +110,10 @@ def _layout(lookups: Lookups, stretch_sizes: DataFrame, piece_bytes: int) -> Dat
         *LOOKUP,
         (F.size("columns") - 1).alias("last_col_no"),
         F.posexplode("columns").alias("col_no", "column"),
+    ).select("*", "column.*")
+    placed = lookups.join_totals(columns, stretch_sizes, _COLUMN, "left").fillna(
+        {"stretch_no": 0, "bytes": 0, "ends_column": True}
     )
-    placed = lookups.busy_scopes.join(
-        columns.select("*", "column.*"), stretch_sizes, _COLUMN, "left", spread_by=["run_id"]
-    ).fillna({"stretch_no": 0, "bytes": 0, "ends_column": True})
     starts, ends = F.col("stretch_no") == 0, F.col("ends_column")
 
     def opens(name: str) -> Column:

@@ -19,9 +19,7 @@ def measure_dictionaries(lookups: Lookups, runs: DataFrame) -> DataFrame:
     columns = cells.groupBy(*LOOKUP, "slot").agg(
         F.count("*").alias("entries"), F.sum(entry_bytes).alias("bytes")
     )
-    measured = lookups.busy_scopes.join(
-        lookups.served, columns, [*LOOKUP, "slot"], "left", spread_by=["run_id", "module_id"]
-    )
+    measured = lookups.join_totals(lookups.served, columns, [*LOOKUP, "slot"], "left")
     specs = measured.groupBy("run_id", "content_id").agg(
         F.sum("entries").alias("entries"), F.sum("bytes").alias("bytes")
     )

@@ -184,6 +184,12 @@ class Lookups:
             rows, specs, [*LOOKUP, *on], spread_by=[spread_by], hot_in_small=self.busy_scopes
         )
 
+    def join_totals(
+        self, specs: DataFrame, totals: DataFrame, on: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join rows about specs with the few `totals` of their lookup, however busy that is."""
+        return self.busy_scopes.join(specs, totals, on, how, spread_by=["run_id", "content_id"])
+
     def entries(self) -> DataFrame:
         """One *entry* per run, content id, column and key, with ``col_value`` and ``row_id``."""
         return as_entries(self.hand_out(self.winners(), self.specs))

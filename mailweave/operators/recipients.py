@@ -36,11 +36,10 @@ class Audience:
         self.definitions = definitions
         self.lookups = lookups
         self.hot_campaigns = HotKeys.find(travelers, CAMPAIGN)
-        self.long_campaigns = definitions.hot_parts(CAMPAIGN)
         uses = definitions.active.select(*CAMPAIGN, "module_id").distinct()
-        hot_modules = definitions.hot_parts(MODULE)
-        needs = hot_modules.join(
-            lookups.specs, uses, MODULE, spread_by=["content_id"], hot_in_small=hot_modules
+        much_used = definitions.hot_parts(uses, MODULE)
+        needs = definitions.hot_parts(lookups.specs, MODULE).join(
+            lookups.specs, uses, MODULE, spread_by=["content_id"], hot_in_small=much_used
         )
         self.needs = materialize(needs.select(*CAMPAIGN, "content_id", *LOOKUP, "columns"))
 
@@ -169,7 +168,7 @@ class Audience:
             self.lookups.with_key_places(needs),
             CAMPAIGN,
             spread_by=["recipient_id"],
-            hot_in_small=self.long_campaigns,
+            hot_in_small=self.definitions.hot_parts(needs, CAMPAIGN),
             on_all_cores=True,
         )
         return self.lookups.with_lookup_key(asked)

@@ -88,8 +88,8 @@ class HotKeys:
             count = F.when(self.key_hash.isin(hashes), slices).otherwise(count)
         return count
 
-    def slice_no(self, spread_by: Sequence[str]) -> Column:
-        """The row's slice. It depends on values alone, so a retried task deals rows alike."""
+    def slice_no(self, spread_by: Sequence[Column | str]) -> Column:
+        """The row's slice. It is a hash and not random, so a retried task deals rows alike."""
         return F.pmod(F.xxhash64(*spread_by), self.slice_count()).cast("int")
 
     def join(
@@ -99,7 +99,7 @@ class HotKeys:
         on: Sequence[str],
         how: str = "inner",
         *,
-        spread_by: Sequence[str],
+        spread_by: Sequence[Column | str],
         hot_in_small: HotKeys | None = None,
         on_all_cores: bool = False,
     ) -> DataFrame:
@@ -124,7 +124,7 @@ class HotKeys:
         return large.join(small, list(on), how).drop("_slice", "_other_slice")
 
     def _deal(
-        self, name: str, rows: DataFrame, spread_by: Sequence[str], partners: DataFrame
+        self, name: str, rows: DataFrame, spread_by: Sequence[Column | str], partners: DataFrame
     ) -> tuple[DataFrame, DataFrame]:
         """Give `rows` their slice in the column `name`, and repeat `partners` for every slice."""
         dealt = rows.withColumn(name, self.slice_no(spread_by))

@@ -107,6 +107,12 @@ COLUMNS = {
 
 NOON = datetime(2024, 5, 1, 19)
 
+# With these settings, rows stay in the partitions that a join deals them into.
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
+
 
 def add_file(folder, name, rows):
     """Add a file with `rows`, dictionaries whose missing columns are null, to a table."""

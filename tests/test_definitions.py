@@ -2,11 +2,13 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from mailweave.jobs.preparation import active_definitions
-from mailweave.operators.definitions import parse_definitions
+from mailweave.operators.definitions import Definitions, parse_definitions
 from mailweave.sources.schemas import VAR_DEFS
 from mailweave.sources.tables import Tables
-from tests.support import bag, definition, write_tables
+from tests.support import SHUFFLED_JOINS, bag, definition, session_settings, write_tables
 
 NO_SPEC = (None, None, None)
 
@@ -92,6 +94,16 @@ def test_only_the_exact_flag_selects_the_backup_and_there_is_no_fallback(spark,
     }
 
 
+def test_copies_of_one_definition_are_all_kept_and_spread_over_tasks(spark):
+    values = (F.lit(value).alias(name) for name, value in definition(1).items())
+    copies = spark.range(9000, numPartitions=40).select(F.inline(F.array(F.struct(*values))))
+    flags = spark.createDataFrame([(1, "0")], "run_id bigint, flag string")
+    with session_settings(spark, SHUFFLED_JOINS):
+        active = Definitions.select(flags, copies, copies.limit(0)).active
+        per_task = [rows for _, rows in active.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9000 and max(per_task) < 9000 / 2
+
+
 def test_the_scope_is_the_smallest_whole_pair(spark, tmp_path):
     pairs = [(2, 0), (1, 9), (1, 9), (0, None), (None, 0)]
     rows = spark.createDataFrame([definition(1, tpid=t, eapid=e) for t, e in pairs], VAR_DEFS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailweave.operators import skew
 from mailweave.operators.skew import HotKeys, salted_join, use_all_cores
 from mailweave.workspace import materialize
-from tests.support import bag, plan_of, session_settings
+from tests.support import SHUFFLED_JOINS, bag, plan_of, session_settings
 
 
 @pytest.fixture
@@ -25,11 +25,7 @@ def test_a_salted_join_equals_the_plain_join(spark, skewed, how):
 
 
 def test_no_task_gets_the_whole_hot_key(spark, skewed):
-    shuffled = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
-    }
-    with session_settings(spark, shuffled):
+    with session_settings(spark, SHUFFLED_JOINS):
         joined = salted_join(skewed, spark.range(400).toDF("key"), ["key"], spread_by=["id"])
         per_task = joined.where("key = 7").groupBy(F.spark_partition_id()).count()
         assert max(rows for _, rows in per_task.collect()) < 3000 / 3
