@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailweave.functions.clock import seconds_between
 from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, Lookups
 from mailweave.operators.sequences import with_previous
 from mailweave.workspace import materialize
@@ -81,9 +82,9 @@ def _reigns(lookups: Lookups, spans: DataFrame, periods: DataFrame) -> DataFrame
 
 def _era(moment: Column | str) -> Column:
     """The number of the era that holds `moment`; what precedes the row's span is in the first."""
-    elapsed = F.timestamp_diff("SECOND", "span.first", F.greatest(moment, "span.first"))
-    length = F.timestamp_diff("SECOND", "span.first", "span.last") + 1
-    eras = F.col("span.eras")
+    first, eras = F.col("span.first"), F.col("span.eras")
+    elapsed = seconds_between(first, F.greatest(moment, first)).cast("double")
+    length = seconds_between(first, F.col("span.last")) + 1
     return F.when(eras > 1, F.floor(elapsed / length * eras)).otherwise(0)
 
 

@@ -143,7 +143,7 @@ class Lookups:
         return self.with_lookup_key(asked).select(*LOOKUP_ROW, "row_id", self._values(), *keep)
 
     def with_values(self, candidates: DataFrame) -> DataFrame:
-        """Fetch the ``values`` of candidates that kept only their ``slots`` on a long way."""
+        """Add ``values`` to candidates that went through shuffles with only their ``slots``."""
         texts = self._as_texts(self.content).select("row_id", "table_name", "texts")
         found = candidates.join(texts, ["row_id", "table_name"])
         return found.select(*candidates.columns, self._values())

@@ -1,7 +1,7 @@
 """Lookups at past moments, in a point of sale with many launches and an often edited key."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -9,20 +9,23 @@ from mailweave.operators.as_of import SUBMISSIONS_PER_ERA
 from mailweave.plans.lookups import lookup_as_of_submission, lookup_diff_between_runs
 from mailweave.statements import statement
 from tests.support import (
-    NOON,
     assert_matches_sql,
     bag,
     definition,
     hotel,
     mailing,
     request,
+    session_settings,
     write_tables,
 )
 
+# Two hours later Pacific clocks skip an hour, which mustn't matter to times in UTC.
+START = datetime(2024, 3, 10)
+
 _chance = random.Random(11)
-# Submissions and edits often fall on the same hour, and some edits precede or follow them all.
+# Submissions and edits often fall on the same minute, and some edits precede or follow them all.
 REQUESTS = [
-    request(run_id, submitted_at=NOON + timedelta(hours=_chance.randrange(300)))
+    request(run_id, submitted_at=START + timedelta(minutes=_chance.randrange(300)))
     for run_id in range(8 * SUBMISSIONS_PER_ERA)
 ]
 HOTELS = [
@@ -30,7 +33,7 @@ HOTELS = [
         row_id,
         _chance.choice([None, 5, 5, 5, _chance.randrange(40)]),
         _chance.choice([None, "Seaview", f"edit {row_id}"]),
-        updated_at=NOON + timedelta(hours=row_id + _chance.randrange(-60, 10)),
+        updated_at=START + timedelta(minutes=row_id + _chance.randrange(-60, 10)),
     )
     for row_id in range(400)
 ]
@@ -42,15 +45,17 @@ def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("busy"), mailing(REQUESTS, definitions, HOTELS))
 
 
-def test_each_run_gets_the_winners_among_the_rows_edited_by_then(spark, data_dir):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_each_run_gets_the_winners_among_the_rows_edited_by_then(spark, data_dir, zone):
     winners = {
         (run["run_id"], row["hotel_id"]): (run["run_id"], row["row_id"], row["hotel_name"])
         for run in REQUESTS
         for row in HOTELS
         if row["updated_at"] <= run["submitted_at"]
     }
-    entries = lookup_as_of_submission(spark, data_dir).select("run_id", "row_id", "col_value")
-    assert bag(entries) == dict.fromkeys(winners.values(), 1)
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+        entries = lookup_as_of_submission(spark, data_dir).select("run_id", "row_id", "col_value")
+        assert bag(entries) == dict.fromkeys(winners.values(), 1)
 
 
 def test_launches_are_compared_across_eras(spark, data_dir, like_a_cluster):
