@@ -43,9 +43,10 @@ def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFram
 
 def innermost_maps(dictionaries: DataFrame) -> DataFrame:
     """Replace the column ``dictionary`` by ``content_id``, ``col_name`` and the map ``keyed``."""
+    # The outer levels are never empty. A plain explode would parse a text again to check that.
     return (
-        dictionaries.select("*", F.explode("dictionary").alias("content_id", "by_column"))
-        .select("*", F.explode("by_column").alias("col_name", "keyed"))
+        dictionaries.select("*", F.explode_outer("dictionary").alias("content_id", "by_column"))
+        .select("*", F.explode_outer("by_column").alias("col_name", "keyed"))
         .drop("dictionary", "by_column")
     )
 

@@ -109,7 +109,7 @@ def _layout(lookups: Lookups, stretch_sizes: DataFrame, piece_bytes: int) -> Dat
         "content_id",
         *LOOKUP,
         (F.size("columns") - 1).alias("last_col_no"),
-        F.posexplode("columns").alias("col_no", "column"),
+        F.posexplode_outer("columns").alias("col_no", "column"),
     ).select("*", "column.*")
     placed = lookups.join_totals(columns, stretch_sizes, _COLUMN, "left").fillna(
         {"stretch_no": 0, "bytes": 0, "ends_column": True}

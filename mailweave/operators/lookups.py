@@ -238,7 +238,8 @@ def slot_value(values: str = "values") -> Column:
 
 def each_column(specs: DataFrame) -> DataFrame:
     """Repeat each row for each of its ``columns``, with ``col_name`` and ``slot``."""
-    return specs.select("*", F.inline("columns")).drop("columns")
+    # Specs always have columns. A plain inline would compute them again just to check that.
+    return specs.select("*", F.inline_outer("columns")).drop("columns")
 
 
 def as_entries(matches: DataFrame) -> DataFrame:

@@ -137,6 +137,14 @@ def test_a_run_can_export_its_dictionary_for_consumers_to_locate(tables, publica
     assert f"holds no text for {LOYALTY}" in capsys.readouterr().err
 
 
+def test_the_command_line_serves_all_requests_and_compacts(spark, tables, tmp_path):
+    served, compacted = str(tmp_path / "served"), str(tmp_path / "compacted")
+    report = cli.execute(spark, ["serve", "--data_dir", tables.folder, "--output_dir", served])
+    assert report == "missing_column: 1\nok: 5"
+    cli.execute(spark, ["compact", "--source_dir", served, "--output_dir", compacted])
+    assert held(Publication(spark, compacted)) == {(MARKETING, 4, "70")}
+
+
 def test_the_command_line_lists_and_runs_queries(tables, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "\nrun_outcomes: A dry run" in capsys.readouterr().out
