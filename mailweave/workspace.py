@@ -32,6 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/mailweave/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder, which is removed when the application exits."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toString()
+
+
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once into a table in the shared folder, and return that table.
 
@@ -41,7 +50,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     frame's own.
     """
     spark = reader or frame.sparkSession
-    path = f"{_scratch_folder.get() or _folder_until_exit(spark)}/{uuid.uuid4().hex}"
+    path = f"{_scratch_folder.get() or temporary_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -93,14 +102,6 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-def _folder_until_exit(spark: SparkSession) -> str:
-    folder = new_folder(spark, "scratch")
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
-
-
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of `location`, which may use any scheme Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
