@@ -73,9 +73,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), vocabulary.pattern))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in arrays.text_slices(batch["text"], BUNDLE_BYTES):
-                yield _bundle(batch[at], *shared.value)
+        for members in (batch["row"] for batch in batches):
+            for at in arrays.text_slices(members.field("text"), BUNDLE_BYTES):
+                yield _bundle(members[at], *shared.value)
 
     def with_ids(word_ids: Column) -> Column:
         def encoded(member: Column) -> Column:
@@ -88,7 +88,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         _rank_buckets(vocabulary.ranks),
         lambda buckets: F.transform("words", lambda word: _word_ids(word, _rank_lookup(buckets))),
     )
-    bundles = rows.mapInArrow(bundle, schema)
+    bundles = rows.select(F.struct("*").alias("row")).mapInArrow(bundle, schema)
     return bundles.select(F.inline(let(word_ids, with_ids))).select("row.*", "token_ids")
 
 
@@ -168,18 +168,18 @@ def _word_ids(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     return F.when(rank_of(word).isNull(), merged).otherwise(F.array(rank_of(word)))
 
 
-def _bundle(batch: pa.RecordBatch, ranks: Mapping[bytes, int], pattern: str) -> pa.RecordBatch:
-    """One row with the distinct words of `batch`, and its rows with the numbers of their words."""
+def _bundle(rows: pa.StructArray, ranks: Mapping[bytes, int], pattern: str) -> pa.RecordBatch:
+    """One row with the distinct words of `rows`, and these rows with the numbers of their words."""
     split = regex.compile(pattern).findall
     numbers: dict[str | bytes, int] = defaultdict(count().__next__)
     word_nos = []
-    for text in batch["text"].fill_null(""):
+    for text in rows.field("text").fill_null(""):
         words = split(text.as_py())
         if max(map(len, words), default=0) > MAX_FOLDED_CHARS:
             words = [piece for word in words for piece in _short_pieces(word, ranks)]
         word_nos.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
     lists = arrays.list_array(np.concatenate(word_nos), arrays.bounds_of(list(map(len, word_nos))))
-    members = pa.StructArray.from_arrays([batch.to_struct_array(), lists], ["row", "word_nos"])
+    members = pa.StructArray.from_arrays([rows, lists], ["row", "word_nos"])
     columns = {"words": pa.array(list(numbers), pa.binary()), "members": members}
     return pa.record_batch(
         {name: arrays.list_array(values, [0, len(values)]) for name, values in columns.items()}

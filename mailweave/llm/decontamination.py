@@ -178,8 +178,9 @@ def _hits(index: _WindowIndex, texts: pa.Array, item_ids: pa.Array, spans: pa.Ar
 
     is_hit = np.zeros(len(words.hashes), bool)
     is_hit[arrays.ranges(firsts, index.widths[windows])] = True
-    earlier = spans.flatten()
-    is_hit[arrays.ranges(earlier.field(0).to_numpy(), earlier.field(1).to_numpy())] = True
+    span_firsts, span_sizes = (field.to_numpy() for field in spans.flatten().flatten()[:2])
+    text_firsts = np.repeat(words.bounds[:-1], spans.value_lengths())
+    is_hit[arrays.ranges(text_firsts + span_firsts, span_sizes)] = True
 
     text_nos, new_ids = index.items(words.text_nos()[firsts], windows)
     text_nos = np.append(text_nos, arrays.owners_of(item_ids.value_lengths().to_numpy()))
