@@ -7,19 +7,20 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from mailweave.jobs.run_inputs import with_folder_definitions, with_routed_content
-from mailweave.jobs.serving import RunFailed, RunRequest, serve_pending, serve_run
+from mailweave.jobs.deployment import Deployment
+from mailweave.jobs.serving import RunFailed, RunRequest, ServingOptions
+from mailweave.operators.sequences import latest_per_key
 from mailweave.queries import Query, all_queries
 from mailweave.session import build_session
+from mailweave.sinks.progress_log import ProgressLog
 from mailweave.sinks.publication import Publication
-from mailweave.sinks.text_export import TEXT_FORMATS, TextExport
-from mailweave.sources.databases import ContentStores, Database
+from mailweave.sinks.text_export import TEXT_FORMATS
 from mailweave.sources.tables import CONTENT_TABLES, Tables
 
 # Their values are checked by the job rather than the parser, so that a bad one gets audited.
@@ -62,36 +63,33 @@ def execute(spark: SparkSession, argv: Sequence[str]) -> str:
 def _run(spark: SparkSession, options: argparse.Namespace) -> str:
     request = RunRequest(**{one.name: getattr(options, one.name) for one in fields(RunRequest)})
     tables = Tables(spark, options.data_dir, options.content_tables)
-    if options.definitions_root:
-        tables = with_folder_definitions(tables, request.as_frame(spark), options.definitions_root)
-    if settings := options.databases.get(request.env_type):
-        stores = ContentStores.from_settings(settings)
-        tables = with_routed_content(tables, request.as_frame(spark), stores, request.env_type)
-    audit_settings = options.databases.get("audit")
-    audit_database = Database(**audit_settings) if audit_settings else None
     publication = Publication(spark, options.output_dir)
-    run = serve_run(tables, publication, request, audit_database, _exports(spark, options))
+    serving = replace(_serving(spark, options), definitions_root=options.definitions_root)
+    run = options.databases.serve_run(tables, publication, request, serving)
     return f"run {run.run_id} stored {run.entry_count} entries for {run.folder}"
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> str:
     publication = Publication(spark, options.output_dir)
     tables = Tables(spark, options.data_dir, options.content_tables)
-    serve_pending(tables, publication, options.waves, _exports(spark, options))
-    outcomes = publication.runs().groupBy("outcome").count().orderBy("outcome")
+    serving = replace(_serving(spark, options), retry=options.retry)
+    options.databases.serve_pending(tables, publication, options.waves, serving)
+    latest = latest_per_key(publication.runs(), ["run_id"], ["batch"])
+    outcomes = latest.groupBy("outcome").count().orderBy("outcome")
     return "\n".join(f"{outcome}: {runs}" for outcome, runs in outcomes.collect())
 
 
 def _locate(spark: SparkSession, options: argparse.Namespace) -> str:
-    (export,) = _exports(spark, options)
-    if location := export.location(options.folder):
-        return location
-    raise NotExported(f"{export.store.path} holds no text for {options.folder}")
+    publication = Publication(spark, options.output_dir)
+    if extents := TEXT_FORMATS[options.text].locate(publication, options.folder):
+        return "\n".join("\t".join(map(str, extent)) for extent in extents)
+    raise NotExported(f"{options.output_dir} holds no text for {options.folder}")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> str:
-    Publication(spark, options.source_dir).compact_into(Publication(spark, options.output_dir))
-    return f"{options.output_dir} now holds the current entries and logs of {options.source_dir}"
+    source, target = Publication(spark, options.source_dir), Publication(spark, options.output_dir)
+    source.compact_into(target, [export.copy for export in TEXT_FORMATS.values()])
+    return f"{options.output_dir} now holds the current output and logs of {options.source_dir}"
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -102,8 +100,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"wrote the result of {options.query.__name__} to {options.result_dir}"
 
 
-def _exports(spark: SparkSession, options: argparse.Namespace) -> list[TextExport]:
-    return [TEXT_FORMATS[name](spark, f"{options.output_dir}/{name}") for name in options.text]
+def _serving(spark: SparkSession, options: argparse.Namespace) -> ServingOptions:
+    return ServingOptions(
+        exports=[TEXT_FORMATS[name] for name in options.text],
+        order_columns=dict(options.order_by),
+        progress=ProgressLog(spark, f"{options.output_dir}/progress") if options.progress else None,
+    )
 
 
 def _named_query(name: str) -> Query:
@@ -117,8 +119,8 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def _json_file(path: str) -> dict:
-    return json.loads(Path(path).read_text(encoding="utf-8"))
+def _deployment(path: str) -> Deployment:
+    return Deployment.from_settings(json.loads(Path(path).read_text(encoding="utf-8")))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -131,6 +133,22 @@ def _parser() -> argparse.ArgumentParser:
     serving.add_argument(
         "--text", nargs="+", choices=TEXT_FORMATS, default=[], help="also export the lookups"
     )
+    serving.add_argument(
+        "--databases",
+        type=_deployment,
+        default=Deployment({}, {}),
+        metavar="FILE",
+        help="JSON with the content stores and the audit database of each environment",
+    )
+    serving.add_argument(
+        "--order_by",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN"),
+        help="let this column decide which of the table's rows wins, instead of row_id",
+    )
+    serving.add_argument("--progress", action="store_true", help="log each step when it ends")
 
     parser = argparse.ArgumentParser(prog="mailweave", description="Content lookups for e-mails.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -150,22 +168,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--definitions_root", help="read flag and definitions from the run's folder under this one"
     )
-    run.add_argument(
-        "--databases",
-        type=_json_file,
-        default={},
-        metavar="FILE",
-        help="JSON with the content stores of each environment, and the audit database",
-    )
 
     serve = commands.add_parser("serve", parents=[serving], help="serve all open requests")
     serve.set_defaults(command=_serve)
     serve.add_argument("--waves", type=int, default=1, help="how many times to commit on the way")
+    serve.add_argument(
+        "--retry", nargs="+", default=[], metavar="OUTCOME", help="serve such failed runs again"
+    )
 
     locate = commands.add_parser("locate", parents=[output], help="tell where a folder's text is")
     locate.set_defaults(command=_locate)
     locate.add_argument("folder")
-    locate.add_argument("--text", nargs=1, choices=TEXT_FORMATS, required=True)
+    locate.add_argument("--text", choices=TEXT_FORMATS, required=True)
 
     compact = commands.add_parser("compact", parents=[output], help="copy the current output only")
     compact.set_defaults(command=_compact)

@@ -14,9 +14,9 @@ INDIA_ZONE = "Asia/Kolkata"
 ROLLOVER_HOUR = 21
 
 
-def utc_now() -> Column:
-    """The present moment in UTC."""
-    return F.lit(datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+def utc_now() -> datetime:
+    """The present moment in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def pacific_time(utc: Column) -> Column:

@@ -19,6 +19,11 @@ def is_one_of(name: str, *allowed: str) -> Column:
     return F.coalesce(F.col(name).isin(*allowed), F.lit(False))
 
 
+def environment() -> Column:
+    """The environment that serves a request: 'test', unless its ``env_type`` is exactly 'prod'."""
+    return F.when(is_one_of("env_type", "prod"), "prod").otherwise("test")
+
+
 def country() -> Column:
     """``CA`` for the locale name ``fr_ca`` or ``fr_ca_xkd``; null without an underscore."""
     return F.upper(second_piece(F.col("locale_name"), "_"))

@@ -1,23 +1,58 @@
-"""Keep stored content and the stored shared lookup in step with a change feed."""
+"""Keep stored content, the stored shared lookup and published folders in step with a change feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from mailweave.jobs.preparation import active_definitions
+from mailweave.jobs.serving import ServingOptions, serve_requests
 from mailweave.operators import changes as feed
 from mailweave.operators.lookups import Lookups
+from mailweave.sinks.publication import Publication
 from mailweave.sinks.stored_table import StoredTable, store_table
+from mailweave.sources.tables import Tables
+from mailweave.workspace import materialize, scratch_space
 
 
-def merge_feed(table: StoredTable, changes: DataFrame, quarantine_path: str) -> None:
-    """Apply the upserts and deletes in `changes` to `table`, and quarantine all other changes.
+class StoredContent:
+    """A content table in `path` that deliveries of a change feed are merged into, in any order.
 
-    Only the changed rows are written.
+    It begins as the rows `start`. The ``change_id`` that last decided a row is kept, also for a
+    deleted row, so a change that arrives after a newer one has no effect.
     """
-    quarantine = StoredTable(changes.sparkSession, quarantine_path, changes.schema, ["change_id"])
-    quarantine.merge(feed.unknown_changes(changes).withColumn("deleted", F.lit(False)))
-    table.merge(feed.deciding_changes(changes).withColumn("deleted", feed.is_delete()))
+
+    def __init__(self, start: DataFrame, path: str):
+        spark, self.path = start.sparkSession, path
+        self.rows = StoredTable(spark, f"{path}/table", start.schema, ["row_id"])
+        versions = StructType.fromDDL("row_id bigint, change_id bigint")
+        self.versions = StoredTable(spark, f"{path}/versions", versions, ["row_id"])
+        if not self.rows.exists():
+            self.rows.replace(start)
+
+    def quarantine(self, changes: DataFrame) -> StoredTable:
+        """The table of those changes, shaped like `changes`, whose op is unknown."""
+        path = f"{self.path}/quarantine"
+        return StoredTable(changes.sparkSession, path, changes.schema, ["change_id"])
+
+    def deciding(self, changes: DataFrame) -> DataFrame:
+        """The last of `changes` for each row, unless a newer one has been merged."""
+        merged = self.versions.read().toDF("row_id", "merged_id")
+        latest = feed.deciding_changes(changes).join(merged, "row_id", "left")
+        is_current = F.col("merged_id").isNull() | (F.col("change_id") >= F.col("merged_id"))
+        return latest.where(is_current).drop("merged_id")
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply the upserts and deletes in `changes`, and quarantine all other changes.
+
+        Only the changed rows are written. After a crash, merging the same changes finishes the job.
+        """
+        never = F.lit(False)
+        self.quarantine(changes).merge(feed.unknown_changes(changes).withColumn("deleted", never))
+        deciding = self.deciding(changes)
+        self.versions.merge(deciding.withColumn("deleted", never))
+        self.rows.merge(deciding.withColumn("deleted", feed.is_delete()))
 
 
 def refresh_lookup(
@@ -34,3 +69,28 @@ def refresh_lookup(
     updates = {"col_value": F.col("new_value"), "deleted": kind.eqNullSafe("removed")}
     stored.merge(affected.withColumns(updates))
     return affected.where(kind.isNotNull()).drop("row_id")
+
+
+def republish_stale(
+    tables: Tables,
+    publication: Publication,
+    table: str,
+    content: StoredContent,
+    changes: DataFrame,
+    options: ServingOptions = ServingOptions(),
+) -> None:
+    """Merge `changes` into `content`, the stored `table`, and serve again the runs they outdate.
+
+    Folders go first. If the job dies in between, the same delivery finds them stale once more.
+    """
+    with scratch_space(tables.spark):
+        rows, deciding = content.rows.read(), materialize(content.deciding(changes))
+        holders = publication.holders().select("run_id", "folder")
+        lookups = Lookups(active_definitions(tables), {table: rows}, holders)
+        winners = feed.changed_winners(lookups, table, deciding)
+        stale = materialize(feed.outdated_folders(lookups, winners))
+        if not stale.isEmpty():
+            changed = tables.replacing({table: feed.new_versions(rows, deciding)})
+            requests = tables["run_requests"].join(stale, "run_id", "left_semi")
+            serve_requests(changed, publication, requests, options)
+        content.merge(changes)

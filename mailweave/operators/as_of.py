@@ -1,9 +1,10 @@
 """The winners of the lookups at past moments.
 
-A content row wins during its *reign*: from the first submission that can see it until one sees a
-higher ``row_id`` for its key. Matching rows with submissions, and reigns with runs, are range
-joins. So that they never pair everything within a busy lookup, its time is cut into *eras* of a
-few submissions each, and only what shares an era meets. Texts are fetched last, for winners only.
+The distinct submission times of a lookup are numbered from 0. A content row wins during its
+*reign*: from the first submission that can see it until one sees a higher ``row_id`` for its key.
+Matching reigns with runs is a range join. So that it never pairs everything within a busy lookup,
+the submissions are cut into *eras* of a few each, and only what shares an era meets. Texts are
+fetched last, for winners only.
 """
 
 from __future__ import annotations
@@ -11,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailweave.functions.clock import seconds_between
 from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, Lookups
-from mailweave.operators.sequences import with_previous
+from mailweave.operators.sequences import running_total
 from mailweave.workspace import materialize
 
 SUBMISSIONS_PER_ERA = 16
@@ -24,70 +24,59 @@ def winners_at(lookups: Lookups, takers: DataFrame) -> DataFrame:
 
     The specs of `lookups` must carry their ``submitted_at``, and `takers` be derived from them.
     """
-    periods = materialize(_periods(lookups))
-    spans = periods.where(F.col("previous").isNull()).select(*LOOKUP, "slots", "span")
-    reigns = lookups.with_values(_reigns(lookups, spans, periods))
-    spanned = lookups.busy_scopes.join(
-        takers, spans.drop("slots"), LOOKUP, spread_by=takers.columns
+    in_reign = F.col("submission_no").between(F.col("first_no"), F.col("last_no"))
+    return same_era(lookups, takers).where(in_reign)
+
+
+def same_era(lookups: Lookups, takers: DataFrame) -> DataFrame:
+    """Join `takers` with the rows that win at any time in the era of their submission."""
+    timeline = materialize(_timeline(lookups))
+    submissions = timeline.where("is_submission").select(
+        *LOOKUP, F.col("moment").alias("submitted_at"), "submission_no"
+    )
+    numbered = lookups.busy_scopes.join(
+        takers, submissions, [*LOOKUP, "submitted_at"], spread_by=takers.columns
     )
-    matches = lookups.hand_out(
-        reigns.withColumn("era", _each_era("seen_at", "beaten_at")),
-        spanned.withColumn("era", _era("submitted_at")).drop("span"),
+    reigns = lookups.with_values(_reigns(timeline.where(~F.col("is_submission"))))
+    return lookups.hand_out(
+        reigns.withColumn("era", F.explode(F.sequence(_era("first_no"), _era("last_no")))),
+        numbered.withColumn("era", _era("submission_no")),
         on=["era"],
     )
-    moment = F.col("submitted_at")
-    unbeaten = F.col("beaten_at").isNull() | (moment < F.col("beaten_at"))
-    return matches.where((F.col("seen_at") <= moment) & unbeaten)
 
 
-def _periods(lookups: Lookups) -> DataFrame:
-    """Each moment that a lookup is ``seen_at`` by some run, and the ``previous`` such moment.
-
-    The rows also carry the lookup's ``slots`` and the ``span`` of all its submissions.
-    """
-    moments = lookups.specs.select(*LOOKUP, F.col("submitted_at").alias("seen_at")).distinct()
-    periods = with_previous(moments, LOOKUP, ["seen_at"], "seen_at")
-    eras = F.ceil(F.count_distinct("submitted_at") / SUBMISSIONS_PER_ERA).alias("eras")
-    span = F.struct(F.min("submitted_at").alias("first"), F.max("submitted_at").alias("last"), eras)
-    spans = lookups.wanted(span.alias("span"))
-    return lookups.busy_scopes.join(periods, spans, LOOKUP, spread_by=["seen_at"])
+def _timeline(lookups: Lookups) -> DataFrame:
+    """The edits and submissions of each lookup, with the first ``submission_no`` from then on."""
+    edits = lookups.candidates(keep=["updated_at", "slots"]).select(
+        *LOOKUP_ROW, "row_id", "slots", F.col("updated_at").alias("moment")
+    )
+    submissions = lookups.specs.select(*LOOKUP, F.col("submitted_at").alias("moment")).distinct()
+    events = edits.where(F.col("moment").isNotNull()).unionByName(submissions, True)
+    marked = events.withColumn("is_submission", F.col("slots").isNull())
+    one = F.col("is_submission").cast("int")
+    counted = running_total(marked, LOOKUP, ["moment", "is_submission", "row_id"], one)
+    return counted.withColumn("submission_no", F.col("running_total") - one)
 
 
-def _reigns(lookups: Lookups, spans: DataFrame, periods: DataFrame) -> DataFrame:
-    """Every row that wins for some run, from ``seen_at`` until ``beaten_at``.
+def _reigns(edits: DataFrame) -> DataFrame:
+    """Every row that wins for some run, from the submission ``first_no`` to ``last_no``.
 
     The best row that each submission is the first to see is picked by aggregation. So the window
     holds at most one row per submission, however often a key was edited.
     """
-    rows = lookups.candidates(spans, keep=["updated_at", "slots", "span"])
-    nearby = lookups.hot_scopes.join(
-        rows.withColumn("era", _era("updated_at")),
-        periods.withColumn("era", _each_era("previous", "seen_at")).drop("slots", "span"),
-        [*LOOKUP, "era"],
-        spread_by=["row_id"],
-    )
-    edited, previous = F.col("updated_at"), F.col("previous")
     best_new = (
-        nearby.where((edited <= F.col("seen_at")) & (previous.isNull() | (edited > previous)))
-        .groupBy(*LOOKUP_ROW, "slots", "span", "seen_at")
+        edits.where(F.col("submission_no") < F.col("group_total"))
+        .groupBy(*LOOKUP_ROW, "slots", "group_total", F.col("submission_no").alias("first_no"))
         .agg(F.max("row_id").alias("row_id"))
     )
-    history = Window.partitionBy(*LOOKUP_ROW).orderBy("seen_at")
+    history = Window.partitionBy(*LOOKUP_ROW).orderBy("first_no")
     return (
         best_new.withColumn("leader", F.max("row_id").over(history))
         .where(F.col("row_id") == F.col("leader"))
-        .withColumn("beaten_at", F.lead("seen_at").over(history))
+        .withColumn("last_no", F.coalesce(F.lead("first_no").over(history), "group_total") - 1)
+        .drop("leader", "group_total")
     )
 
 
-def _era(moment: Column | str) -> Column:
-    """The number of the era that holds `moment`; what precedes the row's span is in the first."""
-    first, eras = F.col("span.first"), F.col("span.eras")
-    elapsed = seconds_between(first, F.greatest(moment, first)).cast("double")
-    length = seconds_between(first, F.col("span.last")) + 1
-    return F.when(eras > 1, F.floor(elapsed / length * eras)).otherwise(0)
-
-
-def _each_era(start: str, end: str) -> Column:
-    """Repeat the row for each era from `start` to `end`; null stands for that end of the span."""
-    return F.explode(F.sequence(_era(start), _era(F.coalesce(end, "span.last"))))
+def _era(submission_no: str) -> Column:
+    return F.floor(F.col(submission_no) / SUBMISSIONS_PER_ERA)

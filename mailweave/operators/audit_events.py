@@ -1,14 +1,25 @@
-"""The audit rows that a run leaves behind."""
+"""The audit rows that a run leaves behind.
+
+A run goes through four steps: its parameters are checked, its definitions are imported, its
+lookups are built, and they are published. *Moments* are UTC times without a zone: first that at
+which the work began, then the end of each step so far.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.functions import clock
 from mailweave.functions.parameters import JOB_TYPES, is_one_of
 
-PROGRESS_STATUSES = ["started", "parameters_ok", "imported", "complete", "finished", "ended"]
+PARAMETERS, IMPORT, LOOKUPS, PUBLICATION = range(4)
+STATUSES_BY_STEP = (["started", "parameters_ok"], ["imported"], ["complete"], ["finished", "ended"])
+PROGRESS_STATUSES = list(chain(*STATUSES_BY_STEP))
 # The last of these goes to the central log.
 FAILURE_STATUSES = ["step_failed", "run_failed", "run_failed"]
 
@@ -21,51 +32,111 @@ BACKUP_SUFFIX = "_backup"
 NOTHING = " "
 
 
-def audit_rows(runs: DataFrame) -> DataFrame:
+def failing_step() -> Column:
+    """The step to which the row's ``outcome`` is put down; one past the last if it is 'ok'."""
+    outcome = F.col("outcome")
+    return (
+        F.when(outcome == "ok", len(STATUSES_BY_STEP))
+        .when(outcome == "missing_column", LOOKUPS)
+        .when(outcome == "bad_parameters", PARAMETERS)
+        .otherwise(IMPORT)
+    )
+
+
+def audit_rows(runs: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """Each run's events in order (``seq``), with their ``log_table`` and the nine audit columns.
 
     `runs` holds the outcomes, with the ``entry_count`` that each run stored. A run logs the steps
-    that it passes and then, if it fails, the failure. Times are Pacific. A request without a
-    proper job type selects no audit table and logs nothing.
+    that it passes and then, if it fails, the failure. An event lasts from the run's submission to
+    the end of its step, in Pacific time. A request without a proper job type selects no audit
+    table and logs nothing.
     """
-    outcome, status = F.col("outcome"), F.col("status")
-    steps_passed = (
-        F.when(outcome == "ok", len(PROGRESS_STATUSES))
-        .when(outcome == "missing_column", PROGRESS_STATUSES.index("complete"))
-        .when(outcome == "bad_parameters", 0)
-        .otherwise(PROGRESS_STATUSES.index("imported"))
-    )
-    progress = F.slice(F.lit(PROGRESS_STATUSES), 1, steps_passed)
-    statuses = F.when(outcome == "ok", progress).otherwise(
-        F.concat(progress, F.lit(FAILURE_STATUSES))
+    return _as_logged(_events(runs, failing_step()), F.col("submitted_at"), _end(moments))
+
+
+def progress_rows(runs: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    """The events of the step that has just ended, each from the moment its work began.
+
+    `runs` tells in ``failed_at`` which step a run has failed at so far, if any. ``elapsed_ms`` is
+    added, since Pacific times don't give it when the clocks change.
+    """
+    events = _events(runs, F.coalesce("failed_at", F.lit(len(STATUSES_BY_STEP))))
+    start = _moment(moments, F.when(F.col("status") == "run_failed", 0).otherwise(F.col("step")))
+    elapsed = F.floor(1000 * clock.seconds_between(start, _end(moments))).cast("bigint")
+    latest = events.where(F.col("step") == len(moments) - 2)
+    return _as_logged(latest, start, _end(moments), elapsed.alias("elapsed_ms"))
+
+
+def summarize_progress(log: DataFrame) -> DataFrame:
+    """Per run in a log of `progress_rows`: its last status, its span and its steps' durations."""
+    durations = {"imported": "import_ms", "complete": "build_ms", "ended": "write_ms"}
+    order = F.struct("batch", "seq")
+    return log.groupBy("run_id").agg(
+        F.max_by("status", order).alias("status"),
+        F.min_by("start_date", order).alias("began_at"),
+        F.max_by("end_date", order).alias("ended_at"),
+        *(
+            F.max_by("elapsed_ms", F.when(F.col("status") == status, order)).alias(name)
+            for status, name in durations.items()
+        ),
     )
-    events = (
+
+
+def _events(runs: DataFrame, failed_at: Column) -> DataFrame:
+    """Each run once for each ``status`` that it logs, with ``seq`` and ``step``."""
+
+    def event(status: str, step: Column) -> Column:
+        return F.struct(F.lit(status).alias("status"), step.alias("step"))
+
+    steps = enumerate(STATUSES_BY_STEP)
+    progress = F.array(*(event(status, F.lit(no)) for no, own in steps for status in own))
+    failure = F.array(*(event(status, failed_at) for status in FAILURE_STATUSES))
+    failed = F.concat(F.filter(progress, lambda passed: passed["step"] < failed_at), failure)
+    events = F.when(failed_at < len(STATUSES_BY_STEP), failed).otherwise(progress)
+    return (
         runs.where(is_one_of("job_type", *JOB_TYPES))
         .drop("status")
-        .select("*", F.posexplode(statuses).alias("place", "status"))
-        .withColumn("seq", F.col("place") + 1)
+        .select("*", F.posexplode(events).alias("place", "event"))
+        .select("*", "event.*", (F.col("place") + 1).alias("seq"))
     )
-    is_central = F.col("seq") == steps_passed + len(FAILURE_STATUSES)
+
+
+def _as_logged(events: DataFrame, start: Column, end: Column, *more: Column) -> DataFrame:
+    status = F.col("status")
+    passed = F.lit([sum(map(len, STATUSES_BY_STEP[:no])) for no in range(len(STATUSES_BY_STEP))])
+    is_central = F.col("seq") == passed[F.col("step")] + len(FAILURE_STATUSES)
     log = F.when(is_central, CENTRAL_LOG).otherwise(DETAILS_LOG)
-    error = F.when(status == "step_failed", outcome).when(status == "run_failed", "Error")
+    error = F.when(status == "step_failed", F.col("outcome")).when(status == "run_failed", "Error")
     has_output = status.isin("complete", "finished", "ended")
-    stored_rows = F.least("entry_count", F.lit(2**31 - 1)).cast("int")
+    # The audit tables have an int here, so a count beyond its range is logged as unknown.
+    stored_rows = F.col("entry_count").try_cast("int")
     return events.select(
         "run_id",
         "seq",
         F.concat(log, _log_suffix()).alias("log_table"),
         F.col("process_name").alias("source_name"),
         F.col("process_id").alias("source_id"),
-        (F.col("seq") <= steps_passed).cast("int").alias("is_complete"),
+        status.isin(PROGRESS_STATUSES).cast("int").alias("is_complete"),
         "status",
-        clock.pacific_time(F.col("submitted_at")).alias("start_date"),
-        clock.pacific_time(clock.utc_now()).alias("end_date"),
+        clock.pacific_time(start).alias("start_date"),
+        clock.pacific_time(end).alias("end_date"),
         error.otherwise(NOTHING).alias("error_message"),
         F.when(has_output, stored_rows).otherwise(0).alias("row_counts"),
         F.when(has_output, F.col("folder")).otherwise(NOTHING).alias("file_path"),
+        *more,
     )
 
 
+def _moment(moments: Sequence[datetime], no: Column) -> Column:
+    """The moment with this number, or else the last."""
+    times = F.lit([moment.isoformat() for moment in moments]).cast("array<timestamp_ntz>")
+    return times[F.least(no, F.lit(len(moments) - 1))]
+
+
+def _end(moments: Sequence[datetime]) -> Column:
+    return _moment(moments, F.when(F.col("status") == "started", 0).otherwise(F.col("step") + 1))
+
+
 def _log_suffix() -> Column:
     return (
         F.when(is_one_of("job_type", "prod"), "")

@@ -12,6 +12,7 @@ from mailweave.operators.comparisons import count_differences, value_changed
 from mailweave.operators.definitions import SCOPE
 from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, SHARED_KEY, Lookups, slot_value
 from mailweave.operators.sequences import latest_per_key
+from mailweave.operators.skew import broadcast_if_small
 from mailweave.workspace import materialize
 
 
@@ -35,55 +36,58 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes.where(has_known_op()), ["row_id"], ["change_id"])
 
 
-def both_versions(rows: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The rows before and after the changes, marked ``in_old`` and ``in_new``.
-
-    An untouched row appears once, with both marks.
-    """
-    touched = deciding.select("row_id", F.lit(False).alias("in_new"))
-    before = rows.join(touched, "row_id", "left").fillna({"in_new": True})
-    upserted = deciding.where(~is_delete()).select(*rows.columns, F.lit(True).alias("in_new"))
-    return before.withColumn("in_old", F.lit(True)).unionByName(
-        upserted.withColumn("in_old", F.lit(False))
-    )
-
-
-def touched_versions(rows: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The old and the new version of every changed row."""
-    replaced = rows.join(deciding, "row_id", "left_semi")
-    return replaced.unionByName(deciding.where(~is_delete()).select(*rows.columns))
+def new_versions(rows: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The rows after the changes."""
+    return rows.join(deciding, "row_id", "left_anti").unionByName(_upserted(deciding, rows))
 
 
 def changed_winners(lookups: Lookups, table: str, changes: DataFrame) -> DataFrame:
     """The keys of `table`'s lookups whose winner the feed changes, with both winners' values.
 
-    Only points of sale that the feed touches are looked at. Old and new winners come out of one
-    aggregation, so the two lookups are never joined. ``row_id`` is the new winner's.
+    Only the keys that a changed row has or had are ranked again, and by ``row_id`` alone. Texts
+    are fetched last, for the winners that changed. ``row_id`` is the new winner's.
     """
-    rows = lookups.content[table]
-    deciding = materialize(deciding_changes(changes))
-    touched_scopes = touched_versions(rows, deciding).select(*SCOPE).distinct()
-    wanted = lookups.wanted().where(F.col("table_name") == table)
-    candidates = lookups.candidates(
-        materialize(wanted.join(touched_scopes, SCOPE, "left_semi")),
-        {table: both_versions(rows, deciding)},
-        keep=["in_old", "in_new", "slots"],
+    rows, deciding = lookups.content[table], materialize(deciding_changes(changes))
+    changed_ids = broadcast_if_small(deciding.select("row_id", F.lit(False).alias("in_new")))
+    stored = rows.join(changed_ids, "row_id", "left").fillna({"in_new": True})
+    upserted = _upserted(deciding, rows).withColumn("in_new", F.lit(True))
+    versions = stored.withColumn("in_old", F.lit(True)).unionByName(
+        upserted.withColumn("in_old", F.lit(False))
     )
+    marks = ["in_old", "in_new"]
+    keyed = materialize(
+        lookups.candidates(content={table: versions}, keep=[*marks, "slots"])
+        .select(*LOOKUP_ROW, "row_id", *marks, "slots")
+        .withColumn("key_hash", F.xxhash64(*LOOKUP_ROW))
+    )
+    touched = keyed.where(F.col("in_old") != F.col("in_new")).select("key_hash").distinct()
 
     def winner(version: str) -> Column:
-        return F.max_by(F.struct("row_id", "values"), F.when(F.col(version), F.col("row_id")))
+        return F.max(F.when(F.col(version), F.struct("row_id", *marks)))
 
-    winners = candidates.groupBy(*LOOKUP_ROW).agg(
-        winner("in_old").alias("before"),
-        winner("in_new").alias("after"),
-        F.any_value("slots").alias("slots"),
+    ranked = (
+        keyed.join(touched, "key_hash", "left_semi")
+        .groupBy(*LOOKUP_ROW)
+        .agg(F.array(*map(winner, marks)).alias("both"), F.any_value("slots").alias("slots"))
+    )
+    winners = materialize(
+        ranked.where(~F.col("both")[0].eqNullSafe(F.col("both")[1]))
+        .select(*LOOKUP_ROW, "slots", F.posexplode("both.row_id").alias("side", "row_id"))
+        .where(F.col("row_id").isNotNull())
     )
-    return winners.where(~F.col("before").eqNullSafe(F.col("after"))).select(
-        *LOOKUP_ROW,
-        "slots",
-        "after.row_id",
-        F.col("before.values").alias("old"),
-        F.col("after.values").alias("new"),
+    needed = versions.join(broadcast_if_small(winners.select("row_id")), "row_id", "left_semi")
+    old, new = (
+        lookups.with_values(winners.where(F.col("side") == side), {table: needed.where(mark)})
+        for side, mark in enumerate(marks)
+    )
+
+    def of_side(side: int, name: str) -> Column:
+        return F.any_value(F.when(F.col("side") == side, F.col(name)), True)
+
+    return old.unionByName(new).groupBy(*LOOKUP_ROW, "slots").agg(
+        of_side(1, "row_id").alias("row_id"),
+        of_side(0, "values").alias("old"),
+        of_side(1, "values").alias("new"),
     )
 
 
@@ -122,3 +126,7 @@ def outdated_folders(lookups: Lookups, winners: DataFrame) -> DataFrame:
         )
         .where(F.greatest("added", "removed", "changed") > 0)
     )
+
+
+def _upserted(deciding: DataFrame, rows: DataFrame) -> DataFrame:
+    return deciding.where(~is_delete()).select(*rows.columns)

@@ -33,7 +33,8 @@ def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFram
 
     by_column = F.map_from_arrays("columns.col_name", F.transform("columns", innermost))
     # Either side may be the one that is broadcast.
-    parts, specs = use_all_cores(parts, [*LOOKUP, "part_id"]), use_all_cores(specs, ["content_id"])
+    parts = use_all_cores(parts, [*LOOKUP, "part_id"])
+    specs = use_all_cores(specs, ["run_id", "content_id"])
     return (
         lookups.hand_out(parts, specs, "part_id")
         .where((F.col("part_keys") > 0) | (F.col("key_count") == 0))

@@ -19,13 +19,22 @@ ENVIRONMENT_TABLE = "config_loyalty"
 LINKED_SERVER = "CONTENT_LINK"
 MISSING_TABLE_CODE = 1000
 TABLE_SEPARATOR = "#"
+# The outcomes of runs that no check has stopped, but an error. They stay open for a retry.
+READ_ERROR, WRITE_ERROR = ERROR_OUTCOMES = ("read_error", "write_error")
 
 Content = Mapping[str, DataFrame]
 
 
+def offered_columns(table: DataFrame) -> list[str]:
+    """The columns that specs may name. Those that begin with an underscore are the job's own."""
+    return [name for name in table.columns if not name.startswith("_")]
+
+
 def available_columns(content: Content) -> Column:
     """The lower-cased columns of the row's ``table_name``; null for an unknown table."""
-    columns = {table: name_list(map(str.lower, rows.columns)) for table, rows in content.items()}
+    columns = {
+        table: name_list(map(str.lower, offered_columns(rows))) for table, rows in content.items()
+    }
     return choose(F.col("table_name"), columns, "array<string>")
 
 
@@ -37,9 +46,10 @@ def unknown_columns(names: str, content: Content) -> Column:
 
 def has_all_columns(content: Content) -> Column:
     """Whether the spec's table has all of the spec's columns; null for an unknown table."""
+    offered = {table: offered_columns(rows) for table, rows in content.items()}
     checks = {
-        table: lists_only("key_cols", frame.columns) & lists_only("content_cols", frame.columns)
-        for table, frame in content.items()
+        table: lists_only("key_cols", columns) & lists_only("content_cols", columns)
+        for table, columns in offered.items()
     }
     return choose(F.col("table_name"), checks, "boolean")
 

@@ -6,7 +6,7 @@ pass at most.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -20,23 +20,28 @@ from mailweave.workspace import materialize
 EDGES_IN_MEMORY = 2_000_000
 
 
-def component_roots(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+def component_roots(
+    edges: DataFrame,
+    edges_in_memory: int = EDGES_IN_MEMORY,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Connect each node to the smallest node of its connected component.
 
     `edges` has two bigint columns. The result has ``node`` and ``parent``; the smallest nodes
     themselves are left out. It alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). Between passes each task also flattens
     the chains among its own edges, `edges_in_memory` at a time, which saves most of the passes.
+    `store` writes a pass to the shared folder.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     while True:
         links = links.where(F.col("node") != F.col("parent")).distinct()
-        links = materialize(_flatten_within_tasks(links, edges_in_memory))
+        links = store(_flatten_within_tasks(links, edges_in_memory))
         if _forms_stars(links):
             return links
         hot_nodes = HotKeys.find(_both_ways(links), ["node"])
-        links = _small_star(materialize(_large_star(links, hot_nodes)), hot_nodes)
+        links = _small_star(store(_large_star(links, hot_nodes)), hot_nodes)
 
 
 def inherit_value(nodes: DataFrame, tree: Sequence[str]) -> DataFrame:

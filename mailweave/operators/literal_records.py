@@ -39,8 +39,7 @@ def record_pieces(lookups: Lookups, runs: DataFrame, piece_bytes: int = PIECE_BY
         F.array_join(F.sort_array(F.collect_list(fragment))["text"], ITEM_SEPARATOR).alias("text"),
         F.bool_or(F.col("running_total") == F.col("group_total")).alias("is_last"),
     )
-    without_specs = runs.join(lookups.specs.select("run_id").distinct(), "run_id", "left_anti")
-    empty = without_specs.select("run_id", F.lit(0), F.lit(""), F.lit(True))
+    empty = lookups.without_specs(runs).select("run_id", F.lit(0), F.lit(""), F.lit(True))
     braced = F.concat_ws(
         "", F.when(F.col("piece_no") == 0, "{"), "text", F.when(F.col("is_last"), "}")
     )

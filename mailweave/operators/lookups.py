@@ -34,6 +34,8 @@ LOOKUP = [*SCOPE, "table_name", "key_cols"]
 LOOKUP_ROW = ["lookup_key", *LOOKUP]
 ENTRY = ["run_id", "content_id", "col_name", "lookup_key", "col_value"]
 SHARED_KEY = [*LOOKUP, "col_name", "lookup_key"]
+# Where a content table has this column, it stands in for ``row_id``.
+ARRIVAL = "_arrival"
 
 Measure = Callable[[Column], Column]
 
@@ -45,9 +47,9 @@ class TableDemand:
     The defaults describe a table that nothing uses: null bounds admit no row.
     """
 
-    key_names: Sequence[str] = ("row_id",)
+    key_names: Sequence[str] = ("tpid",)
     longest_key: int = 1
-    value_names: Sequence[str] = ("row_id",)
+    value_names: Sequence[str] = ("tpid",)
     tpid_bounds: Sequence[int | None] = (None, None)
     eapid_bounds: Sequence[int | None] = (None, None)
 
@@ -61,7 +63,8 @@ class Lookups:
 
     `runs` restricts them to some runs. It has one row per ``run_id``; its other columns are
     passed on to `specs` and to the entries. The pieces of a key run together, as template
-    fillers expect, unless a `key_separator` keeps them apart.
+    fillers expect, unless a `key_separator` keeps them apart. For tables without a ``row_id``,
+    `order_columns` names the column that decides which row wins; see `in_arrival_order`.
 
     Attributes:
         specs: One row per run and ``content_id``, with the lookup that serves it. ``columns``
@@ -77,12 +80,17 @@ class Lookups:
         content: Content,
         runs: DataFrame | None = None,
         key_separator: str = "",
+        order_columns: Mapping[str, str] | None = None,
     ):
         specs = materialize(_served_specs(definitions, content, runs))
         # Without any content table, an unused one gives the empty results their schema.
-        self.content = content or {"": specs.select(F.col("run_id").alias("row_id"), *SCOPE)}
+        self.content = dict(content) or {"": specs.select(F.col("run_id").alias("row_id"), *SCOPE)}
         self.key_separator = key_separator
         self.demand = {name: TableDemand() for name in self.content} | _measure_demand(specs)
+        for table, column in (order_columns or {}).items():
+            if table in content:
+                needed = content[table].where(self.demand[table].may_need_row())
+                self.content[table] = in_arrival_order(needed, column)
         self.key_names = sorted({name for need in self.demand.values() for name in need.key_names})
         self._value_names = _per_table(
             {name: need.value_names for name, need in self.demand.items()}
@@ -142,9 +150,9 @@ class Lookups:
         )
         return self.with_lookup_key(asked).select(*LOOKUP_ROW, "row_id", self._values(), *keep)
 
-    def with_values(self, candidates: DataFrame) -> DataFrame:
+    def with_values(self, candidates: DataFrame, content: Content | None = None) -> DataFrame:
         """Add ``values`` to candidates that went through shuffles with only their ``slots``."""
-        texts = self._as_texts(self.content).select("row_id", "table_name", "texts")
+        texts = self._as_texts(content or self.content).select("row_id", "table_name", "texts")
         found = candidates.join(texts, ["row_id", "table_name"])
         return found.select(*candidates.columns, self._values())
 
@@ -190,9 +198,13 @@ class Lookups:
         """Join rows about specs with the few `totals` of their lookup, however busy that is."""
         return self.busy_scopes.join(specs, totals, on, how, spread_by=["run_id", "content_id"])
 
-    def entries(self) -> DataFrame:
+    def entries(self, keep: Sequence[str] = ()) -> DataFrame:
         """One *entry* per run, content id, column and key, with ``col_value`` and ``row_id``."""
-        return as_entries(self.hand_out(self.winners(), self.specs))
+        return as_entries(self.hand_out(self.winners(keep), self.specs))
+
+    def without_specs(self, runs: DataFrame) -> DataFrame:
+        """Those of `runs` whose dictionary is empty."""
+        return runs.join(self.specs.select("run_id").distinct(), "run_id", "left_anti")
 
     def shared(self) -> DataFrame:
         """Each needed value once per lookup, however many runs and modules ask for it."""
@@ -217,7 +229,7 @@ class Lookups:
             return needed.select(
                 F.lit(table).alias("table_name"),
                 *SCOPE,
-                "row_id",
+                F.col(ARRIVAL if ARRIVAL in needed.columns else "row_id").alias("row_id"),
                 self.key_texts(demand.key_names),
                 F.array(*texts).alias("texts"),
                 *keep,
@@ -247,6 +259,15 @@ def as_entries(matches: DataFrame) -> DataFrame:
     return each_column(matches).withColumn("col_value", slot_value())
 
 
+def in_arrival_order(rows: DataFrame, order_column: str) -> DataFrame:
+    """Number `rows` by `order_column`, and ties by all columns in turn, with null lowest."""
+    # Copies of a row may stand in any order, so they needn't meet in one task.
+    ordered = rows.withColumn(ARRIVAL, F.spark_partition_id()).orderBy(
+        order_column, *rows.columns, ARRIVAL
+    )
+    return materialize(ordered.withColumn(ARRIVAL, F.monotonically_increasing_id()))
+
+
 def own_brand_only(content: Content, brand: str = OWN_CONTENT_BRAND) -> dict[str, DataFrame]:
     """The content tables without the rows of other brands."""
     return {name: rows.where(F.col("brand") == brand) for name, rows in content.items()}

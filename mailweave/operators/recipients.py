@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailweave.functions.text import READABLE_SEPARATOR, is_blank, join_pieces, split_names
 from mailweave.operators.definitions import SCOPE, Definitions
-from mailweave.operators.lookups import ENTRY, LOOKUP, LOOKUP_ROW, Lookups, as_entries
+from mailweave.operators.lookups import ENTRY, LOOKUP, LOOKUP_ROW, Lookups, Measure, as_entries
 from mailweave.operators.sequences import first_rows, winning_rows
 from mailweave.operators.skew import HotKeys
 from mailweave.workspace import materialize
@@ -31,6 +31,8 @@ class Audience:
         needs: One row per run, campaign and served spec in one of the campaign's modules.
     """
 
+    winner_key = LOOKUP_ROW
+
     def __init__(self, travelers: DataFrame, definitions: Definitions, lookups: Lookups):
         self.travelers = travelers
         self.definitions = definitions
@@ -50,16 +52,20 @@ class Audience:
         """
         return self._asks_of(self.travelers, needs, keep)
 
+    def winners(self, measure: Measure = lambda text: text) -> DataFrame:
+        """The ``values``, or their `measure`, for each `winner_key`."""
+        return self.lookups.winners(measure=measure)
+
     def look_up(self, needs: DataFrame, winners: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """`asks` with the ``values`` of the winner of each key; null where there is none."""
-        hot_keys = HotKeys.find(self.travelers, LOOKUP_ROW, lambda rows: self._asks_of(rows, needs))
-        return hot_keys.join(
-            self.asks(needs, keep), winners, LOOKUP_ROW, "left", spread_by=["recipient_id"]
-        )
+        key = self.winner_key
+        hot_keys = HotKeys.find(self.travelers, key, lambda rows: self._asks_of(rows, needs))
+        asks = self.asks(needs, keep)
+        return hot_keys.join(asks, winners, key, "left", spread_by=["recipient_id"])
 
     def content(self) -> DataFrame:
         """One row per recipient and content column that they need, matched or not."""
-        return as_entries(self.look_up(self.needs, self.lookups.winners())).select(
+        return as_entries(self.look_up(self.needs, self.winners())).select(
             "recipient_id",
             "run_id",
             "content_id",
@@ -125,7 +131,7 @@ class Audience:
 
     def send_decisions(self, published_runs: DataFrame) -> DataFrame:
         """For each recipient 'send', or why they are held back and by which content id."""
-        blank_flags = self.lookups.winners(measure=is_blank)
+        blank_flags = self.winners(measure=is_blank)
         has_hole = F.exists(
             "columns", lambda column: F.coalesce(F.get("values", column["slot"]), F.lit(True))
         )
@@ -183,6 +189,25 @@ class Audience:
         )
 
 
+class PublishedAudience(Audience):
+    """An audience that is shown the published `entries` of its runs, not today's content."""
+
+    winner_key = ["lookup_key", "run_id", "content_id"]
+
+    def __init__(
+        self, travelers: DataFrame, definitions: Definitions, lookups: Lookups, entries: DataFrame
+    ):
+        super().__init__(travelers, definitions, lookups)
+        asked = self.asks(self.needs).select(*self.winner_key, "columns").distinct()
+        slot = F.try_element_at(F.map_from_entries("columns"), F.col("col_name"))
+        values = (F.max(F.when(slot == no, F.col("col_value"))) for no in lookups.slots)
+        found = entries.join(materialize(asked), self.winner_key).groupBy(*self.winner_key)
+        self._published = materialize(found.agg(F.array(*values).alias("values")))
+
+    def winners(self, measure: Measure = lambda text: text) -> DataFrame:
+        return self._published.withColumn("values", F.transform("values", measure))
+
+
 def wanted_offers(travelers: DataFrame, scopes: DataFrame) -> DataFrame:
     """Each recipient once, with the scope, hotel and lower-cased locale to find their offer by."""
     recipients = travelers.select(

@@ -24,7 +24,7 @@ def render(audience: Audience) -> DataFrame:
     forms = materialize(_forms(audience))
     fields = _fields_in_use(forms, audience.travelers)
     needs_content = F.col("table_name").isNotNull()
-    with_content = audience.look_up(forms.where(needs_content), audience.lookups.winners(), fields)
+    with_content = audience.look_up(forms.where(needs_content), audience.winners(), fields)
     without_content = audience.asks(forms.where(~needs_content), fields)
 
     texts = {name.lower(): as_text(name) for name in fields}
@@ -76,6 +76,7 @@ def _forms(audience: Audience) -> DataFrame:
     template = F.col("var_structure")
     return served.select(
         *PLACE,
+        "content_id",
         *LOOKUP,
         templates.fixed_texts(template).alias("texts"),
         F.transform(templates.markers(template), blank).alias("blanks"),

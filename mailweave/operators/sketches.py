@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.functions.text import as_text
@@ -15,8 +15,8 @@ from mailweave.operators.hotels import hotel_key, offer_rows
 
 # 2^14 registers give a standard error below 1%.
 CARDINALITY_PRECISION = 14
-# Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# With KLL sketches of this size, ranks are off by less than one part in a thousand.
+QUANTILE_SKETCH_SIZE = 4_096
 SIZE_PERCENTILES = (50, 90, 99)
 
 HOT_KEY_SHARE = 0.001
@@ -50,19 +50,30 @@ def estimate_key_counts(hotels: DataFrame) -> DataFrame:
 
 
 def estimate_value_sizes(content: Content) -> DataFrame:
-    """The count, maximum and estimated percentiles of the UTF-8 sizes of every text column."""
-    tables = (
-        rows.agg(F.array(*map(_size_summary, text_columns(rows))).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
+    """The count, maximum and estimated percentiles of the UTF-8 sizes of every text column.
+
+    Sketches are merged in two steps, because there is one for every input partition.
+    """
+    tables = (_value_sizes(name, rows) for name, rows in content.items() if text_columns(rows))
+    groups = (
+        reduce(DataFrame.unionByName, tables)
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("table_name", "col_name", "group")
+        .agg(
+            F.count("*").alias("values"),
+            F.max("size").alias("largest"),
+            F.kll_sketch_agg_bigint("size", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        for name, rows in content.items()
-        if text_columns(rows)
     )
-    percentiles = {
-        f"p{percent}_bytes": F.col("sizes")[place] for place, percent in enumerate(SIZE_PERCENTILES)
-    }
-    columns = reduce(DataFrame.unionByName, tables).where(F.col("value_count") > 0)
-    return columns.withColumns(percentiles).drop("sizes")
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    return groups.groupBy("table_name", "col_name").agg(
+        F.sum("values").alias("value_count"),
+        F.max("largest").alias("max_bytes"),
+        *(
+            F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100)).alias(f"p{percent}_bytes")
+            for percent in SIZE_PERCENTILES
+        ),
+    )
 
 
 def frequent_hotel_keys(travelers: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
@@ -94,12 +105,8 @@ def frequent_hotel_keys(travelers: DataFrame, share: float = HOT_KEY_SHARE) -> D
     )
 
 
-def _size_summary(name: str) -> Column:
-    size = F.octet_length(as_text(name)).cast("bigint")
-    shares = [percent / 100 for percent in SIZE_PERCENTILES]
-    return F.struct(
-        F.lit(name).alias("col_name"),
-        F.count(size).alias("value_count"),
-        F.max(size).alias("max_bytes"),
-        F.percentile_approx(size, shares, QUANTILE_ACCURACY).alias("sizes"),
-    )
+def _value_sizes(table: str, rows: DataFrame) -> DataFrame:
+    names = text_columns(rows)
+    sizes = (F.octet_length(as_text(name)).cast("bigint").alias(name) for name in names)
+    measured = rows.select(F.lit(table).alias("table_name"), *sizes)
+    return measured.unpivot("table_name", names, "col_name", "size").where("size IS NOT NULL")

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailweave.jobs.content_updates import merge_feed, refresh_lookup
+from mailweave.jobs.content_updates import StoredContent, refresh_lookup, republish_stale
 from mailweave.jobs.preparation import (
     active_definitions,
     all_lookups,
     checked_requests,
     published_lookups,
 )
+from mailweave.jobs.serving import serve_pending
 from mailweave.operators import changes, content_reports, destinations, hotels
-from mailweave.operators.lookups import SHARED_KEY
+from mailweave.operators.gates import successful
+from mailweave.operators.lookups import SHARED_KEY, Lookups
 from mailweave.operators.requests import valid_requests
+from mailweave.sinks.publication import Publication
 from mailweave.sinks.stored_table import StoredTable
 from mailweave.sources.tables import Tables
-from mailweave.workspace import new_folder
+from mailweave.workspace import materialize, new_folder
 
 
 def latest_hotel_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,28 +90,55 @@ def merge_hotel_changes(
 ) -> DataFrame:
     """Apply the change feed to the stored hotel content, which is stored first if need be."""
     tables = Tables(spark, data_dir)
-    output_dir = output_dir or new_folder(spark, "hotel_content")
-    rows = tables["hotel_content"]
-    stored = StoredTable(spark, f"{output_dir}/table", rows.schema, ["row_id"])
-    if not stored.exists():
-        stored.replace(rows)
-    merge_feed(stored, tables["hotel_changes"], f"{output_dir}/quarantine")
-    return stored.read()
+    content = StoredContent(tables["hotel_content"], output_dir or new_folder(spark, "hotel_content"))
+    content.merge(tables["hotel_changes"])
+    return content.rows.read()
 
 
 def refresh_shared_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the shared lookup, update it for the hotel changes, and return the difference."""
+    """Update the stored shared lookup for the hotel changes, and return the difference.
+
+    The first call stores the lookup and the hotel content. Later ones only apply their changes,
+    so they need the same definitions.
+    """
     tables = Tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "shared_lookup")
-    lookups = all_lookups(tables)
+    content = StoredContent(tables["hotel_content"], f"{output_dir}/content")
+    current = tables.content | {"hotel_content": content.rows.read()}
+    lookups = Lookups(active_definitions(tables), current)
     shared = lookups.shared()
     stored = StoredTable(spark, f"{output_dir}/table", shared.schema, SHARED_KEY)
-    stored.replace(shared)
-    return refresh_lookup(
-        stored, lookups, "hotel_content", tables["hotel_changes"], f"{output_dir}/difference"
-    )
+    if not stored.exists():
+        stored.replace(shared)
+    news = content.deciding(tables["hotel_changes"])
+    difference = refresh_lookup(stored, lookups, "hotel_content", news, f"{output_dir}/difference")
+    content.merge(tables["hotel_changes"])
+    return difference
+
+
+def republish_stale_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish all runs, then keep their folders current through two deliveries of hotel changes.
+
+    Deletes go first, so that withdrawn offers leave the e-mails soonest. Returns the entries, with
+    the number of ``rebuilds`` of their folder.
+    """
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "republication")
+    publication = Publication(spark, f"{output_dir}/publication")
+    content = StoredContent(tables["hotel_content"], f"{output_dir}/content")
+    serve_pending(tables.replacing({"hotel_content": content.rows.read()}), publication)
+    is_delete = changes.is_delete().eqNullSafe(True)
+    for delivery in (tables["hotel_changes"].where(part) for part in (is_delete, ~is_delete)):
+        republish_stale(tables, publication, "hotel_content", content, delivery)
+
+    rebuilds = (F.count("*") - 1).cast("int").alias("rebuilds")
+    servings = materialize(successful(publication.runs()).groupBy("run_id").agg(rebuilds))
+    entries = publication.entries()
+    return entries.join(servings, "run_id").select(*entries.columns, "rebuilds")
 
 
 def stale_run_folders(spark: SparkSession, data_dir: str) -> DataFrame:

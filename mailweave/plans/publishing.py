@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailweave import cli
-from mailweave.jobs.preparation import (
-    active_definitions,
-    checked_requests,
-    published_lookups,
-    request_outcomes,
-)
-from mailweave.jobs.serving import pending_waves, serve_pending, stage_requests
+from mailweave.jobs.preparation import active_definitions, checked_requests, request_outcomes
+from mailweave.jobs.serving import ServingOptions, serve_pending
 from mailweave.operators import dictionaries
+from mailweave.operators.audit_events import summarize_progress
 from mailweave.operators.definitions import SCOPE
 from mailweave.operators.gates import successful
 from mailweave.operators.requests import REQUEST_ORDER, first_attempts
 from mailweave.operators.sequences import latest_per_key
+from mailweave.sinks.batches import Batch
+from mailweave.sinks.progress_log import ProgressLog
 from mailweave.sinks.publication import Publication
 from mailweave.sinks.text_export import JsonExport, LiteralExport
-from mailweave.sources.tables import Tables
+from mailweave.sources.tables import CONTENT_TABLES, Tables
 from mailweave.workspace import materialize, new_folder
 
 
@@ -37,6 +39,37 @@ def job_audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None =
     return audit.drop("end_date", "row_counts", "file_path")
 
 
+def publish_without_row_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve every request from content without arrival numbers, letting the latest edit win."""
+    tables = Tables(spark, data_dir)
+    content = {name: rows.drop("row_id") for name, rows in tables.content.items()}
+    output_dir = output_dir or new_folder(spark, "publication")
+    publication = Publication(spark, output_dir, provenance="updated_at timestamp_ntz")
+    options = ServingOptions(order_columns=dict.fromkeys(CONTENT_TABLES, "updated_at"))
+    serve_pending(tables.with_content(content), publication, options=options)
+    return publication.entries()
+
+
+def live_run_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve every request with a progress log, and report each run's steps from that log.
+
+    ``early_status`` is what an operator saw there once the parameters had been checked.
+    """
+    output_dir = output_dir or new_folder(spark, "publication")
+    log = _WatchedLog(spark, f"{output_dir}/progress")
+    _published(spark, data_dir, output_dir, ServingOptions(progress=log))
+    early = summarize_progress(log.first_view or log.read())
+    return (
+        early.select("run_id", F.col("status").alias("early_status"))
+        .join(summarize_progress(log.read()), "run_id")
+        .withColumnRenamed("status", "final_status")
+    )
+
+
 def single_run_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve the heaviest production run through the command line, and return its folder."""
     output_dir = output_dir or new_folder(spark, "publication")
@@ -81,10 +114,8 @@ def resume_stopped_job(
     """
     tables = Tables(spark, data_dir)
     publication = Publication(spark, output_dir or new_folder(spark, "publication"))
-    for wave_no, wave in enumerate(pending_waves(tables["run_requests"], publication, waves=2)):
-        batch = stage_requests(tables, publication, wave)
-        if wave_no == 0:
-            batch.commit()
+    with suppress(_Stop):
+        serve_pending(tables, _StopsAtSecondCommit(spark, publication.store.path), waves=2)
     serve_pending(tables, publication)
 
     entries = publication.entries().groupBy("run_id").agg(F.count("*").alias("stored_entries"))
@@ -97,25 +128,48 @@ def dictionary_text_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each folder's dictionary as JSON text, and count what can be read back from it."""
-    holders, lookups = published_lookups(Tables(spark, data_dir))
-    export = JsonExport(spark, output_dir or new_folder(spark, "dictionary_text"))
-    export.write(holders, lookups)
-    return dictionaries.summarize(export.read())
+    export = JsonExport()
+    publication = _published(spark, data_dir, output_dir, ServingOptions(exports=[export]))
+    return dictionaries.summarize(export.dictionaries(publication))
 
 
 def legacy_literal_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each folder's dictionary as one Python literal, and return the text of the files."""
-    holders, lookups = published_lookups(Tables(spark, data_dir))
-    export = LiteralExport(spark, output_dir or new_folder(spark, "dictionary_literals"))
-    export.write(holders, lookups)
-    return export.read()
+    export = LiteralExport()
+    return export.read(_published(spark, data_dir, output_dir, ServingOptions(exports=[export])))
+
+
+class _Stop(BaseException):
+    """Ends a job as a kill would: not as an error, and with no chance to log anything."""
+
+
+class _StopsAtSecondCommit(Publication):
+    def publish(self, batch: Batch, moments: Sequence[datetime]) -> None:
+        if self.store.committed():
+            raise _Stop
+        super().publish(batch, moments)
+
+
+class _WatchedLog(ProgressLog):
+    """A progress log that is read once as soon as it has its first events."""
+
+    first_view: DataFrame | None = None
+
+    def append(self, events: DataFrame) -> None:
+        super().append(events)
+        self.first_view = self.first_view or self.read()
 
 
-def _published(spark: SparkSession, data_dir: str, output_dir: str | None) -> Publication:
+def _published(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    options: ServingOptions = ServingOptions(),
+) -> Publication:
     publication = Publication(spark, output_dir or new_folder(spark, "publication"))
-    serve_pending(Tables(spark, data_dir), publication)
+    serve_pending(Tables(spark, data_dir), publication, options=options)
     return publication
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailweave.jobs.outbox import assemble_mails
 from mailweave.jobs.preparation import active_definitions, request_outcomes
+from mailweave.jobs.serving import serve_pending
 from mailweave.operators.gates import successful, unknown_recipient_columns
 from mailweave.operators.lookups import Lookups
 from mailweave.operators.recipients import Audience, draw_proofs
 from mailweave.operators.rendering import render
+from mailweave.sinks.publication import Publication
 from mailweave.sinks.stored_table import store_table
 from mailweave.sources.tables import Tables
 from mailweave.workspace import materialize, new_folder
@@ -43,6 +46,15 @@ def suppress_incomplete_recipients(
     return store_table(listed, output_dir or new_folder(spark, "recipients"), ["list"]).drop("list")
 
 
+def mail_outbox_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all runs, and replace the outbox by the e-mails that their folders can fill."""
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "mailing")
+    publication = Publication(spark, f"{output_dir}/publication")
+    serve_pending(tables, publication)
+    return store_table(assemble_mails(tables, publication), f"{output_dir}/outbox")
+
+
 def lookup_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each template variable, how many of the run's recipients find content."""
     return _audience(spark, data_dir).hit_rates()

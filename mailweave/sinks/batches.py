@@ -1,24 +1,28 @@
 """Output in batches that become visible at once or not at all.
 
 A batch writes each of its tables to ``<path>/<table>/batch=<name>`` and then creates the empty
-file ``<path>/_commits/<name>``. Readers see only batches with such a marker. No folder is
+file ``<path>/_commits/<page>/<name>``. Readers see only batches with such a marker. No folder is
 renamed, so this is as safe on an object store as on a file system, and a job that dies leaves
-nothing visible behind.
+nothing visible behind. Markers fill one page after the other, so that the recent ones can be
+found without listing them all.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailweave.session import default_settings
 from mailweave.sources.tables import empty_table
-from mailweave.workspace import create_marker, holds_data, list_folder
+from mailweave.workspace import create_marker, exists, list_folder
 
+PAGE_SIZE = 32
 # Left open, this setting has Spark start a task for every partition folder that it lists.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -30,13 +34,41 @@ class BatchStore:
     spark: SparkSession
     path: str
 
-    def committed(self) -> list[Batch]:
-        """The visible batches, oldest first."""
-        return [Batch(self, name) for name in list_folder(self.spark, f"{self.path}/_commits")]
+    def committed(self, first_page: int = 0) -> list[Batch]:
+        """The visible batches, from `first_page` on, oldest first."""
+        pages = range(max(first_page, 0), self.last_page() + 1)
+        names = {name for page in pages for name in self._markers(page)}
+        return [Batch(self, name) for name in sorted(names)]
+
+    def pages_backwards(self) -> Iterator[list[Batch]]:
+        """The visible batches page by page, newest page first. Pages are listed as asked for."""
+        for page in range(self.last_page(), -1, -1):
+            yield [Batch(self, name) for name in self._markers(page)]
+
+    def last_page(self) -> int:
+        """The number of the newest page, found by bisection."""
+
+        def is_missing(page: int) -> bool:
+            return not exists(self.spark, f"{self.path}/_commits/{page}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def begin(self, label: str) -> Batch:
         """A new batch. Its name is unique, so several writers may work at the same time."""
-        return Batch(self, f"{len(self.committed()) + 1:010d}-{label}-{uuid.uuid4().hex}")
+        page = self.last_page()
+        return Batch(self, f"{page:08d}{len(self._markers(page)):04d}-{label}-{uuid.uuid4().hex}")
+
+    def mark(self, name: str) -> None:
+        """Enter a batch in one of the two newest pages; older ones may be summarized already."""
+        while True:
+            page = self.last_page()
+            page += len(self._markers(page)) >= PAGE_SIZE
+            create_marker(self.spark, f"{self.path}/_commits/{page}/{name}")
+            if page >= self.last_page() - 1:
+                return
 
     def append(
         self, label: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -49,34 +81,51 @@ class BatchStore:
     def append_once(
         self, label: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
-        """`append`, unless a batch with this label has been committed before."""
-        if all(batch.label != label for batch in self.committed()):
+        """`append`, unless a recent batch has this label, as when a stream repeats its last."""
+        if all(batch.label != label for batch in self.committed(self.last_page() - 1)):
             self.append(label, table, rows, partition_by)
 
     def read(
-        self,
-        table: str,
-        schema: StructType | str,
-        batches: Sequence[Batch] | None = None,
-        format: str = "parquet",
-        **options: bool | str,
+        self, table: str, schema: StructType | str, batches: Sequence[Batch] | None = None
     ) -> DataFrame:
         """The rows of `table` in `batches`, by default all visible ones, with their ``batch``."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        with_batch = StructType(list(schema)).add("batch", "string")
         batches = self.committed() if batches is None else batches
-        folders = [batch.folder(table) for batch in batches]
-        if format == "text":
-            # Without any file, the text source would take the partition columns for data.
-            folders = [folder for folder in folders if holds_data(self.spark, folder)]
+        return self.read_folders(table, schema, [batch.folder(table) for batch in batches])
+
+    def read_folders(self, table: str, schema: StructType | str, folders: list[str]) -> DataFrame:
+        """The rows of `table` in some folders of its batches, with their ``batch``."""
+        schema = _with_batch(schema)
         if not folders:
-            return empty_table(self.spark, with_batch)
+            return empty_table(self.spark, schema)
         cores = self.spark.sparkContext.defaultParallelism
         with default_settings(self.spark, {LISTING_TASKS: cores}):
-            rows = self.spark.read.load(
-                folders, format, with_batch, basePath=f"{self.path}/{table}", **options
-            )
-        return rows.select(*with_batch.names)
+            rows = self.spark.read.load(folders, "parquet", schema, basePath=f"{self.path}/{table}")
+        return rows.select(*schema.names)
+
+    def read_summarized(self, table: str, schema: StructType | str) -> DataFrame:
+        """The same rows as `read`, from the latest summary and the few batches since."""
+        pages = range(self.last_page() - 1, 0, -1)
+        summaries = ((page, self._summaries(table, page).committed()) for page in pages)
+        page, copies = next((found for found in summaries if found[1]), (0, []))
+        recent = self.committed(page)
+        rows = self.read(table, schema, recent)
+        if not copies:
+            return rows
+        older = self.spark.read.schema(_with_batch(schema)).parquet(copies[0].folder(table))
+        return older.where(~F.col("batch").isin([batch.name for batch in recent])).union(rows)
+
+    def summarize(self, table: str, schema: StructType | str, order: str) -> None:
+        """Once per page, copy all of `table` into a few files, sorted by the column `order`."""
+        page = self.last_page() - 1
+        if page > 0 and not (summaries := self._summaries(table, page)).committed():
+            summaries.append("summary", table, self.read_summarized(table, schema).orderBy(order))
+
+    def _markers(self, page: int) -> list[str]:
+        return list_folder(self.spark, f"{self.path}/_commits/{page}")
+
+    def _summaries(self, table: str, page: int) -> BatchStore:
+        """The copies of `table` that hold at least the batches before `page`."""
+        return BatchStore(self.spark, f"{self.path}/{table}_before/{page}")
 
 
 @dataclass(frozen=True)
@@ -100,6 +149,19 @@ class Batch:
         rows.write.parquet(self.folder(table), partitionBy=list(partition_by))
         return self.store.spark.read.schema(rows.schema).parquet(self.folder(table))
 
+    def has(self, table: str) -> bool:
+        """Whether the batch has written `table`."""
+        return exists(self.store.spark, self.folder(table))
+
     def commit(self) -> None:
         """Make all that the batch has written visible."""
-        create_marker(self.store.spark, f"{self.store.path}/_commits/{self.name}")
+        self.store.mark(self.name)
+
+    def is_committed(self) -> bool:
+        """Whether the batch is visible."""
+        return self in self.store.committed(first_page=int(self.name[:8]))
+
+
+def _with_batch(schema: StructType | str) -> StructType:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType(list(fields)).add("batch", "string")

@@ -16,19 +16,20 @@ for its run, and replacing adds a batch in which a later run holds it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailweave.operators.audit_events import audit_rows
+from mailweave.operators.audit_events import CENTRAL_LOG, audit_rows
 from mailweave.operators.gates import notices, successful
-from mailweave.operators.lookups import ENTRY
 from mailweave.operators.requests import REQUEST_ORDER
 from mailweave.operators.sequences import latest_per_key
 from mailweave.sinks.batches import Batch, BatchStore
 from mailweave.sources.schemas import AUDIT_COLUMNS
+from mailweave.sources.tables import empty_table
 from mailweave.workspace import materialize
 
 ENTRIES_SCHEMA = (
@@ -37,7 +38,7 @@ ENTRIES_SCHEMA = (
 )
 RUNS_SCHEMA = (
     "run_id bigint, submitted_at timestamp_ntz, folder string, outcome string, job_type string, "
-    "test_type string, locale_name string, country string, process_id bigint, "
+    "env_type string, test_type string, locale_name string, country string, process_id bigint, "
     "process_name string, error_code int, table_names string, entry_count bigint, "
     "files array<string>"
 )
@@ -48,44 +49,56 @@ WRITER = ["batch", "run_id"]
 
 
 class Publication:
-    """The published lookups in `path`."""
+    """The published lookups in `path`.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `provenance` lists, as in ``"updated_at timestamp_ntz"``, columns of the winning content rows
+    to keep with each entry.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, provenance: str | None = None):
         self.store = BatchStore(spark, path)
+        self.provenance = StructType.fromDDL(provenance) if provenance else StructType()
+        self.entry_schema = StructType([*StructType.fromDDL(ENTRIES_SCHEMA), *self.provenance])
 
     def runs(self, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """Every finished request with its outcome, once for each time that it was served."""
+        """Every served request with its outcome, once for each time that it was served."""
+        if batches is None:
+            return self.store.read_summarized("runs", RUNS_SCHEMA)
         return self.store.read("runs", RUNS_SCHEMA, batches)
 
-    def holders(self) -> DataFrame:
+    def holders(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The row of `runs` that holds each folder: its latest successful run, as last served."""
-        return _holders(self.runs())
+        return _holders(self.runs(batches))
+
+    def holder(self, folder: str) -> Row | None:
+        """The row of `runs` that holds `folder`, if any does."""
+        return self.holders().where(F.col("folder") == folder).first()
 
     def entries(self) -> DataFrame:
         """The entries of all folders."""
         batches = self.store.committed()
-        entries = self.store.read("entries", ENTRIES_SCHEMA, batches)
+        entries = self._stored_entries(batches)
         if len(batches) > 1:
             runs = self.runs(batches)
             writers = runs.where(F.col("entry_count") > 0)
             replaced = writers.join(_holders(runs), WRITER, "left_anti")
             # Once Spark knows how few these are, it has no reason to shuffle the entries.
             entries = entries.join(materialize(replaced.select(*WRITER)), WRITER, "left_anti")
-        return entries.select("folder", *ENTRY)
+        return entries.select(*self.entry_schema.names)
 
     def folder_entries(self, folder: str) -> DataFrame:
         """The entries of one folder, from the files that hold them."""
-        holder = self.holders().where(F.col("folder") == folder).first()
+        holder = self.holder(folder)
         if holder is None or not holder.files:
-            return self.store.read("entries", ENTRIES_SCHEMA, []).drop("batch")
+            return empty_table(self.store.spark, self.entry_schema)
         location = Batch(self.store, holder.batch).folder("entries")
         files = (f"{location}/{name}" for name in holder.files)
-        entries = self.store.spark.read.schema(ENTRIES_SCHEMA).parquet(*files)
+        entries = self.store.spark.read.schema(self.entry_schema).parquet(*files)
         return entries.where(F.col("run_id") == holder.run_id)
 
     def folder_sizes(self) -> DataFrame:
         """Each folder's ``run_id``, and its ``entry_count`` as counted in the stored files."""
-        stored = self.store.read("entries", ENTRIES_SCHEMA).groupBy(*WRITER).count()
+        stored = self._stored_entries(self.store.committed()).groupBy(*WRITER).count()
         return (
             self.holders()
             .join(stored, WRITER, "left")
@@ -100,34 +113,83 @@ class Publication:
         """The alerts for a mailer to pick up."""
         return notices(self.runs())
 
+    def report(self, batches: Sequence[Batch]) -> DataFrame:
+        """The runs of `batches`, with the failures logged there and the entries they hold now."""
+        is_central = F.col("log_table").startswith(CENTRAL_LOG)
+        failures = (
+            self.audit(batches)
+            .where(F.col("is_complete") == 0)
+            .groupBy("run_id")
+            .agg(
+                F.count_if(~is_central).alias("detail_failures"),
+                F.count_if(is_central).alias("central_failures"),
+            )
+        )
+        held = self.folder_sizes().select("run_id", F.col("entry_count").alias("stored_entries"))
+        runs = self.runs(batches).select("run_id", "outcome")
+        return runs.join(failures, "run_id", "left").join(held, "run_id", "left").fillna(0)
+
     def takeovers(self, outcomes: DataFrame) -> DataFrame:
         """The runs in `outcomes` that would hold their ``folder`` once they are published."""
         claim = ["folder", *REQUEST_ORDER]
-        new = successful(outcomes).select(*claim, F.lit(True).alias("is_new"))
-        old = successful(self.runs()).select(*claim, F.lit(False).alias("is_new"))
-        strongest = latest_per_key(new.unionByName(old), ["folder"], [*REQUEST_ORDER, "is_new"])
+        claims = new = successful(outcomes).select(*claim, F.lit(True).alias("is_new"))
+        if any(self.store.pages_backwards()):
+            # The summary of earlier runs is sorted by folder, so the range skips most of it.
+            claimed = F.col("folder").between(*new.agg(F.min("folder"), F.max("folder")).first())
+            rivals = successful(self.runs()).where(claimed)
+            claims = new.union(rivals.select(*claim, F.lit(False)))
+        strongest = latest_per_key(claims, ["folder"], [*REQUEST_ORDER, "is_new"])
         return strongest.where("is_new").select("run_id", "folder")
 
     def stage(self, outcomes: DataFrame, entries: DataFrame) -> Batch:
-        """Write a batch for these runs. Nobody sees it before it is committed."""
+        """Write the entries and the record of these runs. Nobody sees them before `publish`."""
         batch = self.store.begin("runs")
-        runs = _write_runs(batch, outcomes, entries)
-        batch.write("audit", audit_rows(runs), partition_by=["log_table"])
+        by_run = entries.select(*self.entry_schema.names).sortWithinPartitions("run_id")
+        locations = (
+            batch.write("entries", by_run)
+            .groupBy("run_id", "_metadata.file_name")
+            .count()
+            .groupBy("run_id", F.lit("ok").alias("outcome"))
+            .agg(F.sum("count").alias("entry_count"), F.collect_list("file_name").alias("files"))
+        )
+        runs = outcomes.join(locations, ["run_id", "outcome"], "left").fillna({"entry_count": 0})
+        batch.write("runs", runs.select(*StructType.fromDDL(RUNS_SCHEMA).names))
+        return batch
+
+    def stage_failures(self, outcomes: DataFrame) -> Batch:
+        """Write the record of runs that have all failed. It doesn't touch the entries' folder."""
+        batch = self.store.begin("failures")
+        nothing = {"entry_count": F.lit(0), "files": F.lit(None)}
+        batch.write("runs", outcomes.withColumns(nothing).to(StructType.fromDDL(RUNS_SCHEMA)))
         return batch
 
-    def compact_into(self, target: Publication) -> None:
+    def publish(self, batch: Batch, moments: Sequence[datetime]) -> None:
+        """Add to a staged batch the audit rows for these `moments`, and commit it."""
+        batch.write("audit", audit_rows(self.runs([batch]), moments), partition_by=["log_table"])
+        batch.commit()
+        self.store.summarize("runs", RUNS_SCHEMA, order="folder")
+
+    def compact_into(
+        self, target: Publication, copiers: Sequence[Callable[[Publication, Batch], None]] = ()
+    ) -> None:
         """Copy all but the replaced entries into the empty `target`, as a single batch.
 
-        Once readers and writers have moved there, this publication can be retired.
+        The `copiers` add further tables to that batch. Once readers and writers have moved there,
+        this publication can be retired.
         """
         if target.store.committed():
             raise ValueError(f"{target.store.path} isn't empty")
-        batch = target.store.begin("runs")
         last_served = latest_per_key(self.runs(), ["run_id", "folder", "outcome"], ["batch"])
-        _write_runs(batch, last_served.drop("entry_count", "files"), self.entries())
+        batch = target.stage(last_served.drop("entry_count", "files"), self.entries())
         batch.write("audit", self.audit(), partition_by=["log_table"])
+        for copy in copiers:
+            copy(self, batch)
         batch.commit()
 
+    def _stored_entries(self, batches: Sequence[Batch]) -> DataFrame:
+        writers = [batch for batch in batches if batch.label == "runs"]
+        return self.store.read("entries", self.entry_schema, writers)
+
 
 def folder_holders(outcomes: DataFrame) -> DataFrame:
     """The ``run_id`` that holds each ``folder`` once all of `outcomes` are published."""
@@ -135,18 +197,5 @@ def folder_holders(outcomes: DataFrame) -> DataFrame:
     return latest_per_key(claims, ["folder"], REQUEST_ORDER).select("run_id", "folder")
 
 
-def _write_runs(batch: Batch, outcomes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Write the entries, and then the runs with the number and the files of their entries."""
-    stored = batch.write("entries", entries.select("folder", *ENTRY).sortWithinPartitions("run_id"))
-    locations = (
-        stored.groupBy("run_id", "_metadata.file_name")
-        .count()
-        .groupBy("run_id", F.lit("ok").alias("outcome"))
-        .agg(F.sum("count").alias("entry_count"), F.collect_list("file_name").alias("files"))
-    )
-    finished = outcomes.join(locations, ["run_id", "outcome"], "left").fillna({"entry_count": 0})
-    return batch.write("runs", finished.select(*StructType.fromDDL(RUNS_SCHEMA).names))
-
-
 def _holders(runs: DataFrame) -> DataFrame:
     return latest_per_key(successful(runs), ["folder"], [*REQUEST_ORDER, "batch"])

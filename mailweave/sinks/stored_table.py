@@ -12,6 +12,7 @@ from mailweave.operators.sequences import latest_per_key
 from mailweave.sinks.batches import Batch, BatchStore
 
 MERGES_BEFORE_COMPACTION = 32
+BUCKETS = 32
 
 
 class StoredTable:
@@ -28,7 +29,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self.store.committed())
+        return any(self.store.pages_backwards())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table. Readers see the old table until it is done."""
@@ -43,28 +44,96 @@ class StoredTable:
         append = self.store.append_once if once_for else self.store.append
         append(once_for or "merge", "changes", changes.select(*self.schema.names, "deleted"))
         if len(self._current_batches()[1]) >= MERGES_BEFORE_COMPACTION:
-            self.replace(self.read())
+            self._compact()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned frame."""
         full, merges = self._current_batches()
-        rows = self.store.read("rows", self.schema, full).drop("batch")
+        return self._merged(self.store.read("rows", self.schema, full), merges)
+
+    def _compact(self) -> None:
+        self.replace(self.read())
+
+    def _changes(self, merges: Sequence[Batch]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("deleted", "boolean")
+        return self.store.read("changes", schema, merges)
+
+    def _merged(self, stored: DataFrame, merges: Sequence[Batch]) -> DataFrame:
+        rows = stored.select(*self.schema.names)
         if not merges:
             return rows
-        change_schema = StructType(list(self.schema)).add("deleted", "boolean")
-        changes = self.store.read("changes", change_schema, merges)
+        changes = self._changes(merges)
         latest = latest_per_key(changes, self.key, ["batch"]) if len(merges) > 1 else changes
         upserted = latest.where(~F.col("deleted")).select(*rows.columns)
-        if not full:
-            return upserted
         same_key = [rows[name].eqNullSafe(changes[name]) for name in self.key]
         return rows.join(changes, same_key, "left_anti").unionByName(upserted)
 
     def _current_batches(self) -> tuple[list[Batch], list[Batch]]:
-        full, merges = [], []
-        for batch in self.store.committed():
-            full, merges = ([batch], []) if batch.label == "full" else (full, [*merges, batch])
-        return full, merges
+        merges: list[Batch] = []
+        for batch in (batch for page in self.store.pages_backwards() for batch in reversed(page)):
+            if batch.label == "full":
+                return [batch], merges
+            merges.append(batch)
+        return [], merges
+
+
+class BucketedTable(StoredTable):
+    """A stored table in buckets, which are read and compacted only where they are touched.
+
+    A row's bucket is a hash of `bucket_by`, some of its key columns. The number of `buckets` must
+    stay the same for the table's life; choose it so that a bucket takes some hundred megabytes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        bucket_by: Sequence[str],
+        buckets: int = BUCKETS,
+    ):
+        super().__init__(spark, path, schema, key)
+        self.buckets = buckets
+        typed = (F.col(name).cast(schema[name].dataType) for name in bucket_by)
+        self._bucket = F.pmod(F.xxhash64(*typed), buckets).alias("bucket")
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._rewrite(rows, self._homes([]), partition_by)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or just the buckets into which the rows of `near` would fall."""
+        full, merges = self._current_batches()
+        homes = self._homes(full)
+        if near is not None:
+            wanted = [bucket for (bucket,) in near.select(self._bucket).distinct().collect()]
+            homes = homes.where(F.col("bucket").isin(wanted))
+        folders = []
+        for bucket, home, buckets in homes.collect():
+            if buckets != self.buckets:
+                raise ValueError(f"{self.store.path} has {buckets} buckets, not {self.buckets}")
+            folders.append(f"{Batch(self.store, home).folder('rows')}/bucket={bucket}")
+        rows = self._merged(self.store.read_folders("rows", self.schema, folders), merges)
+        return rows if near is None else rows.where(self._bucket.isin(wanted))
+
+    def _compact(self) -> None:
+        full, merges = self._current_batches()
+        changes = self._changes(merges)
+        untouched = self._homes(full).join(changes.select(self._bucket), "bucket", "left_anti")
+        self._rewrite(self.read(near=changes), untouched)
+
+    def _homes(self, full: Sequence[Batch]) -> DataFrame:
+        """For each bucket that has rows, the batch that holds them."""
+        return self.store.read("homes", "bucket bigint, home string, buckets int", full).drop("batch")
+
+    def _rewrite(self, rows: DataFrame, kept: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make the table consist of `rows`, and of the buckets in `kept` where they lie."""
+        batch = self.store.begin("full")
+        bucketed = rows.select(*self.schema.names, self._bucket).hint("rebalance", "bucket")
+        written = batch.write("rows", bucketed, ["bucket", *partition_by])
+        homes = written.select("bucket", F.lit(batch.name), F.lit(self.buckets)).distinct()
+        batch.write("homes", kept.union(homes))
+        batch.commit()
 
 
 def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

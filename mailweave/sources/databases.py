@@ -16,6 +16,7 @@ from mailweave.operators.gates import with_stores
 ROWS_PER_CONNECTION = 100_000
 FETCH_SIZE = 10_000
 ROUTES_QUERY = "SELECT route_id, env_type, table_name, server_name FROM {table}"
+PROCESSES_QUERY = "SELECT id, process_name, locale, brand FROM {table}"
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,8 @@ class Database:
 class ContentStores:
     """The databases of one environment.
 
-    `environment` holds the routes and the one table that needs no route. Every other content
-    table lies in `linked` or `default`, as its route says.
+    `environment` holds the processes, the routes and the one table that needs no route. Every
+    other content table lies in `linked` or `default`, as its route says.
     """
 
     environment: Database
@@ -99,6 +100,11 @@ class ContentStores:
         sql = ROUTES_QUERY.format(table=self.environment.qualified("table_routes"))
         return self.environment.query(spark, sql)
 
+    def processes(self, spark: SparkSession) -> DataFrame:
+        """The configured processes."""
+        sql = PROCESSES_QUERY.format(table=self.environment.qualified("process_config"))
+        return self.environment.query(spark, sql)
+
     def locate(self, env_type: str, named: DataFrame) -> dict[str, str]:
         """The store of each ``table_name`` in `named`; tables without a route are left out."""
         routes = self.routes(named.sparkSession)
@@ -109,7 +115,8 @@ class ContentStores:
     def open(self, spark: SparkSession, store: str, name: str) -> DataFrame:
         """The content table `name` in the store that `locate` gave for it."""
         database: Database = getattr(self, store)
-        return database.table(spark, name, split_by="row_id")
+        has_row_ids = "row_id" in database.table(spark, name).columns
+        return database.table(spark, name, split_by="row_id" if has_row_ids else "tpid")
 
 
 def _lower_case_columns(rows: DataFrame) -> DataFrame:

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailweave.sources.schemas import FIXED_SCHEMAS
 
 CONTENT_TABLES = ("hotel_content", "destination_content", "config_loyalty")
+# How Spark reports a table that is absent, damaged or out of reach.
+READ_ERRORS = (Py4JJavaError, PySparkException)
+
+_logger = logging.getLogger(__name__)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -18,6 +26,13 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def file_version(table: DataFrame) -> str:
+    """A name that changes whenever a file of `table` is added, removed or written again."""
+    details = ("file_path", "file_size", "file_modification_time")
+    files = table.select(F.xxhash64(*(f"_metadata.{name}" for name in details)).alias("file"))
+    return files.distinct().agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()[0]
+
+
 class Tables:
     """Opens tables by name, on first use: ``Tables(spark, folder)["run_requests"]``."""
 
@@ -39,8 +54,26 @@ class Tables:
 
     @property
     def content(self) -> dict[str, DataFrame]:
-        """The content tables by name."""
-        return {name: self[name] for name in self.content_names}
+        """The content tables by name, without those that can't be opened."""
+        content = {}
+        for name in self.content_names:
+            try:
+                content[name] = self[name]
+            except READ_ERRORS:
+                _logger.warning("can't open the content table %s", name, exc_info=True)
+        self.content_names = tuple(content)
+        return content
+
+    def without_damaged_content(self) -> Tables:
+        """Read every content table to its end, and leave out those for which that fails."""
+        sound = {}
+        for name, rows in self.content.items():
+            try:
+                rows.write.save(format="noop", mode="append")
+                sound[name] = rows
+            except READ_ERRORS:
+                _logger.warning("can't read the content table %s", name, exc_info=True)
+        return self.with_content(sound)
 
     def replacing(self, frames: Mapping[str, DataFrame]) -> Tables:
         """The same tables, except that `frames` stand in for those of their names."""

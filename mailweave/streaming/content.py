@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,13 +11,13 @@ from mailweave.operators.definitions import SCOPE, has_scope
 from mailweave.operators.hotels import hotel_key, offer_rows
 from mailweave.operators.sequences import winning_rows
 from mailweave.operators.skew import salted_join
-from mailweave.sinks.batches import BatchStore
-from mailweave.sinks.stored_table import StoredTable
+from mailweave.sinks.stored_table import BUCKETS, BucketedTable
 from mailweave.sources.tables import Tables
 from mailweave.streaming.runner import append_distinct, first_arrivals, process_batches
 from mailweave.workspace import materialize, new_folder
 
 HOTEL_KEY = [*SCOPE, "lookup_key"]
+HOTEL_ROW = [*HOTEL_KEY, "row_id"]
 HOTEL_VALUES = ["row_id", "hotel_name", "headline", "price"]
 BURST_KEY = [*SCOPE, "first_at"]
 
@@ -27,31 +27,43 @@ def stream_hotel_lookup(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the hotel lookup current from the change feed.
 
     The stream's state is the last committed change of each row, so late and repeated changes do
     no harm. The losing rows are stored too, since one takes over when a winner goes away. Each
-    batch rewrites only the rows and keys that it touches.
+    batch reads only the `buckets` that it touches, and writes only the rows and keys it changes.
     """
     tables = Tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "hotel_stream")
     start = tables["hotel_content"].select(*SCOPE, "hotel_id", "locale", *HOTEL_VALUES)
-    rows = StoredTable(spark, f"{output_dir}/rows", start.schema, ["row_id"])
-    lookup = StoredTable(spark, f"{output_dir}/lookup", _winners(start).schema, HOTEL_KEY)
+    offers = _offers(start)
+
+    def table(name: str, like: DataFrame, key: list[str], bucket_by: list[str]) -> BucketedTable:
+        return BucketedTable(spark, f"{output_dir}/{name}", like.schema, key, bucket_by, buckets)
+
+    keys = table("keys", offers.select(*HOTEL_ROW), ["row_id"], ["row_id"])
+    rows = table("rows", offers, HOTEL_ROW, HOTEL_KEY)
+    lookup = table("lookup", offers, HOTEL_KEY, HOTEL_KEY)
     if not lookup.exists():
-        rows.replace(start)
-        lookup.replace(_winners(start))
+        keys.replace(offers)
+        rows.replace(offers)
+        lookup.replace(winning_rows(offers, HOTEL_KEY))
 
     def apply(deciding: DataFrame, _label: str) -> None:
-        before = rows.read()
-        after = changes.both_versions(before, deciding).where("in_new")
-        touched = offer_rows(changes.touched_versions(before, deciding))
-        keys = materialize(touched.select(*SCOPE, hotel_key()).distinct())
-        winners = keys.join(_winners(after).join(keys, HOTEL_KEY, "left_semi"), HOTEL_KEY, "left")
-        # The lookup goes first: if the batch is repeated, it still finds the rows' old keys.
+        left = materialize(keys.read(near=deciding).join(deciding, "row_id", "left_semi"))
+        entered = _offers(deciding.where(~changes.is_delete())).withColumn("deleted", F.lit(False))
+        moves = materialize(left.join(entered, HOTEL_ROW, "full").fillna({"deleted": True}))
+        touched = moves.select(*HOTEL_KEY).distinct()
+        stored = rows.read(near=touched).join(touched, HOTEL_KEY, "left_semi")
+        rivals = stored.join(deciding, "row_id", "left_anti").unionByName(entered.drop("deleted"))
+        winners = touched.join(winning_rows(rivals, HOTEL_KEY), HOTEL_KEY, "left")
         lookup.merge(winners.withColumn("deleted", F.col("row_id").isNull()))
-        rows.merge(deciding.withColumn("deleted", changes.is_delete()))
+        rows.merge(moves)
+        # The keys go last: if the batch is repeated, it still finds where its rows came from.
+        new_keys = deciding.select("row_id").join(entered, "row_id", "left")
+        keys.merge(new_keys.fillna({"deleted": True}))
 
     feed = tables.stream("hotel_changes", files_per_batch)
     append_distinct(feed.where(~changes.has_known_op()), f"{output_dir}/quarantine")
@@ -65,41 +77,45 @@ def stream_edit_bursts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Group content edits into bursts per point of sale, to rebuild lookups once per burst.
 
-    A late edit may unite bursts of any age, so all edits are kept. Each batch regroups only those
-    from the first burst on that it can reach.
+    A late edit may unite bursts of any age, so all edits are kept. Each batch reads only the
+    `buckets` of its points of sale, and regroups from the first burst on that it can reach.
     """
     output_dir = output_dir or new_folder(spark, "burst_stream")
-    history = BatchStore(spark, f"{output_dir}/history")
-    schema = StructType.fromDDL(bursts.BURST_SCHEMA)
-    stored = StoredTable(spark, f"{output_dir}/bursts", schema, BURST_KEY)
-
-    def regroup(new_edits: DataFrame, label: str) -> None:
-        history.append_once(label, "edits", new_edits)
-        before = stored.read()
+    feed = (
+        Tables(spark, data_dir)
+        .stream("hotel_changes", files_per_batch)
+        .where(changes.has_known_op() & has_scope())
+        .select("change_id", "op", "row_id", *SCOPE, "updated_at")
+    )
+    schema, edit_key = StructType.fromDDL(bursts.BURST_SCHEMA), [*SCOPE, "change_id"]
+    history = BucketedTable(spark, f"{output_dir}/history", feed.schema, edit_key, SCOPE, buckets)
+    stored = BucketedTable(spark, f"{output_dir}/bursts", schema, BURST_KEY, SCOPE, buckets)
+
+    def regroup(new_edits: DataFrame, _label: str) -> None:
+        history.merge(new_edits.withColumn("deleted", F.lit(False)))
+        reachable = F.col("last_at") >= _earliest(new_edits, "updated_at") - F.lit(bursts.BURST_GAP)
+        before = stored.read(near=new_edits).where(reachable)
         affected = materialize(bursts.affected_since(new_edits, before))
-        # As a constant, the earliest such moment lets the scan skip the older history.
-        (earliest,) = affected.agg(F.min("since").cast("string")).first()
-        in_reach = F.col("updated_at") >= F.lit(earliest).cast("timestamp_ntz")
-        newer = history.read("edits", new_edits.schema).where(in_reach)
+        newer = history.read(near=affected).where(F.col("updated_at") >= _earliest(affected, "since"))
         edits = salted_join(newer, affected, SCOPE, spread_by=["change_id"])
         recent = materialize(edits.where(F.col("updated_at") >= F.col("since")))
         outdated = before.join(affected, SCOPE).where(F.col("first_at") >= F.col("since"))
         regrouped = bursts.find_bursts(recent).join(outdated.select(*BURST_KEY), BURST_KEY, "full")
         stored.merge(regrouped.withColumn("deleted", F.col("last_at").isNull()))
 
-    edits = (
-        Tables(spark, data_dir)
-        .stream("hotel_changes", files_per_batch)
-        .where(changes.has_known_op() & has_scope())
-        .select("change_id", "op", "row_id", *SCOPE, "updated_at")
-    )
-    process_batches(first_arrivals(edits), f"{output_dir}/checkpoint", regroup)
+    process_batches(first_arrivals(feed), f"{output_dir}/checkpoint", regroup)
     return stored.read()
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    keyed = offer_rows(rows).select(*SCOPE, hotel_key(), *HOTEL_VALUES)
-    return winning_rows(keyed, HOTEL_KEY)
+def _offers(rows: DataFrame) -> DataFrame:
+    return offer_rows(rows).select(*SCOPE, hotel_key(), *HOTEL_VALUES)
+
+
+def _earliest(rows: DataFrame, name: str) -> Column:
+    """The smallest time in a column, as a constant, which lets a scan skip what is older."""
+    (earliest,) = rows.agg(F.min(name).cast("string")).first()
+    return F.lit(earliest).cast("timestamp_ntz")

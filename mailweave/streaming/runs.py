@@ -22,7 +22,8 @@ from mailweave.operators.recipients import wanted_offers
 from mailweave.operators.skew import salted_join
 from mailweave.sinks.batches import BatchStore
 from mailweave.sinks.publication import Publication
-from mailweave.sources.tables import Tables
+from mailweave.sinks.stored_table import BUCKETS, BucketedTable
+from mailweave.sources.tables import Tables, file_version
 from mailweave.streaming.runner import append_distinct, first_arrivals, process_batches
 from mailweave.workspace import materialize, new_folder, scratch_space
 
@@ -87,8 +88,13 @@ def stream_traveler_enrichment(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Attach the current hotel offer to recipients as they are queued, once per recipient."""
+    """Attach the current hotel offer to recipients as they are queued, once per recipient.
+
+    The offers are stored in `buckets`, and built anew only when the content's files have changed.
+    Each batch reads the buckets of its own keys.
+    """
     tables = Tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "recipient_stream")
     store = BatchStore(spark, output_dir)
@@ -98,13 +104,20 @@ def stream_traveler_enrichment(
     )
     schema = StructType([*recipients.schema[:2], *hotels.select("row_id", *OFFER_DETAILS).schema])
 
+    current = current_offers(hotels, *OFFER_DETAILS)
+    path = f"{output_dir}/offers/{file_version(hotels)}"
+    offers = BucketedTable(spark, path, current.schema, OFFER, OFFER, buckets)
+    if not offers.exists():
+        offers.replace(current)
+
     with scratch_space(spark):
         scopes = materialize(active_definitions(tables).scopes().select("run_id", *SCOPE))
-        offers = materialize(current_offers(hotels, *OFFER_DETAILS))
 
         def enrich(new: DataFrame, label: str) -> None:
-            asked = wanted_offers(new, scopes)
-            enriched = salted_join(asked, offers, OFFER, "left", spread_by=["recipient_id"])
+            asked = materialize(wanted_offers(new, scopes))
+            wanted = asked.select(*OFFER).distinct()
+            found = offers.read(near=wanted).join(wanted, OFFER, "left_semi")
+            enriched = salted_join(asked, found, OFFER, "left", spread_by=["recipient_id"])
             store.append_once(label, "recipients", enriched.select(*schema.names))
 
         process_batches(first_arrivals(recipients), f"{output_dir}/checkpoint", enrich)

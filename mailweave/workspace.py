@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mailweave-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,7 +39,7 @@ def temporary_folder(spark: SparkSession) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return folder
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -90,16 +91,28 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder that Spark has written holds more than its success marker."""
-    file_system, path = _locate(spark, folder)
-    return any(status.getPath().getName() != "_SUCCESS" for status in file_system.listStatus(path))
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, failing if there is one already."""
+def arrow_address(spark: SparkSession, location: str) -> str:
+    """`location` as a URI for Arrow's file systems, through which Python tasks reach it."""
     file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
+
+
+def create_marker(spark: SparkSession, location: str, overwrite: bool = False) -> None:
+    """Create an empty file. Unless `overwrite` is set, it fails if there is one already."""
+    file_system, path = _locate(spark, location)
+    file_system.create(path, overwrite).close()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in for a local session's shared folder. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="mailweave-", ignore_cleanup_errors=True)
 
 
 def _locate(spark: SparkSession, location: str):

@@ -149,6 +149,11 @@ def hotel(row_id, hotel_id, name, **changes):
     return dict(row_id=row_id, hotel_id=hotel_id, hotel_name=name, **usual) | changes
 
 
+def change(change_id, op, row):
+    """A change to the hotel `row`."""
+    return dict(change_id=change_id, op=op, **row)
+
+
 def mailing(requests, definitions, hotels):
     """The tables of a mailer in which `request`, `definition` and `hotel` fit together."""
     return {
@@ -166,6 +171,12 @@ def bag(frame):
     return Counter(map(tuple, frame.collect()))
 
 
+def text_at(extents):
+    """The text in these extents of local files, read without the library."""
+    pieces = (Path(path).read_bytes()[int(start) :][: int(size)] for path, start, size in extents)
+    return b"".join(pieces).decode()
+
+
 def run_sql(data_dir, sql):
     """The column names and the rows that DuckDB finds for `sql` over a data folder."""
     with duckdb.connect() as database:
@@ -198,6 +209,7 @@ def large_input_paths(spark):
     """Make small inputs take the paths of large ones: no broadcasts, and salted joins."""
     no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with pytest.MonkeyPatch.context() as patch, no_broadcasts:
+        patch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
         patch.setattr(skew, "MIN_HOT_ROWS", 2)
         patch.setattr(skew, "PROBE_SHARE", 1.0)
         patch.setattr(skew, "ROW_GROUP_BYTES", 0)

@@ -6,7 +6,11 @@ from datetime import datetime, timedelta
 import pytest
 
 from mailweave.operators.as_of import SUBMISSIONS_PER_ERA
+from mailweave.jobs.preparation import active_definitions
+from mailweave.operators.as_of import SUBMISSIONS_PER_ERA, same_era
+from mailweave.operators.lookups import Lookups
 from mailweave.plans.lookups import lookup_as_of_submission, lookup_diff_between_runs
+from mailweave.sources.tables import Tables
 from mailweave.statements import statement
 from tests.support import (
     assert_matches_sql,
@@ -61,3 +65,14 @@ def test_each_run_gets_the_winners_among_the_rows_edited_by_then(spark, data_dir
 def test_launches_are_compared_across_eras(spark, data_dir, like_a_cluster):
     differences = lookup_diff_between_runs(spark, data_dir)
     assert_matches_sql(differences, data_dir, statement("lookup_diff_between_runs"))
+
+
+def test_an_outlier_doesn_t_crowd_the_other_submissions_into_one_era(spark, tmp_path):
+    moments = [START + timedelta(seconds=no) for no in range(320)] + [START + timedelta(days=999)]
+    requests = [request(no, submitted_at=moment) for no, moment in enumerate(moments)]
+    hotels = [hotel(no, 5, "edit", updated_at=moment) for no, moment in enumerate(moments)]
+    definitions = [definition(no) for no in range(len(moments))]
+    tables = Tables(spark, write_tables(tmp_path, mailing(requests, definitions, hotels)))
+    runs = tables["run_requests"].select("run_id", "submitted_at")
+    lookups = Lookups(active_definitions(tables), tables.content, runs)
+    assert same_era(lookups, lookups.specs).count() <= SUBMISSIONS_PER_ERA * len(moments)

@@ -14,7 +14,7 @@ from mailweave.sinks.stored_table import StoredTable
 from mailweave.sources import databases
 from mailweave.sources.databases import ContentStores, Database
 from mailweave.sources.tables import CONTENT_TABLES, Tables
-from tests.support import NOON, bag, definition, mailing, plan_of, write_tables
+from tests.support import NOON, bag, definition, hotel, mailing, plan_of, request, write_tables
 
 # Where the routes of the odd tables point.
 STORE_OF = {
@@ -22,6 +22,7 @@ STORE_OF = {
     "destination_content": "linked",
     "config_loyalty": "environment",
     "table_routes": "environment",
+    "process_config": "environment",
 }
 
 
@@ -94,7 +95,45 @@ def test_a_run_reads_routed_content_and_logs_to_the_audit_database(spark, settin
     details = Database(**audit).table(spark, "details_log")
     assert len(details.columns) == 9 and details.count() == 6 + 4
     central = Database(**audit).table(spark, "central_log").first()
-    assert (central.source_id, central.status, central.start_date.hour) == (5, "run_failed", 12)
+    assert (central.status, central.start_date.hour) == ("run_failed", 12)
+    configured = Database(**settings["environment"]).table(spark, "process_config").collect()
+    own = [row.id for row in configured if (row.locale, row.brand) == ("en_US", "Brand House")]
+    assert central.source_id == min(own) and central.source_name != "mailer"
+
+
+def test_each_environment_has_its_stores_and_gets_its_audit_rows_after_an_outage(spark, tmp_path):
+    requests = [request(1), request(2, env_type="test"), request(3, env_type=None)]
+    settings = {}
+    for env_type in ("prod", "test"):
+        hotels = [hotel(1, 5, f"latest in {env_type}", updated_at=NOON), hotel(2, 5, "outdated")]
+        routes = {"table_routes": [dict(route_id=1, env_type=env_type, table_name="hotel_content")]}
+        own = Tables(spark, write_tables(tmp_path / env_type, mailing([], [], hotels) | routes))
+        settings[env_type] = {store: new_database() for store in (*STORE_OF.values(), "audit")}
+        for name in ("hotel_content", "table_routes", "process_config"):
+            rows = own[name].drop("row_id")
+            database = Database(**settings[env_type][STORE_OF[name]])
+            database.append(rows.toDF(*map(str.upper, rows.columns)), name)
+    (tmp_path / "databases.json").write_text(json.dumps(settings))
+    handed_over = mailing(requests, [definition(1), definition(2)], []) | {"process_config": []}
+    arguments = [
+        *("serve", "--data_dir", write_tables(tmp_path, handed_over)),
+        *("--output_dir", str(tmp_path / "output"), "--databases", f"{tmp_path}/databases.json"),
+        *("--order_by", "hotel_content", "updated_at"),
+    ]
+
+    def unreachable(*_):
+        raise ConnectionError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Database, "append", unreachable)
+        cli.execute(spark, arguments)
+    for _ in range(2):
+        assert cli.execute(spark, arguments) == "bad_parameters: 1\nok: 2"
+
+    entries = Publication(spark, str(tmp_path / "output")).entries().select("run_id", "col_value")
+    assert set(bag(entries)) == {(1, "latest in prod"), (2, "latest in test")}
+    logs = (Database(**own["audit"]).table(spark, "details_log") for own in settings.values())
+    assert [log.count() for log in logs] == [6, 6 + 2]
 
 
 def test_table_names_from_templates_never_reach_sql_unchecked():

@@ -1,21 +1,22 @@
 """The text exports, read back with Python's own JSON reader and compared with its ``repr``."""
 
 import json
-from collections import defaultdict
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from mailweave.functions.literals import string_literal
-from mailweave.jobs.preparation import published_lookups
+from mailweave.jobs.serving import ServingOptions, serve_pending
 from mailweave.plans.publishing import dictionary_text_export, legacy_literal_export
+from mailweave.sinks.publication import Publication
 from mailweave.sinks.text_export import JsonExport, LiteralExport
 from mailweave.sources.tables import Tables
 from mailweave.statements import statement
 from tests.odd_rows import TEXTS, odd_tables
-from tests.support import definition, hotel, mailing, request, run_sql, write_tables
+from tests.support import definition, hotel, mailing, request, run_sql, text_at, write_tables
 
 SHOWN = ["hotel_name", "price", "refundable", "row_id", "stars", "updated_at", "valid_until"]
 
@@ -26,10 +27,11 @@ def files_in(folder):
 
 def test_json_files_hold_every_entry_unchanged(spark, odd_dir, tmp_path):
     dictionary_text_export(spark, odd_dir, str(tmp_path))
+    (file,) = files_in(tmp_path / "json")
     exported = {
-        (int(file.parent.name.removeprefix("run_id=")), content_id, column, key, value)
-        for file in files_in(tmp_path / "text")
-        for line in file.read_bytes().splitlines()
+        (extent["run_id"], content_id, column, key, value)
+        for extent in pq.read_table(tmp_path / "json_index").to_pylist()
+        for line in text_at([(file, extent["offset"], extent["length"])]).split("\n")[:-1]
         for content_id, columns in json.loads(line).items()
         for column, keyed in columns.items()
         for key, value in keyed.items()
@@ -45,7 +47,7 @@ def test_a_later_export_replaces_only_its_own_folders(spark, tmp_path):
     rerun = mailing([request(3)], [definition(3, "%%h.brand%%")], hotels)
     dictionary_text_export(spark, write_tables(tmp_path / "both", both), output_dir)
     dictionary_text_export(spark, write_tables(tmp_path / "rerun", rerun), output_dir)
-    exported = JsonExport(spark, output_dir).read()
+    exported = JsonExport().dictionaries(Publication(spark, output_dir))
     assert {row.run_id: row.dictionary for row in exported.collect()} == {
         2: {"7hotel_contenthotel_idlocale1": {"hotel_name": {"5en_us": "Seaview"}}},
         3: {"7hotel_contenthotel_idlocale1": {"brand": {"5en_us": "HOUSE"}}},
@@ -96,18 +98,18 @@ def typed_mailing(tmp_path_factory):
 def test_each_literal_record_is_one_file_as_python_prints_it(spark, typed_mailing, tmp_path):
     data_dir, records = typed_mailing
     returned = legacy_literal_export(spark, data_dir, str(tmp_path))
-    files = files_in(tmp_path / "text")
+    files = files_in(tmp_path / "literal")
     assert [file.read_bytes() for file in files] == [text.encode() for text in records.values()]
     assert dict(returned.select("run_id", "text").collect()) == records
 
 
 def test_the_pieces_of_a_long_record_give_it_whole(spark, typed_mailing, tmp_path, like_a_cluster):
     data_dir, records = typed_mailing
-    holders, lookups = published_lookups(Tables(spark, data_dir))
-    export = LiteralExport(spark, str(tmp_path))
-    export.write(holders, lookups, piece_bytes=500)
-    pieces = defaultdict(list)
-    for row in export.read().orderBy(F.asc_nulls_last("piece_no")).collect():
-        pieces[row.run_id].append(row.text)
-    assert len(pieces[1]) > 5
-    assert {run_id: "".join(texts) for run_id, texts in pieces.items()} == records
+    publication, export = Publication(spark, str(tmp_path)), LiteralExport(piece_bytes=500)
+    serve_pending(Tables(spark, data_dir), publication, options=ServingOptions([export]))
+    files = {}
+    for holder in publication.holders().collect():
+        (directory,) = {Path(path).parent for path, *_ in export.locate(publication, holder.folder)}
+        files[holder.run_id] = [file.read_bytes() for file in sorted(directory.iterdir())]
+    assert len(files[1]) > 5
+    assert {run_id: b"".join(pieces).decode() for run_id, pieces in files.items()} == records

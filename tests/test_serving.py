@@ -3,15 +3,27 @@
 import ast
 import json
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailweave import cli
-from mailweave.jobs.serving import RunFailed, RunRequest, serve_pending, serve_run, stage_requests
+from mailweave.jobs.serving import RunFailed, RunRequest, ServingOptions, serve_pending, serve_run
+from mailweave.sinks import batches as commit_log
 from mailweave.sinks.publication import Publication
+from mailweave.sinks.text_export import TEXT_FORMATS
 from mailweave.sources.tables import Tables
-from tests.support import NOON, add_file, bag, definition, hotel, mailing, request, write_tables
+from tests.support import (
+    NOON,
+    add_file,
+    bag,
+    definition,
+    hotel,
+    mailing,
+    request,
+    text_at,
+    write_tables,
+)
 
 MARKETING = "Environment_prod/Job_prod/2024-05-01/en_us/marketing"
 LOYALTY = "Environment_prod/Job_prod/2024-05-01/en_us/loyalty"
@@ -46,8 +58,8 @@ def publication(spark, tmp_path):
     return Publication(spark, str(tmp_path / "output"))
 
 
-def serve(tables, publication, name):
-    return serve_run(tables, publication, RunRequest(**REQUESTS[name]))
+def serve(tables, publication, name, **options):
+    return serve_run(tables, publication, RunRequest(**REQUESTS[name]), ServingOptions(**options))
 
 
 def held(publication):
@@ -72,8 +84,16 @@ def test_only_a_later_successful_run_replaces_a_folder(tables, publication):
 
 
 def test_a_stopped_job_shows_nothing_and_a_restart_serves_each_request_once(tables, publication):
-    stage_requests(tables, publication, tables["run_requests"])
+    def killed(_batch):
+        raise SystemExit
+
+    exports = list(TEXT_FORMATS.values())
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(commit_log.Batch, "commit", killed)
+        serve_pending(tables, publication, options=ServingOptions(exports))
     assert publication.entries().isEmpty() and publication.audit().isEmpty()
+    for export in exports:
+        assert not export.locate(publication, MARKETING) and export.read(publication).isEmpty()
 
     serve_pending(tables, publication, waves=2)
     batches = publication.store.committed()
@@ -91,6 +111,39 @@ def test_a_stopped_job_shows_nothing_and_a_restart_serves_each_request_once(tabl
         publication.compact_into(compacted)
 
 
+def test_a_folder_s_text_is_always_that_of_the_run_that_holds_it(tables, publication):
+    export = TEXT_FORMATS["json"]
+    for name in ("first", "early", "empty"):
+        serve(tables, publication, name, exports=[export])
+    assert "Seaview" in text_at(export.locate(publication, MARKETING))
+    assert text_at(export.locate(publication, LOYALTY)) == "{}\n"
+    serve(tables, publication, "rerun")
+    assert not export.locate(publication, MARKETING)
+
+
+def test_a_run_reads_no_more_files_after_many_commits(tables, publication, monkeypatch):
+    monkeypatch.setattr(commit_log, "PAGE_SIZE", 2)
+    serve(tables, publication, "first")
+    failed = publication.runs().withColumn("outcome", F.lit("no_flag"))
+    files_read = []
+    for _ in range(12):
+        publication.publish(publication.stage_failures(failed), [NOON])
+        files_read.append(len(publication.holders().inputFiles()))
+    assert max(files_read) <= 5
+    assert bag(publication.runs().drop("files")) == bag(
+        publication.runs(publication.store.committed()).drop("files")
+    )
+
+    listed, list_folder = set(), commit_log.list_folder
+    monkeypatch.setattr(
+        commit_log, "list_folder", lambda spark, path: listed.add(path) or list_folder(spark, path)
+    )
+    serve(tables, publication, "early")
+    pages = {path.removeprefix(f"{publication.store.path}/_commits/") for path in listed}
+    assert {page for page in pages if page.isdigit()} == {"5", "6"}
+    assert held(publication) == {(MARKETING, 2, "Seaview")}
+
+
 def test_serving_a_run_again_picks_up_new_content(spark, tmp_path, publication):
     data_dir = write_tables(tmp_path, mailing([], [definition(2)], [hotel(1, 5, "old")]))
     serve(Tables(spark, data_dir), publication, "first")
@@ -129,10 +182,12 @@ def test_a_run_can_take_its_definitions_from_its_own_folder(tables, publication,
 def test_a_run_can_export_its_dictionary_for_consumers_to_locate(tables, publication, capsys):
     assert cli.main([*run_arguments(tables, publication), "--text", "json", "literal"]) == 0
     dictionary = {"7hotel_contenthotel_idlocale1": {"hotel_name": {"5en_us": "Seaview"}}}
-    locate = ["locate", "--output_dir", publication.store.path, "--text"]
+    source, compacted = publication.store.path, f"{publication.store.path} 50% ü"
+    cli.execute(tables.spark, ["compact", "--source_dir", source, "--output_dir", compacted])
+    locate = ["locate", "--output_dir", compacted, "--text"]
     for text_format, parse in {"json": json.loads, "literal": ast.literal_eval}.items():
-        (file,) = Path(cli.execute(tables.spark, [*locate, text_format, MARKETING])).glob("part-*")
-        assert parse(file.read_text(encoding="utf-8")) == dictionary
+        lines = cli.execute(tables.spark, [*locate, text_format, MARKETING]).splitlines()
+        assert parse(text_at(line.split("\t") for line in lines)) == dictionary
     assert cli.main([*locate, "json", LOYALTY]) == 1
     assert f"holds no text for {LOYALTY}" in capsys.readouterr().err
 

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from mailweave import workspace
-from mailweave.sinks import stored_table
+from mailweave.sinks import batches, stored_table
 from mailweave.sinks.batches import BatchStore
-from mailweave.sinks.stored_table import StoredTable, store_table
+from mailweave.sinks.stored_table import BucketedTable, StoredTable, store_table
 from tests.support import bag
 
 SCHEMA = "key string, value int"
@@ -23,6 +23,36 @@ def test_a_batch_is_invisible_until_it_is_committed(spark, tmp_path):
     assert store.read("rows", SCHEMA).collect() == [("a", 1, batch.name)]
 
 
+def test_commits_fill_pages_and_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "PAGE_SIZE", 2)
+    store = BatchStore(spark, str(tmp_path))
+    slow = store.begin("a_slow_one")
+    for no in range(21):
+        store.begin(f"load_{no}").commit()
+        assert store.last_page() == no // 2
+    assert not slow.is_committed()
+    slow.commit()
+    assert slow.is_committed() and slow in next(store.pages_backwards())
+    assert [batch.label for batch in store.committed()][1:] == [f"load_{no}" for no in range(21)]
+
+
+def test_only_touched_buckets_are_read_and_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MERGES_BEFORE_COMPACTION", 2)
+    start = spark.range(100).selectExpr("string(id) AS key", "0 AS value")
+    table = BucketedTable(spark, str(tmp_path), start.schema, ["key"], ["key"], buckets=8)
+    table.replace(start)
+    files, one = set(table.read().inputFiles()), start.where("key = '7'")
+    assert len(files) == 8 and len(table.read(near=one).inputFiles()) == 1
+
+    for value in (1, 2):
+        table.merge(one.selectExpr("key", f"{value} AS value", "false AS deleted"))
+        assert ("7", value) in bag(table.read(near=one))
+    assert len(files & set(table.read().inputFiles())) == 7
+    assert bag(table.read()) == {(str(no), 2 * (no == 7)): 1 for no in range(100)}
+    with pytest.raises(ValueError, match="has 8 buckets"):
+        BucketedTable(spark, str(tmp_path), start.schema, ["key"], ["key"], buckets=9).read()
+
+
 def test_a_label_is_appended_once(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path))
     for label in ("stream-1", "stream-1", "stream-2"):

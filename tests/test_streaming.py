@@ -7,10 +7,21 @@ from pyspark.errors import StreamingQueryException
 
 from mailweave.queries import all_queries
 from mailweave.session import STATE_STORE_SETTINGS
-from mailweave.sinks.batches import Batch
+from mailweave.sinks import stored_table
+from mailweave.sinks.batches import Batch, BatchStore
 from mailweave.statements import statement
 from tests.odd_rows import odd_tables
-from tests.support import add_file, assert_matches_sql, bag, run_sql, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    bag,
+    change,
+    definition,
+    hotel,
+    mailing,
+    run_sql,
+    write_tables,
+)
 
 STREAMED_TABLE = {
     "stream_run_requests": "run_requests",
@@ -21,6 +32,7 @@ STREAMED_TABLE = {
     "stream_failure_windows": "audit_log",
     "stream_stalled_attempts": "audit_log",
 }
+BUCKETED_STREAMS = ["stream_hotel_lookup", "stream_edit_bursts", "stream_traveler_enrichment"]
 
 
 class Deliveries:
@@ -62,6 +74,31 @@ def test_a_stream_carries_on_after_a_crash_in_the_middle_of_a_batch(spark, tmp_p
     stream.run_and_compare()
 
 
+@pytest.mark.parametrize("name", BUCKETED_STREAMS)
+def test_a_batch_of_one_row_reads_only_the_buckets_it_touches(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(stored_table, "MERGES_BEFORE_COMPACTION", 1)
+    hotels = [hotel(no, no, "old", tpid=no) for no in range(1, 41)]
+    rows = {
+        "hotel_changes": [change(no, "upsert", hotels[no % 40]) for no in range(41)],
+        "travelers": [dict(recipient_id=no, run_id=1, hotel_id=1, locale="en_us") for no in (1, 2)],
+    }[STREAMED_TABLE[name]]
+    tables = mailing([], [definition(1)], hotels) | {STREAMED_TABLE[name]: rows[:-1]}
+    data_dir, output_dir = write_tables(tmp_path, tables), str(tmp_path / "output")
+    all_queries()[name](spark, data_dir, output_dir, buckets=8)
+
+    def noting(store, table, schema, folders, read=BatchStore.read_folders):
+        buckets_read.extend([len(folders)] * (table == "rows" and "bucket=" in str(folders)))
+        return read(store, table, schema, folders)
+
+    buckets_read = []
+    monkeypatch.setattr(BatchStore, "read_folders", noting)
+    add_file(data_dir, STREAMED_TABLE[name], rows[-1:])
+    result = all_queries()[name](spark, data_dir, output_dir, buckets=8)
+    # Only the result that is returned in the end may read a whole table.
+    assert buckets_read[0] == 1 and set(buckets_read[:-1]) <= {1}
+    assert_matches_sql(result, data_dir, statement(name))
+
+
 def test_intake_stores_each_spec_and_each_reject_once(spark, tmp_path):
     stream = Deliveries(spark, "stream_definition_intake", tmp_path)
     stream.run()
