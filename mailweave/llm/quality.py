@@ -8,23 +8,33 @@ language's by Jensen-Shannon distance. Everything here is made of built-in funct
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailweave.llm.columns import broadcast_if_small, let, text_or_empty, unused_name, with_fields
+from mailweave.llm.columns import let, text_or_empty, unused_name, with_fields
+from mailweave.operators.skew import broadcast_if_small
 from mailweave.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+OTHER_WHITE_SPACE = r"[\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 8
 
-# Besides white space and small or caseless letters: capitals, digits, and the punctuation of
-# sentences. All remaining characters make the last class.
-PLAIN_RUN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]++"
-MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:!?'"()¿¡。、，\p{Pd}\p{Pi}\p{Pf}]""")
-
+# The classes besides spaces and small letters: capitals, digits, the punctuation of sentences,
+# line breaks and tabs, and all other signs.
+PUNCTUATION = r""".,;:!?'"()¿¡。、，\p{Pd}\p{Pi}\p{Pf}"""
+MARKED_CLASSES = (
+    r"\p{Lu}",
+    r"\p{N}",
+    f"[{PUNCTUATION}]",
+    OTHER_WHITE_SPACE,
+    rf"[^\p{{L}}\p{{M}}\p{{N}}\s{PUNCTUATION}]",
+)
+
+SHARE_PARTS = 10_000
 COMMON_WORDS = 16
 # A reference takes about a kilobyte.
 MAX_BROADCAST_LANGUAGES = 10_000
@@ -46,25 +56,33 @@ class QualityLimits:
 def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
     """The histograms of all texts of each ``lang``, with null as a language of its own.
 
-    The columns are ``lang``, ``char_counts``, the most frequent ``common_words`` (ties go to the
-    first by spelling) and their ``word_counts``, the last of which is for all other words. Words
-    are here lower-cased runs of letters.
+    The columns are ``lang``, ``char_shares``, the most frequent ``common_words`` made of letters
+    (ties go to the first by spelling) and their ``word_counts``, the last of which is for all other
+    words. A class's share is its median over the texts, so that junk doesn't shift it.
     """
-    classes = docs.select("lang", F.posexplode(_char_counts(text_or_empty())).alias("no", "chars"))
-    by_class = classes.groupBy("lang", "no").agg(F.sum("chars").alias("chars"))
-    chars = by_class.groupBy("lang").agg(_in_order("no", "chars").alias("char_counts"))
+    # Shares in whole parts take few values, which keeps the state of an exact median small.
+    share = F.round(SHARE_PARTS * F.col("chars").cast("bigint") / F.col("length"))
+    classes = docs.where(F.col("text") != "").select(
+        "lang",
+        F.length("text").alias("length"),
+        _char_counts(F.col("text")).alias("counts"),
+    )
+    each = classes.select("lang", "length", F.posexplode_outer("counts").alias("no", "chars"))
+    by_class = each.groupBy("lang", "no").agg(F.median(share).cast("bigint").alias("share"))
+    chars = by_class.groupBy("lang").agg(_in_order("no", "share").alias("char_shares"))
 
-    occurrences = docs.select("lang", F.explode(_letter_runs(F.col("text"))).alias("word"))
+    occurrences = docs.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     counted = materialize(occurrences.groupBy("lang", "word").count())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = counted.withColumn("rank", rank).where(F.col("rank") <= common_words)
+    spelt = counted.where(F.col("word").rlike(r"^[\p{L}\p{M}]++\z"))
+    common = spelt.withColumn("rank", rank).where(F.col("rank") <= common_words)
     listed = common.groupBy("lang").agg(
         _in_order("rank", "word").alias("common_words"), _in_order("rank", "count").alias("counts")
     )
     totals = counted.groupBy("lang").agg(F.sum("count").alias("total"))
     word_counts = F.array_append("counts", F.col("total") - _total(F.col("counts")))
     return _by_language(_by_language(chars, listed), totals).select(
-        "lang", "char_counts", "common_words", word_counts.alias("word_counts")
+        "lang", "char_shares", "common_words", word_counts.alias("word_counts")
     )
 
 
@@ -86,27 +104,31 @@ def judge_quality(
     that chance gives a text of that length. A null or empty text has no words and isn't kept.
     """
     name = unused_name(docs, "reference")
-    histograms = F.struct("char_counts", "common_words", "word_counts").alias(name)
+    histograms = F.struct("char_shares", "common_words", "word_counts").alias(name)
     stored = materialize(references.select("lang", histograms))
     joined = _by_language(docs, broadcast_if_small(stored, MAX_BROADCAST_LANGUAGES))
 
     text, reference = text_or_empty(), F.col(name)
-    char_fit = _fit(_char_counts(text), reference["char_counts"], limits.min_histogram_chars)
-    word_counts = let(reference["common_words"], lambda words: _word_counts(text, words))
-    word_fit = _fit(word_counts, reference["word_counts"], limits.min_histogram_words)
-    measures = F.struct(
-        let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda w: _counts(text, w)).alias("counts"),
-        char_fit.alias("chars"),
-        F.when(F.col("lang").isNotNull(), word_fit).alias("words"),
-    )
-    return with_fields(joined, let(measures, lambda found: _verdict(found, limits))).drop(name)
+    char_fit = _fit(_char_counts(text), reference["char_shares"], limits.min_histogram_chars)
+
+    def measures(words: Column) -> Column:
+        word_counts = let(reference["common_words"], lambda common: _word_counts(words, common))
+        word_fit = _fit(word_counts, reference["word_counts"], limits.min_histogram_words)
+        return F.struct(
+            _counts(text, words).alias("counts"),
+            char_fit.alias("chars"),
+            F.when(F.col("lang").isNotNull(), word_fit).alias("words"),
+        )
+
+    verdict = let(let(_words(text), measures), lambda found: _verdict(found, limits))
+    return with_fields(joined, verdict).drop(name)
 
 
 def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
     """The distance of two histograms: 0 if in proportion, 1 if disjoint, null if one is empty."""
 
-    def shares(histogram: Column) -> Column:
-        return let(_total(histogram), lambda n: F.transform(histogram, lambda c: F.try_divide(c, n)))
+    def shares(bins: Column) -> Column:
+        return let(_total(bins), lambda total: F.transform(bins, lambda n: F.try_divide(n, total)))
 
     def bits(own: Column, other: Column) -> Column:
         return F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (own + other)))
@@ -129,25 +151,24 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
 
 
-def _letter_runs(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+def _words(text: Column) -> Column:
+    """The matches of `WORD`. Splitting at a single character is much faster than matching."""
+    return F.array_remove(F.split(F.regexp_replace(text, OTHER_WHITE_SPACE, " "), " "), "")
 
 
 def _char_counts(text: Column) -> Column:
     """How many characters of each class `text` has. Most classes are counted on a small rest."""
 
-    def histogram(parts: Column) -> Column:
-        rest, spaces = parts["rest"], parts["spaces"]
-        marked = [F.regexp_count(rest, F.lit(pattern)) for pattern in MARKED_CLASSES]
-        others = F.length(F.regexp_replace(rest, "|".join(MARKED_CLASSES), ""))
-        return F.array(spaces, F.length(text) - F.length(rest) - spaces, *marked, others)
+    def counted(rest: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        return F.array(spaces, *(F.regexp_count(rest, F.lit(marked)) for marked in MARKED_CLASSES))
 
-    rest = F.regexp_replace(text, PLAIN_RUN, "").alias("rest")
-    return let(F.struct(rest, F.regexp_count(text, F.lit(r"\s")).alias("spaces")), histogram)
+    counts = let(F.regexp_replace(text, "[a-z ]++", ""), counted)
+    return let(counts, lambda counts: F.array_prepend(counts, F.length(text) - _total(counts)))
 
 
-def _word_counts(text: Column, common_words: Column) -> Column:
-    """How often `text` has each of the `common_words`, and how many other words."""
+def _word_counts(words: Column, common_words: Column) -> Column:
+    """How many of `words` are each of the `common_words`, and how many are none of them."""
 
     def histogram(places: Column) -> Column:
         def of_common(hits: Column) -> Column:
@@ -158,7 +179,7 @@ def _word_counts(text: Column, common_words: Column) -> Column:
 
         return let(F.array_remove(places, 0), of_common)
 
-    places = F.transform(_letter_runs(text), lambda word: F.array_position(common_words, word))
+    places = F.transform(words, lambda word: F.array_position(common_words, word))
     return let(places, histogram)
 
 
@@ -188,28 +209,39 @@ def _counts(text: Column, words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many of `words` lie in a window that occurs more than once among them."""
-    width = REPEAT_WINDOW_WORDS
+    """How many of `words` lie in a window that occurs more than once among them.
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(entry: Column, no: Column) -> Column:
-            before, after = (F.get(ordered, no + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    A hash of some of their words rules out most windows, and the others are compared in full.
+    """
+    width, low_bits = REPEAT_WINDOW_WORDS, (1 << 32) - 1
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def among(ordered: Column) -> Column:
+            def has_twin(entry: Column, no: Column) -> Column:
+                before, after = (key(F.get(ordered, no + step)) for step in (-1, 1))
+                return (key(entry) == before) | (key(entry) == after)
+
+            return F.filter(ordered, has_twin)
+
+        return let(F.sort_array(entries), among)
+
+    def hash_and_start(start: Column) -> Column:
+        hashed = F.hash(*(words[start + no] for no in (0, 2, 5, 7)))
+        return F.shiftleft(hashed.cast("bigint"), 32) + start
+
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(low_bits).cast("int")
+        window = F.array_join(F.slice(words, start + 1, width), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, no: F.get(starts, no + 1) - start)
         return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(width))))
 
-    def among(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, no: F.struct(w.alias("window"), no.alias("start")))
-        count = let(let(F.sort_array(placed), starts_of_repeats), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
-
-    firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(firsts, lambda first: F.array_join(F.slice(words, first, width), " "))
-    return F.when(F.size(words) > width, let(windows, among)).otherwise(0)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - width), hash_and_start)
+    suspects = with_twin(hashed, lambda entry: F.shiftright(entry, 32))
+    repeats = with_twin(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+    return F.when(F.size(words) > width, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
 
 
 def _verdict(found: Column, limits: QualityLimits) -> Column:

@@ -8,6 +8,7 @@ from pytest import approx
 
 from mailweave.llm import quality, queries
 from mailweave.llm.quality import judge_quality, language_references
+from mailweave.sources.tables import Tables
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 
@@ -19,10 +20,11 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = {at + no for at, window in enumerate(windows) if times[window] > 1 for no in range(8)}
+    repeated = {at + no for at, own in enumerate(windows) if times[own] > 1 for no in range(8)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    copied_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, copied_lines, len(repeated), failed
 
 
 def distance(one, other):
@@ -56,12 +58,13 @@ def test_distances_and_their_guards(spark, monkeypatch, like_a_cluster):
     monkeypatch.setattr(quality, "MAX_BROADCAST_LANGUAGES", 0)
     known = [("en", "The cat, the dog and the 7 öwls #"), (None, "no language"), ("empty", None)]
     references = language_references(spark.createDataFrame(known, "lang string, text string"), 2)
-    text = "THE end! " * 30
-    rows = [(0, "en", text), (1, "en", "short"), (2, None, text), (3, "new", text), (4, "empty", text)]
+    text = "the END! " * 30
+    rows = [(0, "en", text), (1, "en", "short"), (2, None, text)]
+    rows += [(3, "new", text), (4, "empty", text)]
     docs = spark.createDataFrame(rows, "doc_id int, lang string, text string")
     english, short, nameless, *unknown = by_id(judge_quality(docs, references))
-    assert english.char_distance == approx(distance([2, 3, 3, 0, 1, 0], [8, 21, 1, 1, 1, 1]))
-    assert english.word_distance == approx(distance([1, 0, 1], [3, 1, 3]))
+    assert english.char_distance == approx(distance([3, 2, 3, 0, 1, 0], [6364, 2424, *[303] * 4]))
+    assert english.word_distance == approx(distance([1, 0, 1], [2, 1, 6]))
     assert nameless.char_distance > 0 and nameless.word_distance is None
     assert {(row.char_distance, row.word_distance) for row in (short, *unknown)} == {(None, None)}
 
@@ -73,7 +76,7 @@ def test_an_empty_table(spark):
 
 def test_the_query_agrees_with_the_labels_and_runs_no_python(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (Tables(spark, folder)[name] for name in ("documents", "labels"))
     result = queries.quality_verdicts(spark, folder)
     rows = result.join(docs, "doc_id").join(labels, "doc_id").collect()
     assert all(tuple(row[name] for name in COUNTS) == plain_counts(row.text) for row in rows)
