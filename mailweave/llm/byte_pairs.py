@@ -1,9 +1,9 @@
 """Byte-level byte-pair encoding and decoding, with the merges done by Spark expressions.
 
-Texts are gathered into bundles of some megabytes, each with the list of its distinct words. A
-higher-order function folds the ranked merges over the bytes of each of those words, looking the
-ranks up in a literal, and the texts' ids are then put together from their words'. Nothing is
-shuffled, so frequent words cause no skew.
+A higher-order function folds the ranked merges over the bytes of each distinct word, looking the
+ranks up in a literal. Texts are worked on in bundles of some megabytes. Words that many bundles
+have are folded once and broadcast, up to a fixed size; all others are folded in their bundle. So
+only distinct words are ever shuffled, and frequent ones cause no skew.
 """
 
 from __future__ import annotations
@@ -12,105 +12,111 @@ import base64
 import heapq
 import json
 import zlib
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from mailweave.llm import arrays
 from mailweave.llm.columns import let
+from mailweave.llm.pretokenizer import split_words
+from mailweave.workspace import materialize, scratch_space
 
-# How the rank files expect texts to be split into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-BUNDLE_BYTES = 12 << 20
+BUNDLE_BYTES = 4 << 20
+# With their ids, the words take up to five times as much.
+MAX_BROADCAST_WORD_BYTES = 20 << 20
 # The fold takes time with the square of a word's length.
-MAX_FOLDED_CHARS = 200
+MAX_FOLDED_BYTES = 200
 RANKS_PER_BUCKET = 2
 
+ID_LISTS = pa.list_(pa.int32())
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of each token's bytes, which is also its id, and the pattern that splits words."""
+    """The rank of each token's bytes, which is also its id."""
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
 
     @classmethod
-    def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def read(cls, path: str) -> Vocabulary:
         """Read a rank file, each line of which has a token in Base64 and its rank."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def pieces(self) -> list[bytes | None]:
-        """The bytes of each id, or None where the ranks have a gap."""
-        by_rank = {rank: token for token, rank in self.ranks.items()}
-        return [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
 
-
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: int = MAX_BROADCAST_WORD_BYTES
+) -> DataFrame:
     """Add the ``token_ids`` of each text; none if it is null or empty.
 
     In each word, the adjacent pieces that make the token of the lowest rank are merged, the
     leftmost first, until no two make a token. There are no special tokens. The rare words of more
-    than `MAX_FOLDED_CHARS` characters are merged by the same rule with a heap.
+    than `MAX_FOLDED_BYTES` are merged by the same rule with a heap. `max_broadcast_bytes` changes
+    how often a word is folded, never the result.
     """
-    rows = docs.drop("token_ids")
-    member = StructType().add("row", rows.schema).add("word_nos", ArrayType(IntegerType()))
-    schema = StructType().add("words", ArrayType(BinaryType())).add("members", ArrayType(member))
-    shared = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), vocabulary.pattern))
+    rows = docs.drop("token_ids").select(F.struct("*").alias("row"))
+    member = StructType([*rows.schema, *StructType.fromDDL("part_nos array<int>")])
+    schema = StructType.fromDDL("words array<binary>, runs array<array<int>>")
+    common = _common_words(docs, vocabulary, max_broadcast_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast((common, dict(vocabulary.ranks)))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in (batch["row"] for batch in batches):
             for at in arrays.text_slices(members.field("text"), BUNDLE_BYTES):
                 yield _bundle(members[at], *shared.value)
 
-    def with_ids(word_ids: Column) -> Column:
+    def with_ids(parts: Column) -> Column:
         def encoded(member: Column) -> Column:
-            ids = F.flatten(F.transform(member["word_nos"], lambda no: word_ids[no]))
+            ids = F.flatten(F.transform(member["part_nos"], lambda no: parts[no]))
             return F.struct(member["row"].alias("row"), ids.alias("token_ids"))
 
         return F.transform("members", encoded)
 
-    word_ids = let(
-        _rank_buckets(vocabulary.ranks),
-        lambda buckets: F.transform("words", lambda word: _word_ids(word, _rank_lookup(buckets))),
-    )
-    bundles = rows.select(F.struct("*").alias("row")).mapInArrow(bundle, schema)
-    return bundles.select(F.inline(let(word_ids, with_ids))).select("row.*", "token_ids")
+    word_ids = F.transform("words", lambda word: encode_word(word, vocabulary))
+    bundles = rows.mapInArrow(bundle, schema.add("members", ArrayType(member)))
+    encoded = bundles.select(F.inline(let(F.concat(word_ids, "runs"), with_ids)))
+    return encoded.select("row.*", "token_ids")
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that `token_ids` stand for; null for null. An unknown id is an error."""
-    return concatenate(token_ids, vocabulary.pieces())
+    return _concatenate(token_ids, {rank: token for token, rank in vocabulary.ranks.items()})
 
 
 def packed_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """`token_ids` as little-endian unsigned 32-bit integers, the form that data loaders read."""
-    ids = range(max(vocabulary.ranks.values()) + 1)
-    return concatenate(token_ids, [token_id.to_bytes(4, "little") for token_id in ids])
+    packed = {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()}
+    return _concatenate(token_ids, packed)
 
 
-def concatenate(numbers: Column, pieces: Sequence[bytes | None]) -> Column:
-    """The `pieces` with these `numbers`, one after the other."""
-    spelled = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
-    # Only strings can be joined in one step. Casts between them and binary leave the bytes alone.
-    table = _literal(spelled, "array<binary>").cast("array<string>")
-    unknown = F.raise_error("the vocabulary has no such id")
-    chosen = F.transform(numbers, lambda no: F.coalesce(F.get(table, no), unknown))
-    return F.array_join(chosen, "").cast("binary")
+def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
+    """The ids of one binary `word`, as an expression of built-in functions."""
+    # Spark scans a map for its key, so the ranks are spread over many small maps.
+    count = len(vocabulary.ranks) // RANKS_PER_BUCKET
+    buckets: list[dict[str, int]] = [{} for _ in range(count)]
+    for token, rank in vocabulary.ranks.items():
+        buckets[zlib.crc32(token) % count][token.hex().upper()] = rank
+
+    def with_ranks(ranks: Column) -> Column:
+        def rank_of(piece: Column) -> Column:
+            return ranks[F.crc32(piece) % count][F.hex(piece)]
+
+        whole = rank_of(word)
+        return F.when(whole.isNull(), _fold_merges(word, rank_of)).otherwise(F.array(whole))
+
+    return let(_literal(buckets, "array<map<string, int>>"), with_ranks)
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -118,20 +124,17 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _rank_buckets(ranks: Mapping[bytes, int]) -> Column:
-    """The ranks by the tokens' hex digits. Spark scans a map for a key, so there are many maps."""
-    buckets: list[dict[str, int]] = [{} for _ in range(len(ranks) // RANKS_PER_BUCKET)]
-    for token, rank in ranks.items():
-        buckets[zlib.crc32(token) % len(buckets)][token.hex().upper()] = rank
-    return _literal(buckets, "array<map<string, int>>")
-
-
-def _rank_lookup(buckets: Column) -> Callable[[Column], Column]:
-    return lambda piece: F.try_element_at(buckets[F.crc32(piece) % F.size(buckets)], F.hex(piece))
+def _concatenate(token_ids: Column, pieces: Mapping[int, bytes]) -> Column:
+    spelled = {no: base64.b64encode(piece).decode() for no, piece in pieces.items()}
+    table = _literal(list(map(spelled.get, range(max(spelled) + 1))), "array<binary>")
+    # Only strings can be joined in one step. Casts between them and binary leave the bytes alone.
+    strings, unknown = table.cast("array<string>"), F.raise_error("the vocabulary has no such id")
+    chosen = F.transform(token_ids, lambda no: F.coalesce(F.get(strings, no), unknown))
+    return F.array_join(chosen, "").cast("binary")
 
 
-def _word_ids(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids of the binary `word`.
+def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
+    """The ids of a `word` that isn't a token itself.
 
     The state of the fold is the ``cuts`` at which the pieces begin, and the ``ranks`` that each
     piece would have with the next. A merge removes one cut and changes the two ranks beside it.
@@ -140,19 +143,21 @@ def _word_ids(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     def rank(cuts: Column, first: Column, pieces: int) -> Column:
         return rank_of(word.substr(cuts[first], F.get(cuts, first + pieces) - cuts[first]))
 
-    def state(cuts: Column, pair_rank: Callable[[Column], Column]) -> Column:
-        ranks = F.transform(cuts, lambda _, no: pair_rank(no))
+    def state(cuts: Column, ranks: Column) -> Column:
         return F.struct(cuts.alias("cuts"), ranks.alias("ranks"))
 
     def merge_best(old: Column, _: Column) -> Column:
         def without(cut_no: Column) -> Column:
-            def pair_rank(cuts: Column, no: Column) -> Column:
-                before = F.when(no < cut_no - 2, old["ranks"][no])
-                return before.when(no < cut_no, rank(cuts, no, 2)).otherwise(old["ranks"][no + 1])
+            def merged(cuts: Column) -> Column:
+                def pair_rank(_: Column, no: Column) -> Column:
+                    moved = F.when(no >= cut_no, old["ranks"][no + 1])
+                    known = moved.when(no < cut_no - 2, old["ranks"][no])
+                    return known.otherwise(rank(cuts, no, 2))
 
-            fewer = F.filter(old["cuts"], lambda _, no: no != cut_no)
-            merged = let(fewer, lambda cuts: state(cuts, lambda no: pair_rank(cuts, no)))
-            return F.when(cut_no.isNull(), old).otherwise(merged)
+                return state(cuts, F.transform(cuts, pair_rank))
+
+            fewer = F.array_remove(old["cuts"], old["cuts"][cut_no])
+            return F.when(cut_no.isNull(), old).otherwise(let(fewer, merged))
 
         return let(F.array_position(old["ranks"], F.array_min(old["ranks"])).cast("int"), without)
 
@@ -160,48 +165,90 @@ def _word_ids(word: Column, rank_of: Callable[[Column], Column]) -> Column:
         firsts = F.sequence(F.lit(0), F.size(final["cuts"]) - 2)
         return F.transform(firsts, lambda no: rank(final["cuts"], no, 1))
 
-    def folded(cuts: Column) -> Column:
-        single_bytes = state(cuts, lambda no: rank(cuts, no, 2))
-        return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 2), single_bytes, merge_best, ids)
-
-    merged = let(F.sequence(F.lit(1), F.length(word) + 1), folded)
-    return F.when(rank_of(word).isNull(), merged).otherwise(F.array(rank_of(word)))
-
-
-def _bundle(rows: pa.StructArray, ranks: Mapping[bytes, int], pattern: str) -> pa.RecordBatch:
-    """One row with the distinct words of `rows`, and these rows with the numbers of their words."""
-    split = regex.compile(pattern).findall
-    numbers: dict[str | bytes, int] = defaultdict(count().__next__)
-    word_nos = []
-    for text in rows.field("text").fill_null(""):
-        words = split(text.as_py())
-        if max(map(len, words), default=0) > MAX_FOLDED_CHARS:
-            words = [piece for word in words for piece in _short_pieces(word, ranks)]
-        word_nos.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-    lists = arrays.list_array(np.concatenate(word_nos), arrays.bounds_of(list(map(len, word_nos))))
-    members = pa.StructArray.from_arrays([rows, lists], ["row", "word_nos"])
-    columns = {"words": pa.array(list(numbers), pa.binary()), "members": members}
+    def byte_pair_rank(cut: Column) -> Column:
+        return F.when(cut < F.length(word), rank_of(word.substr(cut, F.lit(2))))
+
+    every_byte = F.sequence(F.lit(1), F.length(word) + 1)
+    single_bytes = state(every_byte, F.transform(every_byte, byte_pair_rank))
+    return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 2), single_bytes, merge_best, ids)
+
+
+def _common_words(docs: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Table:
+    """Each ``word`` that enough bundles have, with its ``ids``; `max_bytes` of words at most."""
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"] for batch in batches):
+            for at in arrays.text_slices(texts, BUNDLE_BYTES):
+                words = split_words(texts[at])[0].unique().cast(pa.binary())
+                yield pa.record_batch({"word": words})
+
+    size = F.length("word")
+    words = docs.select("text").mapInArrow(distinct_words, "word binary")
+    level = F.floor(4 * F.log2(F.count("*"))).alias("level")
+    repeated = words.where(size <= MAX_FOLDED_BYTES).groupBy("word").agg(level).where("level > 0")
+    with scratch_space(docs.sparkSession):
+        stored = materialize(repeated)
+        levels = stored.groupBy("level").agg(F.sum(size)).orderBy(F.desc("level")).collect()
+        totals = accumulate(own for _, own in levels)
+        fitting = [level for (level, _), total in zip(levels, totals) if total <= max_bytes]
+        chosen = stored.where(F.col("level").isin(fitting))
+        spread = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        return spread.select("word", encode_word(F.col("word"), vocabulary).alias("ids")).toArrow()
+
+
+def _bundle(rows: pa.StructArray, common: pa.Table, ranks: Mapping[bytes, int]) -> pa.RecordBatch:
+    """One row with the distinct ``words`` that are left to fold, and the ``runs`` of ids between.
+
+    Its ``members`` are the `rows`, each with its ``part_nos``, which count the words first.
+    """
+    words, text_bounds = split_words(rows.field("text"))
+    numbered = words.dictionary_encode()
+    words, word_nos = numbered.dictionary.cast(pa.binary()), numbered.indices.to_numpy()
+    known = _known_ids(words, common, ranks)
+    is_open = known.is_null().to_numpy(zero_copy_only=False)
+
+    gaps = np.flatnonzero(is_open[word_nos])
+    part_bounds = arrays.distinct(np.concatenate([text_bounds, gaps, gaps + 1]))
+    firsts = word_nos[part_bounds[:-1]]
+    run_nos = is_open.sum() + np.arange(len(firsts))
+    part_nos = np.where(is_open[firsts], is_open.cumsum()[firsts] - 1, run_nos).astype(np.int32)
+    own_parts = arrays.list_array(part_nos, np.searchsorted(part_bounds, text_bounds))
+
+    ids = known.take(word_nos)
+    columns = {
+        "words": words.filter(is_open),
+        "runs": arrays.list_array(ids.values, ids.offsets.to_numpy()[part_bounds]),
+        "members": pa.StructArray.from_arrays([rows, own_parts], ["row", "part_nos"]),
+    }
     return pa.record_batch(
         {name: arrays.list_array(values, [0, len(values)]) for name, values in columns.items()}
     )
 
 
-def _short_pieces(word: str, ranks: Mapping[bytes, int]) -> list[str | bytes]:
-    """A word that is short enough to fold, or else its tokens, each of which is its own id."""
-    if len(word) <= MAX_FOLDED_CHARS:
-        return [word]
-    data = word.encode()
-    end_of = {start: start + 1 for start in range(len(data))}
+def _known_ids(words: pa.Array, common: pa.Table, ranks: Mapping[bytes, int]) -> pa.Array:
+    """The ids of those `words` that are common or too long to fold, and null for the others."""
+    places = pc.index_in(common["word"], words)
+    long = np.flatnonzero(pc.binary_length(words).to_numpy() > MAX_FOLDED_BYTES)
+    merged = [_merge_with_heap(word, ranks) for word in words.take(long).to_pylist()]
+    found = common["ids"].filter(places.is_valid()).cast(ID_LISTS)
+    ids = pa.concat_arrays([*found.chunks, pa.array([*merged, None], ID_LISTS)])
+    id_nos = np.full(len(words), len(ids) - 1)
+    id_nos[np.append(places.drop_null().to_numpy(), long)] = np.arange(len(ids) - 1)
+    return ids.take(id_nos)
+
+
+def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     pairs: list[tuple[int, int, int, int]] = []
 
     def offer(middle: int) -> None:
-        if 0 < middle < len(data):
+        if 0 < middle < len(word):
             start, end = start_of[middle], end_of[middle]
-            if data[start:end] in ranks:
-                heapq.heappush(pairs, (ranks[data[start:end]], start, middle, end))
+            if word[start:end] in ranks:
+                heapq.heappush(pairs, (ranks[word[start:end]], start, middle, end))
 
-    for middle in range(len(data)):
+    for middle in range(len(word)):
         offer(middle)
     while pairs:
         _, start, middle, end = heapq.heappop(pairs)
@@ -210,4 +257,4 @@ def _short_pieces(word: str, ranks: Mapping[bytes, int]) -> list[str | bytes]:
             end_of[start], start_of[end] = end, start
             offer(start)
             offer(end)
-    return [data[start:end] for start, end in end_of.items()]
+    return [ranks[word[start:end]] for start, end in end_of.items()]

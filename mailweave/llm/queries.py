@@ -34,7 +34,8 @@ PUBLIC_TRIAL_SECRET = "trial"
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are benchmark passages, and of which items."""
-    found = find_benchmark_passages(_documents(spark, data_dir), Tables(spark, data_dir)["benchmark"])
+    benchmark = Tables(spark, data_dir)["benchmark"]
+    found = find_benchmark_passages(_documents(spark, data_dir), benchmark)
     item_list = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",

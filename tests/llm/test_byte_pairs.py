@@ -3,17 +3,25 @@
 import hashlib
 import random
 import struct
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mailweave.llm import byte_pairs, queries
 from mailweave.llm.byte_pairs import Vocabulary, decode, encode
+from mailweave.llm.pretokenizer import SPLIT_PATTERN, split_words
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
+ALPHABET = [*"aeth sS'  \n\t\r019.!é語😀\xa0\u2003\x1f\x85٣", "'ll", "'re", "'l"]
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -22,24 +30,33 @@ def vocabulary():
 
 def library_encoder(vocabulary):
     ranks = dict(vocabulary.ranks)
-    own = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    own = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: own.encode_ordinary(text or "")
 
 
-def test_odd_texts_encode_like_the_library_and_decode_back(spark, vocabulary, monkeypatch):
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text() | st.lists(st.sampled_from(ALPHABET)).map("".join)))
+def test_words_are_the_matches_of_the_pattern(texts):
+    words, bounds = split_words(pa.array(texts, pa.string()))
+    found = [words[start:end].cast(pa.string()).to_pylist() for start, end in pairwise(bounds)]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2_000])
+def test_odd_texts_encode_like_the_library(spark, vocabulary, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(byte_pairs, "BUNDLE_BYTES", 5_000)
     draw = random.Random(1)
-    alphabet = [*"aeth sS'  \n\t\r019.!é語😀  \x1f\x85٣", "'ll", "'re"]
     texts = [
         *ODD_TEXTS,
         *ODD_TEXTS,
         "<|endoftext|> it's   I'LL\n\n x ",
-        *("".join(draw.choices(alphabet, k=60)) for _ in range(200)),
+        *("".join(draw.choices(ALPHABET, k=60)) for _ in range(200)),
         *(letter * length for letter in "a =語" for length in (7, 200, 201)),
         "".join(draw.choices("etaoinshré", k=30_000)),
         prose(1, 100_000),
     ]
-    encoded = encode(with_clashes(documents(spark, texts), "Token_Ids"), vocabulary)
+    docs = with_clashes(documents(spark, texts), "Token_Ids")
+    encoded = encode(docs, vocabulary, broadcast_bytes)
     rows = by_id(encoded.withColumn("decoded", decode(F.col("token_ids"), vocabulary)))
     assert [row.token_ids for row in rows] == list(map(library_encoder(vocabulary), texts))
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
