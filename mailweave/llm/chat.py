@@ -6,8 +6,11 @@ offsets, and each kind of segment is then scattered into one preallocated buffer
 
 from __future__ import annotations
 
+import operator
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.llm import arrays
-from mailweave.llm.columns import text_or_empty, with_fields
+from mailweave.llm.columns import let, text_or_empty, with_fields
 
 TURNS_PER_PART = 1_000
 
@@ -45,17 +48,11 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """`text` without any control string."""
-        for control in self.controls:
-            first, rest = re.escape(control[0]), re.escape(control[1:])
-            text = F.regexp_replace(text, rf"({first})(\\*{rest})", r"$1\\$2")
-        return text
+        return self._rewritten(text, self.controls, r"({})(\\*{})", r"$1\\$2")
 
     def unescape(self, text: Column) -> Column:
         """Undo `escape`."""
-        for control in reversed(self.controls):
-            first, rest = re.escape(control[0]), re.escape(control[1:])
-            text = F.regexp_replace(text, rf"({first})\\(\\*{rest})", "$1$2")
-        return text
+        return self._rewritten(text, self.controls[::-1], r"({})\\(\\*{})", "$1$2")
 
     def read_turns(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted conversation."""
@@ -72,10 +69,22 @@ class ChatTemplate:
         """The unescaped text under each of the `spans` of a formatted conversation."""
 
         def text(span: Column) -> Column:
-            return self.unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
+            escaped = formatted.substr(span["start"] + 1, span["end"] - span["start"])
+            return let(escaped, self.unescape)
 
         return F.transform(spans, text)
 
+    @staticmethod
+    def _rewritten(text: Column, controls: Sequence[str], pattern: str, replacement: str) -> Column:
+        """Replace `pattern`, filled with each control's first character and its rest, in turn."""
+        rewritten = text
+        for control in controls:
+            filled = pattern.format(re.escape(control[0]), re.escape(control[1:]))
+            rewritten = F.regexp_replace(rewritten, filled, replacement)
+        # Most texts have none of the first characters, which is far quicker to find out.
+        openings = (text.contains(first) for first in sorted({control[0] for control in controls}))
+        return F.when(reduce(operator.or_, openings), rewritten).otherwise(text)
+
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
