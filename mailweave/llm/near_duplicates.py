@@ -14,6 +14,7 @@ Similarity Joins for Near Duplicate Detection", 2008) finds any link between the
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -23,12 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailweave.llm import arrays
-from mailweave.llm.columns import broadcast_if_small, text_key, unused_name, with_fields
+from mailweave.llm.columns import text_key, unused_name, with_fields
 from mailweave.llm.words import NOT_WHITE_SPACE, Words, mix
 from mailweave.operators.graphs import component_roots
-from mailweave.operators.skew import salted_join
+from mailweave.operators.skew import broadcast_if_small, salted_join
 from mailweave.workspace import materialize, scratch_space, temporary_folder
 
+POSTINGS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,7 +59,8 @@ class Similarity:
 
     def is_reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes with `overlap` common shingles are linked."""
-        return 100 * overlap.cast("bigint") >= self.min_percent * (size + other_size - overlap)
+        percent = self.min_percent
+        return (100 + percent) * overlap.cast("bigint") >= percent * (size + other_size)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -110,7 +114,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             first["doc_id"].alias("first_id"),
             first["key"].alias("first_key"),
         )
-        members.select("label", "key", "size").join(materialize(classes), "label").write.parquet(path)
+        members.drop("doc_id").join(materialize(classes), "label").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -148,33 +152,16 @@ def _smallest_hashes(shingle_words: int, how_many: int | None) -> Column:
 
 def _roots(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component_roots` of all links between `texts`."""
-    postings = _postings(texts, similarity.min_shared(F.col("size")))
-    # The leader has the least of its own, so it is likely to be near most of the others.
-    centrality = F.struct(F.col("rest") / F.least("size", F.lit(similarity.sketch_size)), "node")
-    lists = postings.groupBy("value").agg(
-        F.count("*").alias("length"), F.max_by("node", centrality).alias("leader")
-    )
-    listed = materialize(postings.join(materialize(lists.where(F.col("length") > 1)), "value"))
-    is_short = F.col("length") <= similarity.short_list
-    short, crowded = listed.where(is_short), listed.where(~is_short)
-
-    sets = materialize(_full_sets(docs, texts.join(_nodes(listed), "node"), similarity))
-    neighbours = short.join(_as_other(short, "value"), "value").where(
-        (F.col("node") < F.col("other_node")) & _could_link(F.least("size", "other_size"), similarity)
-    )
-    followers = crowded.where(F.col("node") != F.col("leader")).select("node", "leader")
-    pairs = neighbours.select("node", "other_node").union(followers)
-    roots = component_roots(_links(pairs, sets, similarity))
-
-    unsettled = materialize(_nodes(_in_mixed_lists(materialize(_labelled(crowded, roots)))))
-    if unsettled.isEmpty():
-        return roots
-    pairs = _pairs_across_classes(materialize(sets.join(unsettled, "node")), roots, similarity)
-    links = materialize(_links(pairs, sets, similarity))
-    return roots if links.isEmpty() else component_roots(roots.union(links))
+    postings = _postings(texts, similarity.min_shared(F.col("size")), materialize)
+    # Only candidates are left from here on, so their tables need far fewer files than the corpus.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    search = _Search(similarity, files=max(postings.count() // POSTINGS_PER_FILE, cores))
+    return search.roots(docs, texts, postings)
 
 
-def _postings(sets: DataFrame, min_overlap: Column) -> DataFrame:
+def _postings(
+    sets: DataFrame, min_overlap: Column, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The entries of the inverted lists in which a set must meet all that overlap it so much.
 
     All ``values`` are ordered from rare to common, and an entry's ``rest`` counts those from its
@@ -182,62 +169,103 @@ def _postings(sets: DataFrame, min_overlap: Column) -> DataFrame:
     share, so entries with too small a rest, those of the most common values, are left out.
     """
     entries = sets.select("node", "size", F.explode("values").alias("value"))
-    shared = materialize(entries.groupBy("value").count().where(F.col("count") > 1))
+    # Spark splits the hot keys of a join only if neither side comes straight from an aggregate.
+    shared = store(entries.groupBy("value").count().where(F.col("count") > 1))
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "value"))
     ranked = entries.join(shared, "value").withColumn("rest", rest)
-    return materialize(ranked.where(F.col("rest") >= min_overlap).drop("count"))
-
-
-def _full_sets(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """All ``values`` of some of the `texts`, and their ``sketch`` again."""
-    wanted = broadcast_if_small(materialize(texts.select("key", "node")))
-    found = docs.select(text_key().alias("key"), "text").join(wanted, "key")
-    once = found.select("node", "text").dropDuplicates(["node"])
-    sets = with_fields(once, _smallest_hashes(similarity.shingle_words, None))
-    return sets.drop("text").withColumn("sketch", F.slice("values", 1, similarity.sketch_size))
-
-
-def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those `pairs` of nodes that pass the estimate from their sketches, then the exact test."""
+    return store(ranked.where(F.col("rest") >= min_overlap).drop("count"))
 
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        own = sets.select("node", *columns)
-        return materialize(pairs).join(own, "node").join(_as_other(own), "other_node")
 
-    union = F.sort_array(F.array_union("sketch", "other_sketch"))
-    union_sketch = F.slice(union, 1, similarity.sketch_size)
-    shared = F.size(F.array_intersect(F.array_intersect("sketch", "other_sketch"), union_sketch))
-    likely = with_both(pairs.distinct(), "sketch").where(shared >= similarity.min_shared(F.size(union)))
-
-    overlap = F.size(F.array_intersect("values", "other_values"))
-    measured = with_both(likely.select("node", "other_node"), "size", "values")
-    return measured.where(_could_link(overlap, similarity)).select("node", "other_node")
-
-
-def _in_mixed_lists(entries: DataFrame) -> DataFrame:
-    """The `entries` of those lists that have more than one ``label``."""
-    spans = entries.groupBy("value").agg((F.min("label") < F.max("label")).alias("is_mixed"))
-    return entries.join(materialize(spans.where("is_mixed")), "value", "left_semi")
-
-
-def _pairs_across_classes(sets: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of `sets` in different classes, among which are all such pairs that are linked."""
-    postings = _postings(sets, similarity.min_overlap(F.col("size")))
-    best_partner = postings.groupBy("value").agg(
-        F.min("size").alias("other_size"), F.max("rest").alias("other_rest")
-    )
-    could_link = _could_link(F.least("rest", "other_rest"), similarity)
-    hopeful = postings.join(materialize(best_partner), "value").where(could_link)
-    entries = materialize(_labelled(hopeful.select(*postings.columns), roots))
-
-    # The members of a list's largest class need not meet each other.
-    by_class = entries.groupBy("value", "label").count()
-    largest = by_class.groupBy("value").agg(F.max_by("label", "count").alias("largest"))
-    marked = _as_other(entries, "value").join(materialize(largest), "value")
-    outsiders = materialize(marked.where(F.col("other_label") != F.col("largest")))
-    met = salted_join(entries, outsiders, ["value"], spread_by=["node"])
-    once = (F.col("label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
-    return met.where(once & could_link).select("node", "other_node")
+@dataclass(frozen=True)
+class _Search:
+    """From the sketches' inverted lists to classes, with each step stored in so many `files`."""
+
+    similarity: Similarity
+    files: int
+
+    def roots(self, docs: DataFrame, texts: DataFrame, postings: DataFrame) -> DataFrame:
+        listed = self._with_leaders(postings)
+        is_short = F.col("length") <= self.similarity.short_list
+        short, crowded = listed.where(is_short), listed.where(~is_short)
+        sets = self._full_sets(docs, texts.join(_nodes(listed), "node"))
+
+        sizes_fit = _could_link(F.least("size", "other_size"), self.similarity)
+        met = short.join(_as_other(short, "value"), "value")
+        neighbours = met.where((F.col("node") < F.col("other_node")) & sizes_fit)
+        followers = crowded.where(F.col("node") != F.col("leader")).select("node", "leader")
+        links = self._links(neighbours.select("node", "other_node").union(followers), sets)
+        roots = component_roots(links, store=self._store)
+
+        unsettled = self._store(sets.join(self._in_mixed_lists(crowded, roots), "node"))
+        if unsettled.isEmpty():
+            return roots
+        links = self._store(self._links(self._pairs_across_classes(unsettled, roots), unsettled))
+        return roots if links.isEmpty() else component_roots(roots.union(links), store=self._store)
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.repartition(self.files))
+
+    def _with_leaders(self, postings: DataFrame) -> DataFrame:
+        """The `postings` of all lists of two or more, with their ``length`` and ``leader``."""
+        # The leader has the least of its own, so it is likely to be near most of the others.
+        shared_part = F.col("rest") / F.least("size", F.lit(self.similarity.sketch_size))
+        lists = postings.groupBy("value").agg(
+            F.count("*").alias("length"),
+            F.max_by("node", F.struct(shared_part, "node")).alias("leader"),
+        )
+        return self._store(postings.join(self._store(lists.where(F.col("length") > 1)), "value"))
+
+    def _full_sets(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
+        """All ``values`` of some of the `texts`, and their ``sketch`` again."""
+        wanted = broadcast_if_small(self._store(texts.select("key", "node")))
+        found = docs.select(text_key().alias("key"), "text").join(wanted, "key")
+        once = found.select("node", "text").dropDuplicates(["node"]).repartition(self.files)
+        sets = with_fields(once, _smallest_hashes(self.similarity.shingle_words, None))
+        sketch = F.slice("values", 1, self.similarity.sketch_size)
+        return materialize(sets.drop("text").withColumn("sketch", sketch))
+
+    def _links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Those `pairs` of nodes that pass the estimate from sketches, then the exact test."""
+
+        def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+            own = sets.select("node", *columns)
+            return self._store(pairs).join(own, "node").join(_as_other(own), "other_node")
+
+        union = F.sort_array(F.array_union("sketch", "other_sketch"))
+        union_sketch = F.slice(union, 1, self.similarity.sketch_size)
+        shared = F.array_intersect(F.array_intersect("sketch", "other_sketch"), union_sketch)
+        is_likely = F.size(shared) >= self.similarity.min_shared(F.size(union))
+        likely = with_both(pairs.distinct(), "sketch").where(is_likely)
+
+        overlap = F.size(F.array_intersect("values", "other_values"))
+        measured = with_both(likely.select("node", "other_node"), "size", "values")
+        return measured.where(_could_link(overlap, self.similarity)).select("node", "other_node")
+
+    def _in_mixed_lists(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
+        """The nodes of those lists that have members of more than one class."""
+        entries = self._store(_labelled(postings, roots))
+        is_mixed = (F.min("label") < F.max("label")).alias("is_mixed")
+        mixed = self._store(entries.groupBy("value").agg(is_mixed).where("is_mixed"))
+        return _nodes(entries.join(mixed, "value"))
+
+    def _pairs_across_classes(self, sets: DataFrame, roots: DataFrame) -> DataFrame:
+        """Pairs of `sets` in different classes, among which are all such pairs that are linked."""
+        postings = _postings(sets, self.similarity.min_overlap(F.col("size")), self._store)
+        best_partner = postings.groupBy("value").agg(
+            F.min("size").alias("other_size"), F.max("rest").alias("other_rest")
+        )
+        could_link = _could_link(F.least("rest", "other_rest"), self.similarity)
+        hopeful = postings.join(self._store(best_partner), "value").where(could_link)
+        entries = self._store(_labelled(hopeful.select(*postings.columns), roots))
+
+        # The members of a list's largest class need not meet each other.
+        by_class = entries.groupBy("value", "label").count()
+        largest = by_class.groupBy("value").agg(F.max_by("label", "count").alias("largest"))
+        marked = _as_other(entries, "value").join(self._store(largest), "value")
+        outsiders = self._store(marked.where(F.col("other_label") != F.col("largest")))
+        met = salted_join(entries, outsiders, ["value"], spread_by=["node"])
+        once = (F.col("label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
+        return met.where(once & could_link).select("node", "other_node")
 
 
 def _could_link(overlap: Column, similarity: Similarity) -> Column:

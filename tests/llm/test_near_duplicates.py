@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from mailweave.llm import columns, queries
+from mailweave.llm import queries
 from mailweave.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
@@ -60,8 +60,7 @@ def test_families_passages_and_chains(spark):
     corpus.assert_clashes_survive(rows)
 
 
-def test_no_link_is_lost_when_every_list_is_crowded(spark, like_a_cluster, monkeypatch):
-    monkeypatch.setattr(columns, "MAX_BROADCAST_ROWS", 0)
+def test_no_link_is_lost_when_every_list_is_crowded(spark, like_a_cluster):
     texts = hard_texts()
     found = find_near_duplicates(documents(spark, texts), Similarity(short_list=1))
     assert results(by_id(found)) == all_pairs(texts)
@@ -80,7 +79,8 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
         (8, None),
         (8, None),
     ]
-    docs = with_clashes(documents(spark, [text for _, text in rows], [no for no, _ in rows]), "kept")
+    ids, texts = zip(*rows)
+    docs = with_clashes(documents(spark, texts, ids), "kept")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [rows[no] for no in (1, 3, 5, 7, 8)]
