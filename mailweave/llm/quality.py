@@ -20,19 +20,14 @@ from mailweave.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 OTHER_WHITE_SPACE = r"[\x09-\x0D]"
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW_WORDS = 8
 
 # The classes besides spaces and small letters: capitals, digits, the punctuation of sentences,
 # line breaks and tabs, and all other signs.
 PUNCTUATION = r""".,;:!?'"()¿¡。、，\p{Pd}\p{Pi}\p{Pf}"""
-MARKED_CLASSES = (
-    r"\p{Lu}",
-    r"\p{N}",
-    f"[{PUNCTUATION}]",
-    OTHER_WHITE_SPACE,
-    rf"[^\p{{L}}\p{{M}}\p{{N}}\s{PUNCTUATION}]",
-)
+MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", PUNCTUATION, r"\x09-\x0D")
+NOT_A_SIGN = rf"[\p{{L}}{PUNCTUATION}\s\p{{N}}\p{{M}}]+"
 
 SHARE_PARTS = 10_000
 COMMON_WORDS = 16
@@ -156,14 +151,23 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, OTHER_WHITE_SPACE, " "), " "), "")
 
 
+def _count_of(text: Column, characters: str) -> Column:
+    """How many characters of a class `text` has. Unlike ``regexp_count``, it lists no matches."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+
+
 def _char_counts(text: Column) -> Column:
     """How many characters of each class `text` has. Most classes are counted on a small rest."""
 
-    def counted(rest: Column) -> Column:
-        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        return F.array(spaces, *(F.regexp_count(rest, F.lit(marked)) for marked in MARKED_CLASSES))
+    def marked_in(rest: Column) -> Column:
+        signs = F.length(F.regexp_replace(rest, NOT_A_SIGN, ""))
+        return F.array(*(_count_of(rest, marked) for marked in MARKED_CLASSES), signs)
+
+    def counted(unspaced: Column) -> Column:
+        marked = let(F.regexp_replace(unspaced, "[a-z]+", ""), marked_in)
+        return F.array_prepend(marked, F.octet_length(text) - F.octet_length(unspaced))
 
-    counts = let(F.regexp_replace(text, "[a-z ]++", ""), counted)
+    counts = let(F.replace(text, F.lit(" ")), counted)
     return let(counts, lambda counts: F.array_prepend(counts, F.length(text) - _total(counts)))
 
 
@@ -179,8 +183,10 @@ def _word_counts(words: Column, common_words: Column) -> Column:
 
         return let(F.array_remove(places, 0), of_common)
 
-    places = F.transform(words, lambda word: F.array_position(common_words, word))
-    return let(places, histogram)
+    def places_in(listed: Column) -> Column:
+        return F.transform(words, lambda word: F.find_in_set(word, listed))
+
+    return let(let(F.array_join(common_words, ","), places_in), histogram)
 
 
 def _fit(counts: Column, reference: Column, min_total: int) -> Column:
@@ -201,7 +207,7 @@ def _counts(text: Column, words: Column) -> Column:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_symbols": _count_of(text, SYMBOLS),
         "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
         "n_repeat_words": _repeated_words(words),
     }
@@ -225,9 +231,13 @@ def _repeated_words(words: Column) -> Column:
 
         return let(F.sort_array(entries), among)
 
-    def hash_and_start(start: Column) -> Column:
-        hashed = F.hash(*(words[start + no] for no in (0, 2, 5, 7)))
-        return F.shiftleft(hashed.cast("bigint"), 32) + start
+    def combined(hashes: Column, distance: int) -> Column:
+        def with_later(hashes: Column) -> Column:
+            length = F.size(hashes) - distance
+            own, later = F.slice(hashes, 1, length), F.slice(hashes, 1 + distance, length)
+            return F.zip_with(own, later, lambda a, b: F.shiftleft(a, distance).bitwiseXOR(b))
+
+        return let(hashes, with_later)
 
     def spelled_out(entry: Column) -> Column:
         start = entry.bitwiseAND(low_bits).cast("int")
@@ -238,10 +248,16 @@ def _repeated_words(words: Column) -> Column:
         gaps = F.transform(starts, lambda start, no: F.get(starts, no + 1) - start)
         return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(width))))
 
-    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - width), hash_and_start)
-    suspects = with_twin(hashed, lambda entry: F.shiftright(entry, 32))
-    repeats = with_twin(F.transform(suspects, spelled_out), lambda entry: entry["window"])
-    return F.when(F.size(words) > width, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32) + start)
+        suspects = with_twin(placed, lambda entry: F.shiftright(entry, 32))
+        repeats = with_twin(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+        may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(may_repeat, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
+
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    window_hashes = combined(combined(word_hashes, 2), width - 3)
+    return F.when(F.size(words) > width, let(window_hashes, count)).otherwise(0)
 
 
 def _verdict(found: Column, limits: QualityLimits) -> Column:
