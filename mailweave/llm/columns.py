@@ -7,9 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# So many rows of a few keys each take some tens of megabytes as a hash table.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with `value` computed once.
@@ -58,9 +55,3 @@ def text_key() -> Column:
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random, but depends only on `columns`."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
-
-
-def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Count the narrow, stored table `frame`, and have it broadcast only if it is small."""
-    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    return F.broadcast(frame) if frame.count() <= limit else frame

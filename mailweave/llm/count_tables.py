@@ -62,14 +62,14 @@ class Tally(NamedTuple):
 
 
 class ShardFiles(NamedTuple):
-    """The files of some tables, in a folder that all executors can reach."""
+    """The files of some tables, under the URI of a folder that all executors can reach."""
 
     folder: str
     shards: int
 
     def is_mounted(self) -> bool:
         """Whether the folder is part of every machine's file system, so that it can be mapped."""
-        return self.folder.startswith(("/", "file:"))
+        return self.folder.startswith("file:")
 
     def write(self, table: str, shard: int, tally: Tally) -> int:
         """Store a tally that is added up, and return its size in bytes.

@@ -28,7 +28,7 @@ from mailweave.llm import arrays
 from mailweave.llm.columns import text_key, unused_name, with_fields
 from mailweave.llm.count_tables import Shard, ShardFiles, Tally, look_up, shard_slices
 from mailweave.llm.words import NOT_WHITE_SPACE, Words, chain_hashes, mix
-from mailweave.workspace import materialize, temporary_folder
+from mailweave.workspace import arrow_address, materialize, temporary_folder
 
 ORDER = 2
 # The n-grams of this much text make a shard, and of this much are added up before the shuffle.
@@ -89,7 +89,8 @@ def train_kneser_ney(
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark, texts = docs.sparkSession, docs.select("text")
-    files = ShardFiles(folder or temporary_folder(spark), _pieces(texts, SHARD_TEXT_BYTES))
+    address = arrow_address(spark, folder or temporary_folder(spark))
+    files = ShardFiles(address, _pieces(texts, SHARD_TEXT_BYTES))
     schema = from_arrow_schema(BLOCKS)
 
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailweave.llm import arrays
-from mailweave.llm.columns import broadcast_if_small, uniform, with_fields
+from mailweave.llm.columns import uniform, with_fields
 from mailweave.llm.words import LETTERS, SPACE
+from mailweave.operators.skew import broadcast_if_small
 from mailweave.workspace import materialize
 
 CONTEXT_BYTES = 3

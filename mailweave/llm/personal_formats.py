@@ -261,7 +261,8 @@ def _numbers(value: Column) -> Column:
 
 def _luhn_sum(digits: Column) -> Column:
     def weighted(digit: Column, from_right: Column) -> Column:
-        return F.when(from_right % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+        doubled = F.when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+        return F.when(from_right % 2 == 0, digit).otherwise(doubled)
 
     terms = F.transform(F.reverse(digits), weighted)
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from mailweave.llm.columns import column, uniform, unused_name
 from mailweave.operators.skew import salted_join
@@ -37,9 +38,10 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     rows = docs.drop("shard", "slot")
     key = unused_name(rows, "row_key")
-    keyed = rows.withColumn(key, _digest(rows.columns))
+    keyed = rows.withColumn(key, _digest(rows.schema))
 
-    tickets = _tickets(keyed.select(_digest(strata).alias("stratum"), F.col(key).alias("key")))
+    stratum = _digest(rows.select(*map(column, strata)).schema)
+    tickets = _tickets(keyed.select(stratum.alias("stratum"), F.col(key).alias("key")))
     tickets = materialize(tickets.withColumn("draw", uniform(F.lit(seed), "key", "copy_no")))
     total = tickets.count()
     buckets = max(MIN_BUCKETS, total // BUCKET_ROWS)
@@ -77,9 +79,17 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = ROWS_PER_FI
     in_order.write.partitionBy("shard", part).parquet(path)
 
 
-def _digest(names: Sequence[str]) -> Column:
+def _digest(columns: StructType) -> Column:
     """Sixteen bytes that differ whenever any of these columns do."""
-    hashes = [F.coalesce(F.sha2(column(name).cast("string"), 256), F.lit("-")) for name in names]
+
+    def spelled(field: StructField) -> Column:
+        value = column(field.name)
+        if isinstance(field.dataType, AtomicType):
+            return value.cast("string")
+        # The plain text of a nested value has no quotes, and its JSON has no microseconds.
+        return F.concat(value.cast("string"), F.to_json(F.array(value)))
+
+    hashes = (F.coalesce(F.sha2(spelled(field), 256), F.lit("-")) for field in columns)
     return F.unhex(F.substring(F.sha2(F.concat_ws("", *hashes), 256), 1, 32))
 
 

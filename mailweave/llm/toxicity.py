@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.llm import arrays
-from mailweave.llm.columns import broadcast_if_small, unused_name, with_fields
+from mailweave.llm.columns import unused_name, with_fields
 from mailweave.llm.words import LETTERS_AND_DIGITS, Words, chain_hashes
+from mailweave.operators.skew import broadcast_if_small
 from mailweave.workspace import materialize
 
 THRESHOLD = 0.7
@@ -66,7 +67,8 @@ class Ftrl:
         """The current weights, each exactly zero until its pull exceeds the L1 term."""
         settings, pull = self.settings, self.pull[coordinates]
         stiffness = (settings.beta + np.sqrt(self.squared_gradients[coordinates])) / settings.alpha
-        return -np.sign(pull) * np.maximum(np.abs(pull) - settings.l1, 0) / (stiffness + settings.l2)
+        excess = np.sign(pull) * np.maximum(np.abs(pull) - settings.l1, 0)
+        return -excess / (stiffness + settings.l2)
 
     def learn(self, coordinates: np.ndarray, values: np.ndarray, label: int) -> None:
         """Take one step on an example that has `values` at these distinct `coordinates`."""
@@ -123,7 +125,9 @@ def train_toxicity_model(
     return ToxicityModel(*(column.to_numpy() for column in fitted.columns))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add the probability ``score`` that a text is toxic, and ``predicted``: 1 from `threshold`.
 
     A null or empty text gets the score of the intercept alone, and a model without weights gives

@@ -36,7 +36,8 @@ def test_layout_order_and_loss_spans(spark):
 def test_hostile_turns_read_back_from_the_parts(spark, template):
     draw = random.Random(1)
     pieces = [*template.controls, *"<|>\\/s[]\n é", "<\\|", "<\\\\/s>", "<|user|>\n"]
-    texts = [*("".join(draw.choices(pieces, k=8)) for _ in range(900)), *ODD_TEXTS, prose(1, 400_000)]
+    texts = ["".join(draw.choices(pieces, k=8)) for _ in range(900)]
+    texts += [*ODD_TEXTS, prose(1, 400_000)]
     roles = ["user", "assistant", "assistant", "<", "|", "|>\n", "[/INST] "]
     turns = [(no % 30, no // 30, draw.choice(roles), text) for no, text in enumerate(texts)]
 

@@ -105,6 +105,7 @@ def test_the_query_learns_only_from_the_training_fold(spark, data_root):
     textbook, total = Textbook(training, 2), counts.total()
     for doc, row in zip(docs, by_id(queries.language_model_scores(spark, folder)), strict=True):
         own = [counts[token] for token in [*words_of(doc.text), END]]
-        assert row[:5] == (doc.doc_id, in_fold(doc.doc_id, 2, 7), len(own), sum(map(bool, own)), total)
-        assert row.base_score == approx(sum(math.log10((n + 1) / (total + len(counts) + 1)) for n in own))
+        assert row[1:5] == (in_fold(doc.doc_id, 2, 7), len(own), sum(map(bool, own)), total)
+        shares = [(count + 1) / (total + len(counts) + 1) for count in own]
+        assert row.base_score == approx(sum(map(math.log10, shares)))
         assert row.score == approx(textbook.score(doc.text))

@@ -21,7 +21,8 @@ IGNORED = [(None, "no language"), ("xx", None), ("yy", ""), TRAINING[0]]
 
 
 def steps(text):
-    data = b"   " + b"".join(w + b" " for w in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    words = re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())
+    data = b"   " + b"".join(word + b" " for word in words)
     return [([data[at - n : at] for n in (3, 2, 1, 0)], data[at]) for at in range(3, len(data))]
 
 

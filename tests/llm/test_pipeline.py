@@ -13,7 +13,7 @@ PASSAGE = prose(-1, 12, 10**6)
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     texts = [prose(no, 40) + " turnip" * 3 * (no % 4 == 0) for no in range(200)]
-    texts += [f"{texts[1]} more", f"{prose(201, 40)} {PASSAGE}", "Write to jo@example.com", None, ""]
+    texts += [f"{texts[1]} more", f"{prose(201, 40)} {PASSAGE}", "To jo@example.com", None, ""]
     texts += [prose(205, 100_000), texts[2], prose(207, 40)]
     docs = with_clashes(documents(spark, texts, [*range(206), 2, None]), "score", "kept", "n_hit")
     docs.write.parquet(f"{path}/documents.parquet")

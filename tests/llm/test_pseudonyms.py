@@ -60,7 +60,7 @@ def luhn(text):
 
 
 def test_the_network_permutes_its_whole_domain(spark):
-    symbols = F.array(F.col("id") % 7, F.expr("id div 7 % 10"), F.expr("id div 70")).cast("array<int>")
+    symbols = F.expr("array(id % 7, id div 7 % 10, id div 70)").cast("array<int>")
     radices, key = F.lit([7, 10, 3]), F.lit("key")
     there = permute(symbols, radices, key)
     rows = spark.range(210).select(symbols, there, permute(there, radices, key, True)).collect()

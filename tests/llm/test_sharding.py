@@ -13,7 +13,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, with_clashe
 
 SOURCES = {"hot": 1_000, "mid": 333, "rare": 17, None: 50}
 ROWS = [
-    *((no, f"text {no}", "en", source, 0) for source, size in SOURCES.items() for no in range(size)),
+    *((no, f"text {no}", "en", name, 0) for name, size in SOURCES.items() for no in range(size)),
     *((None, text, None, f"single{no}", None) for no, text in enumerate(ODD_TEXTS)),
     *[(7, "the same row", "en", "hot", 0)] * 600,
 ]

@@ -6,7 +6,13 @@ import numpy as np
 from pytest import approx
 
 from mailweave.llm import queries
-from mailweave.llm.toxicity import Ftrl, FtrlSettings, drop_toxic, score_toxicity, train_toxicity_model
+from mailweave.llm.toxicity import (
+    Ftrl,
+    FtrlSettings,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, in_fold, prose, with_clashes
 
@@ -44,13 +50,15 @@ def test_skip_grams_tell_apart_texts_of_the_same_words(spark):
     assert by_id(drop_toxic(docs.union(docs), model)) == [doc for doc in clean for _ in range(2)]
 
     long_text = prose(1, 400_000)
-    plain, spoilt = by_id(score_toxicity(documents(spark, [long_text, f"{long_text} {text(1)}"]), model))
+    long_docs = documents(spark, [long_text, f"{long_text} {text(1)}"])
+    plain, spoilt = by_id(score_toxicity(long_docs, model))
     assert spoilt.score > plain.score
 
 
 def test_empty_tables(spark):
     model = train_toxicity_model(documents(spark, []), spark.createDataFrame([], LABELS))
-    assert [row.score for row in by_id(score_toxicity(documents(spark, ["a", None]), model))] == [0.5] * 2
+    rows = by_id(score_toxicity(documents(spark, ["a", None]), model))
+    assert [row.score for row in rows] == [0.5, 0.5]
     assert not score_toxicity(documents(spark, []), model).collect()
 
 

@@ -19,7 +19,8 @@ TEXTS = st.lists(st.none() | st.text("aAb \n\x00é", max_size=40) | st.text(max_
 def test_words_are_split_and_hashed_by_their_spelling(texts):
     words = Words.split(pa.array([None, *texts], pa.string())[1:], NOT_WHITE_SPACE)
     spelled = words.spellings(np.arange(len(words.hashes))).cast(pa.string()).to_pylist()
-    assert [spelled[start:end] for start, end in pairwise(words.bounds)] == list(map(words_of, texts))
+    by_text = [spelled[start:end] for start, end in pairwise(words.bounds)]
+    assert by_text == list(map(words_of, texts))
     assert len(set(spelled)) == len(set(words.hashes)) == len(set(zip(spelled, words.hashes)))
 
 
