@@ -1,4 +1,4 @@
-"""Keep stored content, the stored shared lookup and published folders in step with a change feed."""
+"""Keep stored content, the shared lookup and published folders in step with a change feed."""
 
 from __future__ import annotations
 

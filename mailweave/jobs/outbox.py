@@ -24,11 +24,11 @@ def assemble_mails(tables: Tables, publication: Publication) -> DataFrame:
     holders = publication.holders().select("run_id")
     runs = materialize(checked_requests(tables).join(holders, "run_id", "left_semi"))
     addressed = materialize(_addressed(tables["travelers"], runs))
-    travelers = tables["travelers"].join(addressed, "recipient_id", "left_semi")
+    travelers = materialize(tables["travelers"].join(addressed, "recipient_id", "left_semi"))
 
     definitions = active_definitions(tables)
     lookups = Lookups(definitions, tables.content, runs.select("run_id"))
-    audience = PublishedAudience(materialize(travelers), definitions, lookups, publication.entries())
+    audience = PublishedAudience(travelers, definitions, lookups, publication.entries())
     complete = audience.send_decisions(runs).where(F.col("decision") == "send")
     texts = F.sort_array(F.collect_list(F.struct("module_id", "var_position", "rendered")))
     bodies = (
@@ -39,8 +39,8 @@ def assemble_mails(tables: Tables, publication: Publication) -> DataFrame:
             F.sum("unresolved").alias("unresolved"),
         )
     )
-    mails = addressed.join(complete, "recipient_id", "left_semi").join(bodies, "recipient_id", "left")
-    return mails.fillna({"body": "", "unresolved": 0})
+    mails = addressed.join(complete, "recipient_id", "left_semi")
+    return mails.join(bodies, "recipient_id", "left").fillna({"body": "", "unresolved": 0})
 
 
 def _addressed(travelers: DataFrame, runs: DataFrame) -> DataFrame:

@@ -44,10 +44,11 @@ def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFram
 
 def innermost_maps(dictionaries: DataFrame) -> DataFrame:
     """Replace the column ``dictionary`` by ``content_id``, ``col_name`` and the map ``keyed``."""
-    # The outer levels are never empty. A plain explode would parse a text again to check that.
+    # A plain explode would parse a text a second time, just to check that it isn't empty.
     return (
         dictionaries.select("*", F.explode_outer("dictionary").alias("content_id", "by_column"))
         .select("*", F.explode_outer("by_column").alias("col_name", "keyed"))
+        .where(F.col("content_id").isNotNull())
         .drop("dictionary", "by_column")
     )
 

@@ -66,13 +66,12 @@ def estimate_value_sizes(content: Content) -> DataFrame:
         )
     )
     merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    percentiles = (
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100)).alias(f"p{percent}_bytes")
+        for percent in SIZE_PERCENTILES
+    )
     return groups.groupBy("table_name", "col_name").agg(
-        F.sum("values").alias("value_count"),
-        F.max("largest").alias("max_bytes"),
-        *(
-            F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100)).alias(f"p{percent}_bytes")
-            for percent in SIZE_PERCENTILES
-        ),
+        F.sum("values").alias("value_count"), F.max("largest").alias("max_bytes"), *percentiles
     )
 
 

@@ -90,7 +90,8 @@ def merge_hotel_changes(
 ) -> DataFrame:
     """Apply the change feed to the stored hotel content, which is stored first if need be."""
     tables = Tables(spark, data_dir)
-    content = StoredContent(tables["hotel_content"], output_dir or new_folder(spark, "hotel_content"))
+    output_dir = output_dir or new_folder(spark, "hotel_content")
+    content = StoredContent(tables["hotel_content"], output_dir)
     content.merge(tables["hotel_changes"])
     return content.rows.read()
 

@@ -124,7 +124,8 @@ class BucketedTable(StoredTable):
 
     def _homes(self, full: Sequence[Batch]) -> DataFrame:
         """For each bucket that has rows, the batch that holds them."""
-        return self.store.read("homes", "bucket bigint, home string, buckets int", full).drop("batch")
+        homes = self.store.read("homes", "bucket bigint, home string, buckets int", full)
+        return homes.drop("batch")
 
     def _rewrite(self, rows: DataFrame, kept: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the table consist of `rows`, and of the buckets in `kept` where they lie."""

@@ -100,7 +100,8 @@ def stream_edit_bursts(
         reachable = F.col("last_at") >= _earliest(new_edits, "updated_at") - F.lit(bursts.BURST_GAP)
         before = stored.read(near=new_edits).where(reachable)
         affected = materialize(bursts.affected_since(new_edits, before))
-        newer = history.read(near=affected).where(F.col("updated_at") >= _earliest(affected, "since"))
+        in_reach = F.col("updated_at") >= _earliest(affected, "since")
+        newer = history.read(near=affected).where(in_reach)
         edits = salted_join(newer, affected, SCOPE, spread_by=["change_id"])
         recent = materialize(edits.where(F.col("updated_at") >= F.col("since")))
         outdated = before.join(affected, SCOPE).where(F.col("first_at") >= F.col("since"))

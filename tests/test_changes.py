@@ -81,7 +81,7 @@ def test_the_refreshed_lookup_equals_a_full_rebuild(spark, folder_with, tmp_path
 
 def test_only_stale_folders_are_published_again_and_only_once(spark, folder_with, tmp_path):
     data_dir = folder_with(FIRST + SECOND)
-    assert [row[1:] for row in content.stale_run_folders(spark, data_dir).collect()] == [(1, 1, 1, 3)]
+    assert content.stale_run_folders(spark, data_dir).drop("folder").collect() == [(1, 1, 1, 3)]
     for _ in range(2):
         entries = content.republish_stale_folders(spark, data_dir, str(tmp_path))
         assert set(bag(entries.select("run_id", "lookup_key", "col_value", "rebuilds"))) == {

@@ -35,7 +35,8 @@ def data_dir(tmp_path):
     tiers = definition(2, "%%c.terms%%", var_source="tbl|config_loyalty.tier")
     definitions = [definition(1), tiers, definition(4, "%%h.no_such_column%%")]
     loyalty = {"config_loyalty": [dict(row_id=1, tpid=1, eapid=0, tier="pebble", terms="none")]}
-    return write_tables(tmp_path, mailing(requests, definitions, [hotel(1, 5, "Seaview")]) | loyalty)
+    tables = mailing(requests, definitions, [hotel(1, 5, "Seaview")])
+    return write_tables(tmp_path, tables | loyalty)
 
 
 @pytest.fixture
@@ -56,7 +57,8 @@ def latest_outcomes(publication):
 
 
 def events(log, run_id):
-    return log.where(F.col("run_id") == run_id).orderBy("seq").select("log_table", "status").collect()
+    own = log.where(F.col("run_id") == run_id)
+    return own.orderBy("seq").select("log_table", "status").collect()
 
 
 @pytest.mark.parametrize("file_no", [0, 1], ids=["on opening", "on scanning"])
@@ -117,7 +119,7 @@ def test_steps_are_logged_as_they_end_with_their_own_times(spark, data_dir, publ
     assert incomplete[5:] == (ok.import_ms, None, None)
     assert refused.ended_at < incomplete.ended_at < ok.ended_at
 
-    ends = [row.end_date for row in publication.audit().where("run_id = 1").orderBy("seq").collect()]
+    ends = [row.end_date for row in sorted(publication.audit().where("run_id = 1").collect())]
     assert ends == sorted(ends) and len(set(ends)) == 5
 
     huge = publication.runs().where("run_id = 1").withColumn("entry_count", F.lit(2**31))

@@ -14,7 +14,8 @@ TEST_SEND = dict(job_type="test", test_type="MANUAL", run_date="2024-06-01", cam
 
 
 def traveler(recipient_id, hotel_id, **changes):
-    usual = dict(run_id=1, campaign_id=1, first_name="Ada", email="ada@mail.invalid", locale="EN_us")
+    usual = dict(run_id=1, campaign_id=1, first_name="Ada", locale="EN_us")
+    usual |= dict(email="ada@mail.invalid")
     return dict(recipient_id=recipient_id, hotel_id=hotel_id, **usual) | changes
 
 
@@ -113,7 +114,10 @@ def test_each_recipient_is_matched_once(spark, data_dir):
     ("query", "expected"),
     [
         (recipients.lookup_hit_rates, [(1, OFFER, 6, 1, 4, 1, 4 / 6)]),
-        (recipients.top_missing_keys, [(1, "hotel_content", 1, "hotel_id##locale", "99en_us", 1, 1)]),
+        (
+            recipients.top_missing_keys,
+            [(1, "hotel_content", 1, "hotel_id##locale", "99en_us", 1, 1)],
+        ),
         (
             recipients.audience_pruned_lookup,
             [
