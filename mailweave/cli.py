@@ -15,7 +15,6 @@ from pyspark.sql import SparkSession
 
 from mailweave.jobs.deployment import Deployment
 from mailweave.jobs.serving import RunFailed, RunRequest, ServingOptions
-from mailweave.operators.sequences import latest_per_key
 from mailweave.queries import Query, all_queries
 from mailweave.session import build_session
 from mailweave.sinks.progress_log import ProgressLog
@@ -74,8 +73,7 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> str:
     tables = Tables(spark, options.data_dir, options.content_tables)
     serving = replace(_serving(spark, options), retry=options.retry)
     options.databases.serve_pending(tables, publication, options.waves, serving)
-    latest = latest_per_key(publication.runs(), ["run_id"], ["batch"])
-    outcomes = latest.groupBy("outcome").count().orderBy("outcome")
+    outcomes = publication.last_outcomes().groupBy("outcome").count().orderBy("outcome")
     return "\n".join(f"{outcome}: {runs}" for outcome, runs in outcomes.collect())
 
 

@@ -40,7 +40,8 @@ def checked_tables(
 ) -> DataFrame:
     """What the gates find out about each table that one of `requests`, by default any, names."""
     requests = tables["run_requests"] if requests is None else requests
-    return check_tables(definitions.parsed, requests, tables["table_routes"], tables.content)
+    content = tables.with_readable_content().content
+    return check_tables(definitions.parsed, requests, tables["table_routes"], content)
 
 
 def request_outcomes(

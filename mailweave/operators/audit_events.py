@@ -32,17 +32,6 @@ BACKUP_SUFFIX = "_backup"
 NOTHING = " "
 
 
-def failing_step() -> Column:
-    """The step to which the row's ``outcome`` is put down; one past the last if it is 'ok'."""
-    outcome = F.col("outcome")
-    return (
-        F.when(outcome == "ok", len(STATUSES_BY_STEP))
-        .when(outcome == "missing_column", LOOKUPS)
-        .when(outcome == "bad_parameters", PARAMETERS)
-        .otherwise(IMPORT)
-    )
-
-
 def audit_rows(runs: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """Each run's events in order (``seq``), with their ``log_table`` and the nine audit columns.
 
@@ -51,14 +40,28 @@ def audit_rows(runs: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     the end of its step, in Pacific time. A request without a proper job type selects no audit
     table and logs nothing.
     """
-    return _as_logged(_events(runs, failing_step()), F.col("submitted_at"), _end(moments))
+    return _as_logged(_events(runs, _failing_step()), F.col("submitted_at"), _end(moments))
+
+
+def with_failed_step(
+    runs: DataFrame, earlier: DataFrame | None, step: int, has_failed: bool
+) -> DataFrame:
+    """Add ``failed_at``: the step at which a run has failed by the end of `step`, if any.
+
+    `earlier` is this result for the step before. If the step `has_failed`, all runs have.
+    """
+    failed_at = F.when(F.lit(has_failed) | (_failing_step() <= step), step)
+    if earlier is None:
+        return runs.withColumn("failed_at", failed_at)
+    known = runs.drop("failed_at").join(earlier.select("run_id", "failed_at"), "run_id")
+    return known.withColumn("failed_at", F.coalesce("failed_at", failed_at))
 
 
 def progress_rows(runs: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The events of the step that has just ended, each from the moment its work began.
 
-    `runs` tells in ``failed_at`` which step a run has failed at so far, if any. ``elapsed_ms`` is
-    added, since Pacific times don't give it when the clocks change.
+    `runs` comes from `with_failed_step`. ``elapsed_ms`` is added, since Pacific times don't give
+    it when the clocks change.
     """
     events = _events(runs, F.coalesce("failed_at", F.lit(len(STATUSES_BY_STEP))))
     start = _moment(moments, F.when(F.col("status") == "run_failed", 0).otherwise(F.col("step")))
@@ -82,6 +85,17 @@ def summarize_progress(log: DataFrame) -> DataFrame:
     )
 
 
+def _failing_step() -> Column:
+    """The step to which the row's ``outcome`` is put down; one past the last if it is 'ok'."""
+    outcome = F.col("outcome")
+    return (
+        F.when(outcome == "ok", len(STATUSES_BY_STEP))
+        .when(outcome == "missing_column", LOOKUPS)
+        .when(outcome == "bad_parameters", PARAMETERS)
+        .otherwise(IMPORT)
+    )
+
+
 def _events(runs: DataFrame, failed_at: Column) -> DataFrame:
     """Each run once for each ``status`` that it logs, with ``seq`` and ``step``."""
 

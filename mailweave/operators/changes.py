@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.operators.comparisons import count_differences, value_changed
-from mailweave.operators.definitions import SCOPE
 from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, SHARED_KEY, Lookups, slot_value
 from mailweave.operators.sequences import latest_per_key
 from mailweave.operators.skew import broadcast_if_small

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailweave.jobs.content_updates import StoredContent, refresh_lookup, republish_stale
-from mailweave.jobs.preparation import (
-    active_definitions,
-    all_lookups,
-    checked_requests,
-    published_lookups,
-)
+from mailweave.jobs.preparation import active_definitions, checked_requests, published_lookups
 from mailweave.jobs.serving import serve_pending
 from mailweave.operators import changes, content_reports, destinations, hotels
 from mailweave.operators.gates import successful

@@ -66,6 +66,11 @@ class Publication:
             return self.store.read_summarized("runs", RUNS_SCHEMA)
         return self.store.read("runs", RUNS_SCHEMA, batches)
 
+    def last_outcomes(self) -> DataFrame:
+        """Each ``run_id`` with the ``outcome`` of the last time that it was served."""
+        outcome = F.max_by("outcome", F.struct("batch", F.col("outcome") == "ok"))
+        return self.runs().groupBy("run_id").agg(outcome.alias("outcome"))
+
     def holders(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The row of `runs` that holds each folder: its latest successful run, as last served."""
         return _holders(self.runs(batches))
@@ -179,7 +184,8 @@ class Publication:
         """
         if target.store.committed():
             raise ValueError(f"{target.store.path} isn't empty")
-        last_served = latest_per_key(self.runs(), ["run_id", "folder", "outcome"], ["batch"])
+        runs = self.runs().withColumn("is_ok", F.col("outcome") == "ok")
+        last_served = latest_per_key(runs, ["run_id", "folder", "is_ok"], ["batch"])
         batch = target.stage(last_served.drop("entry_count", "files"), self.entries())
         batch.write("audit", self.audit(), partition_by=["log_table"])
         for copy in copiers:

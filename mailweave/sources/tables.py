@@ -54,26 +54,20 @@ class Tables:
 
     @property
     def content(self) -> dict[str, DataFrame]:
-        """The content tables by name, without those that can't be opened."""
+        """The content tables by name."""
+        return {name: self[name] for name in self.content_names}
+
+    def with_readable_content(self, scan: bool = False) -> Tables:
+        """The same tables, without the content that can't be opened or, with `scan`, read whole."""
         content = {}
         for name in self.content_names:
             try:
+                if scan:
+                    self[name].write.save(format="noop", mode="append")
                 content[name] = self[name]
-            except READ_ERRORS:
-                _logger.warning("can't open the content table %s", name, exc_info=True)
-        self.content_names = tuple(content)
-        return content
-
-    def without_damaged_content(self) -> Tables:
-        """Read every content table to its end, and leave out those for which that fails."""
-        sound = {}
-        for name, rows in self.content.items():
-            try:
-                rows.write.save(format="noop", mode="append")
-                sound[name] = rows
             except READ_ERRORS:
                 _logger.warning("can't read the content table %s", name, exc_info=True)
-        return self.with_content(sound)
+        return self.with_content(content)
 
     def replacing(self, frames: Mapping[str, DataFrame]) -> Tables:
         """The same tables, except that `frames` stand in for those of their names."""
