@@ -25,6 +25,8 @@ from mailweave.workspace import materialize
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
+# Training lists every feature, which takes some eighty times as much as the text.
+TRAINING_SLICE_BYTES = 256 << 10
 
 # The offsets of the words in each kind of feature: words, pairs, and pairs that skip words.
 FEATURE_SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
@@ -82,7 +84,8 @@ class Ftrl:
 
     def model(self) -> ToxicityModel:
         """The weights that aren't zero."""
-        coordinates = np.flatnonzero(np.abs(self.pull) > self.settings.l1)
+        l1 = self.settings.l1
+        coordinates = np.union1d(np.flatnonzero(self.pull > l1), np.flatnonzero(self.pull < -l1))
         return ToxicityModel(coordinates, self.weights(coordinates))
 
 
@@ -115,10 +118,11 @@ def train_toxicity_model(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Ftrl(INTERCEPT + 1, settings)
-        for part in (batch[at] for batch in batches for at in arrays.text_slices(batch["text"])):
-            coordinates, values, bounds = _features(part["text"])
-            for label, (start, end) in zip(part["toxic"].to_pylist(), pairwise(bounds)):
-                learner.learn(coordinates[start:end], values[start:end], label)
+        for batch in batches:
+            for at in arrays.text_slices(batch["text"], TRAINING_SLICE_BYTES):
+                coordinates, values, bounds = _features(batch["text"][at])
+                for label, (start, end) in zip(batch["toxic"][at].to_pylist(), pairwise(bounds)):
+                    learner.learn(coordinates[start:end], values[start:end], label)
         yield pa.record_batch(learner.model()._asdict())
 
     fitted = in_order.mapInArrow(fit, "coordinates bigint, weights float").toArrow()
