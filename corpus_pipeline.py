@@ -6,6 +6,9 @@ folder with the other tables. All but the last return the columns that they were
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,28 @@ from mailweave.llm.toxicity import drop_toxic
 from mailweave.sources.tables import Tables
 from mailweave.workspace import temporary_folder
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session send texts to Python in small batches, unless it has chosen a size.
+
+    All stages share the Python workers, and a worker keeps the memory of its largest batch.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, learnt from the folder's labelled documents, takes to be toxic.
 
@@ -28,6 +52,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of copies, near copies or repeated rows.
 
@@ -36,6 +61,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row with a passage of the folder's benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, Tables(spark, sf_dir)["benchmark"])
@@ -49,6 +75,7 @@ def disguise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.withColumn("text", pseudonymised(F.col("text"), pseudonym_secret(spark)))
 
 
+@_in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and whether it ``decodes_back``.
 
