@@ -22,28 +22,31 @@ from mailweave.llm.toxicity import drop_toxic
 from mailweave.sources.tables import Tables
 from mailweave.workspace import temporary_folder
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8_000_000
+MEMORY_SETTINGS = {
+    # All stages share the Python workers, and a worker keeps the memory of its largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8_000_000,
+    # Spark keeps the description of every plan, in which the ranks take megabytes.
+    "spark.sql.maxPlanStringLength": 100_000,
+}
+BROADCAST_WORD_BYTES = 4 << 20
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _in_small_batches(stage: Stage) -> Stage:
-    """Have the session send texts to Python in small batches, unless it has chosen a size.
-
-    All stages share the Python workers, and a worker keeps the memory of its largest batch.
-    """
+def _saving_memory(stage: Stage) -> Stage:
+    """Have the stage give its session those `MEMORY_SETTINGS` that the session leaves open."""
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(BATCH_SETTING, None) is None:
-            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        for name, value in MEMORY_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
         return stage(spark, docs, sf_dir)
 
     return configured
 
 
-@_in_small_batches
+@_saving_memory
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, learnt from the folder's labelled documents, takes to be toxic.
 
@@ -52,7 +55,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
-@_in_small_batches
+@_saving_memory
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of copies, near copies or repeated rows.
 
@@ -61,7 +64,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
-@_in_small_batches
+@_saving_memory
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row with a passage of the folder's benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, Tables(spark, sf_dir)["benchmark"])
@@ -75,7 +78,7 @@ def disguise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.withColumn("text", pseudonymised(F.col("text"), pseudonym_secret(spark)))
 
 
-@_in_small_batches
+@_saving_memory
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and whether it ``decodes_back``.
 
@@ -86,7 +89,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "n_tokens": F.size(ids).cast("bigint"),
         "decodes_back": byte_pairs.decode(ids, vocabulary) == text_or_empty().cast("binary"),
     }
-    return byte_pairs.encode(docs, vocabulary).withColumns(checks).drop("text")
+    encoded = byte_pairs.encode(docs, vocabulary, BROADCAST_WORD_BYTES)
+    return encoded.withColumns(checks).drop("text")
 
 
 STAGES = [
