@@ -20,8 +20,13 @@ from pyspark.sql import functions as F
 
 from mailweave.llm import arrays
 from mailweave.llm.columns import let, text_or_empty, with_fields
+from mailweave.operators.sequences import running_total
+from mailweave.operators.skew import broadcast_if_small
+from mailweave.workspace import materialize
 
 TURNS_PER_PART = 1_000
+TURN = ["turn", "role", "text"]
+PART = ["conv_id", "part", "n_parts"]
 
 
 @dataclass(frozen=True)
@@ -91,20 +96,22 @@ def format_conversations(
 ) -> DataFrame:
     """Format the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation.
 
-    The result has ``conv_id``, ``part``, the ``formatted`` text, and the ``loss_spans`` of the
-    trained role's texts, in code points from 0 with the end excluded. Other columns are ignored.
-    Part ``p`` has the turns numbered from ``p * turns_per_part``, so that an endless conversation
-    is spread over many tasks; its parts, joined in order, are the whole.
+    The result has ``conv_id``, ``part``, ``n_parts``, the ``formatted`` text, and the
+    ``loss_spans`` of the trained role's texts, in code points from 0 with the end excluded. A
+    conversation of up to `turns_per_part` rows is one part, however its turns are numbered. A
+    longer one is spread over many tasks in parts of so many rows, which joined in order are the
+    whole.
 
-    A null role or text is empty. Turns without a number come first in part 0, equal numbers are
-    ordered by role and text, and repeated rows all appear. Rows without a ``conv_id`` make one
-    conversation, and an empty table gives an empty result.
+    A null role or text is empty. Turns without a number come first, equal numbers are ordered by
+    role and text, and repeated rows all appear. Rows without a ``conv_id`` make one conversation.
+    Other columns are ignored, and an empty table gives an empty result.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
-    turn = F.struct(
-        "turn", F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text")
-    )
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
+    role = F.coalesce("role", F.lit("")).alias("role")
+    rows = turns.select("conv_id", "turn", role, text_or_empty().alias("text"))
+    in_order = F.sort_array(F.collect_list(F.struct(*TURN))).alias("turns")
+    parts = _with_parts(rows, turns_per_part).groupBy(*PART).agg(in_order)
 
     @F.arrow_udf("formatted string, loss_spans array<struct<start: bigint, end: bigint>>")
     def assemble(roles: pa.Array, texts: pa.Array) -> pa.Array:
@@ -117,6 +124,28 @@ def format_conversations(
     return with_fields(parts, assemble(roles, texts)).drop("turns")
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``. Only the rows of long conversations are ranked for that."""
+    # A struct makes null an id like any other in the joins.
+    conversation = F.struct("conv_id").alias("conversation")
+    sizes = rows.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > turns_per_part).select(conversation))
+    whole = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
+    if long.isEmpty():
+        return rows.withColumns(whole)
+
+    keyed, long = rows.select("*", conversation), broadcast_if_small(long)
+    # Copies of a row may stand in any order, so they needn't meet in one task.
+    to_cut = keyed.withColumn("origin", F.spark_partition_id()).join(long, "conversation", "semi")
+    ranked = running_total(to_cut, ["conversation"], [*TURN, "origin"], F.lit(1))
+    cut = {
+        "part": F.floor((F.col("running_total") - 1) / turns_per_part),
+        "n_parts": F.ceil(F.col("group_total") / turns_per_part),
+    }
+    short = keyed.join(long, "conversation", "anti").withColumns(whole)
+    return short.select(*PART, *TURN).union(ranked.withColumns(cut).select(*PART, *TURN))
+
+
 def _assemble(role_lists: pa.Array, text_lists: pa.Array, template: ChatTemplate) -> pa.Array:
     roles, texts = role_lists.flatten(), text_lists.flatten()
     turn_bounds = arrays.bounds_of(text_lists.value_lengths().to_numpy())

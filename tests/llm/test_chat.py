@@ -28,7 +28,7 @@ def test_layout_order_and_loss_spans(spark):
         "<|assistant|>\nSí 😀 <\\/s></s>\n"
     )
     assert [rows[1].formatted[start:end] for start, end in rows[1].loss_spans] == ["Sí 😀 <\\/s>"]
-    assert rows[None][1:] == (0, "<|assistant|>\n</s>\n", [(14, 14)])
+    assert rows[None][1:] == (0, 1, "<|assistant|>\n</s>\n", [(14, 14)])
     assert not format_conversations(table.limit(0)).collect()
 
 
@@ -55,6 +55,26 @@ def test_hostile_turns_read_back_from_the_parts(spark, template):
     assert max(len(part.turns) for part in parts) == 7
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    turns = [(1, -1, "system", "a"), (1, 5_000, "user", "b"), (1, 1 << 60, "assistant", "c")]
+    [row] = format_conversations(spark.createDataFrame(turns, TURNS)).collect()
+    assert row.formatted == "<|system|>\na</s>\n<|user|>\nb</s>\n<|assistant|>\nc</s>\n"
+
+
+def test_parts_stay_small_when_rows_share_a_number(spark, like_a_cluster):
+    texts = {None: [f"{no:03d}" for no in range(130)], 1: ["again"] * 120, 2: ["short"] * 50}
+    turns = [(conv_id, 0, "user", text) for conv_id, own in texts.items() for text in own]
+    table = spark.createDataFrame(turns[::-1], TURNS)
+    rows = format_conversations(table, turns_per_part=50).orderBy("part").collect()
+    for conv_id, own in texts.items():
+        lines = [f"<|user|>\n{text}</s>\n" for text in own]
+        parts = ["".join(lines[start : start + 50]) for start in range(0, len(lines), 50)]
+        expected = [(no, len(parts), part) for no, part in enumerate(parts)]
+        assert [row[1:4] for row in rows if row.conv_id == conv_id] == expected
+    with pytest.raises(ValueError):
+        format_conversations(table, turns_per_part=0)
+
+
 @pytest.mark.parametrize("settings", [{"turn_end": "\n"}, {"controls": ("<|", "|>", "</s>", "##")}])
 def test_templates_that_could_not_be_read_back_are_refused(settings):
     with pytest.raises(ValueError):
