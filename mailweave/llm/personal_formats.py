@@ -7,6 +7,7 @@ symbols is a valid value again.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,6 +16,17 @@ from pyspark.sql import functions as F
 from mailweave.llm.columns import let
 
 ALPHANUMERIC = "[A-Za-z0-9]"
+# The letters of Latin-1 and of Latin Extended-A and -B, and the combining accents.
+ACCENTED = r"À-ÖØ-öø-ɏ\u0300-\u036f"
+
+# The countries whose IBANs end with a full group of four, by their groups after the check digits.
+FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
 
 
 class Format(ABC):
@@ -26,6 +38,7 @@ class Format(ABC):
     before = r"(?<!\d\.)"
     after = r"(?!\.\d)"
     """What must hold around a value. By default, it isn't part of a longer number."""
+    word_end = f"(?!{ALPHANUMERIC})"
 
     def is_valid(self, value: Column) -> Column:
         """Whether a value that matches the pattern is one of this format."""
@@ -74,7 +87,13 @@ class BankAccount(Format):
     """IBANs whose check digits are right. Letters stay, and the check digits are made anew."""
 
     name = "iban"
-    pattern = r"[A-Z]{2}(?!00|01|99)\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d[A-Z0-9]{0,2}|[A-Z]{1,3})?"
+    # After a full group, only the country tells whether a following word or amount belongs to it.
+    _known_lengths = "".join(
+        rf"(?<=(?:{countries})\d\d)(?: ?[A-Z0-9]{{4}}){{{groups}}}|"
+        for groups, countries in FULL_IBAN_GROUPS.items()
+    )
+    _any_length = r"(?: ?[A-Z0-9]{4}){2,7}(?: ?\d[A-Z0-9]{0,2}|[A-Z]{1,3})?"
+    pattern = rf"[A-Z]{{2}}(?!00|01|99)\d\d(?:{_known_lengths}{_any_length})"
 
     def is_valid(self, value: Column) -> Column:
         return _iban_remainder(value) == 1
@@ -156,11 +175,12 @@ class CalendarDate(Format):
     """Days of the years 1900 to 2099, with two digits each for the day and the month.
 
     The year comes first or last. If it is last, the day comes first, except with slashes where
-    `slashes_month_first`, as in the US.
+    `slashes_month_first`, as in the US. The time of an ISO timestamp stays.
     """
 
     name = "date"
     pattern = r"(?:19|20)\d\d[-/.]\d\d[-/.]\d\d|\d\d[-/.]\d\d[-/.](?:19|20)\d\d"
+    word_end = rf"(?:(?=T\d\d:\d\d)|{Format.word_end})"
     first_day = date(1900, 1, 1)
     # The two centuries have 73,049 days.
     factors = (17, 4297)
@@ -196,40 +216,53 @@ class CalendarDate(Format):
 
 
 class _Characters(Format):
-    """Digits become digits, and letters become letters of the same case, up to any ``@``."""
+    """Up to any ``@``, each character in one of the `ranges` becomes another of that range."""
 
-    letters: int
+    ranges: tuple[str, ...]
+    """In ascending order, each written as in a regular expression."""
     before = after = ""
 
     def symbols(self, value: Column) -> Column:
-        def symbol(char: Column) -> Column:
-            return F.ascii(F.upper(char)) - F.when(char <= "9", ord("0")).otherwise(ord("A"))
-
-        return F.transform(self._characters(value), symbol)
+        return F.transform(self._characters(value), lambda char: F.ascii(char) - self._first(char))
 
     def radices(self, value: Column) -> Column:
-        characters = self._characters(value)
-        return F.transform(characters, lambda c: F.when(c <= "9", 10).otherwise(self.letters))
+        def size(char: Column) -> Column:
+            return self._of_range(char, lambda first, last: last - first + 1)
+
+        return F.transform(self._characters(value), size)
 
     def written(self, value: Column, symbols: Column) -> Column:
         def character(old: Column, symbol: Column) -> Column:
-            first = F.when(old <= "9", ord("0")).when(old <= "Z", ord("A")).otherwise(ord("a"))
-            return F.coalesce(F.char(first + symbol), old)
+            return F.coalesce(F.char(self._first(old) + symbol), old)
 
-        characters = F.zip_with(_matches(value, ALPHANUMERIC), symbols, character)
-        return refill(value, ALPHANUMERIC, characters)
+        characters = F.zip_with(_matches(value, self._in_ranges), symbols, character)
+        return refill(value, self._in_ranges, characters)
 
-    @staticmethod
-    def _characters(value: Column) -> Column:
-        return _matches(F.substring_index(value, "@", 1), ALPHANUMERIC)
+    @property
+    def _in_ranges(self) -> str:
+        return f"[{''.join(self.ranges)}]"
+
+    def _characters(self, value: Column) -> Column:
+        return _matches(F.substring_index(value, "@", 1), self._in_ranges)
+
+    def _first(self, char: Column) -> Column:
+        return self._of_range(char, lambda first, _: first)
+
+    def _of_range(self, char: Column, measure: Callable[[int, int], int]) -> Column:
+        """The `measure` of the first and last code point of the range that `char` lies in."""
+        ends = (spelled.split("-") for spelled in self.ranges)
+        return F.coalesce(*(F.when(char <= z, measure(ord(a), ord(z))) for a, z in ends))
 
 
 class EmailAddress(_Characters):
-    """E-mail addresses. The domain stays."""
+    """E-mail addresses in Latin letters. The domain stays, and so do letters of no range."""
 
     name = "email"
-    pattern = r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-    letters = 26
+    pattern = (
+        rf"[A-Za-z0-9{ACCENTED}][\w{ACCENTED}.%+-]{{0,63}}+"
+        rf"@(?:[A-Za-z0-9{ACCENTED}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
+    )
+    ranges = ("0-9", "A-Z", "a-z", "À-Ö", "Ø-Þ", "à-ö", "ø-þ")
 
 
 class HexSecret(_Characters):
@@ -238,7 +271,7 @@ class HexSecret(_Characters):
     name = "secret"
     pattern = "[0-9A-Fa-f]{32,}+"
     before = r"""(?=[0-9A-Fa-f]{32})(?<=(?i:token|key|secret|password)["']? ?[=:] ?["']?)"""
-    letters = 6
+    ranges = ("0-9", "A-F", "a-f")
 
 
 def refill(text: Column, pattern: str, values: Column) -> Column:

@@ -60,8 +60,8 @@ def _rewritten(text: Column, secret: str, kinds: Sequence[Format], reverse: bool
     if not secret:
         raise ValueError("pseudonyms need a secret")
     key = hashlib.sha256(secret.encode()).hexdigest()
-    choices = "|".join(f"{kind.before}(?:{kind.pattern}){kind.after}" for kind in kinds)
-    pattern = f"(?<!{ALPHANUMERIC})(?:{choices})(?!{ALPHANUMERIC})"
+    choices = (f"{kind.before}(?:{kind.pattern}){kind.after}{kind.word_end}" for kind in kinds)
+    pattern = f"(?<!{ALPHANUMERIC})(?:{'|'.join(choices)})"
 
     def assembled(found: Column) -> Column:
         names = F.array_compact(found["kind"])

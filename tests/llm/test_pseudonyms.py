@@ -87,6 +87,28 @@ def test_each_format_gives_a_valid_linked_pseudonym(spark):
     assert new[14].lower() == new[15] and new[15].endswith("@mail.example.com")
 
 
+def test_addresses_with_accents_are_disguised_whole(spark):
+    texts = ["josé.garcía@example.com", "JOSÉ.GARCÍA@example.com", "jürgen.weiß@bücher.example"]
+    docs = pseudonymise(documents(spark, texts), SECRET)
+    small, capital, german = rows = by_id(docs.withColumn("back", restored(F.col("text"), SECRET)))
+    assert [row.back for row in rows] == texts
+    assert re.fullmatch(r"[a-z]{3}[à-ö]\.[a-z]{4}[à-ö][a-z]@example\.com", small.text)
+    assert capital.text.lower() == small.text and german.text.endswith("ß@bücher.example")
+    assert not re.search("jos|garc|rgen|wei", small.text + german.text)
+
+
+def test_what_follows_a_value_does_not_hide_it(spark):
+    cases = [
+        ("ES91 2100 0418 4502 0005 1332", " 100 EUR"),
+        ("BE68 5390 0754 7034", " BANK"),
+        ("AT611904300234573201", " 2024"),
+        ("1984-02-29", "T10:15:00Z"),
+    ]
+    new = new_texts(spark, [text for value, rest in cases for text in (value, value + rest)])
+    for (value, rest), alone, followed in zip(cases, new[::2], new[1::2], strict=True):
+        assert alone != value and followed == alone + rest
+
+
 def test_different_values_stay_different_and_valid(spark):
     days = [str(date(1900, 1, 1) + timedelta(no)) for no in range(0, 73_049, 184)]
     addresses = [f"{no}.{255 - no}.9.100" for no in range(256)]
