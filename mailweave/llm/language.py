@@ -95,8 +95,7 @@ def _sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
     """The texts with the smallest hashes that fill each language's share of `sample_bytes`."""
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & (F.col("text") != ""))
     size = F.octet_length("text")
-    totals = materialize(labelled.groupBy("lang").agg(F.sum(size).alias("bytes"), F.count("*")))
-    totals = totals.toDF("lang", "bytes", "rows")
+    totals = materialize(_distinct_totals(labelled))
     share = sample_bytes / max(totals.count(), 1)
     # A first, generous cut at the scan leaves only a few times the sample to be shuffled.
     rate = 2 * share / F.col("bytes") + 20 / F.col("rows")
@@ -106,6 +105,19 @@ def _sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
     return texts.where(F.col("earlier") < share).select("lang", "text")
 
 
+def _distinct_totals(labelled: DataFrame) -> DataFrame:
+    """About how many ``rows`` and ``bytes`` each ``lang`` has if copies count once.
+
+    Texts are counted apart by their order of size, so that copies barely shift the mean size.
+    """
+    size = F.octet_length("text")
+    rows = F.approx_count_distinct("text", 0.1)
+    by_size = labelled.groupBy("lang", F.floor(F.log2(size))).agg(
+        rows.alias("rows"), (rows * F.avg(size)).alias("bytes")
+    )
+    return by_size.groupBy("lang").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+
+
 def _grams(texts: pa.Array, context_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of the normalised texts with those before it, and the bounds between the texts.
 

@@ -78,3 +78,15 @@ def test_the_query_is_accurate_on_held_out_documents(spark, data_root):
     assert all(row.held_out == in_fold(row.doc_id, 2, 4) for row in rows)
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(right) > 0.98 * len(right)
+
+
+def test_a_flood_of_copies_does_not_thin_out_the_sample(spark):
+    texts = [f"{first}{second} " * 10 for first in "abcdefghij" for second in "klmnopqrst"]
+    flooded = texts + ["spam " * 100] * 5_000
+    plain, despite_copies = (
+        train_language_model(documents(spark, own), sample_bytes=4_000).trees["en"]
+        for own in (flooded[:101], flooded)
+    )
+    assert [[column.tolist() for column in level] for level in despite_copies] == [
+        [column.tolist() for column in level] for level in plain
+    ]
