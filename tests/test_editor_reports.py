@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from mailweave.plans import content, definitions, lookups
+from mailweave.plans import content, definitions, lookups, recipients
 from tests.support import NOON, bag, definition, hotel, mailing, request, write_tables
 
 NAME, PRICE = "%%hotel_content.hotel_name%%", "%%other.price%% %%other.price%% %%traveler.tier%%"
@@ -66,6 +66,7 @@ EXPECTED = {
     ],
     content.expired_offers_at_launch: [(run_id, LAUNCH, 2, 1, 0, LAUNCH) for run_id in (1, 2, 3)],
     content.translation_gaps: [(1, 0, "en_us", 6, 1)],
+    content.misspelt_locales: [(HOTELS, "fr-ca", 1, "fr_ca")],
     content.composite_key_collisions: [(1, 0, "123en_us", 2, 12, 3, 2)],
     content.scope_coverage: [(1, 0, 3, 4, 4, 0, "incomplete"), (2, 0, 0, 1, 0, 0, "unused")],
     lookups.content_row_usage: [
@@ -93,3 +94,27 @@ def test_every_column_is_listed_with_its_uses(spark, data_dir):
     assert uses.pop((HOTELS, "hotel_name")) == (0, 4, 1, 3)
     assert uses.pop((HOTELS, "price")) == (0, 1, 1, 1)
     assert len(uses) == 36 and set(uses.values()) == {(0, 0, 0, 0)}
+
+
+def test_every_column_is_profiled_even_without_values(spark, data_dir):
+    counts = ("row_count", "null_count", "distinct_count", "top_count", "max_chars")
+    rows = content.content_column_profile(spark, data_dir).select("table_name", "col_name", *counts)
+    profiles = {row[:2]: row[2:] for row in rows.collect()}
+    assert profiles[HOTELS, "hotel_name"] == (5, 0, 3, 3, 9)
+    assert profiles[HOTELS, "price"] == (5, 3, 1, 2, None)
+    assert profiles[HOTELS, "headline"] == (5, 5, 0, 0, None)
+    assert profiles["config_loyalty", "tier"] == (0, 0, 0, 0, None)
+    assert len(profiles) == 40
+
+
+def test_only_those_whose_route_lost_its_key_are_misdirected(spark, tmp_path):
+    source = "tbl|destination_content.origin_id;destination_content.destination_id"
+    tables = mailing([request(1)], [definition(1, "%%d.title%%", var_source=source)], [])
+    tables["destination_content"] = OTHER_TABLES["destination_content"]
+    tables["travelers"] = [
+        dict(recipient_id=no, run_id=1, campaign_id=1, origin_id=origin, destination_id=destination)
+        for no, (origin, destination) in enumerate([(1, 23), (12, 3), (4, 5), (9, 9), (None, 123)])
+    ]
+    found = recipients.misdirected_recipients(spark, write_tables(tmp_path, tables))
+    content_id = "7destination_contentorigin_iddestination_id1"
+    assert bag(found) == {(0, 1, content_id, "1|23", "12|3", 3): 1}
