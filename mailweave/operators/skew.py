@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailweave.workspace import input_bytes
@@ -65,20 +65,21 @@ class HotKeys:
         if input_bytes(frame, SMALL_INPUT_FILES) <= SMALL_INPUT_BYTES:
             return cls(keys)
         probe = derive(frame.sample(PROBE_SHARE, seed=0)).select(*keys)
-        # Equal numbers of different widths hash differently, so all sides are cast to one type.
-        key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in probe.schema))
+        key_hash = _hash_of_columns(probe)
         counts = probe.select(key_hash.alias("hash")).rollup("hash").count()
         frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * PROBE_SHARE)
         largest = dict(frequent.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
+        total = largest.pop(None, 0)
+        return cls(keys, key_hash, _hashes_by_slices(frame.sparkSession, largest, total))
 
-        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partition_rows = largest.pop(None, 0) / partitions
-        hashes_by_slices = defaultdict(list)
-        for hashed, rows in largest.items():
-            if rows > partition_rows / 2:
-                slices = min(SLICES_PER_PARTITION * rows / partition_rows, MAX_SLICES)
-                hashes_by_slices[2 ** math.ceil(math.log2(slices))].append(hashed)
-        return cls(keys, key_hash, dict(hashes_by_slices))
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], rows: str) -> HotKeys:
+        """Like `find`, but exact, where the stored table `counts` has the `rows` of each key."""
+        key_hash = _hash_of_columns(counts.select(*keys))
+        frequent = counts.where(F.col(rows) >= MIN_HOT_ROWS).select(key_hash.alias("hash"), rows)
+        largest = dict(frequent.orderBy(F.desc(rows), "hash").take(MAX_HOT_KEYS))
+        total = counts.agg(F.sum(rows)).first()[0] if largest else 0
+        return cls(keys, key_hash, _hashes_by_slices(counts.sparkSession, largest, total))
 
     def __bool__(self) -> bool:
         """Whether any key is hot."""
@@ -116,15 +117,16 @@ class HotKeys:
             raise ValueError(f"a {how} join would return the repeated rows")
         if not set(self.keys) <= set(on):
             raise ValueError(f"the join columns must include {self.keys}")
+        salts = []
         if self:
-            large, small = self._deal("_slice", large, spread_by, small)
-            on = [*on, "_slice"]
+            salts.append(_salt_name(large, small))
+            large, small = self._deal(salts[-1], large, spread_by, small)
         if hot_in_small:
-            small, large = hot_in_small._deal("_other_slice", small, small.columns, large)
-            on = [*on, "_other_slice"]
+            salts.append(_salt_name(large, small))
+            small, large = hot_in_small._deal(salts[-1], small, small.columns, large)
         if on_all_cores:
-            large = use_all_cores(large, on)
-        return large.join(small, list(on), how).drop("_slice", "_other_slice")
+            large = use_all_cores(large, [*on, *salts])
+        return large.join(small, [*on, *salts], how).drop(*salts)
 
     def _deal(
         self, name: str, rows: DataFrame, spread_by: Sequence[Column | str], partners: DataFrame
@@ -166,3 +168,29 @@ def use_all_cores(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     if size > cores * ROW_GROUP_BYTES:
         return frame
     return frame.repartition(min(size // TASK_BYTES + 1, cores), *keys)
+
+
+def _salt_name(*sides: DataFrame) -> str:
+    """A name for the slice number that no column of these `sides` has."""
+    name, taken = "_slice", {column.lower() for side in sides for column in side.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _hash_of_columns(keys: DataFrame) -> Column:
+    # Equal numbers of different widths hash differently, so all sides are cast to one type.
+    return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
+
+
+def _hashes_by_slices(
+    spark: SparkSession, rows_by_hash: Mapping[int, int], total: int
+) -> dict[int, list[int]]:
+    """The keys with more than half a partition's share of `total`, by the slices they need."""
+    partition_rows = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hashes_by_slices = defaultdict(list)
+    for hashed, rows in rows_by_hash.items():
+        if rows > partition_rows / 2:
+            slices = min(SLICES_PER_PARTITION * rows / partition_rows, MAX_SLICES)
+            hashes_by_slices[2 ** math.ceil(math.log2(slices))].append(hashed)
+    return dict(hashes_by_slices)

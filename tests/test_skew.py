@@ -42,6 +42,18 @@ def test_keys_that_are_hot_on_either_side_or_both_are_joined_whole(spark, skewed
         assert bag(salted) == bag(rows.join(partners, "key"))
 
 
+def test_known_counts_spread_a_hot_key_and_spare_columns_of_any_name(spark, skewed):
+    counts = materialize(skewed.groupBy("key").count())
+    hot_keys = HotKeys.from_counts(counts, ["key"], "count")
+    assert not HotKeys.from_counts(counts.where("key != 7"), ["key"], "count")
+    rows = skewed.withColumn("_Slice", F.lit("mine"))
+    with session_settings(spark, SHUFFLED_JOINS):
+        joined = hot_keys.join(rows, counts, ["key"], spread_by=["id"])
+        assert bag(joined) == bag(rows.join(counts, "key"))
+        per_task = joined.where("key = 7").groupBy(F.spark_partition_id()).count()
+        assert max(size for _, size in per_task.collect()) < 3000 / 3
+
+
 def test_evenly_spread_keys_are_left_alone(spark):
     even = spark.range(64_000).select((F.col("id") % 64).alias("key"))
     assert not HotKeys.find(even, ["key"])
