@@ -27,7 +27,7 @@ from mailweave.llm import arrays
 from mailweave.llm.columns import text_key, unused_name, with_fields
 from mailweave.llm.words import NOT_WHITE_SPACE, Words, mix
 from mailweave.operators.graphs import component_roots
-from mailweave.operators.skew import broadcast_if_small, salted_join
+from mailweave.operators.skew import HotKeys, broadcast_if_small, salted_join
 from mailweave.workspace import materialize, scratch_space, temporary_folder
 
 POSTINGS_PER_FILE = 100_000
@@ -75,8 +75,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     largest id.
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
-    classes = _classes(docs, similarity).select("key", F.struct("size", "first_id"))
-    joined = docs.withColumn(key, text_key()).join(classes.toDF(key, found), key)
+    facts = F.struct("size", "first_id").alias(found)
+    joined = _join_by_text(docs, _classes(docs, similarity), key, facts)
     size, own_id = F.col(found)["size"], F.col("doc_id")
     component_id = F.when(size > 0, F.col(found)["first_id"]).otherwise(own_id)
     kept = own_id.eqNullSafe(component_id)
@@ -90,19 +90,53 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     If several have that id, the text with the smallest digest stays, and any one of its rows.
     Rows without words are no one's duplicates, so they all stay.
     """
-    key, first_id = unused_name(docs, "key"), unused_name(docs, "first_id")
+    key, found = unused_name(docs, "key"), unused_name(docs, "found")
+    grouped = _grouped_texts(docs, similarity)
+    facts = F.struct("doc_id", "is_first", "is_tied").alias(found)
+    is_first = F.col(found)["is_first"] & F.col(found)["doc_id"].eqNullSafe(F.col("doc_id"))
+
+    rows = _join_by_text(docs, broadcast_if_small(grouped), key, facts, "left")
+    settled = rows.where(F.col(found).isNull() | (is_first & ~F.col(found)["is_tied"]))
+    # Where ids are unique nothing is tied, and Spark skips this second pass over the texts.
+    tied = _join_by_text(docs, broadcast_if_small(grouped.where("is_tied")), key, facts)
+    return settled.union(tied.where(is_first).dropDuplicates([key])).drop(key, found)
+
+
+def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts in classes of several rows, with whether each ``is_first`` in its class.
+
+    A first text ``is_tied`` if its smallest ``doc_id`` may belong to several of its copies.
+    """
     grouped = _classes(docs, similarity).where((F.col("size") > 0) & (F.col("rows") > 1))
-    firsts = grouped.where(F.col("key") == F.col("first_key")).select("key", "first_id")
+    repeated_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+    is_first = F.col("key") == F.col("first_key")
+    is_ambiguous = F.col("doc_id").isNull() | F.col("count").isNotNull()
+    return materialize(
+        grouped.join(repeated_ids, "doc_id", "left").select(
+            "key",
+            "copies",
+            "doc_id",
+            is_first.alias("is_first"),
+            (is_first & is_ambiguous & (F.col("copies") > 1)).alias("is_tied"),
+        )
+    )
+
 
-    keyed = docs.withColumn(key, text_key())
-    alone = keyed.join(broadcast_if_small(grouped.select("key").toDF(key)), key, "left_anti")
-    copies = keyed.join(broadcast_if_small(firsts.toDF(key, first_id)), key)
-    chosen = copies.where(F.col("doc_id").eqNullSafe(F.col(first_id))).dropDuplicates([key])
-    return alone.union(chosen.drop(first_id)).drop(key)
+def _join_by_text(
+    docs: DataFrame, texts: DataFrame, key: str, facts: Column, how: str = "inner"
+) -> DataFrame:
+    """Add to each row its text's `key`, and the `facts` that `texts` has about it.
+
+    Texts with very many ``copies`` are salted. Copies compress so well in a shuffle that Spark
+    may not see their partition as skewed.
+    """
+    hot = HotKeys.from_counts(texts.select(F.col("key").alias(key), "copies"), [key], "copies")
+    known = texts.select(F.col("key").alias(key), facts)
+    return hot.join(docs.withColumn(key, text_key()), known, [key], how, spread_by=["doc_id"])
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each text's ``key``, its ``size`` and its class's ``rows`` and first id and key."""
+    """The texts of `_sketches`, each with its class's ``rows``, ``first_id`` and ``first_key``."""
     spark = docs.sparkSession
     path = f"{temporary_folder(spark)}/classes"
     with scratch_space(spark):
@@ -110,14 +144,20 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = materialize(_labelled(texts.drop("values"), _roots(docs, texts, similarity)))
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
         classes = members.groupBy("label").agg(
+            F.count("*").alias("texts"),
             F.sum("copies").alias("rows"),
             first["doc_id"].alias("first_id"),
             first["key"].alias("first_key"),
         )
-        members.drop("doc_id").join(materialize(classes), "label").write.parquet(path)
+        _join_counted(members, materialize(classes), "label", "texts").write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _join_counted(nodes: DataFrame, groups: DataFrame, key: str, count: str) -> DataFrame:
+    """Join `nodes` with their stored `groups`, salting those whose `count` overloads a task."""
+    return HotKeys.from_counts(groups, [key], count).join(nodes, groups, [key], spread_by=["node"])
+
+
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``node`` for each distinct text, with its set's ``size`` and its sketch's ``values``."""
     rows = docs.select(text_key().alias("key"), "doc_id", "text")
@@ -169,10 +209,9 @@ def _postings(
     share, so entries with too small a rest, those of the most common values, are left out.
     """
     entries = sets.select("node", "size", F.explode("values").alias("value"))
-    # Spark splits the hot keys of a join only if neither side comes straight from an aggregate.
     shared = store(entries.groupBy("value").count().where(F.col("count") > 1))
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "value"))
-    ranked = entries.join(shared, "value").withColumn("rest", rest)
+    ranked = _join_counted(entries, shared, "value", "count").withColumn("rest", rest)
     return store(ranked.where(F.col("rest") >= min_overlap).drop("count"))
 
 
@@ -213,12 +252,13 @@ class _Search:
             F.count("*").alias("length"),
             F.max_by("node", F.struct(shared_part, "node")).alias("leader"),
         )
-        return self._store(postings.join(self._store(lists.where(F.col("length") > 1)), "value"))
+        shared = self._store(lists.where(F.col("length") > 1))
+        return self._store(_join_counted(postings, shared, "value", "length"))
 
     def _full_sets(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
         """All ``values`` of some of the `texts`, and their ``sketch`` again."""
-        wanted = broadcast_if_small(self._store(texts.select("key", "node")))
-        found = docs.select(text_key().alias("key"), "text").join(wanted, "key")
+        wanted = broadcast_if_small(self._store(texts.select("key", "copies", "node")))
+        found = _join_by_text(docs.select("doc_id", "text"), wanted, "key", F.col("node"))
         once = found.select("node", "text").dropDuplicates(["node"]).repartition(self.files)
         sets = with_fields(once, _smallest_hashes(self.similarity.shingle_words, None))
         sketch = F.slice("values", 1, self.similarity.sketch_size)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 from mailweave.llm import queries
 from mailweave.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from mailweave.operators import skew
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 
@@ -87,6 +88,20 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_a_large_group_of_copies_is_spread_and_texts_are_shuffled_once(spark, like_a_cluster):
+    family = [f"{prose(2_000, 30)} end{no}" for no in range(1_200)]
+    texts = [*(prose(no, 12) for no in range(600)), *[prose(1_000, 30)] * 1_200, *family]
+    kept = drop_near_duplicates(with_clashes(documents(spark, texts), "_slice"))
+    rows = by_id(kept)
+    assert [row.doc_id for row in rows] == [*range(601), 1_800]
+    assert all(row["_slice"] == "mine" for row in rows)
+    corpus.assert_clashes_survive(rows)
+
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    (join,) = [line for line in plan.splitlines() if "Join" in line]
+    assert "_slice" in join and plan.count("Scan ExistingRDD") == 1
+
+
 def test_an_empty_table(spark):
     assert not find_near_duplicates(documents(spark, [])).collect()
 
