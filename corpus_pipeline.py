@@ -24,7 +24,7 @@ from mailweave.workspace import temporary_folder
 
 MEMORY_SETTINGS = {
     # All stages share the Python workers, and a worker keeps the memory of its largest batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": 8_000_000,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 1_000_000,
     # Spark keeps the description of every plan, in which the ranks take megabytes.
     "spark.sql.maxPlanStringLength": 100_000,
 }
