@@ -6,6 +6,7 @@ result also shows how well the model does on texts that it hasn't seen.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ SECRET_SETTING = "spark.mailweave.pseudonyms.secret"
 # Anyone can undo the pseudonyms that are made with this, so it is only for trying the queries.
 PUBLIC_TRIAL_SECRET = "trial"
 
+_logger = logging.getLogger(__name__)
+
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are benchmark passages, and of which items."""
@@ -135,8 +138,11 @@ def multilingual_vocabulary(folder: str | None = None) -> byte_pairs.Vocabulary:
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The session's `SECRET_SETTING`, or else the public secret for trials."""
-    return spark.conf.get(SECRET_SETTING, PUBLIC_TRIAL_SECRET)
+    """The session's `SECRET_SETTING`, or else, with a warning, the public secret for trials."""
+    secret = spark.conf.get(SECRET_SETTING, PUBLIC_TRIAL_SECRET)
+    if secret == PUBLIC_TRIAL_SECRET:
+        _logger.warning("anyone can undo these pseudonyms; set %s for real data", SECRET_SETTING)
+    return secret
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from mailweave.llm import queries
 from mailweave.llm.feistel import permute
 from mailweave.llm.personal_formats import CardNumber
 from mailweave.llm.pseudonyms import pseudonymise, restored
+from mailweave.session import default_settings
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashes
 
@@ -138,6 +139,13 @@ def test_failed_checks_can_be_left_alone(spark):
         new_texts(spark, [], "")
 
 
+def test_only_the_public_secret_gives_a_warning(spark, caplog):
+    with default_settings(spark, {queries.SECRET_SETTING: SECRET}):
+        assert queries.pseudonym_secret(spark) == SECRET and not caplog.text
+    assert queries.pseudonym_secret(spark) == queries.PUBLIC_TRIAL_SECRET
+    assert queries.SECRET_SETTING in caplog.text
+
+
 def test_the_query_leaves_no_address_or_card_and_runs_no_python(spark, data_root):
     folder = f"{data_root}/sf0.01"
     result = queries.pseudonymised_documents(spark, folder)
