@@ -19,6 +19,7 @@ from mailweave.llm.near_duplicates import drop_near_duplicates
 from mailweave.llm.pseudonyms import pseudonymised
 from mailweave.llm.queries import multilingual_vocabulary, pseudonym_secret, toxicity_model
 from mailweave.llm.toxicity import drop_toxic
+from mailweave.session import default_settings
 from mailweave.sources.tables import Tables
 from mailweave.workspace import temporary_folder
 
@@ -107,10 +108,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is written as Parquet and read back, so a lost executor costs part of one stage.
     They go to new folders in `output_dir`, or else to the shared folder until the session ends.
+    The session's settings are afterwards as they were.
     """
     folder = output_dir or temporary_folder(spark)
     docs = Tables(spark, sf_dir)["documents"]
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    with default_settings(spark, MEMORY_SETTINGS):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs
