@@ -25,7 +25,9 @@ def folder(spark, tmp_path_factory):
 
 
 def test_stages_remove_what_they_should_and_nothing_else(spark, folder, tmp_path):
+    settings = spark.conf.getAll
     encoded = corpus_pipeline.run(spark, folder, str(tmp_path)).fillna(-1, "doc_id")
+    assert spark.conf.getAll == settings
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     tables += [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.schema == tables[0].schema for table in tables)
