@@ -8,12 +8,15 @@ point of sale, a content table and a list of key columns.
 2. Per lookup and key the candidate with the highest ``row_id`` is the *winner*.
 3. Only at the end are winners handed out to the runs and variables that asked for them.
 
-Every content table is scanned once, for the columns in use only.
+Content tables are scanned for the columns in use only. The texts of an ordinary point of sale are
+shuffled once, to the task that does all three steps. Crowded points of sale are scanned apart, and
+spread over many tasks at each step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
@@ -25,12 +28,13 @@ from mailweave.functions.text import choose, join_pieces, lookup_text, name_list
 from mailweave.operators.definitions import SCOPE, VARIABLE, Definitions, specs_of
 from mailweave.operators.gates import Content, has_all_columns
 from mailweave.operators.sequences import winning_rows
-from mailweave.operators.skew import HotKeys
+from mailweave.operators.skew import HotKeys, join_in_place
 from mailweave.workspace import materialize
 
 OWN_CONTENT_BRAND = "HOUSE"
 
-LOOKUP = [*SCOPE, "table_name", "key_cols"]
+SCOPED_TABLE = [*SCOPE, "table_name"]
+LOOKUP = [*SCOPED_TABLE, "key_cols"]
 LOOKUP_ROW = ["lookup_key", *LOOKUP]
 ENTRY = ["run_id", "content_id", "col_name", "lookup_key", "col_value"]
 SHARED_KEY = [*LOOKUP, "col_name", "lookup_key"]
@@ -72,8 +76,13 @@ class Lookups:
         served: `specs` with one row per column.
         demand: The `TableDemand` of each content table.
         key_names: The columns that serve as keys in any table, in lower case.
+        in_share: For a share of `by_size`, whether a row's point of sale belongs to it.
+        is_ordinary: Whether this is the share in which each point of sale fits into one task.
     """
 
+    in_share: Column | None = None
+    is_ordinary = False
+
     def __init__(
         self,
         definitions: Definitions,
@@ -122,6 +131,22 @@ class Lookups:
         """The slots that values of any table may occupy."""
         return range(max(len(demand.value_names) for demand in self.demand.values()))
 
+    def by_size(self, build: Callable[[Lookups], DataFrame]) -> DataFrame:
+        """The rows that `build` makes of the ordinary points of sale and of the crowded ones.
+
+        A salted join leaves all its rows in need of another shuffle, also those without a salt.
+        Kept apart, the ordinary `candidates` stay partitioned by point of sale and table.
+        """
+        if self.in_share is not None:
+            return build(self)
+        is_crowded = (self.hot_scopes.slice_count() > 1) | (self.busy_scopes.slice_count() > 1)
+        ordinary = self._share(~is_crowded)
+        ordinary.is_ordinary = True
+        ordinary.hot_scopes = ordinary.busy_scopes = HotKeys(SCOPE)
+        if not (self.hot_scopes or self.busy_scopes):
+            return build(ordinary)
+        return build(ordinary).unionByName(build(self._share(is_crowded)))
+
     def wanted(self, *aggregates: Column) -> DataFrame:
         """The distinct lookups, with the ``slots`` that runs need and `aggregates` of `served`."""
         return self.served.groupBy(*LOOKUP).agg(F.collect_set("slot").alias("slots"), *aggregates)
@@ -141,13 +166,14 @@ class Lookups:
         """
         wanted = self.wanted() if wanted is None else wanted
         from_content = [name for name in keep if name not in (*wanted.columns, "key_pieces")]
-        asked = self.hot_scopes.join(
-            self._as_texts(content or self.content, from_content, measure),
-            self.with_key_places(wanted),
-            [*SCOPE, "table_name"],
-            spread_by=["row_id"],
-            on_all_cores=True,
-        )
+        texts = self._as_texts(content or self.content, from_content, measure)
+        wanted = self.with_key_places(wanted)
+        if self.is_ordinary:
+            asked = join_in_place(texts.repartition(*SCOPED_TABLE), wanted, SCOPED_TABLE)
+        else:
+            asked = self.hot_scopes.join(
+                texts, wanted, SCOPED_TABLE, spread_by=["row_id"], on_all_cores=True
+            )
         return self.with_lookup_key(asked).select(*LOOKUP_ROW, "row_id", self._values(), *keep)
 
     def with_values(self, candidates: DataFrame, content: Content | None = None) -> DataFrame:
@@ -177,7 +203,12 @@ class Lookups:
 
     def winners(self, keep: Sequence[str] = (), measure: Measure = lambda text: text) -> DataFrame:
         """The winning candidate per lookup and key. Null counts as one key."""
-        return winning_rows(self.candidates(keep=keep, measure=measure), LOOKUP_ROW)
+
+        def winners(share: Lookups) -> DataFrame:
+            candidates = share.candidates(keep=keep, measure=measure)
+            return winning_rows(candidates, [*LOOKUP, "lookup_key"])
+
+        return self.by_size(winners)
 
     def keys(self) -> DataFrame:
         """The non-null keys of each lookup. No content column is read."""
@@ -200,7 +231,13 @@ class Lookups:
 
     def entries(self, keep: Sequence[str] = ()) -> DataFrame:
         """One *entry* per run, content id, column and key, with ``col_value`` and ``row_id``."""
-        return as_entries(self.hand_out(self.winners(keep), self.specs))
+
+        def matches(share: Lookups) -> DataFrame:
+            if share.is_ordinary:
+                return join_in_place(share.winners(keep), share.specs, SCOPED_TABLE, ["key_cols"])
+            return share.hand_out(share.winners(keep), share.specs)
+
+        return as_entries(self.by_size(matches))
 
     def without_specs(self, runs: DataFrame) -> DataFrame:
         """Those of `runs` whose dictionary is empty."""
@@ -217,6 +254,13 @@ class Lookups:
             "col_name", F.get(self._value_names, "slot")
         )
 
+    def _share(self, in_share: Column) -> Lookups:
+        share = copy(self)
+        share.in_share = in_share
+        share.content = {table: rows.where(in_share) for table, rows in self.content.items()}
+        share.specs, share.served = self.specs.where(in_share), self.served.where(in_share)
+        return share
+
     def _as_texts(
         self, content: Content, keep: Sequence[str] = (), measure: Measure = lambda text: text
     ) -> DataFrame:

@@ -62,7 +62,7 @@ class HotKeys:
         The estimate affects how a join is balanced, never what it returns. A small input can't
         overload a task, so it isn't looked at.
         """
-        if input_bytes(frame, SMALL_INPUT_FILES) <= SMALL_INPUT_BYTES:
+        if is_small(frame):
             return cls(keys)
         probe = derive(frame.sample(PROBE_SHARE, seed=0)).select(*keys)
         key_hash = _hash_of_columns(probe)
@@ -137,6 +137,11 @@ class HotKeys:
         return dealt, partners.withColumn(name, F.explode(all_slices))
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether the files behind `frame` are so few and small that one task could read them."""
+    return input_bytes(frame, SMALL_INPUT_FILES) <= SMALL_INPUT_BYTES
+
+
 def salted_join(
     large: DataFrame,
     small: DataFrame,
@@ -149,6 +154,21 @@ def salted_join(
     return HotKeys.find(large, on).join(large, small, on, how, spread_by=spread_by)
 
 
+def join_in_place(
+    large: DataFrame, small: DataFrame, partitioned_by: Sequence[str], also_on: Sequence[str] = ()
+) -> DataFrame:
+    """An inner join that neither shuffles nor sorts `large`, which is `partitioned_by` some keys.
+
+    Within such a key all rows of both sides are compared in `also_on`, so it must not be hot.
+    """
+    own = {name: f"_own_{name}" for name in (*partitioned_by, *also_on)}
+    keys = [F.col(own[name]) == F.col(name) for name in partitioned_by]
+    # An equality would become a further join key, for which Spark shuffles both sides anew.
+    others = [F.col(own[name]).between(F.col(name), F.col(name)) for name in also_on]
+    joined = large.withColumnsRenamed(own).join(small.hint("shuffle_hash"), keys + others)
+    return joined.drop(*own).withColumnsRenamed({alias: name for name, alias in own.items()})
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Count the narrow, stored table `frame`, and have it broadcast only if it is small."""
     limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows

@@ -146,7 +146,7 @@ class Batch:
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the batch's part of `table`, and return it as stored."""
-        rows.write.parquet(self.folder(table), partitionBy=list(partition_by))
+        rows.write.parquet(self.folder(table), partitionBy=list(partition_by), compression="zstd")
         return self.store.spark.read.schema(rows.schema).parquet(self.folder(table))
 
     def has(self, table: str) -> bool:

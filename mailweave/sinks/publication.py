@@ -3,7 +3,8 @@
 One batch holds three tables, which become visible together:
 
 ``entries``
-    The lookup entries of the runs that take over a folder, sorted by run within each file.
+    The lookup entries of the runs that take over a folder, in the order in which they are made.
+    That keeps the copies of a value together, and spares a sort of the job's largest table.
 ``runs``
     The record of finished requests. It tells which run holds each folder, and in which files.
 ``audit``
@@ -149,9 +150,8 @@ class Publication:
     def stage(self, outcomes: DataFrame, entries: DataFrame) -> Batch:
         """Write the entries and the record of these runs. Nobody sees them before `publish`."""
         batch = self.store.begin("runs")
-        by_run = entries.select(*self.entry_schema.names).sortWithinPartitions("run_id")
         locations = (
-            batch.write("entries", by_run)
+            batch.write("entries", entries.select(*self.entry_schema.names))
             .groupBy("run_id", "_metadata.file_name")
             .count()
             .groupBy("run_id", F.lit("ok").alias("outcome"))

@@ -1,5 +1,6 @@
 """Helpers to write input tables and to compare results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -204,6 +205,12 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def shuffled_columns(frame):
+    """For each shuffle in the plan of a DataFrame, the names of the columns that it carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @contextmanager
 def large_input_paths(spark):
     """Make small inputs take the paths of large ones: no broadcasts, and salted joins."""
