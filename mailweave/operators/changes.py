@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.operators.comparisons import count_differences, value_changed
+from mailweave.operators.id_lists import mark_listed, unlisted
 from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, SHARED_KEY, Lookups, slot_value
 from mailweave.operators.sequences import latest_per_key
-from mailweave.operators.skew import broadcast_if_small
 from mailweave.workspace import materialize
 
 
@@ -37,7 +37,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 def new_versions(rows: DataFrame, deciding: DataFrame) -> DataFrame:
     """The rows after the changes."""
-    return rows.join(deciding, "row_id", "left_anti").unionByName(_upserted(deciding, rows))
+    return unlisted(rows, deciding, ["row_id"]).unionByName(_upserted(deciding, rows))
 
 
 def changed_winners(lookups: Lookups, table: str, changes: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def changed_winners(lookups: Lookups, table: str, changes: DataFrame) -> DataFra
     are fetched last, for the winners that changed. ``row_id`` is the new winner's.
     """
     rows, deciding = lookups.content[table], materialize(deciding_changes(changes))
-    changed_ids = broadcast_if_small(deciding.select("row_id", F.lit(False).alias("in_new")))
-    stored = rows.join(changed_ids, "row_id", "left").fillna({"in_new": True})
+    marked = mark_listed(rows, deciding, ["row_id"], "_changed")
+    stored = marked.withColumn("in_new", ~F.col("_changed")).drop("_changed")
     upserted = _upserted(deciding, rows).withColumn("in_new", F.lit(True))
     versions = stored.withColumn("in_old", F.lit(True)).unionByName(
         upserted.withColumn("in_old", F.lit(False))
@@ -74,7 +74,7 @@ def changed_winners(lookups: Lookups, table: str, changes: DataFrame) -> DataFra
         .select(*LOOKUP_ROW, "slots", F.posexplode("both.row_id").alias("side", "row_id"))
         .where(F.col("row_id").isNotNull())
     )
-    needed = versions.join(broadcast_if_small(winners.select("row_id")), "row_id", "left_semi")
+    needed = mark_listed(versions, winners, ["row_id"], "_wins").where("_wins")
     old, new = (
         lookups.with_values(winners.where(F.col("side") == side), {table: needed.where(mark)})
         for side, mark in enumerate(marks)

@@ -10,8 +10,10 @@ from mailweave.jobs.preparation import active_definitions, checked_requests, pub
 from mailweave.jobs.serving import serve_pending
 from mailweave.operators import changes, content_reports, destinations, hotels
 from mailweave.operators.gates import successful
+from mailweave.operators.id_lists import MAX_BROADCAST_PAIRS
 from mailweave.operators.lookups import SHARED_KEY, Lookups
 from mailweave.operators.requests import valid_requests
+from mailweave.operators.skew import broadcast_if_small
 from mailweave.sinks.publication import Publication
 from mailweave.sinks.stored_table import StoredTable
 from mailweave.sources.tables import Tables
@@ -133,7 +135,7 @@ def republish_stale_folders(
 
     rebuilds = (F.count("*") - 1).cast("int").alias("rebuilds")
     servings = materialize(successful(publication.runs()).groupBy("run_id").agg(rebuilds))
-    entries = publication.entries()
+    entries, servings = publication.entries(), broadcast_if_small(servings, MAX_BROADCAST_PAIRS)
     return entries.join(servings, "run_id").select(*entries.columns, "rebuilds")
 
 

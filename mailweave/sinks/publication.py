@@ -26,12 +26,12 @@ from pyspark.sql.types import StructType
 
 from mailweave.operators.audit_events import CENTRAL_LOG, audit_rows
 from mailweave.operators.gates import notices, successful
+from mailweave.operators.id_lists import unlisted
 from mailweave.operators.requests import REQUEST_ORDER
 from mailweave.operators.sequences import latest_per_key
 from mailweave.sinks.batches import Batch, BatchStore
 from mailweave.sources.schemas import AUDIT_COLUMNS
 from mailweave.sources.tables import empty_table
-from mailweave.workspace import materialize
 
 ENTRIES_SCHEMA = (
     "folder string, run_id bigint, content_id string, col_name string, lookup_key string, "
@@ -88,8 +88,7 @@ class Publication:
             runs = self.runs(batches)
             writers = runs.where(F.col("entry_count") > 0)
             replaced = writers.join(_holders(runs), WRITER, "left_anti")
-            # Once Spark knows how few these are, it has no reason to shuffle the entries.
-            entries = entries.join(materialize(replaced.select(*WRITER)), WRITER, "left_anti")
+            entries = unlisted(entries, replaced, WRITER)
         return entries.select(*self.entry_schema.names)
 
     def folder_entries(self, folder: str) -> DataFrame:
