@@ -24,7 +24,7 @@ def dictionary_parts(lookups: Lookups, part_bytes: int = PART_BYTES) -> DataFram
     the content id. Null keys are left out, since maps can't hold them, and a content id without
     keys has one part with empty innermost maps.
     """
-    parts = materialize(_lookup_parts(lookups, part_bytes))
+    parts = materialize(_lookup_parts(lookups, part_bytes), compression="zstd")
     sizes = parts.groupBy(*LOOKUP).agg(F.sum("part_keys").alias("key_count"))
     specs = lookups.join_totals(lookups.specs, sizes, LOOKUP)
 
@@ -79,22 +79,27 @@ def summarize(dictionaries: DataFrame) -> DataFrame:
     )
 
 
-def _lookup_parts(lookups: Lookups, part_bytes: int) -> DataFrame:
-    """Each lookup in parts: its ``keys``, and per slot the values in the same order."""
+def _winners_in_parts(lookups: Lookups, part_bytes: int) -> DataFrame:
+    """The winners that have a key, as sorted ``rows`` per lookup, slice and part."""
     winners = lookups.winners().where(F.col("lookup_key").isNotNull())
-    # One row without a key gives a part to the lookups that have no keys.
-    rows = winners.unionByName(lookups.wanted().select(*LOOKUP), allowMissingColumns=True)
-    sliced = rows.withColumn("slice_no", lookups.hot_scopes.slice_no(["lookup_key"]))
+    sliced = winners.withColumn("slice_no", lookups.hot_scopes.slice_no(["lookup_key"]))
 
     size = F.octet_length(F.concat_ws("", "lookup_key", "values"))
     so_far = F.sum(size).over(Window.partitionBy(*LOOKUP, "slice_no").orderBy("lookup_key"))
-    keyed = F.when(F.col("lookup_key").isNotNull(), F.struct("lookup_key", "values"))
-    parts = (
+    return (
         sliced.withColumn("part_no", F.floor((so_far - size) / part_bytes))
         .groupBy(*LOOKUP, "slice_no", "part_no")
-        .agg(F.sort_array(F.collect_list(keyed)).alias("rows"))
+        .agg(F.sort_array(F.collect_list(F.struct("lookup_key", "values"))).alias("rows"))
     )
 
+
+def _lookup_parts(lookups: Lookups, part_bytes: int) -> DataFrame:
+    """Each lookup in parts: its ``keys``, and per slot the values in the same order."""
+    filled = lookups.by_size(lambda share: _winners_in_parts(share, part_bytes))
+    # An empty part stands for the lookups that have no keys.
+    no_rows = F.array().cast(filled.schema["rows"].dataType).alias("rows")
+    parts = filled.unionByName(lookups.wanted().select(*LOOKUP, no_rows), allowMissingColumns=True)
+
     def values_in(slot: int) -> Column:
         return F.transform("rows", lambda row: F.get(row["values"], slot))
 

@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 from mailweave.functions.literals import string_literal
 from mailweave.jobs.serving import ServingOptions, serve_pending
 from mailweave.plans.publishing import dictionary_text_export, legacy_literal_export
+from mailweave.sinks import text_files
 from mailweave.sinks.publication import Publication
 from mailweave.sinks.text_export import JsonExport, LiteralExport
 from mailweave.sources.tables import Tables
 from mailweave.statements import statement
 from tests.odd_rows import TEXTS, odd_tables
-from tests.support import definition, hotel, mailing, request, run_sql, text_at, write_tables
+from tests.support import (
+    definition,
+    hotel,
+    mailing,
+    request,
+    run_sql,
+    shuffled_columns,
+    text_at,
+    write_tables,
+)
 
 SHOWN = ["hotel_name", "price", "refundable", "row_id", "stars", "updated_at", "valid_until"]
 
@@ -113,3 +123,24 @@ def test_the_pieces_of_a_long_record_give_it_whole(spark, typed_mailing, tmp_pat
         files[holder.run_id] = [file.read_bytes() for file in sorted(directory.iterdir())]
     assert len(files[1]) > 5
     assert {run_id: b"".join(pieces).decode() for run_id, pieces in files.items()} == records
+
+
+def shuffles_before(monkeypatch, writer):
+    """A list that receives the columns of every shuffle that leads to this writer of texts."""
+    shuffles, write = [], getattr(text_files, writer)
+
+    def watched(texts, folder):
+        extents = write(texts, folder)
+        shuffles.extend(shuffled_columns(extents))
+        return extents
+
+    monkeypatch.setattr(text_files, writer, watched)
+    return shuffles
+
+
+def test_a_large_json_export_shuffles_no_lines(spark, tmp_path, like_a_cluster, monkeypatch):
+    shuffles = shuffles_before(monkeypatch, "write_shared_files")
+    tables = mailing([request(1)], [definition(1)], [hotel(no, no, "Sea") for no in range(9)])
+    (counts,) = dictionary_text_export(spark, write_tables(tmp_path, tables)).collect()
+    assert counts[3:] == (9, 0, 54, 27)
+    assert shuffles and not any("text" in names for names in shuffles)
