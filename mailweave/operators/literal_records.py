@@ -6,18 +6,23 @@ of their first arrival. Content ids and columns had no fixed order and are sorte
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailweave.functions.literals import string_literal, value_literal
 from mailweave.functions.text import choose
-from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, Lookups, slot_value
-from mailweave.operators.sequences import latest_per_key, running_total
+from mailweave.operators.definitions import SCOPE
+from mailweave.operators.lookups import LOOKUP, Lookups, slot_value
+from mailweave.operators.sequences import latest_per_key, running_total, running_total_in_task
+from mailweave.operators.skew import join_in_place
 from mailweave.workspace import materialize
 
 PIECE_BYTES = 64 << 20
 STRETCHES_PER_PIECE = 64
 ITEM_SEPARATOR = ", "
+TEXT_BYTES_PER_TASK = 64 << 20
 
 _COLUMN = [*LOOKUP, "slot"]
 _STRETCH = [*_COLUMN, "stretch_no"]
@@ -30,42 +35,71 @@ def record_pieces(lookups: Lookups, runs: DataFrame, piece_bytes: int = PIECE_BY
     Nearly every record is a single piece. The pieces of a longer one are built by different
     tasks, and give the record when joined by ``", "`` in the order of ``piece_no``.
     """
-    stretches = materialize(_stretches(lookups, max(1, piece_bytes // STRETCHES_PER_PIECE)))
-    placed = _layout(lookups, stretches.drop("items"), piece_bytes)
-    fragments = lookups.join_totals(placed, stretches.select(*_STRETCH, "items"), _STRETCH, "left")
+    stretch_bytes = max(1, piece_bytes // STRETCHES_PER_PIECE)
+    stretches = lookups.by_size(lambda share: _stretches(share, stretch_bytes))
+    stretches = materialize(stretches, compression="zstd")
+    placed = materialize(_layout(lookups, stretches.drop("items"), piece_bytes))
+    pieces = lookups.by_size(lambda share: _pieces(share, placed, stretches))
+    empty = lookups.without_specs(runs).select("run_id", F.lit(0), F.lit(""), F.lit(True))
+    braced = F.concat_ws(
+        "", F.when(F.col("piece_no") == 0, "{"), "text", F.when(F.col("is_last"), "}")
+    )
+    return pieces.union(empty).withColumn("text", braced)
+
+
+def _pieces(share: Lookups, placed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Put the `stretches` where they are `placed`, and join them into each piece's ``text``."""
+    placed = placed.where(share.in_share)
+    hollow = placed.where(F.col("bytes") == 0).select(*_STRETCH, F.lit("")).distinct()
+    items = stretches.where(share.in_share).select(*_STRETCH, "items").union(hollow)
+    if share.is_ordinary:
+        # A run has one point of sale, so its record is put together where the stretches arrive.
+        (text_bytes,) = placed.agg(F.zeroifnull(F.sum("bytes"))).first()
+        cores = placed.sparkSession.sparkContext.defaultParallelism
+        items = items.repartition(max(text_bytes // TEXT_BYTES_PER_TASK, cores), *SCOPE)
+        fragments = join_in_place(items, placed, SCOPE, _STRETCH[len(SCOPE) :])
+    else:
+        fragments = share.join_totals(placed, items, _STRETCH)
     text = F.concat_ws("", "opening", "items", "closing").alias("text")
     fragment = F.struct("running_total", text)
-    pieces = fragments.groupBy("run_id", "piece_no").agg(
+    pieces = fragments.groupBy(*SCOPE, "run_id", "piece_no").agg(
         F.array_join(F.sort_array(F.collect_list(fragment))["text"], ITEM_SEPARATOR).alias("text"),
         F.bool_or(F.col("running_total") == F.col("group_total")).alias("is_last"),
     )
-    empty = lookups.without_specs(runs).select("run_id", F.lit(0), F.lit(""), F.lit(True))
-    braced = F.concat_ws(
-        "", F.when(F.col("piece_no") == 0, "{"), "text", F.when(F.col("is_last"), "}")
+    return pieces.drop(*SCOPE)
+
+
+def _ordered_winners(share: Lookups, size: Column) -> DataFrame:
+    """The winners with the running total of `size`, and which columns are ``partly_null``."""
+    null_flags = [F.get("values", slot).isNull() for slot in share.slots]
+    winners = latest_per_key(
+        share.candidates(keep=["slots"]),
+        [*LOOKUP, "lookup_key"],
+        ["row_id"],
+        F.min("row_id").alias("arrival"),
+        F.count("*").alias("rows"),
+        F.array(*map(F.count_if, null_flags)).alias("nulls"),
     )
-    return pieces.union(empty).withColumn("text", braced)
+
+    def partly_null(total: Callable[[Column], Column]) -> Column:
+        null_counts = (total(F.col("nulls")[slot]) for slot in share.slots)
+        some_null = (nulls.between(1, total(F.col("rows")) - 1) for nulls in null_counts)
+        return F.array(*some_null).alias("partly_null")
+
+    if share.is_ordinary:
+        lookup = Window.partitionBy(*LOOKUP)
+        typed = winners.select("*", partly_null(lambda count: F.sum(count).over(lookup)))
+        return running_total_in_task(typed, LOOKUP, ["arrival"], size)
+    winners = materialize(winners, compression="zstd")
+    columns = winners.groupBy(*LOOKUP).agg(partly_null(F.sum))
+    typed = share.hot_scopes.join(winners, columns, LOOKUP, spread_by=["row_id"])
+    return running_total(typed, LOOKUP, ["arrival"], size)
 
 
 def _stretches(lookups: Lookups, stretch_bytes: int) -> DataFrame:
     """Per lookup and column, stretches of consecutive ``key: value`` ``items``."""
-    null_flags = [F.get("values", slot).isNull() for slot in lookups.slots]
-    winners = materialize(
-        latest_per_key(
-            lookups.candidates(keep=["slots"]),
-            LOOKUP_ROW,
-            ["row_id"],
-            F.min("row_id").alias("arrival"),
-            F.count("*").alias("rows"),
-            F.array(*map(F.count_if, null_flags)).alias("nulls"),
-        )
-    )
-    null_counts = (F.sum(F.col("nulls")[slot]) for slot in lookups.slots)
-    some_null = (nulls.between(1, F.sum("rows") - 1) for nulls in null_counts)
-    partly_null = winners.groupBy(*LOOKUP).agg(F.array(*some_null).alias("partly_null"))
-
     size = F.octet_length(F.concat_ws("", "lookup_key", "values")) + 1
-    typed = lookups.hot_scopes.join(winners, partly_null, LOOKUP, spread_by=["row_id"])
-    ordered = running_total(typed, LOOKUP, ["arrival"], size)
+    ordered = _ordered_winners(lookups, size)
     cells = lookups.per_column(
         ordered.withColumns(
             {
@@ -125,7 +159,8 @@ def _layout(lookups: Lookups, stretch_sizes: DataFrame, piece_bytes: int) -> Dat
     )
     closing = F.when(ends & (F.col("col_no") == F.col("last_col_no")), "}}").when(ends, "}")
     size = F.col("bytes") + F.octet_length("opening")
-    framed = placed.withColumns({"opening": opening, "closing": closing})
+    frame = opening.alias("opening"), closing.alias("closing")
+    framed = placed.select("run_id", *_COLUMN, *_PLACE, "bytes", *frame)
     return running_total(framed, ["run_id"], _PLACE, size).withColumn(
         "piece_no", F.floor((F.col("running_total") - size) / piece_bytes)
     )

@@ -62,8 +62,7 @@ def running_total(
     """
     group = Window.partitionBy(*keys)
     if not _needs_blocks(frame, keys, block):
-        totals = {"running_total": _up_to_row(keys, order), "group_total": group}
-        return frame.withColumns({name: F.sum(amount).over(rows) for name, rows in totals.items()})
+        return running_total_in_task(frame, keys, order, amount)
     blocked = _with_blocks(frame, keys, order, block)
     subtotals = blocked.groupBy(*keys, "_block").agg(F.sum(amount).alias("_subtotal"))
     offsets = subtotals.select(
@@ -80,6 +79,14 @@ def running_total(
     )
 
 
+def running_total_in_task(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column
+) -> DataFrame:
+    """`running_total` where each group is known to fit into one task."""
+    totals = {"running_total": _up_to_row(keys, order), "group_total": Window.partitionBy(*keys)}
+    return frame.withColumns({name: F.sum(amount).over(rows) for name, rows in totals.items()})
+
+
 def with_previous(
     frame: DataFrame,
     keys: Sequence[str],
