@@ -24,7 +24,7 @@ def render(audience: Audience) -> DataFrame:
     forms = materialize(_forms(audience))
     fields = _fields_in_use(forms, audience.travelers)
     needs_content = F.col("table_name").isNotNull()
-    with_content = audience.look_up(forms.where(needs_content), audience.winners(), fields)
+    with_content = _with_values(audience, forms.where(needs_content), fields)
     without_content = audience.asks(forms.where(~needs_content), fields)
 
     texts = {name.lower(): as_text(name) for name in fields}
@@ -47,6 +47,28 @@ def render(audience: Audience) -> DataFrame:
     )
 
 
+def _with_values(audience: Audience, forms: DataFrame, fields: list[str]) -> DataFrame:
+    """Each recipient with each of their `forms`, and the ``values`` that fill its blanks.
+
+    A recipient asks each lookup once. The templates are joined last, so that no shuffle carries a
+    copy of them for every recipient.
+    """
+    need = list(dict.fromkeys([*CAMPAIGN, *LOOKUP, *audience.winner_key]))
+    need.remove("lookup_key")
+    slots = F.array_distinct(F.flatten(F.collect_set("blanks.slot"))).alias("slots")
+    needs = materialize(forms.groupBy(*need).agg(slots))
+    shown = (
+        F.when(F.array_contains("slots", no), F.get("values", no)) for no in audience.lookups.slots
+    )
+    found = audience.look_up(needs, audience.winners(), fields).select(
+        *dict.fromkeys(["recipient_id", *need, *fields]), F.array(*shown).alias("values")
+    )
+    many_forms = audience.definitions.hot_parts(forms, CAMPAIGN)
+    return audience.hot_campaigns.join(
+        found, forms, need, spread_by=["recipient_id"], hot_in_small=many_forms
+    )
+
+
 def _forms(audience: Audience) -> DataFrame:
     """Per campaign and variable: the fixed ``texts``, the ``blanks`` between them, and the lookup.
 

@@ -7,7 +7,16 @@ import pytest
 
 from mailweave.plans import lookups, recipients
 from mailweave.plans.definitions import classify_var_defs
-from tests.support import add_file, bag, definition, hotel, mailing, request, write_tables
+from tests.support import (
+    add_file,
+    bag,
+    definition,
+    hotel,
+    mailing,
+    request,
+    shuffled_columns,
+    write_tables,
+)
 
 OFFER = "7hotel_contenthotel_idlocale1"
 TEST_SEND = dict(job_type="test", test_type="MANUAL", run_date="2024-06-01", campaign_id=2)
@@ -145,3 +154,8 @@ def test_malformed_definitions_are_stored_in_quarantine(spark, data_dir, tmp_pat
     classify_var_defs(spark, data_dir, str(tmp_path))
     stored = spark.read.parquet(*map(str, tmp_path.glob("rows/*/disposition=quarantine")))
     assert stored.select("run_id", "var_structure").collect() == [(2, "%%no dot%%")]
+
+
+def test_templates_are_not_shuffled_with_every_recipient(spark, data_dir, like_a_cluster):
+    shuffles = shuffled_columns(recipients.render_module_text(spark, data_dir))
+    assert shuffles and not any({"recipient_id", "blanks"} <= names for names in shuffles)
