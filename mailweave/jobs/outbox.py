@@ -30,16 +30,16 @@ def assemble_mails(tables: Tables, publication: Publication) -> DataFrame:
     lookups = Lookups(definitions, tables.content, runs.select("run_id"))
     audience = PublishedAudience(travelers, definitions, lookups, publication.entries())
     complete = audience.send_decisions(runs).where(F.col("decision") == "send")
+    mails = materialize(addressed.join(complete, "recipient_id", "left_semi"))
     texts = F.sort_array(F.collect_list(F.struct("module_id", "var_position", "rendered")))
     bodies = (
-        render(audience)
+        render(audience.narrowed_to(mails))
         .groupBy("recipient_id")
         .agg(
             F.array_join(texts["rendered"], "\n").alias("body"),
             F.sum("unresolved").alias("unresolved"),
         )
     )
-    mails = addressed.join(complete, "recipient_id", "left_semi")
     return mails.join(bodies, "recipient_id", "left").fillna({"body": "", "unresolved": 0})
 
 

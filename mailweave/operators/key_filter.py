@@ -1,4 +1,4 @@
-"""A Bloom filter that is a table, so that it can grow with the keys and is never broadcast.
+"""A Bloom filter that is a table, so that it can grow with the keys and needs no broadcast.
 
 It is a blocked filter (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters", 2007):
 all bits of a key lie in one block, which is one row. Building it is an aggregation, and asking
@@ -14,16 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.operators.skew import salted_join
+from mailweave.workspace import materialize
 
 # A block takes 40 bytes with its number. That makes 2.5 bytes per key, and about 0.15% of the
 # absent keys pass.
 WORDS = ("word_0", "word_1", "word_2", "word_3")
 KEYS_PER_BLOCK = 16
+MAX_BROADCAST_BLOCKS = 500_000
 
 
-def build_filter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The filter of the keys in `rows`, sized for every row having a key of its own."""
+def build_filter(rows: DataFrame, key: Sequence[str], max_blocks: int | None = None) -> DataFrame:
+    """The filter of the keys in `rows`, sized for every row having a key of its own.
+
+    Where that would take more than `max_blocks`, more of the absent keys pass.
+    """
     block_count = rows.count() // KEYS_PER_BLOCK + 1
+    block_count = min(block_count, max_blocks or block_count)
     words = (F.bit_or(mask).alias(word) for word, mask in _masks(key).items())
     blocks = rows.groupBy(_block_no(key, block_count)).agg(*words)
     return blocks.withColumn("block_count", F.lit(block_count).cast("bigint"))
@@ -47,6 +53,12 @@ def screen(
     )
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All `rows` that join `wanted` on `key`, and some others, found without shuffling `rows`."""
+    blocks = F.broadcast(materialize(build_filter(wanted, key, MAX_BROADCAST_BLOCKS)))
+    return screen(rows, key, blocks, spread_by=key).where("may_exist").drop("may_exist")
+
+
 def _block_no(key: Sequence[str], block_count: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), *key), F.lit(block_count)).alias("block_no")
 

@@ -7,12 +7,14 @@ the winners for every run and variable.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailweave.functions.text import READABLE_SEPARATOR, is_blank, join_pieces, split_names
 from mailweave.operators.definitions import SCOPE, Definitions
+from mailweave.operators.key_filter import likely_matches
 from mailweave.operators.lookups import ENTRY, LOOKUP, LOOKUP_ROW, Lookups, Measure, as_entries
 from mailweave.operators.sequences import first_rows, winning_rows
 from mailweave.operators.skew import HotKeys
@@ -45,6 +47,12 @@ class Audience:
         )
         self.needs = materialize(needs.select(*CAMPAIGN, "content_id", *LOOKUP, "columns"))
 
+    def narrowed_to(self, recipients: DataFrame) -> Audience:
+        """The same audience with only the ``recipient_id`` values in `recipients`."""
+        audience = copy(self)
+        audience.travelers = materialize(self.travelers.join(recipients, "recipient_id", "semi"))
+        return audience
+
     def asks(self, needs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each recipient once per row of `needs` of their campaign, with their ``lookup_key``.
 
@@ -198,10 +206,11 @@ class PublishedAudience(Audience):
         self, travelers: DataFrame, definitions: Definitions, lookups: Lookups, entries: DataFrame
     ):
         super().__init__(travelers, definitions, lookups)
-        asked = self.asks(self.needs).select(*self.winner_key, "columns").distinct()
+        asked = materialize(self.asks(self.needs).select(*self.winner_key, "columns").distinct())
+        entries = likely_matches(entries, asked, ["run_id", "lookup_key"])
         slot = F.try_element_at(F.map_from_entries("columns"), F.col("col_name"))
         values = (F.max(F.when(slot == no, F.col("col_value"))) for no in lookups.slots)
-        found = entries.join(materialize(asked), self.winner_key).groupBy(*self.winner_key)
+        found = entries.join(asked, self.winner_key).groupBy(*self.winner_key)
         self._published = materialize(found.agg(F.array(*values).alias("values")))
 
     def winners(self, measure: Measure = lambda text: text) -> DataFrame:

@@ -5,6 +5,7 @@ The names and addresses are made up for the tests.
 
 import pytest
 
+from mailweave.operators import key_filter
 from mailweave.plans import lookups, recipients
 from mailweave.plans.definitions import classify_var_defs
 from tests.support import (
@@ -159,3 +160,12 @@ def test_malformed_definitions_are_stored_in_quarantine(spark, data_dir, tmp_pat
 def test_templates_are_not_shuffled_with_every_recipient(spark, data_dir, like_a_cluster):
     shuffles = shuffled_columns(recipients.render_module_text(spark, data_dir))
     assert shuffles and not any({"recipient_id", "blanks"} <= names for names in shuffles)
+
+
+@pytest.mark.parametrize("blocks, most", [(100, 200), (1, 5_000)])
+def test_unasked_entries_go_before_any_shuffle(spark, like_a_cluster, monkeypatch, blocks, most):
+    monkeypatch.setattr(key_filter, "MAX_BROADCAST_BLOCKS", blocks)
+    kept = key_filter.likely_matches(spark.range(5_000), spark.range(0, 5_000, 50), ["id"])
+    assert not shuffled_columns(kept)
+    found = bag(kept)
+    assert all(found[(no,)] == 1 for no in range(0, 5_000, 50)) and len(found) <= most
