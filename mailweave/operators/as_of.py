@@ -4,7 +4,7 @@ The distinct submission times of a lookup are numbered from 0. A content row win
 *reign*: from the first submission that can see it until one sees a higher ``row_id`` for its key.
 Matching reigns with runs is a range join. So that it never pairs everything within a busy lookup,
 the submissions are cut into *eras* of a few each, and only what shares an era meets. Texts are
-fetched last, for winners only.
+fetched last, for winners only. The number of tasks grows with the content, not their size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mailweave.operators.lookups import LOOKUP, LOOKUP_ROW, Lookups
 from mailweave.operators.sequences import running_total
+from mailweave.operators.skew import in_tasks
 from mailweave.workspace import materialize
 
 SUBMISSIONS_PER_ERA = 16
@@ -37,11 +38,13 @@ def same_era(lookups: Lookups, takers: DataFrame) -> DataFrame:
     numbered = lookups.busy_scopes.join(
         takers, submissions, [*LOOKUP, "submitted_at"], spread_by=takers.columns
     )
-    reigns = lookups.with_values(_reigns(timeline.where(~F.col("is_submission"))))
+    edits = timeline.where(~F.col("is_submission"))
+    reigns = lookups.with_values(_reigns(lookups, edits), tasks=lookups.task_count)
     return lookups.hand_out(
         reigns.withColumn("era", F.explode(F.sequence(_era("first_no"), _era("last_no")))),
         numbered.withColumn("era", _era("submission_no")),
         on=["era"],
+        tasks=lookups.task_count,
     )
 
 
@@ -54,24 +57,31 @@ def _timeline(lookups: Lookups) -> DataFrame:
     events = edits.where(F.col("moment").isNotNull()).unionByName(submissions, True)
     marked = events.withColumn("is_submission", F.col("slots").isNull())
     one = F.col("is_submission").cast("int")
-    counted = running_total(marked, LOOKUP, ["moment", "is_submission", "row_id"], one)
+    order = ["moment", "is_submission", "row_id"]
+    counted = running_total(marked, LOOKUP, order, one, tasks=lookups.task_count)
     return counted.withColumn("submission_no", F.col("running_total") - one)
 
 
-def _reigns(edits: DataFrame) -> DataFrame:
+def _reigns(lookups: Lookups, edits: DataFrame) -> DataFrame:
     """Every row that wins for some run, from the submission ``first_no`` to ``last_no``.
 
     The best row that each submission is the first to see is picked by aggregation. So the window
-    holds at most one row per submission, however often a key was edited.
+    holds at most one row per submission and slice, however often a key was edited.
     """
+    seen = edits.where(F.col("submission_no") < F.col("group_total")).withColumns(
+        {"first_no": F.col("submission_no"), "slice_no": lookups.hot_scopes.slice_no(["row_id"])}
+    )
+    rivals = [*LOOKUP_ROW, "first_no", "slice_no"]
     best_new = (
-        edits.where(F.col("submission_no") < F.col("group_total"))
-        .groupBy(*LOOKUP_ROW, "slots", "group_total", F.col("submission_no").alias("first_no"))
+        in_tasks(seen, lookups.task_count, rivals)
+        .groupBy(*rivals, "slots", "group_total")
         .agg(F.max("row_id").alias("row_id"))
+        .drop("slice_no")
     )
     history = Window.partitionBy(*LOOKUP_ROW).orderBy("first_no")
     return (
-        best_new.withColumn("leader", F.max("row_id").over(history))
+        in_tasks(best_new, lookups.task_count, LOOKUP_ROW)
+        .withColumn("leader", F.max("row_id").over(history))
         .where(F.col("row_id") == F.col("leader"))
         .withColumn("last_no", F.coalesce(F.lead("first_no").over(history), "group_total") - 1)
         .drop("leader", "group_total")

@@ -28,10 +28,11 @@ from mailweave.functions.text import choose, join_pieces, lookup_text, name_list
 from mailweave.operators.definitions import SCOPE, VARIABLE, Definitions, specs_of
 from mailweave.operators.gates import Content, has_all_columns
 from mailweave.operators.sequences import winning_rows
-from mailweave.operators.skew import HotKeys, join_in_place
+from mailweave.operators.skew import HotKeys, in_tasks, join_in_place
 from mailweave.workspace import materialize
 
 OWN_CONTENT_BRAND = "HOUSE"
+CONTENT_ROWS_PER_TASK = 100_000
 
 SCOPED_TABLE = [*SCOPE, "table_name"]
 LOOKUP = [*SCOPED_TABLE, "key_cols"]
@@ -126,6 +127,13 @@ class Lookups:
         """The points of sale with so many specs that their joins are salted."""
         return HotKeys.find(self.specs, SCOPE)
 
+    @cached_property
+    def task_count(self) -> int:
+        """Over how many tasks to spread work on all candidates, so that none outgrows memory."""
+        scopes = reduce(DataFrame.union, (rows.select(*SCOPE) for rows in self.content.values()))
+        cores = scopes.sparkSession.sparkContext.defaultParallelism
+        return max(scopes.count() // CONTENT_ROWS_PER_TASK, cores)
+
     @property
     def slots(self) -> range:
         """The slots that values of any table may occupy."""
@@ -176,10 +184,13 @@ class Lookups:
             )
         return self.with_lookup_key(asked).select(*LOOKUP_ROW, "row_id", self._values(), *keep)
 
-    def with_values(self, candidates: DataFrame, content: Content | None = None) -> DataFrame:
+    def with_values(
+        self, candidates: DataFrame, content: Content | None = None, tasks: int | None = None
+    ) -> DataFrame:
         """Add ``values`` to candidates that went through shuffles with only their ``slots``."""
-        texts = self._as_texts(content or self.content).select("row_id", "table_name", "texts")
-        found = candidates.join(texts, ["row_id", "table_name"])
+        row = ["row_id", "table_name"]
+        texts = self._as_texts(content or self.content).select(*row, "texts")
+        found = in_tasks(candidates, tasks, row).join(texts, row)
         return found.select(*candidates.columns, self._values())
 
     def key_texts(self, columns: Sequence[str]) -> Column:
@@ -216,11 +227,17 @@ class Lookups:
         return keys.where(F.col("lookup_key").isNotNull())
 
     def hand_out(
-        self, rows: DataFrame, specs: DataFrame, spread_by: str = "row_id", on: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        specs: DataFrame,
+        spread_by: str = "row_id",
+        on: Sequence[str] = (),
+        tasks: int | None = None,
     ) -> DataFrame:
         """Join rows of lookups with all `specs` of the same lookup that also agree in `on`."""
+        keys = [*LOOKUP, *on]
         return self.hot_scopes.join(
-            rows, specs, [*LOOKUP, *on], spread_by=[spread_by], hot_in_small=self.busy_scopes
+            rows, specs, keys, spread_by=[spread_by], hot_in_small=self.busy_scopes, tasks=tasks
         )
 
     def join_totals(

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailweave.operators.skew import HotKeys
+from mailweave.operators.skew import HotKeys, in_tasks
 from mailweave.workspace import materialize
 
 
@@ -55,15 +55,17 @@ def running_total(
     order: Sequence[str],
     amount: Column,
     block: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the sum of `amount` up to and including each row, and over its whole group.
 
-    The new columns are ``running_total`` and ``group_total``. Keys must not be null.
+    The new columns are ``running_total`` and ``group_total``. Keys must not be null. For `tasks`,
+    see `in_tasks`.
     """
     group = Window.partitionBy(*keys)
     if not _needs_blocks(frame, keys, block):
-        return running_total_in_task(frame, keys, order, amount)
-    blocked = _with_blocks(frame, keys, order, block)
+        return running_total_in_task(in_tasks(frame, tasks, keys), keys, order, amount)
+    blocked = _with_blocks(frame, keys, order, block, tasks)
     subtotals = blocked.groupBy(*keys, "_block").agg(F.sum(amount).alias("_subtotal"))
     offsets = subtotals.select(
         *keys,
@@ -73,7 +75,8 @@ def running_total(
     )
     so_far = F.sum(amount).over(_up_to_row([*keys, "_block"], order))
     return (
-        blocked.join(offsets, [*keys, "_block"])
+        in_tasks(blocked, tasks, [*keys, "_block"])
+        .join(offsets, [*keys, "_block"])
         .withColumn("running_total", F.col("_offset") + so_far)
         .drop("_block", "_offset")
     )
@@ -174,12 +177,16 @@ def _needs_blocks(frame: DataFrame, keys: Sequence[str], block: Column | None) -
 
 
 def _with_blocks(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None,
+    tasks: int | None = None,
 ) -> DataFrame:
     if block is not None:
         return frame.withColumn("_block", block)
     # Range boundaries differ between evaluations, so the block numbers are written down once.
-    ranges = frame.repartitionByRange(*keys, *order)
+    ranges = frame.repartitionByRange(*([tasks] if tasks else []), *keys, *order)
     return materialize(ranges.withColumn("_block", F.spark_partition_id()))
 
 

@@ -106,12 +106,14 @@ class HotKeys:
         spread_by: Sequence[Column | str],
         hot_in_small: HotKeys | None = None,
         on_all_cores: bool = False,
+        tasks: int | None = None,
     ) -> DataFrame:
         """``large.join(small, on, how)``, with the hot keys of `large` spread over many tasks.
 
         `on` includes the key columns. `spread_by` names columns of `large` that vary within a key.
         Where a key may have many rows in `small` too, an inner join also deals those that are
         `hot_in_small`. `on_all_cores` is for a join that heavy work follows; see `use_all_cores`.
+        For `tasks`, see `in_tasks`.
         """
         if how != "inner" and (hot_in_small or not how.startswith("left")):
             raise ValueError(f"a {how} join would return the repeated rows")
@@ -126,7 +128,7 @@ class HotKeys:
             small, large = hot_in_small._deal(salts[-1], small, small.columns, large)
         if on_all_cores:
             large = use_all_cores(large, [*on, *salts])
-        return large.join(small, [*on, *salts], how).drop(*salts)
+        return in_tasks(large, tasks, [*on, *salts]).join(small, [*on, *salts], how).drop(*salts)
 
     def _deal(
         self, name: str, rows: DataFrame, spread_by: Sequence[Column | str], partners: DataFrame
@@ -190,6 +192,15 @@ def use_all_cores(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.repartition(min(size // TASK_BYTES + 1, cores), *keys)
 
 
+def in_tasks(frame: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` into so many `tasks`, if given, for a join, window or aggregate.
+
+    Adaptive execution sizes tasks by compressed bytes. Rows that are mostly keys compress so well
+    that such a task takes gigabytes to sort.
+    """
+    return frame.repartition(tasks, *keys) if tasks else frame
+
+
 def _salt_name(*sides: DataFrame) -> str:
     """A name for the slice number that no column of these `sides` has."""
     name, taken = "_slice", {column.lower() for side in sides for column in side.columns}

@@ -1,6 +1,7 @@
 """Lookups at past moments, in a point of sale with many launches and an often edited key."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -18,6 +19,7 @@ from tests.support import (
     definition,
     hotel,
     mailing,
+    plan_of,
     request,
     session_settings,
     write_tables,
@@ -76,3 +78,9 @@ def test_an_outlier_doesn_t_crowd_the_other_submissions_into_one_era(spark, tmp_
     runs = tables["run_requests"].select("run_id", "submitted_at")
     lookups = Lookups(active_definitions(tables), tables.content, runs)
     assert same_era(lookups, lookups.specs).count() <= SUBMISSIONS_PER_ERA * len(moments)
+
+
+def test_tasks_grow_in_number_with_the_content(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("mailweave.operators.lookups.CONTENT_ROWS_PER_TASK", 2)
+    plan = plan_of(lookup_as_of_submission(spark, data_dir))
+    assert len(re.findall(r", 200\), REPARTITION_BY_NUM", plan)) == 4
