@@ -10,7 +10,7 @@ from mailweave.operators.comparisons import count_differences
 from mailweave.operators.gates import successful
 from mailweave.operators.lookups import LOOKUP, Lookups, as_entries, slot_value
 from mailweave.operators.sequences import with_previous
-from mailweave.operators.skew import HotKeys
+from mailweave.operators.skew import HotKeys, in_tasks
 
 SERIES = ["env_type", "locale_name", "cpgn_type"]
 
@@ -52,8 +52,9 @@ def compare_launches(lookups: Lookups, series: DataFrame) -> DataFrame:
     is_new = F.col("is_new")
 
     states = served.select("launch_id", "is_new", *LOOKUP, "submitted_at").distinct()
+    # Each launch is a side of two comparisons, and a key has no more than one row per side.
     side_by_side = (
-        winners_at(lookups, states)
+        in_tasks(winners_at(lookups, states), 2 * lookups.task_count, ["lookup_key", *comparison])
         .groupBy("lookup_key", *comparison)
         .agg(
             F.any_value(F.when(~is_new, F.col("values")), True).alias("old"),

@@ -84,3 +84,9 @@ def test_tasks_grow_in_number_with_the_content(spark, data_dir, monkeypatch):
     monkeypatch.setattr("mailweave.operators.lookups.CONTENT_ROWS_PER_TASK", 2)
     plan = plan_of(lookup_as_of_submission(spark, data_dir))
     assert len(re.findall(r", 200\), REPARTITION_BY_NUM", plan)) == 4
+
+
+def test_comparisons_get_more_tasks_with_more_content(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("mailweave.operators.lookups.CONTENT_ROWS_PER_TASK", 2)
+    plan = plan_of(lookup_diff_between_runs(spark, data_dir))
+    assert re.search(r"launch_id#.*, 400\), REPARTITION_BY_NUM", plan)
