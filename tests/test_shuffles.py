@@ -34,6 +34,7 @@ def assert_publishes_after_one_shuffle(job, spark, folder, stop_early=True):
         "live_run_progress",
         "replace_run_folders",
         "job_audit_trail",
+        "resume_stopped_job",
     ],
 )
 def test_texts_are_shuffled_once_on_their_way_to_the_folders(spark, tmp_path, name):
