@@ -39,3 +39,8 @@ def assert_publishes_after_one_shuffle(job, spark, folder, stop_early=True):
 )
 def test_texts_are_shuffled_once_on_their_way_to_the_folders(spark, tmp_path, name):
     assert_publishes_after_one_shuffle(all_queries()[name], spark, tmp_path)
+
+
+def test_streamed_requests_shuffle_their_texts_once(spark, tmp_path):
+    stream = all_queries()["stream_run_requests"]
+    assert_publishes_after_one_shuffle(stream, spark, tmp_path, stop_early=False)
