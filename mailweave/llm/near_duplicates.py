@@ -8,7 +8,9 @@ verified on their full sets.
 Copies of a text are one node from the start. Near copies and common passages still make crowded
 lists, whose members aren't paired: each is compared with the list's leader. Where that leaves
 several classes in a list, an exact prefix filter on the full sets (Xiao et al., "Efficient
-Similarity Joins for Near Duplicate Detection", 2008) finds any link between them.
+Similarity Joins for Near Duplicate Detection", 2008) finds any link between them. Near copies
+share rare edits too, so a bitmap filter (Sandes et al., "Bitmap Filter: Speeding up Exact Set
+Similarity Joins with Bitwise Operations", 2020) rules out the pairs that provably differ too much.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ from mailweave.operators.skew import HotKeys, broadcast_if_small, salted_join
 from mailweave.workspace import materialize, scratch_space, temporary_folder
 
 POSTINGS_PER_FILE = 100_000
+# Values that flip the same bit hide each other, so the bitmaps are as wide as the sets need.
+PARITY_BITS_PER_VALUE = 16
+MAX_PARITY_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -296,7 +301,8 @@ class _Search:
         )
         could_link = _could_link(F.least("rest", "other_rest"), self.similarity)
         hopeful = postings.join(self._store(best_partner), "value").where(could_link)
-        entries = self._store(_labelled(hopeful.select(*postings.columns), roots))
+        parities = self._store(_parities(sets).join(roots, "node", "left"))
+        entries = self._store(_labelled(hopeful.select(*postings.columns), parities))
 
         # The members of a list's largest class need not meet each other.
         by_class = entries.groupBy("value", "label").count()
@@ -305,7 +311,32 @@ class _Search:
         outsiders = self._store(marked.where(F.col("other_label") != F.col("largest")))
         met = salted_join(entries, outsiders, ["value"], spread_by=["node"])
         once = (F.col("label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
-        return met.where(once & could_link).select("node", "other_node")
+        is_close = _could_link(_most_overlap(), self.similarity)
+        return met.where(once & could_link & is_close).select("node", "other_node")
+
+
+def _parities(sets: DataFrame) -> DataFrame:
+    """Each node's ``parity``: a bitmap in which each of its ``values`` has flipped one bit."""
+    (mean_size,) = sets.agg(F.avg("size")).first()
+    width = min(math.ceil(mean_size * PARITY_BITS_PER_VALUE / 64), MAX_PARITY_WORDS)
+
+    @F.arrow_udf("array<bigint>")
+    def parity(lists: pa.Array) -> pa.Array:
+        values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        bounds = arrays.bounds_of([width] * len(lists))
+        words = np.zeros(bounds[-1], np.int64)
+        places = np.repeat(bounds[:-1], sizes) + (values >> 6) % width
+        np.bitwise_xor.at(words, places, 1 << (values & 63))
+        return arrays.list_array(words, bounds)
+
+    return sets.select("node", parity("values").alias("parity"))
+
+
+def _most_overlap() -> Column:
+    """A bound on a pair's overlap: each differing parity bit takes a value that only one has."""
+    differing = F.zip_with("parity", "other_parity", lambda own, other: own.bitwiseXOR(other))
+    unshared = F.aggregate(differing, F.lit(0), lambda bits, word: bits + F.bit_count(word))
+    return F.shiftright(F.col("size") + F.col("other_size") - unshared, 1)
 
 
 def _could_link(overlap: Column, similarity: Similarity) -> Column:

@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from mailweave.llm import queries
+from mailweave.llm import near_duplicates, queries
 from mailweave.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from mailweave.operators import skew
 from tests.llm import corpus
@@ -102,6 +102,26 @@ def test_a_large_group_of_copies_is_spread_and_texts_are_shuffled_once(spark, li
     assert "_slice" in join and plan.count("Scan ExistingRDD") == 1
 
 
+def test_near_misses_that_share_edits_are_not_verified_pair_by_pair(spark, monkeypatch):
+    def variant(seed):
+        words = [f"word{no}" for no in range(200)]
+        for at in random.Random(seed).sample(range(4, 196, 5), 7):
+            words[at] = "edit"
+        return " ".join(words)
+
+    counts, find_pairs = [], near_duplicates._Search._pairs_across_classes
+
+    def counted(search, sets, roots):
+        pairs = find_pairs(search, sets, roots)
+        counts.append(pairs.distinct().count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates._Search, "_pairs_across_classes", counted)
+    texts = [variant(seed) for seed in range(300)]
+    assert results(by_id(find_near_duplicates(documents(spark, texts)))) == all_pairs(texts)
+    assert 0 < sum(counts) < len(texts)
+
+
 def test_an_empty_table(spark):
     assert not find_near_duplicates(documents(spark, [])).collect()
 
