@@ -6,7 +6,15 @@ import pytest
 
 from mailweave.queries import all_queries
 from mailweave.sinks.publication import Publication
-from tests.support import definition, hotel, mailing, request, shuffled_columns, write_tables
+from tests.support import (
+    definition,
+    hotel,
+    mailing,
+    request,
+    session_settings,
+    shuffled_columns,
+    write_tables,
+)
 
 
 def assert_publishes_after_one_shuffle(job, spark, folder, stop_early=True):
@@ -22,7 +30,8 @@ def assert_publishes_after_one_shuffle(job, spark, folder, stop_early=True):
     data_dir = write_tables(folder, mailing([request(1)], [definition(1)], [hotel(1, 5, "Sea")]))
     with pytest.MonkeyPatch.context() as patch, suppress(SystemExit):
         patch.setattr(Publication, "stage", watched)
-        job(spark, data_dir)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            job(spark, data_dir)
     assert staged == [1]
 
 
