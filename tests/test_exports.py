@@ -23,6 +23,7 @@ from tests.support import (
     mailing,
     request,
     run_sql,
+    session_settings,
     shuffled_columns,
     text_at,
     write_tables,
@@ -149,6 +150,7 @@ def test_a_large_json_export_shuffles_no_lines(spark, tmp_path, like_a_cluster,
 def test_literal_records_are_not_shuffled_once_put_together(spark, tmp_path, monkeypatch):
     shuffles = shuffles_before(monkeypatch, "write_own_files")
     tables = mailing([request(1)], [definition(1)], [hotel(1, 5, "Sea")])
-    (record,) = legacy_literal_export(spark, write_tables(tmp_path, tables)).collect()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        (record,) = legacy_literal_export(spark, write_tables(tmp_path, tables)).collect()
     assert record.text == "{'7hotel_contenthotel_idlocale1': {'hotel_name': {'5en_us': 'Sea'}}}\n"
     assert shuffles and all("stretch_no" in names for names in shuffles if "piece_no" in names)
