@@ -43,14 +43,18 @@ def sorted_set(names: Column) -> Column:
     return F.sort_array(F.array_distinct(names))
 
 
-def as_text(name: str) -> Column:
-    """The column `name` as it appears in an e-mail: 12, 1.50, true or 2024-01-02 03:04:05."""
-    return F.col("`" + name.replace("`", "``") + "`").cast("string")
+def as_text(name: str, row: Column | None = None) -> Column:
+    """The column `name` as it appears in an e-mail: 12, 1.50, true or 2024-01-02 03:04:05.
 
+    It is taken from the struct `row`, if that is given.
+    """
+    value = F.col("`" + name.replace("`", "``") + "`") if row is None else row[name]
+    return value.cast("string")
 
-def lookup_text(name: str) -> Column:
+
+def lookup_text(name: str, row: Column | None = None) -> Column:
     """The column `name` as it appears in a lookup: as text, with the locale in lower case."""
-    return F.lower(as_text(name)) if name.lower() == "locale" else as_text(name)
+    return F.lower(as_text(name, row)) if name.lower() == "locale" else as_text(name, row)
 
 
 def is_blank(text: Column) -> Column:

@@ -20,7 +20,7 @@ from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailweave.functions import templates
@@ -97,10 +97,10 @@ class Lookups:
         self.content = dict(content) or {"": specs.select(F.col("run_id").alias("row_id"), *SCOPE)}
         self.key_separator = key_separator
         self.demand = {name: TableDemand() for name in self.content} | _measure_demand(specs)
-        for table, column in (order_columns or {}).items():
-            if table in content:
-                needed = content[table].where(self.demand[table].may_need_row())
-                self.content[table] = in_arrival_order(needed, column)
+        self._order_columns = {
+            table: column for table, column in (order_columns or {}).items() if table in content
+        }
+        self._numbered: dict[str, DataFrame] = {}
         self.key_names = sorted({name for need in self.demand.values() for name in need.key_names})
         self._value_names = _per_table(
             {name: need.value_names for name, need in self.demand.items()}
@@ -174,11 +174,12 @@ class Lookups:
         """
         wanted = self.wanted() if wanted is None else wanted
         from_content = [name for name in keep if name not in (*wanted.columns, "key_pieces")]
-        texts = self._as_texts(content or self.content, from_content, measure)
         wanted = self.with_key_places(wanted)
         if self.is_ordinary:
-            asked = join_in_place(texts.repartition(*SCOPED_TABLE), wanted, SCOPED_TABLE)
+            texts = self._gathered_texts(content, from_content, measure)
+            asked = join_in_place(texts, wanted, SCOPED_TABLE)
         else:
+            texts = self._as_texts(content or self._numbered_content(), from_content, measure)
             asked = self.hot_scopes.join(
                 texts, wanted, SCOPED_TABLE, spread_by=["row_id"], on_all_cores=True
             )
@@ -189,15 +190,17 @@ class Lookups:
     ) -> DataFrame:
         """Add ``values`` to candidates that went through shuffles with only their ``slots``."""
         row = ["row_id", "table_name"]
-        texts = self._as_texts(content or self.content).select(*row, "texts")
+        texts = self._as_texts(content or self._numbered_content()).select(*row, "texts")
         found = in_tasks(candidates, tasks, row).join(texts, row)
         return found.select(*candidates.columns, self._values())
 
-    def key_texts(self, columns: Sequence[str]) -> Column:
+    def key_texts(self, columns: Sequence[str], row: Column | None = None) -> Column:
         """``key_texts``: the row's text for each of `key_names`, if that is among `columns`."""
         present = {name.lower(): name for name in columns}
         absent = F.lit(None).cast("string")
-        texts = (lookup_text(present[key]) if key in present else absent for key in self.key_names)
+        texts = (
+            lookup_text(present[key], row) if key in present else absent for key in self.key_names
+        )
         return F.array(*texts).alias("key_texts")
 
     def with_key_places(self, lookups: DataFrame) -> DataFrame:
@@ -276,8 +279,56 @@ class Lookups:
         share.in_share = in_share
         share.content = {table: rows.where(in_share) for table, rows in self.content.items()}
         share.specs, share.served = self.specs.where(in_share), self.served.where(in_share)
+        share._numbered = {}
         return share
 
+    def _needed_rows(self, table: str) -> DataFrame:
+        return self.content[table].where(self.demand[table].may_need_row())
+
+    def _numbered_content(self) -> Content:
+        """The content, with a stored copy `in_arrival_order` of each table with an order column."""
+        for table, column in self._order_columns.items():
+            if table not in self._numbered:
+                self._numbered[table] = in_arrival_order(self._needed_rows(table), column)
+        return self.content | self._numbered
+
+    def _gathered_texts(
+        self, content: Content | None, keep: Sequence[str], measure: Measure
+    ) -> DataFrame:
+        """`_as_texts`, partitioned by point of sale and table.
+
+        Rows compete only within these. So those with an order column travel as they are, in the
+        struct ``values``, and are numbered and turned into texts where they arrive.
+        """
+        ordered = {} if content else self._order_columns
+        with_ids = {
+            table: rows.limit(0).withColumn(ARRIVAL, F.lit(0)) if table in ordered else rows
+            for table, rows in (content or self.content).items()
+        }
+        texts = self._as_texts(with_ids, keep, measure)
+        for table, column in ordered.items():
+            row = F.struct(F.col(column).alias(ARRIVAL), "*").alias(table)
+            whole = self._needed_rows(table).select(
+                F.lit(table).alias("table_name"), *SCOPE, F.struct(row).alias("values"), *keep
+            )
+            texts = texts.unionByName(whole, allowMissingColumns=True)
+        texts = texts.repartition(*SCOPED_TABLE)
+        return self._unpacked(texts, measure) if ordered else texts
+
+    def _unpacked(self, gathered: DataFrame, measure: Measure) -> DataFrame:
+        """Give the rows that came as ``values`` their ``row_id``, ``key_texts`` and ``texts``."""
+        key_texts, texts = F.col("key_texts"), F.col("texts")
+        for table in self._order_columns:
+            demand, row = self.demand[table], F.col("values")[table]
+            own_texts = F.array(*(measure(lookup_text(name, row)) for name in demand.value_names))
+            is_own = F.col("table_name") == table
+            key_texts = F.when(is_own, self.key_texts(demand.key_names, row)).otherwise(key_texts)
+            texts = F.when(is_own, own_texts).otherwise(texts)
+        place = F.row_number().over(Window.partitionBy(*SCOPED_TABLE).orderBy("values"))
+        row_id = F.when(F.col("values").isNotNull(), place).otherwise(F.col("row_id"))
+        columns = {"row_id": row_id, "key_texts": key_texts, "texts": texts}
+        return gathered.withColumns(columns).drop("values")
+
     def _as_texts(
         self, content: Content, keep: Sequence[str] = (), measure: Measure = lambda text: text
     ) -> DataFrame:

@@ -1,14 +1,19 @@
 """Jobs move content texts as seldom as they can."""
 
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 
 import pytest
 
+from mailweave.jobs.preparation import active_definitions
+from mailweave.operators.lookups import ENTRY, Lookups, in_arrival_order
 from mailweave.queries import all_queries
 from mailweave.sinks.publication import Publication
+from mailweave.sources.tables import CONTENT_TABLES, Tables
 from tests.support import (
+    bag,
     definition,
     hotel,
+    large_input_paths,
     mailing,
     request,
     session_settings,
@@ -53,3 +58,28 @@ def test_texts_are_shuffled_once_on_their_way_to_the_folders(spark, tmp_path, na
 def test_streamed_requests_shuffle_their_texts_once(spark, tmp_path):
     stream = all_queries()["stream_run_requests"]
     assert_publishes_after_one_shuffle(stream, spark, tmp_path, stop_early=False)
+
+
+def test_content_with_an_order_column_is_not_copied_to_be_sorted(spark, tmp_path):
+    hotels = [hotel(1, 5, "Sea"), hotel(2, 5, "Bay")]
+    tables = Tables(spark, write_tables(tmp_path, mailing([request(1)], [definition(1)], hotels)))
+    content = {"hotel_content": tables["hotel_content"].drop("row_id")}
+    order = {"hotel_content": "updated_at"}
+    entries = Lookups(active_definitions(tables), content, order_columns=order).entries()
+    assert set(tables["hotel_content"].inputFiles()) <= set(entries.inputFiles())
+    assert bag(entries.select("col_value")) == {("Sea",): 1}
+
+
+@pytest.mark.parametrize(
+    ("ordered", "is_large"), [(CONTENT_TABLES, True), (["hotel_content"], False)]
+)
+def test_rows_ordered_in_place_win_as_in_a_sorted_table(spark, odd_dir, ordered, is_large):
+    tables = Tables(spark, odd_dir)
+    definitions = active_definitions(tables).parsed_once()
+    bare = {name: tables[name].drop("row_id") for name in ordered}
+    numbered = {name: in_arrival_order(rows, "updated_at") for name, rows in bare.items()}
+    expected = bag(Lookups(definitions, tables.content | numbered).entries().select(*ENTRY))
+    with large_input_paths(spark) if is_large else nullcontext():
+        order = dict.fromkeys(ordered, "updated_at")
+        entries = Lookups(definitions, tables.content | bare, order_columns=order).entries()
+        assert expected and bag(entries.select(*ENTRY)) == expected
