@@ -312,9 +312,15 @@ class Lookups:
                 F.lit(table).alias("table_name"), *SCOPE, F.struct(row).alias("values"), *keep
             )
             texts = texts.unionByName(whole, allowMissingColumns=True)
-        texts = texts.repartition(*SCOPED_TABLE)
+        texts = in_tasks(texts, self._gathering_tasks(), SCOPED_TABLE)
         return self._unpacked(texts, measure) if ordered else texts
 
+    def _gathering_tasks(self) -> int:
+        """Like `task_count`, for tasks that hold only needed rows, but their specs as well."""
+        held = (rows.select(*SCOPE) for rows in (self.specs, *map(self._needed_rows, self.content)))
+        cores = self.specs.sparkSession.sparkContext.defaultParallelism
+        return max(reduce(DataFrame.union, held).count() // CONTENT_ROWS_PER_TASK, cores)
+
     def _unpacked(self, gathered: DataFrame, measure: Measure) -> DataFrame:
         """Give the rows that came as ``values`` their ``row_id``, ``key_texts`` and ``texts``."""
         key_texts, texts = F.col("key_texts"), F.col("texts")

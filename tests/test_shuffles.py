@@ -4,7 +4,8 @@ from contextlib import nullcontext, suppress
 
 import pytest
 
-from mailweave.jobs.preparation import active_definitions
+from mailweave.jobs.preparation import active_definitions, all_lookups
+from mailweave.operators import lookups
 from mailweave.operators.lookups import ENTRY, Lookups, in_arrival_order
 from mailweave.queries import all_queries
 from mailweave.sinks.publication import Publication
@@ -83,3 +84,15 @@ def test_rows_ordered_in_place_win_as_in_a_sorted_table(spark, odd_dir, ordered,
         order = dict.fromkeys(ordered, "updated_at")
         entries = Lookups(definitions, tables.content | bare, order_columns=order).entries()
         assert expected and bag(entries.select(*ENTRY)) == expected
+
+
+def entries_of(spark, folder, definitions, hotels):
+    data_dir = write_tables(folder, mailing([], definitions, hotels))
+    return all_lookups(Tables(spark, data_dir)).entries().select("lookup_key", "col_value")
+
+
+def test_more_content_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "CONTENT_ROWS_PER_TASK", 2)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    hotels = [hotel(no, no, "Sea") for no in range(2 * tasks)]
+    assert entries_of(spark, tmp_path, [definition(1)], hotels).rdd.getNumPartitions() == tasks
