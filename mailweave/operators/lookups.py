@@ -27,6 +27,7 @@ from mailweave.functions import templates
 from mailweave.functions.text import choose, join_pieces, lookup_text, name_list, pick, split_names
 from mailweave.operators.definitions import SCOPE, VARIABLE, Definitions, specs_of
 from mailweave.operators.gates import Content, has_all_columns
+from mailweave.operators.screens import screened
 from mailweave.operators.sequences import winning_rows
 from mailweave.operators.skew import HotKeys, in_tasks, join_in_place
 from mailweave.workspace import materialize
@@ -176,7 +177,7 @@ class Lookups:
         from_content = [name for name in keep if name not in (*wanted.columns, "key_pieces")]
         wanted = self.with_key_places(wanted)
         if self.is_ordinary:
-            texts = self._gathered_texts(content, from_content, measure)
+            texts = self._gathered_texts(wanted, content, from_content, measure)
             asked = join_in_place(texts, wanted, SCOPED_TABLE)
         else:
             texts = self._as_texts(content or self._numbered_content(), from_content, measure)
@@ -293,9 +294,9 @@ class Lookups:
         return self.content | self._numbered
 
     def _gathered_texts(
-        self, content: Content | None, keep: Sequence[str], measure: Measure
+        self, wanted: DataFrame, content: Content | None, keep: Sequence[str], measure: Measure
     ) -> DataFrame:
-        """`_as_texts`, partitioned by point of sale and table.
+        """What `wanted` may need of `_as_texts`, partitioned by point of sale and table.
 
         Rows compete only within these. So those with an order column travel as they are, in the
         struct ``values``, and are numbered and turned into texts where they arrive.
@@ -312,6 +313,7 @@ class Lookups:
                 F.lit(table).alias("table_name"), *SCOPE, F.struct(row).alias("values"), *keep
             )
             texts = texts.unionByName(whole, allowMissingColumns=True)
+        texts = screened(texts, wanted, SCOPED_TABLE)
         texts = in_tasks(texts, self._gathering_tasks(), SCOPED_TABLE)
         return self._unpacked(texts, measure) if ordered else texts
 

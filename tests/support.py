@@ -211,6 +211,20 @@ def shuffled_columns(frame):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def shuffled_bytes(frame):
+    """Run a DataFrame with `SHUFFLED_JOINS`, and add up what it shuffles, before compression."""
+
+    def below(node):
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(below(children.apply(no)) for no in range(children.size()))
+
+    with session_settings(frame.sparkSession, SHUFFLED_JOINS):
+        planned_anew = frame.select("*")
+        planned_anew.collect()
+        return below(planned_anew._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def large_input_paths(spark):
     """Make small inputs take the paths of large ones: no broadcasts, and salted joins."""

@@ -18,10 +18,13 @@ from tests.support import (
     mailing,
     request,
     session_settings,
+    shuffled_bytes,
     shuffled_columns,
     write_tables,
 )
 
+LONG_TEXT = "x" * 100_000
+
 
 def assert_publishes_after_one_shuffle(job, spark, folder, stop_early=True):
     staged, stage = [], Publication.stage
@@ -96,3 +99,11 @@ def test_more_content_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
     tasks = 3 * spark.sparkContext.defaultParallelism
     hotels = [hotel(no, no, "Sea") for no in range(2 * tasks)]
     assert entries_of(spark, tmp_path, [definition(1)], hotels).rdd.getNumPartitions() == tasks
+
+
+def test_points_of_sale_that_no_run_asks_for_are_not_shuffled(spark, tmp_path):
+    definitions = [definition(1), definition(2, tpid=3)]
+    hotels = [hotel(1, 5, "Sea"), hotel(2, 6, LONG_TEXT, tpid=2), hotel(3, 7, "Bay", tpid=3)]
+    entries = entries_of(spark, tmp_path, definitions, hotels)
+    assert 0 < shuffled_bytes(entries) < len(LONG_TEXT)
+    assert bag(entries) == {("5en_us", "Sea"): 1, ("7en_us", "Bay"): 1}
