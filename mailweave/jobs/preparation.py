@@ -9,6 +9,7 @@ from mailweave.operators.definitions import Definitions
 from mailweave.operators.gates import check_tables, decide_outcomes
 from mailweave.operators.lookups import Lookups
 from mailweave.operators.requests import check_requests, valid_requests
+from mailweave.operators.screens import screened
 from mailweave.sinks.publication import folder_holders
 from mailweave.sources.tables import Tables
 from mailweave.workspace import materialize
@@ -32,6 +33,7 @@ def definitions_of(tables: Tables, checked: DataFrame) -> Definitions:
     # Unlike the join, the range of ids reaches the scans.
     in_range = F.col("run_id").between(*valid.agg(F.min("run_id"), F.max("run_id")).first())
     flags, live, backup = (tables[name].where(in_range) for name in RUN_TABLES)
+    live, backup = (screened(rows, valid, ["run_id"]) for rows in (live, backup))
     return Definitions.select(flags.join(valid, "run_id", "left_semi"), live, backup)
 
 

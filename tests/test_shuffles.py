@@ -4,7 +4,12 @@ from contextlib import nullcontext, suppress
 
 import pytest
 
-from mailweave.jobs.preparation import active_definitions, all_lookups
+from mailweave.jobs.preparation import (
+    active_definitions,
+    all_lookups,
+    checked_requests,
+    definitions_of,
+)
 from mailweave.operators import lookups
 from mailweave.operators.lookups import ENTRY, Lookups, in_arrival_order
 from mailweave.queries import all_queries
@@ -107,3 +112,16 @@ def test_points_of_sale_that_no_run_asks_for_are_not_shuffled(spark, tmp_path):
     entries = entries_of(spark, tmp_path, definitions, hotels)
     assert 0 < shuffled_bytes(entries) < len(LONG_TEXT)
     assert bag(entries) == {("5en_us", "Sea"): 1, ("7en_us", "Bay"): 1}
+
+
+def requested_templates(spark, folder, rows):
+    tables = Tables(spark, write_tables(folder, rows))
+    return definitions_of(tables, checked_requests(tables)).parsed.select("run_id", "var_structure")
+
+
+def test_a_batch_of_requests_shuffles_only_its_own_definitions(spark, tmp_path):
+    definitions = [definition(1, "first"), definition(2, LONG_TEXT), definition(3, "last")]
+    rows = mailing([request(1), request(3)], definitions, [])
+    templates = requested_templates(spark, tmp_path, rows)
+    assert 0 < shuffled_bytes(templates) < len(LONG_TEXT)
+    assert bag(templates) == {(1, "first"): 1, (3, "last"): 1}
