@@ -27,7 +27,7 @@ from mailweave.functions import templates
 from mailweave.functions.text import choose, join_pieces, lookup_text, name_list, pick, split_names
 from mailweave.operators.definitions import SCOPE, VARIABLE, Definitions, specs_of
 from mailweave.operators.gates import Content, has_all_columns
-from mailweave.operators.screens import screened
+from mailweave.operators.screens import if_asked, screened_in_parts
 from mailweave.operators.sequences import winning_rows
 from mailweave.operators.skew import HotKeys, in_tasks, join_in_place
 from mailweave.workspace import materialize
@@ -313,10 +313,14 @@ class Lookups:
                 F.lit(table).alias("table_name"), *SCOPE, F.struct(row).alias("values"), *keep
             )
             texts = texts.unionByName(whole, allowMissingColumns=True)
-        texts = screened(texts, wanted, SCOPED_TABLE)
-        texts = in_tasks(texts, self._gathering_tasks(), SCOPED_TABLE)
+        texts = in_tasks(self._screened(texts, wanted), self._gathering_tasks(), SCOPED_TABLE)
         return self._unpacked(texts, measure) if ordered else texts
 
+    def _screened(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Leave behind the rows and texts that no lookup of their point of sale needs."""
+        asked = screened_in_parts(texts, wanted, SCOPED_TABLE, F.col("slots"))
+        return asked.withColumn("texts", if_asked("texts", self.slots)).drop("asked_parts")
+
     def _gathering_tasks(self) -> int:
         """Like `task_count`, for tasks that hold only needed rows, but their specs as well."""
         held = (rows.select(*SCOPE) for rows in (self.specs, *map(self._needed_rows, self.content)))

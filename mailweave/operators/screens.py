@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from mailweave.operators.id_lists import MAX_BROADCAST_PAIRS
 
 BUCKETS = MAX_BROADCAST_PAIRS
+# Parts beyond so many share their bits, as keys share buckets.
+PART_BITS = 64
 
 
 def screened(rows: DataFrame, asked: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -24,6 +26,29 @@ def screened(rows: DataFrame, asked: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.select("*", bucket).join(buckets, "_bucket", "left_semi").drop("_bucket")
 
 
+def screened_in_parts(
+    rows: DataFrame, asked: DataFrame, on: Sequence[str], parts: Column
+) -> DataFrame:
+    """`screened`, where `asked` lists in the array `parts` the numbers of the parts that it needs.
+
+    The rows get the column ``asked_parts``, which `if_asked` reads.
+    """
+    bucket = _bucket(asked, on)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("part") % PART_BITS)
+    buckets = (
+        asked.select(bucket, F.explode_outer(parts).alias("part"))
+        .groupBy("_bucket")
+        .agg(F.bit_or(bit).alias("asked_parts"))
+    )
+    return rows.select("*", bucket).join(F.broadcast(buckets), "_bucket").drop("_bucket")
+
+
+def if_asked(array: str, parts: range) -> Column:
+    """The elements of `array`, which are these `parts`, with null for those that nobody needs."""
+    is_asked = (F.getbit("asked_parts", F.lit(part % PART_BITS)) == 1 for part in parts)
+    return F.array(*(F.when(asked, F.get(array, no)) for no, asked in enumerate(is_asked)))
+
+
 def _bucket(asked: DataFrame, on: Sequence[str]) -> Column:
     # Equal numbers of different widths hash differently, so both sides are cast to one type.
     keys = (F.col(name).try_cast(asked.schema[name].dataType) for name in on)

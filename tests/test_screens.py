@@ -12,3 +12,11 @@ def test_rows_with_a_partner_pass_once_whatever_their_width(spark, monkeypatch,
     rows = spark.range(-1, 3).selectExpr("int(id) AS id")
     asked = spark.createDataFrame([(-1,), (2,), (2,), (None,)], "id bigint")
     assert bag(screens.screened(rows, asked, ["id"])) == {(no,): 1 for no in passing}
+
+
+def test_parts_beyond_the_bits_of_a_number_are_kept(spark):
+    rows = spark.range(1).selectExpr("id", "sequence(0, 69) AS numbers")
+    asked = spark.createDataFrame([(0, [63]), (0, [66])], "id bigint, parts array<int>")
+    passed = screens.screened_in_parts(rows, asked, ["id"], asked["parts"])
+    ((numbers,),) = passed.select(screens.if_asked("numbers", range(70))).collect()
+    assert numbers == [no if no in (2, 63, 66) else None for no in range(70)]

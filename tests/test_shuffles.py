@@ -125,3 +125,11 @@ def test_a_batch_of_requests_shuffles_only_its_own_definitions(spark, tmp_path):
     templates = requested_templates(spark, tmp_path, rows)
     assert 0 < shuffled_bytes(templates) < len(LONG_TEXT)
     assert bag(templates) == {(1, "first"): 1, (3, "last"): 1}
+
+
+def test_columns_that_only_other_points_of_sale_show_are_not_shuffled(spark, tmp_path):
+    definitions = [definition(1), definition(2, "%%h.description%%", tpid=2)]
+    hotels = [hotel(1, 5, "Sea", description=LONG_TEXT), hotel(2, 6, "", tpid=2, description="Spa")]
+    entries = entries_of(spark, tmp_path, definitions, hotels)
+    assert 0 < shuffled_bytes(entries) < len(LONG_TEXT)
+    assert bag(entries) == {("5en_us", "Sea"): 1, ("6en_us", "Spa"): 1}
