@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailweave.operators.definitions import Definitions
+from mailweave.operators.definitions import Definitions, selected_sources
 from mailweave.operators.gates import check_tables, decide_outcomes
 from mailweave.operators.lookups import Lookups
 from mailweave.operators.requests import check_requests, valid_requests
@@ -33,8 +33,11 @@ def definitions_of(tables: Tables, checked: DataFrame) -> Definitions:
     # Unlike the join, the range of ids reaches the scans.
     in_range = F.col("run_id").between(*valid.agg(F.min("run_id"), F.max("run_id")).first())
     flags, live, backup = (tables[name].where(in_range) for name in RUN_TABLES)
-    live, backup = (screened(rows, valid, ["run_id"]) for rows in (live, backup))
-    return Definitions.select(flags.join(valid, "run_id", "left_semi"), live, backup)
+    flags = flags.join(valid, "run_id", "left_semi")
+    sources = selected_sources(flags)
+    live = screened(live, sources.where(~F.col("uses_backup")), ["run_id"])
+    backup = screened(backup, sources.where("uses_backup"), ["run_id"])
+    return Definitions.select(flags, live, backup)
 
 
 def checked_tables(

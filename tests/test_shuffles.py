@@ -133,3 +133,12 @@ def test_columns_that_only_other_points_of_sale_show_are_not_shuffled(spark, tmp
     entries = entries_of(spark, tmp_path, definitions, hotels)
     assert 0 < shuffled_bytes(entries) < len(LONG_TEXT)
     assert bag(entries) == {("5en_us", "Sea"): 1, ("6en_us", "Spa"): 1}
+
+
+def test_definitions_from_the_source_that_a_run_does_not_use_are_not_shuffled(spark, tmp_path):
+    rows = mailing([request(1), request(2)], [definition(1, "live"), definition(2, LONG_TEXT)], [])
+    rows["run_flags"].append(dict(run_id=2, flag="1"))
+    rows["var_defs_backup"] = [definition(1, LONG_TEXT), definition(2, "backup")]
+    templates = requested_templates(spark, tmp_path, rows)
+    assert 0 < shuffled_bytes(templates) < len(LONG_TEXT)
+    assert bag(templates) == {(1, "live"): 1, (2, "backup"): 1}
