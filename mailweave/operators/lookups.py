@@ -318,8 +318,11 @@ class Lookups:
 
     def _screened(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
         """Leave behind the rows and texts that no lookup of their point of sale needs."""
-        asked = screened_in_parts(texts, wanted, SCOPED_TABLE, F.col("slots"))
-        return asked.withColumn("texts", if_asked("texts", self.slots)).drop("asked_parts")
+        keys = range(len(self.slots), len(self.slots) + len(self.key_names))
+        parts = F.concat("slots", F.transform("key_places", lambda place: place + keys.start))
+        asked = screened_in_parts(texts, wanted, SCOPED_TABLE, parts)
+        needed = {"texts": if_asked("texts", self.slots), "key_texts": if_asked("key_texts", keys)}
+        return asked.withColumns(needed).drop("asked_parts")
 
     def _gathering_tasks(self) -> int:
         """Like `task_count`, for tasks that hold only needed rows, but their specs as well."""

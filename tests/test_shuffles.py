@@ -142,3 +142,11 @@ def test_definitions_from_the_source_that_a_run_does_not_use_are_not_shuffled(sp
     templates = requested_templates(spark, tmp_path, rows)
     assert 0 < shuffled_bytes(templates) < len(LONG_TEXT)
     assert bag(templates) == {(1, "live"): 1, (2, "backup"): 1}
+
+
+def test_keys_that_only_other_points_of_sale_use_are_not_shuffled(spark, tmp_path):
+    definitions = [definition(1), definition(2, tpid=2, var_source="tbl|hotel_content.headline")]
+    hotels = [hotel(1, 5, "Sea", headline=LONG_TEXT), hotel(2, 6, "Bay", tpid=2, headline="Sale")]
+    entries = entries_of(spark, tmp_path, definitions, hotels)
+    assert 0 < shuffled_bytes(entries) < len(LONG_TEXT)
+    assert bag(entries) == {("5en_us", "Sea"): 1, ("Sale", "Bay"): 1}
